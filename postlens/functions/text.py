@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\x0b\f\r"
 
-# What cleaning deletes: everything but ASCII letters and whitespace.
-NON_LETTERS = r"[^a-zA-Z\s]"
+# What cleaning deletes: everything but ASCII letters and whitespace. This equals [^a-zA-Z\s], which
+# Java 17 matches over ten times slower when several threads run it.
+NON_LETTERS = r"[^\p{Alpha}\s]"
 
-# A word runs from the first to the last letter between two spaces.
-WORD = r"[a-z](?:[^ ]*[a-z])?"
+# In cleaned text, a word runs from the first to the last letter between two spaces.
+WORD = r"\S(?:[^ ]*\S)?"
 
 
 def has_text(caption: Column | str) -> Column:

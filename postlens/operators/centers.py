@@ -95,22 +95,33 @@ def nearest_center(vectorized: DataFrame, centers: Centers) -> DataFrame:
 
 def _nearest_by_expression(vectorized: DataFrame, centers: Centers) -> DataFrame:
     """Compare ``|c|² - 2 x·c`` across centers; ``|x|²`` is the same for all and is added last."""
-    offsets = [
-        f"{center @ center}D"
-        + "".join(f" - {2 * center[d]}D * coalesce(_tf[{d}], 0D)" for d in np.flatnonzero(center))
-        for center in centers.weights
-    ]
+
+    def array(numbers: np.ndarray) -> str:
+        return f"array({', '.join(f'{number}D' for number in numbers)})"
+
+    offsets = array(squared_norms(centers.weights))
+    keywords = np.flatnonzero(centers.weights.any(axis=0))
+    if len(keywords):
+        weights = ", ".join(f"{keyword}, {array(centers.weights[:, keyword])}" for keyword in keywords)
+        offsets = f"""aggregate(
+            filter(_entries, e -> e.dimension IN ({", ".join(map(str, keywords))})),
+            {offsets},
+            (sums, e) -> zip_with(sums, map({weights})[e.dimension], (s, w) -> s - 2 * w * e.value)
+        )"""
     choices = " ".join(
         f"WHEN _offsets[{position}] <= array_min(_offsets) + {TIE}D THEN {cluster}"
         for position, cluster in enumerate(centers.clusters)
     )
-    norm = F.aggregate(vectors.values(), F.lit(0.0), lambda total, value: total + value * value)
+    norm = "aggregate(_entries, 0D, (total, e) -> total + e.value * e.value)"
     return (
-        vectorized.withColumn("_tf", F.map_from_arrays(vectors.indices(), vectors.values()))
-        .withColumn("_offsets", F.expr(f"array({', '.join(offsets)})"))
-        .withColumn("cluster", F.expr(f"CASE {choices} ELSE {centers.clusters[0]} END"))
-        .withColumn("sq_distance", F.greatest(norm + F.array_min("_offsets"), F.lit(0.0)))
-        .drop("_tf", "_offsets")
+        vectorized.withColumn("_entries", vectors.entries())
+        .selectExpr("*", f"{offsets} AS _offsets")
+        .selectExpr(
+            "*",
+            f"CASE {choices} ELSE {centers.clusters[0]} END AS cluster",
+            f"greatest({norm} + array_min(_offsets), 0D) AS sq_distance",
+        )
+        .drop("_entries", "_offsets")
     )
 
 

@@ -75,7 +75,7 @@ def ignored_tokens(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     terms = F.broadcast(vocabulary.table.select("term"))
     return (
         counts.join(terms, F.col("token") == F.col("term"), "left_anti")
-        .withColumn("cleaned", F.regexp_replace("token", "[^a-z]", ""))
+        .withColumn("cleaned", text.clean("token"))
         .join(terms, F.col("cleaned") == F.col("term"), "left")
         .withColumn("recoverable", F.col("term").isNotNull() & (F.col("cleaned") != ""))
         .drop("term")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from postlens.defaults import CLUSTERS, MAX_ITERATIONS, SEED, TOLERANCE
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import check_model_size
+from postlens.operators.partitioning import in_few_tasks
+from postlens.sources.workspace import materialize
 
 
 def check_k(k: int) -> None:
@@ -31,9 +33,4 @@ def fit_kmeans(
         tol=TOLERANCE,
         seed=seed,
     )
-    return estimator.fit(in_few_tasks(vectorized.select(FEATURES)))
-
-
-def in_few_tasks(rows: DataFrame, per_core: int = 4) -> DataFrame:
-    """Merge partitions for training, where each task sends a full set of centers per iteration."""
-    return rows.coalesce(per_core * rows.sparkSession.sparkContext.defaultParallelism)
+    return estimator.fit(in_few_tasks(materialize(vectorized.select(FEATURES))))

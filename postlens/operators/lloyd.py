@@ -23,7 +23,7 @@ from postlens.functions.sparse import (
     unpack,
 )
 from postlens.operators.centers import Centers, check_model_size
-from postlens.operators.kmeans import in_few_tasks
+from postlens.operators.partitioning import in_few_tasks
 
 # Fits share a pass while their centers have at most this many weights together (128 MB).
 WEIGHTS_PER_PASS = 16_777_216

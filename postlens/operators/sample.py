@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.defaults import MIN_CAPTIONS
 from postlens.functions import text
 from postlens.operators.joins import join_lookup
+from postlens.operators.partitioning import spread
 from postlens.sources.workspace import materialize
 
 
@@ -24,15 +25,19 @@ def captioned(posts: DataFrame) -> DataFrame:
     return posts.where(text.has_text("desc_image"))
 
 
-def active_sample(posts: DataFrame, min_captions: int = MIN_CAPTIONS) -> DataFrame:
+def active_sample(
+    posts: DataFrame, min_captions: int = MIN_CAPTIONS, *, for_text: bool = True
+) -> DataFrame:
     """The sampled posts: ``image_count``, then every column of ``posts``.
 
     Blank captions count towards the threshold before they are dropped, so an active user can have
-    fewer than ``min_captions`` posts in the sample.
+    fewer than ``min_captions`` posts in the sample. Turn ``for_text`` off if the captions will not
+    be processed, and a small sample is not spread over the cores.
     """
     users = materialize(caption_counts(posts).where(is_active(min_captions)).toDF("username", "_n"))
     joined = join_lookup(captioned(posts), users, "username", key_counts=users)
-    return joined.select(F.col("_n").alias("image_count"), "*").drop("_n")
+    sample = joined.select(F.col("_n").alias("image_count"), "*").drop("_n")
+    return spread(sample, users.agg(F.sum("_n")).first()[0] or 0) if for_text else sample
 
 
 def sampled_captions(

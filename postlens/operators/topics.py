@@ -13,7 +13,7 @@ from postlens.defaults import CLUSTERS, SEED
 from postlens.functions import text, vectors
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import check_model_size
-from postlens.operators.kmeans import in_few_tasks
+from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.sample import captioned
 from postlens.operators.vocabulary import Vocabulary, most_frequent
 from postlens.operators.words import words_held

@@ -2,9 +2,10 @@
 
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.defaults import VOCABULARY_SIZE
@@ -12,8 +13,8 @@ from postlens.functions import text, vectors
 from postlens.functions.vectors import FEATURES
 from postlens.operators.words import count_words, words_held
 
-# The most terms that are ever collected and sent to the executors.
-MAX_TERMS = 4_194_304
+# A vocabulary is sent to every executor, so its size is limited. A full one takes about 4 MB.
+MAX_VOCABULARY_BYTES = 64 * 1024**2
 
 
 def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
@@ -41,17 +42,16 @@ def rank_terms(word_counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
 class Vocabulary:
     """A fixed set of terms, each of which is one dimension of the vectors.
 
-    Which term gets which dimension is arbitrary, so whatever is stored names the terms.
+    Dimensions follow the order in which the terms were given. Whatever is stored names the terms.
     """
 
     def __init__(self, terms: DataFrame):
-        """Take the terms from the column ``term``."""
+        """Take the distinct terms of the column ``term``. No term contains a space."""
         self.spark = terms.sparkSession
-        counter = CountVectorizer(inputCol="_items", outputCol=FEATURES, vocabSize=MAX_TERMS + 1)
-        self._counter = counter.fit(terms.select(F.array("term").alias("_items")))
-        self.terms = pa.array(self._counter.vocabulary, pa.string())
-        if len(self.terms) > MAX_TERMS:
-            raise ValueError(f"a vocabulary cannot have more than {MAX_TERMS} terms")
+        self.terms = terms.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
+        if self.terms.nbytes > MAX_VOCABULARY_BYTES:
+            raise ValueError(f"a vocabulary cannot take more than {MAX_VOCABULARY_BYTES} bytes")
+        self._counter = _term_counter(self.spark, self.terms.to_pylist())
 
     @classmethod
     def of_sample(cls, sample: DataFrame, size: int = VOCABULARY_SIZE) -> "Vocabulary":
@@ -75,8 +75,8 @@ class Vocabulary:
 
     @cached_property
     def table(self) -> DataFrame:
-        """The rows ``(dimension, term)``; at most ``MAX_TERMS``, so they are joined by broadcast."""
-        dimensions = pa.array(range(len(self)), pa.int32())
+        """The rows ``(dimension, term)``. Their size has been checked, so they can be broadcast."""
+        dimensions = np.arange(len(self), dtype=np.int32)
         rows = pa.table({"dimension": dimensions, "term": self.terms})
         return self.spark.createDataFrame(rows)
 
@@ -97,3 +97,17 @@ class Vocabulary:
             .join(F.broadcast(self.table), "dimension", "left")
             .select(*columns, "term", F.coalesce("value", F.lit(0)).cast("int").alias("tf"))
         )
+
+
+def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
+    """What ``CountVectorizerModel.from_vocabulary`` builds, but with one call into the JVM.
+
+    That method makes a call per term, which takes over a minute for a full vocabulary.
+    """
+    jvm = spark._jvm
+    if terms:
+        array = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
+    else:
+        array = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+    model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(array)
+    return CountVectorizerModel(model).setInputCol("_items").setOutputCol(FEATURES)

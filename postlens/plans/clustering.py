@@ -108,9 +108,9 @@ def run_clustering(
     check_k(k)
     corpus = Corpus(open_posts(store, posts), min_captions)
     clustering = corpus.cluster(k, seed)
-    labeled = clustering.labeled
     corpus.write_summaries(store)
-    store.overwrite("sample_posts", labeled)
+    store.overwrite("sample_posts", clustering.labeled)
+    labeled = store.read("sample_posts")
     if long_profiles:
         store.overwrite("cluster_word_counts", cluster_word_counts(labeled))
     else:

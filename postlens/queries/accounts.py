@@ -33,7 +33,7 @@ GROUP BY username
 
 def active_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that all later steps work on: the captioned ones of active users."""
-    return sample.active_sample(read(spark, data_dir))
+    return sample.active_sample(read(spark, data_dir), for_text=False)
 
 
 ACTIVE_SAMPLE_SQL = sql.sample_of("posts")

@@ -6,13 +6,13 @@ from postlens.operators.changes import sample_actions, sample_delta
 from postlens.plans.ingest import load_exports
 from postlens.plans.mirror import PostsMirror, WordCountMirror
 from postlens.queries import common_sql as sql
-from postlens.queries.inputs import new_store, read
+from postlens.queries.inputs import new_store, read, read_text
 from postlens.sources.workspace import new_folder
 
 
 def load_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON-lines exports loaded into a typed table, bad lines apart; returns each line's fate."""
-    return load_exports(new_store(spark, "exports"), read(spark, data_dir, "post_exports"))
+    return load_exports(new_store(spark, "exports"), read_text(spark, data_dir, "post_exports"))
 
 
 def merge_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from postlens.operators.neighbors import nearest_users
 from postlens.operators.sample import active_sample, sampled_captions
 from postlens.operators.users import user_vectors
 from postlens.operators.vocabulary import Vocabulary
-from postlens.queries.inputs import read
+from postlens.queries.inputs import read, read_text
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up over a thousandth of all captions' words, with estimated counts."""
-    return estimates.heavy_words(read(spark, data_dir))
+    return estimates.heavy_words(read_text(spark, data_dir))
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of captions per user and words per caption, to choose the activity threshold."""
-    return estimates.activity_quantiles(read(spark, data_dir))
+    return estimates.activity_quantiles(read_text(spark, data_dir))
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

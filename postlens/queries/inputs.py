@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.centers import Centers
+from postlens.operators.partitioning import spread
 from postlens.operators.sample import sampled_captions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.plans.model import CaptionModel
@@ -15,6 +16,12 @@ def read(spark: SparkSession, data_dir: str, table: str = "posts") -> DataFrame:
     return ParquetStore(spark, data_dir).read(table)
 
 
+def read_text(spark: SparkSession, data_dir: str, table: str = "posts") -> DataFrame:
+    """A table of the folder, partitioned for processing the text of every row."""
+    rows = read(spark, data_dir, table)
+    return spread(rows, rows.count())
+
+
 def new_store(spark: SparkSession, label: str) -> ParquetStore:
     """An empty destination for a job's tables."""
     return ParquetStore(spark, new_folder(spark, label))

@@ -7,7 +7,7 @@ from postlens.operators import clusterings
 from postlens.operators.lloyd import cached_points, refine
 from postlens.operators.sample import sampled_captions
 from postlens.operators.topics import TopicMixtures, classify_topics
-from postlens.queries.inputs import labeled_sample, read
+from postlens.queries.inputs import labeled_sample, read, read_text
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named topic for every captioned post, learned from the hand-labeled ones."""
-    return classify_topics(read(spark, data_dir), read(spark, data_dir, "post_labels"))
+    return classify_topics(read_text(spark, data_dir), read(spark, data_dir, "post_labels"))
 
 
 def caption_topics(spark: SparkSession, data_dir: str) -> DataFrame:
