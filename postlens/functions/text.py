@@ -22,8 +22,8 @@ WORD = r"\S(?:[^ ]*\S)?"
 
 
 def has_text(caption: Column | str) -> Column:
-    """Whether the caption has a character other than the space; null for a null caption."""
-    return F.trim(caption) != ""
+    """Whether the caption has a character other than the space."""
+    return F.isnotnull(caption) & (F.trim(caption) != "")
 
 
 def clean(caption: Column | str) -> Column:
@@ -49,8 +49,8 @@ def terms(word: Column | str) -> Column:
 def tokens(caption: Column | str) -> Column:
     """The raw caption in lower case, split at each whitespace character.
 
-    Empty tokens are kept except at the end. This is what MLlib's ``Tokenizer`` returns, but it
-    accepts nulls, ignores the JVM's locale and stays inside generated code.
+    Empty tokens are kept except at the end. For a non-empty caption this equals MLlib's
+    ``Tokenizer``, but it accepts nulls, ignores the JVM's locale and stays in generated code.
     """
     trimmed = F.rtrim(caption, F.lit(WHITESPACE))
     return F.when(trimmed == "", F.array()).otherwise(F.split(F.lower(trimmed), r"\s"))

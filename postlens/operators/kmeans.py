@@ -9,6 +9,10 @@ from postlens.operators.centers import check_model_size
 from postlens.operators.partitioning import in_few_tasks
 from postlens.sources.workspace import materialize
 
+# Left to choose, MLlib spends a pass on measuring density, and its solver for dense input fails
+# when there are fewer distinct vectors than clusters.
+SOLVER = "row"
+
 
 def check_k(k: int) -> None:
     """Fail on a number of clusters that k-means cannot fit."""
@@ -32,5 +36,6 @@ def fit_kmeans(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
         seed=seed,
+        solver=SOLVER,
     )
     return estimator.fit(in_few_tasks(materialize(vectorized.select(FEATURES))))

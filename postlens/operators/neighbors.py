@@ -19,6 +19,7 @@ from postlens.defaults import SEED
 from postlens.functions import vectors
 from postlens.functions.sampling import drawn
 from postlens.functions.sparse import SparseRows, squared_norms
+from postlens.operators.kmeans import SOLVER
 from postlens.operators.ordering import top_per_group
 from postlens.sources.workspace import materialize
 
@@ -71,7 +72,9 @@ def _fit_cells(users: DataFrame, population: int, seed: int) -> np.ndarray:
 
     training = users.where(drawn("username", count * TRAINING_USERS_PER_CELL / population, seed + 1))
     features = training.select(array_to_vector(sketch("indices", "values")).alias("features"))
-    estimator = KMeans(k=count, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed)
+    estimator = KMeans(
+        k=count, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed, solver=SOLVER
+    )
     return np.array(estimator.fit(materialize(features)).clusterCenters())
 
 

@@ -109,5 +109,5 @@ def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel
         array = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
     else:
         array = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
-    model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(array)
+    model = jvm.org.apache.spark.ml.feature.CountVectorizerModel("vocabulary", array)
     return CountVectorizerModel(model).setInputCol("_items").setOutputCol(FEATURES)

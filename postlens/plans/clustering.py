@@ -135,6 +135,12 @@ def run_standalone(store: Store, posts: DataFrame | str = "posts") -> Clustering
     return clustering
 
 
+def run_labeling(store: Store, posts: DataFrame | str = "new_posts") -> None:
+    """Replace ``labeled_posts`` with the captioned posts, labeled by the store's saved model."""
+    labeled = CaptionModel.load(store).label_arrivals(open_posts(store, posts, required=("id",)))
+    store.overwrite("labeled_posts", labeled.drop(FEATURES))
+
+
 def run_word_counts(
     store: Store,
     posts: DataFrame | str = "posts",

@@ -6,6 +6,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Let Spark delete a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Vocabularies and MLlib's cached vectors are serialized as objects, which Kryo does faster.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # Recording a call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,18 +32,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fault = (
         F.when(F.isnull("_fields"), MALFORMED)
         .when(F.isnull("post.id"), BAD_ID)
-        .when(F.array_contains(F.array(*wrong), True), BAD_FIELD)
+        .when(F.array_contains(F.array(*wrong), True) | F.isnotnull("_parsed.unreadable"), BAD_FIELD)
     )
     return (
         _with_fields(lines)
         .withColumn("post", F.struct(*decoded))
         .withColumn("fault", fault)
-        .drop("_fields")
+        .drop("_parsed", "_fields")
     )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, which is null unless the payload is exactly one JSON object.
+    """Add the parser's output and ``_fields``, null unless the payload is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside braces
     and inside brackets: trailing text can close one of the two early, but never both.
@@ -52,12 +52,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     in_braces = F.concat(F.lit('{"fields":'), "payload", F.lit("}"))
     in_brackets = F.concat(F.lit("["), "payload", F.lit("]"))
     parsed = F.from_json(in_braces, f"fields struct<{fields}>, unreadable string", _STRICT_JSON)
-    is_one_value = F.isnull("_parsed.unreadable") & (F.json_array_length(in_brackets) == 1)
-    return (
-        lines.withColumn("_parsed", parsed)
-        .withColumn("_fields", F.when(is_one_value, F.col("_parsed.fields")))
-        .drop("_parsed")
-    )
+    is_one_object = F.size(F.from_json(in_brackets, "array<struct<>>", _STRICT_JSON)) == 1
+    lines = lines.withColumn("_parsed", parsed)
+    return lines.withColumn("_fields", F.when(is_one_object, F.col("_parsed.fields")))
 
 
 def _is_given(name: str) -> Column:
