@@ -36,8 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     match args.mode:
         case "clustering":
-            switches = {"verbose": args.verbose, "long_profiles": args.long_profiles}
-            clustering = run_clustering(store, table, k=args.k, **settings, **switches)
+            clustering = run_clustering(store, table, k=args.k, verbose=args.verbose, **settings)
             if args.save_model:
                 clustering.model.save(store)
         case "sweep":
@@ -103,5 +102,4 @@ def _job_parser() -> argparse.ArgumentParser:
     add("--progress", metavar="FOLDER", help="shared folder in which choose-k keeps finished fits")
     add("--verbose", action="store_true", help="log the centers, squared error and silhouette")
     add("--save-model", action="store_true", help="also write the table model, for --mode label")
-    add("--long-profiles", action="store_true", help="write a row per word, not lists, per cluster")
     return parser

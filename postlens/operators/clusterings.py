@@ -13,9 +13,10 @@ from postlens.functions import text, vectors
 from postlens.functions.sampling import drawn
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import nearest_center
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import fits_broadcast, join_lookup
 from postlens.operators.kmeans import fit_kmeans
 from postlens.operators.lloyd import cached_points, random_starts, refine
+from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.users import user_vectors
 from postlens.operators.vocabulary import Vocabulary
 from postlens.sources.workspace import materialize
@@ -46,8 +47,8 @@ def cluster_by_tfidf(sample: DataFrame, k: int = CLUSTERS, seed: int = SEED) ->
         return sample.select("id", F.lit(None).cast("int").alias("cluster"))
     counted = vocabulary.vectorize(sample, text.words("desc_image"))
     counted = materialize(counted.select("id", F.col(FEATURES).alias("counts")))
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    scaled = Normalizer(inputCol="weights", outputCol=FEATURES).transform(weighted)
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(in_few_tasks(counted))
+    scaled = Normalizer(inputCol="weights", outputCol=FEATURES).transform(rarity.transform(counted))
     return _cluster_nonzero(scaled, len(vocabulary), k, seed).select("id", "cluster")
 
 
@@ -113,8 +114,13 @@ def with_stability(labeled: DataFrame, labelings: list[str]) -> DataFrame:
         for one, other in combinations(labelings, 2)
     ]
     stability = (sum(overlaps) / len(overlaps)).alias("stability")
-    scored = labeled.groupBy(*labelings).count().coalesce(1).select(*labelings, stability)
-    return labeled.join(broadcast_if_small(materialize(scored)), labelings)
+    labeled = labeled.withColumn("_labels", F.concat_ws(" ", *labelings))
+    counts = materialize(labeled.groupBy("_labels", *labelings).count())
+    if fits_broadcast(counts):
+        # In one partition, the many windows need no shuffle each.
+        counts = counts.coalesce(1)
+    scored = materialize(counts.select("_labels", stability))
+    return join_lookup(labeled, scored, "_labels", counts.select("_labels", "count")).drop("_labels")
 
 
 def _cluster_nonzero(vectorized: DataFrame, dimensions: int, k: int, seed: int) -> DataFrame:

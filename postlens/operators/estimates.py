@@ -1,4 +1,4 @@
-"""Quick looks from mergeable sketches, which shuffle kilobytes where exact answers shuffle words."""
+"""Quick looks from sketches and histograms, whose size does not grow with the table."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.dates import utc_month
+from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.sample import caption_counts
 from postlens.operators.words import word_occurrences
 
@@ -15,8 +16,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # Distinct counts use 2**15 HyperLogLog registers, for a standard error of about 0.6%.
 DISTINCT_PRECISION = 15
 
-# A percentile is off by at most one in this many positions.
-PERCENTILE_ACCURACY = 10_000
+# The tasks' word sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 256
 
 
 def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -26,10 +27,17 @@ def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     is less than a quarter of the threshold. Reporting from three quarters of the threshold upward
     therefore misses no word above it and admits none below half of it.
     """
-    sketch = F.expr(f"approx_top_k(word, {2 * one_in}, {16 * one_in})")
+    counters = 16 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(word, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
+    occurrences = word_occurrences(in_few_tasks(posts))
+
+    # Spark fails to combine no sketches at all. A null word, which is not counted, ensures one.
+    occurrences = occurrences.union(posts.sparkSession.sql("SELECT string(NULL)"))
     return (
-        word_occurrences(posts)
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
+        occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        .agg(sketch.alias("sketch"), F.count("word").alias("words"))
+        .agg(top.alias("top"), F.sum("words").alias("total"))
         .select(F.inline("top").alias("word", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * F.col("total") / one_in)
         .drop("total")
@@ -38,7 +46,7 @@ def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def vocabulary_growth(sample: DataFrame) -> DataFrame:
     """Per month: its posts, its distinct words, and the distinct words and users up to its end."""
-    occurrences = sample.dropna(subset=["created_at"]).select(
+    occurrences = in_few_tasks(sample.dropna(subset=["created_at"])).select(
         utc_month("created_at").alias("month"),
         "username",
         F.posexplode_outer(text.words("desc_image")).alias("position", "word"),
@@ -72,16 +80,20 @@ def activity_quantiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def _quantiles(metric: str, values: DataFrame, percentiles: Sequence[int]) -> DataFrame:
-    shares = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("value", shares, PERCENTILE_ACCURACY)
-    return (
-        values.toDF("value")
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
-        .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "pct"))
-        .select(
+    """Read percentiles off a histogram, which is exact and smaller than a sketch would be.
+
+    Counts that add up to n take at most about sqrt(2n) different values.
+    """
+    histogram = values.toDF("value").groupBy(F.col("value").cast("long").alias("value")).count()
+    reached = 100 * F.sum("count").over(Window.orderBy("value"))
+    histogram = histogram.withColumn("reached", reached / F.sum("count").over(Window.partitionBy()))
+    rows = [
+        F.struct(
             F.lit(metric).alias("metric"),
-            "pct",
-            "n",
-            F.get("estimates", "position").cast("long").alias("estimate"),
+            F.lit(percentile).alias("pct"),
+            F.zeroifnull(F.sum("count")).alias("n"),
+            F.min(F.when(F.col("reached") >= percentile, F.col("value"))).alias("estimate"),
         )
-    )
+        for percentile in percentiles
+    ]
+    return histogram.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

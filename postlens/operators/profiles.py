@@ -8,6 +8,10 @@ from postlens.functions.shares import share_difference
 from postlens.operators.ordering import top_per_group, value_positions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.operators.words import words_held
+from postlens.sources.workspace import materialize
+
+# Lists of this length take some 300 MB. Spark cannot hold a row above 2 GB, PostgreSQL above 1 GB.
+WORDS_PER_ROW = 10_000_000
 
 
 def cluster_sizes(labeled: DataFrame) -> DataFrame:
@@ -24,16 +28,17 @@ def cluster_word_counts(labeled: DataFrame) -> DataFrame:
 def cluster_words(labeled: DataFrame) -> DataFrame:
     """Per cluster, all its ``words``, most frequent first, and their ``counts`` in the same order.
 
-    Occurrences are counted across the cluster of machines first, but the format puts all distinct
-    words of a cluster in one row, which Spark limits to 2 GB. Beyond that, store
-    :func:`cluster_word_counts` instead.
+    A cluster has one row, unless it has more than ``WORDS_PER_ROW`` distinct words. Then they are
+    dealt out to as many rows as it takes, each sorted, so no word is lost and no task overflows.
     """
+    counts = materialize(cluster_word_counts(labeled))
+    rows = counts.groupBy("cluster").agg(F.ceil(F.count("*") / WORDS_PER_ROW).alias("rows"))
     entry = F.struct((-F.col("count")).alias("place"), "word", "count")
     return (
-        cluster_word_counts(labeled)
-        .groupBy("cluster")
+        counts.join(F.broadcast(rows), "cluster")
+        .groupBy("cluster", F.pmod(F.xxhash64("word"), F.col("rows")))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("cluster", F.col("entries.word").alias("words"), F.col("entries.count").alias("counts"))
+        .selectExpr("cluster", "entries.word AS words", "entries.count AS counts")
     )
 
 

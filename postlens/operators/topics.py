@@ -52,6 +52,22 @@ def classify_topics(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return naming.transform(model.transform(vocabulary.vectorize(posts, words))).select("id", "topic")
 
 
+def held_out_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per topic, over the held-out labels: how often it was ``given``, ``predicted`` and both."""
+    held_out = labels.where(F.col("holdout") & F.col("topic").isNotNull())
+    judged = predicted.join(held_out.selectExpr("post_id AS id", "topic AS truth"), "id")
+    sides = F.expr("stack(2, truth, 1, 0, int(topic <=> truth), topic, 0, 1, 0)")
+    measures = ["given", "predicted", "correct"]
+    return (
+        judged.select(sides.alias("topic", *measures))
+        .dropna()
+        .groupBy("topic")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .withColumn("precision", F.try_divide("correct", "predicted"))
+        .withColumn("recall", F.try_divide("correct", "given"))
+    )
+
+
 @dataclass(frozen=True)
 class TopicMixtures:
     """Latent Dirichlet allocation over cleaned words (Hoffman et al., 2010)."""

@@ -15,7 +15,7 @@ from postlens.operators.accounts import distinct_accounts
 from postlens.operators.centers import Centers
 from postlens.operators.kmeans import check_k, fit_kmeans
 from postlens.operators.lloyd import cached_points
-from postlens.operators.profiles import cluster_word_counts, cluster_words
+from postlens.operators.profiles import cluster_words
 from postlens.operators.sample import active_sample
 from postlens.operators.scores import Score, score
 from postlens.operators.vocabulary import Vocabulary, rank_terms
@@ -93,7 +93,6 @@ def run_clustering(
     min_captions: int = MIN_CAPTIONS,
     seed: int = SEED,
     verbose: bool = False,
-    long_profiles: bool = False,
 ) -> Clustering:
     """The main job: cluster active users' posts and replace five tables in the store.
 
@@ -102,19 +101,14 @@ def run_clustering(
     whole, so a stopped run is repaired by running again.
 
     ``posts`` is a DataFrame or the name of a table in the store. ``verbose`` logs the centers and
-    scores. ``long_profiles`` writes ``cluster_word_counts``, one row per word, in place of
-    ``cluster_words``, for clusters with more words than fit in a row.
+    scores.
     """
     check_k(k)
     corpus = Corpus(open_posts(store, posts), min_captions)
     clustering = corpus.cluster(k, seed)
     corpus.write_summaries(store)
     store.overwrite("sample_posts", clustering.labeled)
-    labeled = store.read("sample_posts")
-    if long_profiles:
-        store.overwrite("cluster_word_counts", cluster_word_counts(labeled))
-    else:
-        store.overwrite("cluster_words", cluster_words(labeled))
+    store.overwrite("cluster_words", cluster_words(store.read("sample_posts")))
     if verbose:
         clustering.log_report()
     return clustering

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.defaults import FIRST_K, LAST_K
 from postlens.plans.clustering import Corpus, run_clustering, run_standalone
 from postlens.plans.model import CaptionModel
 from postlens.plans.search import KSearch, run_choose_k, run_sweep
 from postlens.queries.inputs import new_store, read
 from postlens.sources.workspace import new_folder
 
+# The values of k that :func:`choose_k` finishes before it stops and resumes.
+FIRST_SITTING = (2, 3)
+
 
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: cluster active users' posts, write five tables, and return ``sample_posts``."""
@@ -42,7 +44,7 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = read(spark, data_dir)
     store, progress = new_store(spark, "choice"), new_folder(spark, "progress")
-    KSearch(Corpus(posts), progress).advance(range(FIRST_K, LAST_K // 4))
+    KSearch(Corpus(posts), progress).advance(FIRST_SITTING)
     k, score = run_choose_k(store, progress, posts)
     return store.read("sample_posts").select(
         "id", "cluster", F.lit(k).alias("k"), F.lit(score.silhouette).alias("silhouette")

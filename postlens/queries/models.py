@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.operators import clusterings
 from postlens.operators.lloyd import cached_points, refine
 from postlens.operators.sample import sampled_captions
-from postlens.operators.topics import TopicMixtures, classify_topics
+from postlens.operators.topics import TopicMixtures, classify_topics, held_out_report
 from postlens.queries.inputs import labeled_sample, read, read_text
 
 
@@ -50,7 +50,17 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_topics(read_text(spark, data_dir), read(spark, data_dir, "post_labels"))
 
 
+def topic_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's precision and recall per topic on held-out labels: which topics to trust."""
+    return held_out_report(topic_classifier(spark, data_dir), read(spark, data_dir, "post_labels"))
+
+
 def caption_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled caption as a mixture of eight learned topics, for posts between clusters."""
     sample = sampled_captions(read(spark, data_dir), "id")
     return TopicMixtures.fit(sample).describe(sample)
+
+
+def caption_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten likeliest words of each topic of :func:`caption_topics`, to tell what it is about."""
+    return TopicMixtures.fit(sampled_captions(read(spark, data_dir), "id")).top_words()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from postlens.operators import joins
 from postlens.session import session_builder
 from postlens.sources.stores import ParquetStore
 from tests import tables
@@ -55,8 +56,9 @@ def store(spark, tmp_path) -> ParquetStore:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for huge tables: nothing fits a broadcast, and small partitions are not merged."""
+def as_if_large(spark, monkeypatch):
+    """Plan as for huge tables: nothing fits a broadcast, few keys are hot, partitions stay apart."""
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

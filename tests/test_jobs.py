@@ -178,9 +178,8 @@ def test_a_saved_model_labels_old_and_new_posts_alike(spark, small_dir):
 
 def test_the_command_line_saves_a_model_and_labels_with_it(spark, odd_dir, store, tmp_path):
     tables = [odd_dir, "--destination", str(tmp_path)]
-    cli.main([*tables, "--k", "3", "--save-model", "--long-profiles"])
+    cli.main([*tables, "--k", "3", "--save-model"])
     cli.main([*tables, "--mode", "label"])
     fitted = set(store.read("sample_posts").select("id", "cluster").collect())
     assert fitted < set(store.read("labeled_posts").select("id", "cluster").collect())
-    assert "cluster_words" not in written(tmp_path)
-    assert store.read("cluster_word_counts").select("cluster").distinct().count() == 3
+    assert {cluster for _, cluster in fitted} == {0, 1, 2}

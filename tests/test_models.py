@@ -87,6 +87,21 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, medium_dir):
     assert len(hits) > 200 and np.mean(hits) > 0.75
 
 
+def test_the_classifier_report_counts_held_out_labels(spark, odd_dir):
+    predicted = dict(models.topic_classifier(spark, odd_dir).collect())
+    judged = [
+        (label["topic"], predicted[label["post_id"]])
+        for label in brute_force.rows(odd_dir, "post_labels")
+        if label["holdout"] and label["topic"] is not None and label["post_id"] in predicted
+    ]
+    report = models.topic_classifier_report(spark, odd_dir).collect()
+    assert {row.topic for row in report} == set(SUBJECTS)
+    for row in report:
+        given, guessed = (sum(pair[side] == row.topic for pair in judged) for side in (0, 1))
+        correct = judged.count((row.topic, row.topic))
+        assert row[1:] == (given, guessed, correct, correct / guessed, correct / given)
+
+
 def test_held_out_labels_do_not_reach_the_classifier(spark, odd_dir):
     posts, labels = read(spark, odd_dir), read(spark, odd_dir, "post_labels")
     spoiled = labels.withColumn("topic", F.when(F.col("holdout"), "leak").otherwise(F.col("topic")))
@@ -113,6 +128,13 @@ def test_mixtures_sum_to_one_and_follow_the_hand_given_topics(spark, medium_dir)
     assert sum(commonest.values()) / len(judged) > 0.6
 
 
+def test_each_topic_lists_its_words_by_probability(spark, small_dir):
+    rows = sorted(models.caption_topic_words(spark, small_dir).collect())
+    assert [row[:2] for row in rows] == [(topic, rank) for topic in range(8) for rank in range(1, 11)]
+    assert rows == sorted(rows, key=lambda row: (row.topic, -row.probability))
+    assert {row.word for row in rows} <= {word for held in Sample(small_dir).words for word in held}
+
+
 def test_a_caption_on_two_subjects_gets_both_topics(spark):
     subjects = ["beach wave sand", "food plate rice", "cat dog sofa", "car road bus", "hat shoe bag"]
     mixtures = TopicMixtures.fit(captions_of(spark, subjects * 40), topics=5)

@@ -1,10 +1,12 @@
 """The plans and building blocks that keep large, skewed tables from overloading a task."""
 
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators import joins, partitioning
+from postlens.operators import joins, partitioning, profiles
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.sample import active_sample
 from postlens.operators.words import count_words
@@ -65,6 +67,17 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, plan):
     assert "row_number(), 5, Partial" in plan(top_per_group(skewed, ["key"], ["id"], 5))
 
 
+def test_word_lists_too_long_for_a_row_are_split_and_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "WORDS_PER_ROW", 5)
+    letters = " ".join(ascii_lowercase)
+    labeled = spark.createDataFrame([(0, letters), (0, "z z"), (1, "b a b")], ["cluster", "desc_image"])
+    *split, small = profiles.cluster_words(labeled).orderBy("cluster").collect()
+    assert small == (1, ["b", "a"], [2, 1])
+    assert len(split) > 1
+    listed = sorted(entry for row in split for entry in zip(row.words, row.counts))
+    assert listed == [(letter, 3 if letter == "z" else 1) for letter in ascii_lowercase]
+
+
 def test_only_small_tables_are_spread(spark):
     rows = spark.range(10)
     assert partitioning.spread(rows, 10) is rows
