@@ -10,6 +10,7 @@ def share_difference(part: str, whole: str, other_part: str, other_whole: str) -
     The numerator is computed in whole numbers. Differences that are equal therefore come out
     equal, and a ranking breaks the tie by its own rule instead of by floating-point noise.
     """
-    first, second = (F.greatest(name, F.lit(1)).cast("decimal(19)") for name in (whole, other_whole))
+    first = F.greatest(whole, F.lit(1)).cast("decimal(19)")
+    second = F.greatest(other_whole, F.lit(1)).cast("decimal(19)")
     numerator = F.col(part) * second - F.col(other_part) * first
     return numerator.cast("double") / (first * second).cast("double")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.ordering import ordered_slices
 from postlens.schema import ACCOUNT_ATTRIBUTES, PER_POST_COLUMNS
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def distinct_accounts(posts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.dates import utc_month
 from postlens.operators.centers import Centers
 from postlens.operators.ordering import value_positions
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def user_cluster_mix(labeled: DataFrame) -> DataFrame:
@@ -81,5 +81,11 @@ def cluster_drift(old: DataFrame, new: DataFrame, centers: Centers) -> DataFrame
         report = report.join(summary, "cluster", "left").fillna({count: 0})
         report = report.withColumn(f"{side}_share", share)
     return report.select(
-        "cluster", "old_count", "new_count", "old_share", "new_share", "old_distance", "new_distance"
+        "cluster",
+        "old_count",
+        "new_count",
+        "old_share",
+        "new_share",
+        "old_distance",
+        "new_distance",
     )

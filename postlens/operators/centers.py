@@ -102,7 +102,7 @@ def _nearest_by_expression(vectorized: DataFrame, centers: Centers) -> DataFrame
     offsets = array(squared_norms(centers.weights))
     keywords = np.flatnonzero(centers.weights.any(axis=0))
     if len(keywords):
-        weights = ", ".join(f"{keyword}, {array(centers.weights[:, keyword])}" for keyword in keywords)
+        weights = ", ".join(f"{word}, {array(centers.weights[:, word])}" for word in keywords)
         offsets = f"""aggregate(
             filter(_entries, e -> e.dimension IN ({", ".join(map(str, keywords))})),
             {offsets},
@@ -133,7 +133,8 @@ def _nearest_by_matrix(vectorized: DataFrame, centers: Centers) -> DataFrame:
     @F.arrow_udf("cluster int, sq_distance double")
     def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
         positions, distances = SparseRows(indices, values).nearest(weights.value, norms)
-        return pa.StructArray.from_arrays([clusters[positions], distances], ["cluster", "sq_distance"])
+        fields = [clusters[positions], distances]
+        return pa.StructArray.from_arrays(fields, ["cluster", "sq_distance"])
 
     labeled = vectorized.withColumn("_nearest", nearest(vectors.indices(), vectors.values()))
     return labeled.select("*", "_nearest.*").drop("_nearest")

@@ -12,7 +12,7 @@ from postlens.operators.joins import broadcast_if_small, join_lookup
 from postlens.operators.ordering import top_per_group
 from postlens.operators.sample import caption_counts, captioned
 from postlens.operators.words import word_occurrences
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def is_delete() -> Column:
@@ -81,7 +81,7 @@ def word_count_delta(delta: DataFrame) -> DataFrame:
 
 
 def _activity_before_and_after(counts: DataFrame, edits: DataFrame, min_captions: int) -> DataFrame:
-    """For each user with an edit: whether they ``was_active`` and whether they now ``is_active``."""
+    """The flags ``was_active`` and ``is_active`` of each user with an edit."""
     before = F.zeroifnull("image_count")
     return materialize(
         edits.groupBy("username")

@@ -19,7 +19,7 @@ from postlens.operators.lloyd import cached_points, random_starts, refine
 from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.users import user_vectors
 from postlens.operators.vocabulary import Vocabulary
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 CONCURRENT_FITS = 8
 
@@ -120,7 +120,8 @@ def with_stability(labeled: DataFrame, labelings: list[str]) -> DataFrame:
         # In one partition, the many windows need no shuffle each.
         counts = counts.coalesce(1)
     scored = materialize(counts.select("_labels", stability))
-    return join_lookup(labeled, scored, "_labels", counts.select("_labels", "count")).drop("_labels")
+    key_counts = counts.select("_labels", "count")
+    return join_lookup(labeled, scored, "_labels", key_counts).drop("_labels")
 
 
 def _cluster_nonzero(vectorized: DataFrame, dimensions: int, k: int, seed: int) -> DataFrame:

@@ -14,7 +14,14 @@ from postlens.operators.words import word_occurrences
 THRESHOLDS = (1, 5, 10, 25, 50, 100)
 
 # Why a post is left out of clustering, or how it enters. The first that applies counts.
-OUTCOMES = ("no_username", "inactive_user", "null_caption", "blank_caption", "zero_vector", "usable")
+OUTCOMES = (
+    "no_username",
+    "inactive_user",
+    "null_caption",
+    "blank_caption",
+    "zero_vector",
+    "usable",
+)
 
 
 def threshold_sweep(posts: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:

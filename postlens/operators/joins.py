@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this are hot.
 MAX_HOT_KEYS = 100_000

@@ -7,7 +7,7 @@ from postlens.defaults import CLUSTERS, MAX_ITERATIONS, SEED, TOLERANCE
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import check_model_size
 from postlens.operators.partitioning import in_few_tasks
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # Left to choose, MLlib spends a pass on measuring density, and its solver for dense input fails
 # when there are fewer distinct vectors than clusters.

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
@@ -21,7 +21,7 @@ from postlens.functions.sampling import drawn
 from postlens.functions.sparse import SparseRows, squared_norms
 from postlens.operators.kmeans import SOLVER
 from postlens.operators.ordering import top_per_group
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # Cells are fitted on vectors folded to this many dimensions. Returned cosines use the full ones.
 SKETCH_DIMENSIONS = 512
@@ -70,7 +70,8 @@ def _fit_cells(users: DataFrame, population: int, seed: int) -> np.ndarray:
     def sketch(indices: pa.Array, values: pa.Array) -> pa.Array:
         return pa.array(list(SparseRows(indices, values).folded(SKETCH_DIMENSIONS)))
 
-    training = users.where(drawn("username", count * TRAINING_USERS_PER_CELL / population, seed + 1))
+    share = count * TRAINING_USERS_PER_CELL / population
+    training = users.where(drawn("username", share, seed + 1))
     features = training.select(array_to_vector(sketch("indices", "values")).alias("features"))
     estimator = KMeans(
         k=count, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed, solver=SOLVER
@@ -114,25 +115,36 @@ def _search(visitors: DataFrame, members: DataFrame, limit: int) -> DataFrame:
             }
         )
 
-    blocks = F.ceil(F.count("*") / TILE_USERS)
-    layout = visitors.groupBy("cell").agg(blocks.alias("rows"))
-    layout = F.broadcast(layout.join(members.groupBy("cell").agg(blocks.alias("columns")), "cell"))
-    tile = ["cell", "row", "column"]
-    carried = ["username", "depth", "indices", "values"]
-    guests = visitors.join(layout, "cell").select("cell", _own_block("rows"), _every_block("columns"), *carried).toDF(*tile, *carried)
-    hosts = members.join(layout, "cell").select("cell", _every_block("rows"), _own_block("columns"), *carried).toDF(*tile, *carried)
+    guests, hosts = _tiles(visitors, members)
     matches = (
-        guests.groupBy(*tile)
-        .cogroup(hosts.groupBy(*tile))
+        guests.cogroup(hosts)
         .applyInArrow(compare, "username string, depth int, neighbor string, cosine double")
         .where((F.col("username") != F.col("neighbor")) & (F.col("cosine") > 0))
     )
     return top_per_group(matches, ["username"], [F.desc("cosine"), "depth", "neighbor"], limit)
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("username"), F.col(blocks))
+def _tiles(visitors: DataFrame, members: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Group both sides by tile, so that each visitor meets each member of a cell exactly once.
 
+    A cell is a grid of tiles. A visitor goes to all tiles of one row and a member to all tiles of
+    one column, so a popular cell gets more tiles instead of larger ones.
+    """
+    lines = F.ceil(F.count("*") / TILE_USERS)
+    rows = visitors.groupBy("cell").agg(lines.alias("rows"))
+    grids = F.broadcast(rows.join(members.groupBy("cell").agg(lines.alias("columns")), "cell"))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("username"), F.col(count))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def by_tile(users: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = users.join(grids, "cell").select(row, column, *users.columns)
+        return placed.toDF("row", "column", *users.columns).groupBy("cell", "row", "column")
+
+    return (
+        by_tile(visitors, one_of("rows"), each_of("columns")),
+        by_tile(members, each_of("rows"), one_of("columns")),
+    )

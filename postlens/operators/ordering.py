@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def top_per_group(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions import text, vectors
 from postlens.operators.vocabulary import Vocabulary
 from postlens.operators.words import words_held
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int = 2) -> DataFrame:
@@ -19,11 +19,13 @@ def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int =
     """
     total = sample.count()
     is_frequent = (F.col("posts") >= min_posts) & (F.col("posts") * one_in >= total)
-    holders = words_held(sample).groupBy(F.col("word").alias("term")).agg(F.count("*").alias("posts"))
+    holders = words_held(sample).groupBy("word").count().toDF("term", "posts")
     frequent = materialize(holders.where(is_frequent))
     vocabulary = Vocabulary(frequent)
 
-    baskets = vocabulary.vectorize(sample, text.words("desc_image")).groupBy(vectors.indices()).count()
+    # Posts with the same frequent words become one basket, so copies are paired only once.
+    reduced = vocabulary.vectorize(sample, text.words("desc_image"))
+    baskets = reduced.groupBy(vectors.indices()).count()
     later = F.slice("indices", F.col("position") + 2, F.size("indices"))
     pairs = (
         baskets.select("*", F.posexplode("indices").alias("position", "one"))
@@ -33,7 +35,8 @@ def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int =
         .where(is_frequent)
     )
 
-    words = F.broadcast(vocabulary.table.join(frequent, "term").select("dimension", "term", "posts"))
+    words = vocabulary.table.join(frequent, "term")
+    words = F.broadcast(words.select("dimension", "term", "posts"))
     for side in ("one", "other"):
         pairs = pairs.join(words.toDF(side, f"{side}_word", f"{side}_posts"), side)
     by_chance = F.col("one_posts").cast("double") * F.col("other_posts")

@@ -8,7 +8,7 @@ from postlens.functions.shares import share_difference
 from postlens.operators.ordering import top_per_group, value_positions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.operators.words import words_held
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # Lists of this length take some 300 MB. Spark cannot hold a row above 2 GB, PostgreSQL above 1 GB.
 WORDS_PER_ROW = 10_000_000

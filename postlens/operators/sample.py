@@ -7,7 +7,7 @@ from postlens.defaults import MIN_CAPTIONS
 from postlens.functions import text
 from postlens.operators.joins import join_lookup
 from postlens.operators.partitioning import spread
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def caption_counts(posts: DataFrame) -> DataFrame:

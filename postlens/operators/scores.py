@@ -69,9 +69,12 @@ def label_agreement(labeled: DataFrame, labels: DataFrame) -> DataFrame:
     posts = by_level(n)[-1]
     _, commonest, _, _ = by_level(F.col("largest"))
 
+    # Entropies, times the number of posts, are differences of these sums of n ln n.
     cell, cluster, topic, whole = by_level(n * F.log(n))
-    nmi = F.try_divide(2 * ((cell - cluster) + (whole - topic)), (whole - cluster) + (whole - topic))
+    information = (cell - cluster) + (whole - topic)
+    nmi = F.try_divide(2 * information, (whole - cluster) + (whole - topic))
 
+    # The numbers of pairs of posts that share a cell, a cluster, a topic, and of all pairs.
     cell, cluster, topic, whole = by_level(n * (n - 1.0) / 2)
     ari = F.try_divide(
         2 * (cell * whole - cluster * topic), cluster * (whole - topic) + topic * (whole - cluster)
@@ -93,7 +96,10 @@ def _silhouettes(points: DataFrame, runs: Sequence[Totals]) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast([_describe(totals) for totals in runs])
 
     def add_scores(batches):
-        clusterings = [(*rest, unpack(centers), unpack(means)) for *rest, centers, means in shared.value]
+        clusterings = [
+            (clusters, counts, variances, unpack(centers), unpack(means))
+            for clusters, counts, variances, centers, means in shared.value
+        ]
         for batch in batches:
             rows = SparseRows(batch["indices"], batch["values"])
             for run, (clusters, counts, variances, centers, means) in enumerate(clusterings):

@@ -17,7 +17,7 @@ from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.sample import captioned
 from postlens.operators.vocabulary import Vocabulary, most_frequent
 from postlens.operators.words import words_held
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # A mixture model uses the commonest words that are in several posts but not in over a quarter.
 MIXTURE_WORDS = 32_768
@@ -49,7 +49,8 @@ def classify_topics(posts: DataFrame, labels: DataFrame) -> DataFrame:
     examples = vocabulary.vectorize(numbering.transform(training), words)
     model = NaiveBayes(featuresCol=FEATURES, smoothing=1.0).fit(in_few_tasks(examples))
     naming = IndexToString(inputCol="prediction", outputCol="topic", labels=numbering.labels)
-    return naming.transform(model.transform(vocabulary.vectorize(posts, words))).select("id", "topic")
+    predicted = model.transform(vocabulary.vectorize(posts, words))
+    return naming.transform(predicted).select("id", "topic")
 
 
 def held_out_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class TopicMixtures:
         """Learn the topics of a materialized sample."""
         total = sample.count()
         held = words_held(sample).groupBy("word").count().toDF("term", "frequency")
-        telling = held.where(F.col("frequency").between(MIXTURE_MIN_POSTS, MIXTURE_MAX_SHARE * total))
+        is_telling = F.col("frequency").between(MIXTURE_MIN_POSTS, MIXTURE_MAX_SHARE * total)
+        telling = held.where(is_telling)
         vocabulary = Vocabulary(most_frequent(telling, MIXTURE_WORDS))
         vocabulary = vocabulary or Vocabulary.of_common_words(sample, MIXTURE_WORDS).required()
         estimator = LDA(

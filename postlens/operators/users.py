@@ -22,6 +22,7 @@ def user_vectors(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy("username")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("entries"))
     )
-    counts = vectors.sparse_vector(len(vocabulary), F.col("entries.dimension"), F.col("entries.value"))
+    entries = F.col("entries")
+    counts = vectors.sparse_vector(len(vocabulary), entries["dimension"], entries["value"])
     counted = totals.select("username", counts.alias("counts"))
     return Normalizer(inputCol="counts", outputCol=FEATURES).transform(counted).drop("counts")

@@ -26,7 +26,8 @@ def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
     """
     histogram = frequencies.groupBy("frequency").count()
     ahead = F.sum("count").over(Window.orderBy(F.desc("frequency"))) - F.col("count")
-    lowest = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size).agg(F.min("frequency"))
+    reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
+    lowest = reachable.agg(F.min("frequency"))
     contenders = frequencies.where(F.col("frequency") >= lowest.scalar())
     return contenders.orderBy(F.desc("frequency"), "term").limit(size)
 

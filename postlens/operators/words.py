@@ -8,7 +8,7 @@ from postlens.functions.dates import utc_month
 from postlens.functions.shares import share_difference
 from postlens.operators.joins import broadcast_if_small, join_lookup
 from postlens.operators.ordering import top_per_group
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def word_occurrences(posts: DataFrame, *columns: Column | str) -> DataFrame:

@@ -23,7 +23,7 @@ from postlens.operators.words import count_words, with_word_ids
 from postlens.plans.model import CaptionModel
 from postlens.schema import PER_POST_COLUMNS, check_columns
 from postlens.sources.stores import Store
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.operators.ordering import top_per_group
 from postlens.sources.exports import parse_lines
 from postlens.sources.stores import Store
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 LOADED = "loaded"
 SUPERSEDED = "superseded"

@@ -10,7 +10,7 @@ from postlens.operators.sample import active_sample
 from postlens.operators.words import count_words
 from postlens.schema import POST_SCHEMA
 from postlens.sources.batches import KeyedTable
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 FIRST_VERSION = 0
 

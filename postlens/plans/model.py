@@ -28,9 +28,9 @@ class CaptionModel:
 
     def heaviest_terms(self, limit: int = 10) -> dict[int, list[tuple[str, float]]]:
         """Each cluster's terms with the greatest non-zero weights."""
-        terms = self.vocabulary.terms
+        terms = self.vocabulary.terms.to_pylist()
         return {
-            cluster: [(terms[d].as_py(), center[d]) for d in np.argsort(-center)[:limit] if center[d]]
+            cluster: [(terms[d], center[d]) for d in np.argsort(-center)[:limit] if center[d]]
             for cluster, center in zip(self.centers.clusters, self.centers.weights)
         }
 

@@ -21,7 +21,9 @@ SCORE_SCHEMA = pa.schema({"k": pa.int32(), "wssse": pa.float64(), "silhouette":
 REPORT_SCHEMA = "cluster int, term string, weight double, k int, wssse double, silhouette double"
 
 
-def fit_each_k(corpus: Corpus, ks: Sequence[int], seed: int) -> Iterator[tuple[int, Centers, Score]]:
+def fit_each_k(
+    corpus: Corpus, ks: Sequence[int], seed: int
+) -> Iterator[tuple[int, Centers, Score]]:
     """Fit and score each k. As many fits as memory allows share their passes over the vectors."""
     if not ks:
         return
@@ -86,7 +88,7 @@ class KSearch:
         return missing
 
     def best(self, ks: Sequence[int]) -> tuple[int, Centers, Score]:
-        """Finish the given k and return the fit with the highest silhouette, ties to the lowest k."""
+        """Finish the given k and return the fit with the best silhouette, ties to the lowest k."""
         self.advance(ks)
         scores = self._fits.read_batches(ks).select("k", "wssse", "silhouette").dropna()
         best = scores.orderBy(F.desc("silhouette"), "k").first()

@@ -7,7 +7,7 @@ from postlens.plans.ingest import load_exports
 from postlens.plans.mirror import PostsMirror, WordCountMirror
 from postlens.queries import common_sql as sql
 from postlens.queries.inputs import new_store, read, read_text
-from postlens.sources.workspace import new_folder
+from postlens.workspace import new_folder
 
 
 def load_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def load_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the posts after the log of inserts, updates and deletes is merged into it."""
+    """A stored copy of the posts after merging the log of inserts, updates and deletes."""
     mirror = PostsMirror(spark, new_folder(spark, "mirror"))
     mirror.load(read(spark, data_dir))
     mirror.merge(read(spark, data_dir, "post_changes"))
@@ -38,13 +38,15 @@ resampled AS ({sql.sample_of("merged")})"""
 
 def refresh_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that enter, leave or change in the sample, and so need new labels."""
-    return sample_actions(sample_delta(read(spark, data_dir), read(spark, data_dir, "post_changes")))
+    delta = sample_delta(read(spark, data_dir), read(spark, data_dir, "post_changes"))
+    return sample_actions(delta)
 
 
 SAMPLE_CHANGES_SQL = f"""
 WITH {_BOTH_SAMPLES}
 SELECT coalesce(b.id, a.id) AS id,
-       CASE WHEN a.id IS NULL THEN 'add' WHEN b.id IS NULL THEN 'remove' ELSE 'change' END AS action,
+       CASE WHEN a.id IS NULL THEN 'add' WHEN b.id IS NULL THEN 'remove' ELSE 'change' END
+           AS action,
        coalesce(b.username, a.username) AS username,
        coalesce(b.desc_image, a.desc_image) AS desc_image
 FROM sampled a FULL JOIN resampled b ON a.id = b.id

@@ -7,7 +7,7 @@ from postlens.operators import profiles, scores
 from postlens.operators.lloyd import as_points
 from postlens.queries import common_sql as sql
 from postlens.queries.inputs import labeled_sample, read, stored
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 
 def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ NEAREST_CENTER_SQL = f"WITH {sql.LABELED} SELECT id, username, cluster, sq_dista
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean vector of each cluster, as term weights."""
     labeled, model = labeled_sample(spark, data_dir)
-    return profiles.cluster_means(materialize(labeled.select("cluster", FEATURES)), model.vocabulary)
+    members = materialize(labeled.select("cluster", FEATURES))
+    return profiles.cluster_means(members, model.vocabulary)
 
 
 CLUSTER_CENTERS_SQL = f"""
@@ -65,9 +66,13 @@ points AS (
 ),
 targets AS (SELECT cluster AS target, count(*) AS n, sum(length) AS lengths FROM points GROUP BY 1),
 sums AS (
-    SELECT cluster AS target, term, sum(tf) AS total FROM labeled JOIN vectors USING (id) GROUP BY ALL
+    SELECT cluster AS target, term, sum(tf) AS total
+    FROM labeled JOIN vectors USING (id)
+    GROUP BY ALL
+),
+dots AS (
+    SELECT id, target, sum(tf * total) AS dot FROM vectors JOIN sums USING (term) GROUP BY ALL
 ),
-dots AS (SELECT id, target, sum(tf * total) AS dot FROM vectors JOIN sums USING (term) GROUP BY ALL),
 summed AS (
     SELECT id, cluster, target, n, n * length + lengths - 2 * coalesce(dot, 0) AS distances
     FROM (SELECT *, unnest((SELECT list(target) FROM targets)) AS target FROM points)
@@ -156,7 +161,9 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_EXEMPLARS_SQL = f"""
 WITH {sql.LABELED},
 captions AS (
-    SELECT cluster, min(id) AS id, desc_image, count(*) AS posts, sq_distance FROM labeled GROUP BY ALL
+    SELECT cluster, min(id) AS id, desc_image, count(*) AS posts, sq_distance
+    FROM labeled
+    GROUP BY ALL
 )
 SELECT cluster,
        CAST(row_number() OVER (PARTITION BY cluster ORDER BY sq_distance, posts DESC, id) AS INT)
@@ -175,7 +182,9 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLUSTER_OUTLIERS_SQL = f"""
 WITH {sql.LABELED},
-placed AS (SELECT *, count(*) OVER (PARTITION BY cluster ORDER BY sq_distance) AS place FROM labeled),
+placed AS (
+    SELECT *, count(*) OVER (PARTITION BY cluster ORDER BY sq_distance) AS place FROM labeled
+),
 cutoffs AS (
     SELECT cluster, min(sq_distance) AS cutoff
     FROM placed JOIN sizes USING (cluster)

@@ -84,7 +84,9 @@ vocabulary AS (
 VECTORS = f"{VOCABULARY}, vectors AS ({vectors_of('sampled')})"
 
 LABELED = f"""{VECTORS},
-weights AS (SELECT cluster_no AS cluster, term, weight FROM start_centers JOIN vocabulary USING (term)),
+weights AS (
+    SELECT cluster_no AS cluster, term, weight FROM start_centers JOIN vocabulary USING (term)
+),
 centers AS (
     SELECT cluster, coalesce(sum(weight * weight), 0) AS norm
     FROM (SELECT DISTINCT cluster_no AS cluster FROM start_centers)

@@ -8,7 +8,7 @@ from postlens.operators.sample import sampled_captions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.plans.model import CaptionModel
 from postlens.sources.stores import ParquetStore
-from postlens.sources.workspace import new_folder
+from postlens.workspace import new_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "posts") -> DataFrame:

@@ -7,7 +7,7 @@ from postlens.plans.clustering import Corpus, run_clustering, run_standalone
 from postlens.plans.model import CaptionModel
 from postlens.plans.search import KSearch, run_choose_k, run_sweep
 from postlens.queries.inputs import new_store, read
-from postlens.sources.workspace import new_folder
+from postlens.workspace import new_folder
 
 # The values of k that :func:`choose_k` finishes before it stops and resumes.
 FIRST_SITTING = (2, 3)
@@ -21,7 +21,7 @@ def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's verbose report: the fitted centers, k, the squared error and the silhouette."""
+    """The main job's verbose report: the fitted centers, k, squared error and silhouette."""
     return run_clustering(new_store(spark, "report"), read(spark, data_dir), verbose=True).report()
 
 

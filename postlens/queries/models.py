@@ -11,7 +11,7 @@ from postlens.queries.inputs import labeled_sample, read, read_text
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-written centers refined by k-means, so that clusters keep their number and meaning."""
+    """The hand-written centers refined by k-means, so clusters keep their number and meaning."""
     labeled, start = labeled_sample(spark, data_dir)
     with cached_points(labeled) as points:
         (fit,) = refine(points, [start.centers])

@@ -8,11 +8,11 @@ from postlens.operators.sample import active_sample
 from postlens.plans.model import CaptionModel
 from postlens.queries import common_sql as sql
 from postlens.queries.inputs import keyword_model, read
-from postlens.sources.workspace import new_folder
 from postlens.streaming.clusters import ClusterActivity, UpdateCenters
 from postlens.streaming.feed import FeedJob, replay
 from postlens.streaming.posts import AppendPosts, LabelPosts
 from postlens.streaming.users import ActiveUsers, UpsertAccounts, WordCounts
+from postlens.workspace import new_folder
 
 BATCHES = 3
 

@@ -25,7 +25,9 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The ids are arbitrary, so this states the other two columns.
-WORD_COUNTS_SQL = f"WITH {sql.WORDS} SELECT word AS value, count(*) AS count FROM words GROUP BY word"
+WORD_COUNTS_SQL = f"""
+WITH {sql.WORDS} SELECT word AS value, count(*) AS count FROM words GROUP BY word
+"""
 
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ QUALIFY rank <= 10
 
 
 def new_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of newly arrived posts that the word table lacks: a sign that it needs refitting."""
+    """The words of newly arrived posts that the word table lacks: a sign to refit it."""
     known = words.count_words(active_sample(read(spark, data_dir)))
     return words.unknown_words(read(spark, data_dir, "new_posts"), known)
 

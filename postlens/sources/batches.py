@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 from postlens.operators.joins import broadcast_if_small
 from postlens.operators.ordering import top_per_group
 from postlens.sources import files
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # A keyed table is written out whole after this many batches, to keep reads short.
 SNAPSHOT_INTERVAL = 32
 
+# The option that makes Spark mark a complete folder with _SUCCESS. Some clusters turn it off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
     """An append-only table: the rows of the folders ``<path>/batch=<n>``."""
@@ -37,8 +40,7 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, replacing what an earlier attempt at it left."""
         writer = rows.to(self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/batch={batch}")
+        writer.option(MARK_SUCCESS, True).parquet(f"{self._path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those stored before a batch."""

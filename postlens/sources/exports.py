@@ -29,10 +29,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     decoded = [_decode(field).alias(field.name) for field in POST_SCHEMA]
     wrong = [_is_given(name) & F.isnull(f"post.{name}") for name in POST_COLUMNS]
+    wrong.append(F.isnotnull("_parsed.unreadable"))
     fault = (
         F.when(F.isnull("_fields"), MALFORMED)
         .when(F.isnull("post.id"), BAD_ID)
-        .when(F.array_contains(F.array(*wrong), True) | F.isnotnull("_parsed.unreadable"), BAD_FIELD)
+        .when(F.array_contains(F.array(*wrong), True), BAD_FIELD)
     )
     return (
         _with_fields(lines)

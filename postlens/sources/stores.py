@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
-from postlens.sources.workspace import materialize
+from postlens.workspace import materialize
 
 # Databases with array columns. The others store arrays as JSON text.
 ARRAY_DATABASES = ("jdbc:postgresql:",)

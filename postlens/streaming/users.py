@@ -11,8 +11,8 @@ from postlens.operators.sample import caption_counts, is_active
 from postlens.operators.words import count_words
 from postlens.schema import POST_SCHEMA
 from postlens.sources.batches import BatchTable, KeyedTable
-from postlens.sources.workspace import materialize
 from postlens.streaming.feed import INITIAL_BATCH, FeedJob
+from postlens.workspace import materialize
 
 
 class UpsertAccounts(FeedJob):
@@ -44,7 +44,7 @@ class ActiveUsers(FeedJob):
 
     That time is the ``created_at`` of the caption that, in time order, reaches the threshold. Only
     that many earliest times are kept per user, and a late post can move it back. The feed must
-    deliver each post once, as the table of :class:`AppendPosts` does.
+    deliver each post once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
@@ -79,7 +79,7 @@ class WordCounts(FeedJob):
     """Keep the word counts of active users' captions.
 
     The captions of a user below the threshold are held back, and counted in the batch in which the
-    user reaches it. The feed must deliver each post once, as the table of :class:`AppendPosts` does.
+    user reaches it. The feed must deliver each post once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):

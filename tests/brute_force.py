@@ -1,4 +1,4 @@
-"""Plain, dense and quadratic versions of the analyses, for tables small enough to hold in memory."""
+"""Plain, dense and quadratic versions of the analyses, for tables that fit in memory."""
 
 import re
 from collections import Counter
@@ -76,7 +76,8 @@ class Sample:
         table = list(table)
         clusters = sorted({row[key] for row in table})
         weights = {(row[key], row["term"]): row["weight"] for row in table}
-        return clusters, np.array([[weights.get((c, t), 0.0) for t in self.terms] for c in clusters])
+        matrix = [[weights.get((c, term), 0.0) for term in self.terms] for c in clusters]
+        return clusters, np.array(matrix)
 
     def users(self) -> tuple[list[str], np.ndarray]:
         """The usernames and their unit vectors."""
@@ -126,16 +127,16 @@ def lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return centers, labels, iteration
 
 
-def kmeans_runs(points: np.ndarray, k: int) -> list[np.ndarray]:
-    """The labels of ten k-means++ runs."""
+def kmeans_errors(points: np.ndarray, k: int) -> list[float]:
+    """The squared errors of ten k-means++ runs."""
     points = points[:, points.any(axis=0)]
-    random, runs = np.random.default_rng(0), []
+    random, errors = np.random.default_rng(0), []
     for _ in range(10):
         picked = [random.integers(len(points))]
         while len(picked) < k and (odds := distances(points, points[picked]).min(axis=1)).any():
             picked.append(random.choice(len(points), p=odds / odds.sum()))
-        runs.append(lloyd(points, points[picked])[1])
-    return runs
+        errors.append(squared_error(points, lloyd(points, points[picked])[1]))
+    return errors
 
 
 def assert_good_clustering(points: np.ndarray, labels: np.ndarray, k: int = 8) -> None:
@@ -145,6 +146,6 @@ def assert_good_clustering(points: np.ndarray, labels: np.ndarray, k: int = 8) -
         {p.tobytes() for p in points}
     )
     whole, error = squared_error(points, np.zeros(len(points))), squared_error(points, labels)
-    best = min(squared_error(points, run) for run in kmeans_runs(points, k))
+    best = min(kmeans_errors(points, k))
     assert whole - error >= 0.4 * (whole - best) - 1e-9
     assert distances(points, means(points, labels)).min(axis=1).sum() >= 0.995 * error - 1e-9

@@ -37,7 +37,11 @@ def _shape(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(v is None, str(v)) for v in row if not isinstance(v, float)])
+    return sorted(rows, key=_exact_values)
+
+
+def _exact_values(row: tuple) -> list[tuple]:
+    return [(value is None, str(value)) for value in row if not isinstance(value, float)]
 
 
 def _same(got, wanted) -> bool:

@@ -57,7 +57,7 @@ def store(spark, tmp_path) -> ParquetStore:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Plan as for huge tables: nothing fits a broadcast, few keys are hot, partitions stay apart."""
+    """Plan as for huge tables: no side fits a broadcast, few keys are hot, many partitions."""
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

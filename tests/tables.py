@@ -11,9 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlens.schema import POST_SCHEMA
 
+TIME = pa.timestamp("us", "UTC")
 POSTS = to_arrow_schema(POST_SCHEMA)
 CHANGES = pa.schema(
-    [("change_id", pa.int64()), ("op", pa.string()), ("changed_at", pa.timestamp("us", "UTC")), *POSTS]
+    [("change_id", pa.int64()), ("op", pa.string()), ("changed_at", TIME), *POSTS]
 )
 LABELS = pa.schema({"post_id": pa.int64(), "topic": pa.string(), "holdout": pa.bool_()})
 CENTERS = pa.schema({"cluster_no": pa.int32(), "term": pa.string(), "weight": pa.float64()})
@@ -23,6 +24,7 @@ SUBJECTS = {
     "meals": ["food", "plate", "rice", "cake", "soup"],
     "": ["cat", "dog", "puppy", "sofa", "sky"],
 }
+STOCK_CAPTION = "No caption yet."
 ODD_CAPTIONS = [
     None,
     "",
@@ -46,7 +48,9 @@ def time(day: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day)
 
 
-def posts_of(spark: SparkSession, rows: list[tuple], columns: str = "id username desc_image") -> DataFrame:
+def posts_of(
+    spark: SparkSession, rows: list[tuple], columns: str = "id username desc_image"
+) -> DataFrame:
     """Posts with the given columns; the others are null."""
     named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, POSTS))
@@ -81,7 +85,7 @@ def odd_tables() -> dict[str, pa.Table]:
         return {
             "id": post_id,
             "username": username,
-            "desc_image": draw.choice([*[caption] * 3, "No caption yet.", draw.choice(ODD_CAPTIONS)]),
+            "desc_image": draw.choice([*[caption] * 3, STOCK_CAPTION, draw.choice(ODD_CAPTIONS)]),
             "source_image": f"https://pictures.example/{post_id}",
             "created_at": draw.choice(times),
             "updated_at": draw.choice(times[:5]),
@@ -103,8 +107,11 @@ def odd_tables() -> dict[str, pa.Table]:
     arrivals.append({**post(posts[0]["id"], "hot", 366), "desc_image": "unheard  words"})
     arrivals += draw.sample(arrivals, 20)
 
-    owned = {name: [p["id"] for p in posts if p.get("username") == name] for name in ("leaves", "hot")}
-    edits = [("delete", {"id": owned["leaves"][0]}), ("insert", {**posts[-2], "id": 20_000, "username": "joins"})]
+    def ids_of(name: str) -> list[int]:
+        return [row["id"] for row in posts if row.get("username") == name]
+
+    edits = [("delete", {"id": ids_of("leaves")[0]})]
+    edits += [("insert", {**posts[-2], "id": 20_000, "username": "joins"})]
     edits += [("delete", {"id": 20_001}), ("update", posts[200]), ("DELETE", post(20_002, "hot"))]
     for post_id in draw.choices(owned["hot"][:25], k=60):
         op = draw.choice(["insert", "update", "delete"])
@@ -112,8 +119,9 @@ def odd_tables() -> dict[str, pa.Table]:
     changes = [{**row, "change_id": n, "op": op} for n, (op, row) in enumerate(edits)]
     changes += draw.sample(changes, 10)
 
-    labels = [{"post_id": p["id"], "topic": p["subject"], "holdout": p["id"] % 5 == 0} for p in posts]
-    centers = [(1, "beach", 0.75), (1, "sky", 0.25), (4, "food", 0.5), (4, "cake", 0.5), (4, "", 0.25)]
+    labels = [(row["id"], row["subject"], row["id"] % 5 == 0) for row in posts[::2]]
+    centers = [(1, "beach", 0.75), (1, "sky", 0.25)]
+    centers += [(4, "food", 0.5), (4, "cake", 0.5), (4, "", 0.25)]
     centers += [(5, "cat", 0.75), (5, "sky", 0.25), (5, "rice", -0.5), (7, "T-shirt", 1.0)]
     centers += [(9, "sofa", 50.0)]
 
@@ -123,6 +131,6 @@ def odd_tables() -> dict[str, pa.Table]:
         "posts": pa.Table.from_pylist(posts, POSTS),
         "new_posts": pa.Table.from_pylist(arrivals, POSTS),
         "post_changes": pa.Table.from_pylist(changes, CHANGES),
-        "post_labels": pa.Table.from_pylist(labels[::2], LABELS),
-        "start_centers": pa.Table.from_pylist([dict(zip(CENTERS.names, c)) for c in centers], CENTERS),
+        "post_labels": pa.table(list(zip(*labels)), schema=LABELS),
+        "start_centers": pa.table(list(zip(*centers)), schema=CENTERS),
     }

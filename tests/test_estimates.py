@@ -18,7 +18,8 @@ from tests.tables import posts_of
 
 def test_heavy_words_among_more_words_than_the_sketch_tracks(spark):
     rare = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
-    word = F.when(F.col("id") % 90 == 0, "over").when(F.col("id") % 210 == 1, "under").otherwise(rare)
+    common = F.expr("CASE WHEN id % 90 = 0 THEN 'over' WHEN id % 210 = 1 THEN 'under' END")
+    word = F.coalesce(common, rare)
     found = dict(heavy_words(spark.range(90_000).select(word.alias("desc_image")), 100).collect())
     assert found == {"over": pytest.approx(1_000, abs=90_000 / 400)}
 
@@ -94,6 +95,7 @@ def test_similar_users_have_true_cosines_and_high_recall(spark, request, monkeyp
 def test_every_copy_of_a_user_gets_its_neighbors(spark):
     captions = ["sky sea"] * 60 + ["sky cat", "lonely"]
     posts = posts_of(spark, [(n, f"user{n}", caption) for n, caption in enumerate(captions)])
-    rows = neighbors.nearest_users(user_vectors(posts, Vocabulary.of_sample(posts)), recall=1.0).collect()
+    users = user_vectors(posts, Vocabulary.of_sample(posts))
+    rows = neighbors.nearest_users(users, recall=1.0).collect()
     found = Counter((row.username, round(row.cosine, 9)) for row in rows)
     assert found == {**{(f"user{n}", 1.0): 5 for n in range(60)}, ("user60", 0.5): 5}

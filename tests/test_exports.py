@@ -86,7 +86,8 @@ def assert_agrees_with_python(result, lines: list[dict]) -> None:
         outcome = decode(line["payload"])
         row = {"line_id": line["line_id"], "status": outcome, **dict.fromkeys(POST_COLUMNS)}
         if isinstance(outcome, dict):
-            row |= {"status": "superseded"} if outcome["id"] in seen else {"status": "loaded", **outcome}
+            is_last = outcome["id"] not in seen
+            row |= {"status": "loaded", **outcome} if is_last else {"status": "superseded"}
             seen.add(outcome["id"])
         expected[line["line_id"]] = row
     rows = result.toArrow().to_pylist()
@@ -104,8 +105,10 @@ def test_each_kind_of_line(spark, store):
     assert_agrees_with_python(result, lines_of(LINES).to_pylist())
 
     assert store.read("posts").columns == list(POST_COLUMNS)
-    assert dict(store.read("posts").select("id", "lang").collect()) == {4: " é ", 5: "en", -(2**63): None}
-    rejected = {line: status for line, status in LINES.items() if status not in ("loaded", "superseded")}
+    languages = dict(store.read("posts").select("id", "lang").collect())
+    assert languages == {4: " é ", 5: "en", -(2**63): None}
+    valid = ("loaded", "superseded")
+    rejected = {line: status for line, status in LINES.items() if status not in valid}
     assert dict(store.read("quarantine").select("payload", "status").collect()) == rejected
 
 

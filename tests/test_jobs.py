@@ -37,7 +37,11 @@ def test_the_main_job_writes_five_tables_that_agree(spark, data_dir, store, tmp_
 
     sample, labeled = Sample(data_dir), store.read("sample_posts").collect()
     assert_good_clustering(sample.vectors, sample.column(labeled, "cluster"))
-    pieces = Counter((p.cluster, w) for p in labeled for w in brute_force.clean(p.desc_image).split(" "))
+    pieces = Counter(
+        (post.cluster, piece)
+        for post in labeled
+        for piece in brute_force.clean(post.desc_image).split(" ")
+    )
     profiles = store.read("cluster_words").collect()
     assert {(p.cluster, w): n for p in profiles for w, n in zip(p.words, p.counts)} == pieces
 
@@ -50,7 +54,8 @@ def test_planted_subjects_are_recovered_and_a_rerun_replaces_everything(spark, s
 
     labeled = store.read("sample_posts")
     assert labeled.columns == [*POST_COLUMNS, "home.town", "cluster"]
-    assert sorted(Counter((row.id % 3, row.cluster) for row in labeled.collect()).values()) == [20] * 3
+    overlaps = Counter((row.id % 3, row.cluster) for row in labeled.collect())
+    assert list(overlaps.values()) == [20] * 3
     assert store.read("sample_accounts").collect() == [(60, "ann", None, None, None, "Oslo")]
     assert store.read("word_counts").where("value = 'stale'").isEmpty()
     assert {row.words[0] for row in store.read("cluster_words").collect()} == {"sky", "food", "cat"}
@@ -123,10 +128,7 @@ def test_the_sweep_scores_like_typical_fits(spark, small_dir, store, tmp_path):
     assert dict(store.read("evaluator").collect()) == {row.k: row.silhouette for row in scores}
 
     points = Sample(small_dir).vectors
-    typical = [
-        np.median([brute_force.squared_error(points, run) for run in brute_force.kmeans_runs(points, k)])
-        for k in range(2, 21)
-    ]
+    typical = [np.median(brute_force.kmeans_errors(points, k)) for k in range(2, 21)]
     assert [row.wssse for row in scores] == pytest.approx(typical, rel=0.3)
     assert sum(row.wssse for row in scores) == pytest.approx(sum(typical), rel=0.1)
 
@@ -171,7 +173,8 @@ def test_a_saved_model_labels_old_and_new_posts_alike(spark, small_dir):
     arrivals = brute_force.captioned(brute_force.rows(small_dir, "new_posts"))
     new = {row.id: row.cluster for row in rows if row.origin == "new"}
     assert len(rows) == len(old) + len(arrivals)
-    table = brute_force.distances(sample.vectorize(arrivals), brute_force.means(sample.vectors, old))
+    centers = brute_force.means(sample.vectors, old)
+    table = brute_force.distances(sample.vectorize(arrivals), centers)
     chosen = sum(row[new[post["id"]]] for row, post in zip(table, arrivals))
     assert chosen == pytest.approx(table.min(axis=1).sum(), rel=0.01)
 

@@ -1,7 +1,7 @@
 """The other groupings of posts and users, and the topic models."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -21,8 +21,9 @@ def test_a_fit_on_a_tenth_labels_every_post_well(spark, medium_dir):
     assert abs(sample.column(rows, "drawn").sum() - len(rows) / 10) <= 1.5 * len(rows) ** 0.5
     points = sample.vectors[:, sample.vectors.sum(axis=0) > 2]
     whole = brute_force.squared_error(points, np.zeros(len(points)))
-    best = min(brute_force.squared_error(points, run) for run in brute_force.kmeans_runs(points, 8))
-    assert whole - brute_force.squared_error(points, sample.column(rows, "cluster")) > 0.4 * (whole - best)
+    best = min(brute_force.kmeans_errors(points, 8))
+    error = brute_force.squared_error(points, sample.column(rows, "cluster"))
+    assert whole - error > 0.4 * (whole - best)
 
 
 def test_without_a_drawn_post_all_are_in_cluster_zero(spark):
@@ -32,7 +33,7 @@ def test_without_a_drawn_post_all_are_in_cluster_zero(spark):
 
 def test_rarity_weighted_clusters(spark, data_dir):
     sample = Sample(data_dir)
-    counts = brute_force.count_matrix(sample.words, sorted({w for held in sample.words for w in held}))
+    counts = brute_force.count_matrix(sample.words, sorted(set().union(*sample.words)))
     points = brute_force.unit(counts * np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)))
     labels = sample.column(models.cluster_posts_tfidf(spark, data_dir).collect(), "cluster")
     usable = points.any(axis=1)
@@ -42,7 +43,8 @@ def test_rarity_weighted_clusters(spark, data_dir):
 
 @pytest.mark.parametrize("captions", [["sky", "Sky sky!"], ["42", "\t"]])
 def test_words_in_every_post_or_in_none_give_no_cluster(spark, captions):
-    assert clusterings.cluster_by_tfidf(captions_of(spark, captions)).collect() == [(0, None), (1, None)]
+    labeled = clusterings.cluster_by_tfidf(captions_of(spark, captions))
+    assert labeled.collect() == [(0, None), (1, None)]
 
 
 def test_every_cluster_is_split_on_its_own(spark, odd_dir):
@@ -78,7 +80,8 @@ def test_user_segments(spark, data_dir):
 
 def test_the_classifier_is_accurate_on_held_out_labels(spark, medium_dir):
     predicted = dict(models.topic_classifier(spark, medium_dir).collect())
-    assert set(predicted) == {post["id"] for post in brute_force.captioned(brute_force.rows(medium_dir))}
+    captioned = brute_force.captioned(brute_force.rows(medium_dir))
+    assert set(predicted) == {post["id"] for post in captioned}
     hits = [
         predicted[label["post_id"]] == label["topic"]
         for label in brute_force.rows(medium_dir, "post_labels")
@@ -112,7 +115,8 @@ def test_held_out_labels_do_not_reach_the_classifier(spark, odd_dir):
 
 @pytest.mark.parametrize(("kept", "topic"), [("holdout", None), ("topic = 'meals'", "meals")])
 def test_with_no_topic_or_one_there_is_nothing_to_learn(spark, odd_dir, kept, topic):
-    predicted = classify_topics(read(spark, odd_dir), read(spark, odd_dir, "post_labels").where(kept))
+    labels = read(spark, odd_dir, "post_labels").where(kept)
+    predicted = classify_topics(read(spark, odd_dir), labels)
     assert {row.topic for row in predicted.collect()} == {topic}
 
 
@@ -122,7 +126,7 @@ def test_mixtures_sum_to_one_and_follow_the_hand_given_topics(spark, medium_dir)
     assert mixtures.shape[1] == 8 and mixtures.min() >= 0
     assert mixtures.sum(axis=1) == pytest.approx(1)
 
-    given = {label["post_id"]: label["topic"] for label in brute_force.rows(medium_dir, "post_labels")}
+    given = {row["post_id"]: row["topic"] for row in brute_force.rows(medium_dir, "post_labels")}
     judged = [(row.main_topic, given[row.id]) for row in rows if given.get(row.id)]
     commonest = {main: n for (main, _), n in reversed(Counter(judged).most_common())}
     assert sum(commonest.values()) / len(judged) > 0.6
@@ -130,13 +134,14 @@ def test_mixtures_sum_to_one_and_follow_the_hand_given_topics(spark, medium_dir)
 
 def test_each_topic_lists_its_words_by_probability(spark, small_dir):
     rows = sorted(models.caption_topic_words(spark, small_dir).collect())
-    assert [row[:2] for row in rows] == [(topic, rank) for topic in range(8) for rank in range(1, 11)]
+    assert [row[:2] for row in rows] == list(product(range(8), range(1, 11)))
     assert rows == sorted(rows, key=lambda row: (row.topic, -row.probability))
     assert {row.word for row in rows} <= {word for held in Sample(small_dir).words for word in held}
 
 
 def test_a_caption_on_two_subjects_gets_both_topics(spark):
-    subjects = ["beach wave sand", "food plate rice", "cat dog sofa", "car road bus", "hat shoe bag"]
+    subjects = ["beach wave sand", "food plate rice", "cat dog sofa"]
+    subjects += ["car road bus", "hat shoe bag"]
     mixtures = TopicMixtures.fit(captions_of(spark, subjects * 40), topics=5)
     posts = captions_of(spark, [subjects[0], subjects[1], f"{subjects[0]} {subjects[1]}", "42"])
     coast, meal, both, wordless = mixtures.describe(posts).orderBy("id").collect()

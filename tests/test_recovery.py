@@ -55,7 +55,7 @@ def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "name string, n long")
     assert table.read().isEmpty()
     table.write(0, amounts(spark, a=1))
-    unmarked = amounts(spark, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = amounts(spark, b=2).write.option(batches.MARK_SUCCESS, False)
     unmarked.parquet(f"{tmp_path}/batch=1")
     assert table.read().collect() == [("a", 1)]
 
@@ -64,7 +64,8 @@ def test_a_keyed_table_adds_deletes_and_repeats_across_snapshots(spark, tmp_path
     monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
     table = KeyedTable(spark, str(tmp_path), "name string, n long", ["name"], alive="n > 0")
     expected = Counter()
-    for batch, added in enumerate([{"a": 1, "b": 2}, {"a": -1}, {"a": 4, "c": 1}, {"b": -2}, {"c": 1}]):
+    additions = [{"a": 1, "b": 2}, {"a": -1}, {"a": 4, "c": 1}, {"b": -2}, {"c": 1}]
+    for batch, added in enumerate(additions):
         for _ in range(2):
             table.add(batch, amounts(spark, **added))
         expected += Counter(added)
@@ -95,7 +96,9 @@ def test_a_stream_recovers_from_crashes_between_its_tables(
     assert_matches_sql(kind(*arguments).result(), odd_dir, expected)
 
 
-@pytest.mark.parametrize("kind", [AppendPosts, UpsertAccounts, ActiveUsers, LabelPosts, UpdateCenters])
+@pytest.mark.parametrize(
+    "kind", [AppendPosts, UpsertAccounts, ActiveUsers, LabelPosts, UpdateCenters]
+)
 def test_repeating_a_batch_changes_nothing(spark, odd_dir, tmp_path, model, kind):
     job = kind(spark, str(tmp_path), *([model] if kind in (LabelPosts, UpdateCenters) else []))
     posts = read(spark, odd_dir)
@@ -109,7 +112,8 @@ def test_repeating_a_batch_changes_nothing(spark, odd_dir, tmp_path, model, kind
 def test_a_late_post_moves_the_start_of_activity_back(spark, tmp_path):
     job = ActiveUsers(spark, str(tmp_path), min_captions=2)
     for batch, (days, since) in enumerate([([5, 9], 9), ([7], 7), ([1, 1], 1)]):
-        posts = posts_of(spark, [("ann", "", time(d)) for d in days], "username desc_image created_at")
+        rows = [("ann", "", time(day)) for day in days]
+        posts = posts_of(spark, rows, "username desc_image created_at")
         job.process(posts, batch)
         assert job.result().toArrow()["active_since"].to_pylist() == [time(since)]
 

@@ -29,7 +29,7 @@ def skewed(spark) -> DataFrame:
     return spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 450) AS key")
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 10 << 20), ("2GB", 2 << 30), ("-1", -1)])
+@pytest.mark.parametrize(("setting", "size"), [("1024b", 1024), ("2GB", 2 << 30), ("-1", -1)])
 def test_the_broadcast_limit_is_the_sessions(spark, as_if_large, setting, size):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
     assert joins.broadcast_limit(spark) == size
@@ -70,7 +70,8 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, plan):
 def test_word_lists_too_long_for_a_row_are_split_and_stay_whole(spark, monkeypatch):
     monkeypatch.setattr(profiles, "WORDS_PER_ROW", 5)
     letters = " ".join(ascii_lowercase)
-    labeled = spark.createDataFrame([(0, letters), (0, "z z"), (1, "b a b")], ["cluster", "desc_image"])
+    rows = [(0, letters), (0, "z z"), (1, "b a b")]
+    labeled = spark.createDataFrame(rows, ["cluster", "desc_image"])
     *split, small = profiles.cluster_words(labeled).orderBy("cluster").collect()
     assert small == (1, ["b", "a"], [2, 1])
     assert len(split) > 1
@@ -91,6 +92,6 @@ def test_counting_words_reads_two_columns(spark, small_dir, plan):
 
 
 @pytest.mark.parametrize("query", [features.term_vectors, clusters.nearest_center])
-def test_vectors_and_keyword_labels_need_neither_a_shuffle_nor_python(spark, small_dir, plan, query):
+def test_vectors_and_keyword_labels_need_no_shuffle_or_python(spark, small_dir, plan, query):
     described = plan(query(spark, small_dir))
     assert "hashpartitioning" not in described and "Python" not in described

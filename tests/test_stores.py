@@ -11,7 +11,7 @@ from postlens.plans.clustering import run_clustering, run_word_counts
 from postlens.queries import words
 from postlens.queries.inputs import read
 from postlens.sources.stores import JdbcStore, ParquetStore, open_store
-from postlens.sources.workspace import shared_folder
+from postlens.workspace import shared_folder
 from tests.comparison import assert_matches_sql
 from tests.tables import captions_of
 
@@ -50,13 +50,15 @@ def test_a_database_changes_nothing_and_is_read_in_parallel(spark, odd_dir, data
     assert database.read("posts").rdd.getNumPartitions() == 8
     assert_matches_sql(database.read("posts"), odd_dir, "SELECT * FROM posts")
     run_word_counts(database)
-    assert_matches_sql(database.read("word_counts").toDF("value", "count"), odd_dir, words.WORD_COUNTS_SQL)
+    counts = database.read("word_counts").toDF("value", "count")
+    assert_matches_sql(counts, odd_dir, words.WORD_COUNTS_SQL)
 
 
 def test_the_main_job_runs_in_a_database_without_arrays(spark, database):
     database.overwrite("posts", captions_of(spark, ["sky " * 10_000, "cat cat dog"] * 15))
     run_clustering(database, k=2)
-    profiles = [(json.loads(r.words), json.loads(r.counts)) for r in database.read("cluster_words").collect()]
+    stored = database.read("cluster_words").collect()
+    profiles = [(json.loads(row.words), json.loads(row.counts)) for row in stored]
     assert sorted(profiles) == [(["cat", "dog"], [30, 15]), (["sky"], [150_000])]
 
 

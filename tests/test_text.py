@@ -47,14 +47,16 @@ def test_tokens_and_vectors_equal_those_of_mllib(spark):
     vocabulary = Vocabulary.of_sample(posts)
     counter = CountVectorizerModel.from_vocabulary(vocabulary.terms.to_pylist(), "cut", "counted")
     expected = counter.transform(Tokenizer(inputCol="desc_image", outputCol="cut").transform(posts))
-    for row in vocabulary.vectorize(expected).withColumn("own", text.tokens("desc_image")).collect():
+    both = vocabulary.vectorize(expected).withColumn("own", text.tokens("desc_image"))
+    for row in both.collect():
         assert row.own == row.cut
         assert row[FEATURES] == row.counted
 
 
 def test_blank_captions_count_towards_the_threshold_and_null_names_never_pass(spark):
     sample = active_sample(posts_of(spark, POSTS), min_captions=3)
-    assert {row.id: row.image_count for row in sample.collect()} == {1: 3, 2: 3, 5: 4, 6: 4, 7: 4, 8: 4}
+    counts = {row.id: row.image_count for row in sample.collect()}
+    assert counts == {1: 3, 2: 3, 5: 4, 6: 4, 7: 4, 8: 4}
 
 
 def test_vectors_count_raw_tokens_against_cleaned_terms(spark):
