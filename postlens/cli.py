@@ -1,19 +1,26 @@
-"""Run a job from the command line: ``python -m postlens LOCATION [--mode MODE] [--k K]``."""
+"""The command lines of the batch jobs, the short job, the streaming jobs and the analyses."""
 
 import argparse
 import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from postlens import defaults
 from postlens.plans.clustering import run_clustering, run_labeling, run_standalone, run_word_counts
 from postlens.plans.ingest import load_exports
+from postlens.plans.mirror import run_refresh
+from postlens.plans.model import CaptionModel
 from postlens.plans.search import run_choose_k, run_sweep
 from postlens.session import session_builder
 from postlens.sources.stores import Store, open_store
+from postlens.streaming.clusters import ClusterActivity, UpdateCenters
+from postlens.streaming.feed import OncePerPost, read_feed
+from postlens.streaming.posts import AppendPosts, LabelPosts
+from postlens.streaming.users import ActiveUsers, UpsertAccounts, WordCounts
 
 MODES = {
     "clustering": "cluster active users' posts and replace the five result tables",
@@ -21,17 +28,28 @@ MODES = {
     "choose-k": "replace sample_posts with the labels of the best k; resumable",
     "label": "label a table's posts with the saved model, into labeled_posts",
     "word-counts": "replace word_counts only",
+    "refresh": "merge post_changes into a stored copy of the posts and replace word_counts",
     "load-exports": "load a table of JSON lines into posts and quarantine",
 }
 
+# The streaming jobs by what they start from: nothing, the stored posts, or the saved model.
+PLAIN_STREAMS = {"active-users": ActiveUsers, "word-counts": WordCounts}
+LOADED_STREAMS = {"append-posts": AppendPosts, "upsert-accounts": UpsertAccounts}
+MODEL_STREAMS = {
+    "label-posts": LabelPosts,
+    "cluster-activity": ClusterActivity,
+    "update-centers": UpdateCenters,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the batch job that ``--mode`` names."""
     parser = _job_parser()
     args = parser.parse_args(argv)
-    if args.mode == "choose-k" and not args.progress:
-        parser.error("--mode choose-k needs --progress")
-    table, store = _open(args)
+    if args.mode in ("choose-k", "refresh") and not args.state:
+        parser.error(f"--mode {args.mode} needs --state")
+    source, store = _open_stores(args)
+    table = source.read(args.table)
     settings = {"min_captions": args.min_captions, "seed": args.seed}
 
     match args.mode:
@@ -42,11 +60,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "sweep":
             run_sweep(store, table, *args.range, **settings)
         case "choose-k":
-            run_choose_k(store, args.progress, table, *args.range, **settings)
+            run_choose_k(store, args.state, table, *args.range, **settings)
         case "label":
             run_labeling(store, table)
         case "word-counts":
             run_word_counts(store, table, min_captions=args.min_captions)
+        case "refresh":
+            run_refresh(store, args.state, table, source.read("post_changes"), args.min_captions)
         case "load-exports":
             load_exports(store, table)
 
@@ -54,18 +74,63 @@ def main(argv: Sequence[str] | None = None) -> None:
 def standalone_main(argv: Sequence[str] | None = None) -> None:
     """Run the short job, which takes no settings beyond where its tables are."""
     parser = _table_parser("Cluster posts at k = 8; write only word_counts and sample_posts.")
-    posts, store = _open(parser.parse_args(argv))
-    run_standalone(store, posts)
+    args = parser.parse_args(argv)
+    source, store = _open_stores(args)
+    run_standalone(store, source.read(args.table))
+
+
+def stream_main(argv: Sequence[str] | None = None) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    parser = _table_parser("Follow a feed of posts. A saved model is read from the destination.")
+    add = parser.add_argument
+    add("--job", required=True, choices=[*PLAIN_STREAMS, *LOADED_STREAMS, *MODEL_STREAMS])
+    add("--inbox", required=True, metavar="FOLDER", help="where new posts arrive")
+    add("--state", required=True, metavar="FOLDER", help="the job's tables and checkpoint")
+    add("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute' (default: catch up)")
+    args = parser.parse_args(argv)
+    source, store = _open_stores(args)
+    spark = SparkSession.active()
 
+    if args.job in MODEL_STREAMS:
+        job = MODEL_STREAMS[args.job](spark, args.state, CaptionModel.load(store))
+    elif args.job in LOADED_STREAMS:
+        job = LOADED_STREAMS[args.job](spark, args.state)
+        job.load(source.read(args.table))
+    else:
+        job = PLAIN_STREAMS[args.job](spark, args.state)
+    if isinstance(job, ActiveUsers | WordCounts | UpdateCenters):
+        job = OncePerPost(spark, args.state, job)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(read_feed(spark, args.inbox), **trigger).awaitTermination()
 
-def _open(args: argparse.Namespace) -> tuple[DataFrame, Store]:
-    """Start logging and Spark, and return the input table and the destination."""
+
+def query_main(argv: Sequence[str] | None = None) -> None:
+    """Run a ready-made analysis and store its result under the function's name."""
+    parser = argparse.ArgumentParser(description=query_main.__doc__)
+    parser.add_argument("query", help="module and function, such as words.word_pairs")
+    parser.add_argument("data_dir", help="the folder of Parquet tables to read")
+    parser.add_argument("destination", help="the folder that receives the result")
+    args = parser.parse_args(argv)
+    try:
+        query = resolve_name(f"postlens.queries.{args.query}")
+    except (AttributeError, ValueError):
+        parser.error(f"there is no analysis {args.query}")
+    spark = _start()
+    open_store(spark, args.destination).overwrite(query.__name__, query(spark, args.data_dir))
+
+
+def _start() -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    return session_builder().getOrCreate()
+
+
+def _open_stores(args: argparse.Namespace) -> tuple[Store, Store]:
+    """Start Spark and return the source and the destination."""
+    spark = _start()
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
     source = open_store(spark, args.location, options)
-    return source.read(args.table), open_store(spark, args.destination or args.location, options)
+    return source, open_store(spark, args.destination or args.location, options)
 
 
 def _table_parser(description: str) -> argparse.ArgumentParser:
@@ -99,7 +164,7 @@ def _job_parser() -> argparse.ArgumentParser:
         help="captions that make a user active (default: %(default)s)",
     )
     add("--seed", type=int, default=defaults.SEED, help="random seed (default: %(default)s)")
-    add("--progress", metavar="FOLDER", help="shared folder in which choose-k keeps finished fits")
+    add("--state", metavar="FOLDER", help="where choose-k and refresh keep their state")
     add("--verbose", action="store_true", help="log the centers, squared error and silhouette")
     add("--save-model", action="store_true", help="also write the table model, for --mode label")
     return parser

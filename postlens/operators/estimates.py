@@ -32,7 +32,7 @@ def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
     occurrences = word_occurrences(in_few_tasks(posts))
 
-    # Spark fails to combine no sketches at all. A null word, which is not counted, ensures one.
+    # Spark fails to combine no sketches at all. A null word, dropped at the end, ensures one.
     occurrences = occurrences.union(posts.sparkSession.sql("SELECT string(NULL)"))
     return (
         occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
@@ -41,6 +41,7 @@ def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(F.inline("top").alias("word", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * F.col("total") / one_in)
         .drop("total")
+        .dropna()
     )
 
 

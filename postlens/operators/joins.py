@@ -4,13 +4,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from postlens.workspace import materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this are hot.
 MAX_HOT_KEYS = 100_000
 
+# What Spark stores per field, and per row for its null flags, besides the bytes of texts.
 FIELD_BYTES = 8
 
 
@@ -25,8 +26,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured rather than estimated, are within the broadcast limit."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         return False
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + FIELD_BYTES * (len(rows.columns) + 1)
+    row_bytes = F.lit(FIELD_BYTES * (len(rows.columns) + 1))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= broadcast_limit(rows.sparkSession)
 

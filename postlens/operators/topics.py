@@ -97,23 +97,26 @@ class TopicMixtures:
         return cls(vocabulary, estimator.fit(in_few_tasks(counted)))
 
     def describe(self, posts: DataFrame) -> DataFrame:
-        """Per post: its ``mixture``, one share per topic, its ``main_topic`` and that one's share.
+        """Per post: its ``mixture`` of one share per topic, and its ``main_topic``.
 
-        A post without any of the model's words gets equal shares and no main topic.
+        The main topic comes with its ``main_share`` and its three likeliest ``main_words``. A post
+        without any of the model's words gets equal shares and no main topic.
         """
-        inferred = self.model.transform(self.vocabulary.vectorize(posts, text.words("desc_image")))
         topics = self.model.getK()
-        mixture = F.when(F.col("known"), vector_to_array("topicDistribution"))
+        leading = dict(self.model.describeTopics(3).select("topic", "termIndices").collect())
+        names = [self.vocabulary.terms.take(leading[topic]).to_pylist() for topic in range(topics)]
+
+        counted = self.vocabulary.vectorize(posts, text.words("desc_image"))
+        even = F.array_repeat(F.lit(1 / topics), topics)
+        mixture = F.when(F.col("known"), vector_to_array("topicDistribution")).otherwise(even)
         main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
         return (
-            inferred.withColumn("known", vectors.is_nonzero())
-            .withColumn("mixture", mixture.otherwise(F.array_repeat(F.lit(1 / topics), topics)))
-            .select(
-                "id",
-                "mixture",
-                F.when(F.col("known"), main_topic).alias("main_topic"),
-                F.array_max("mixture").alias("main_share"),
-            )
+            self.model.transform(counted)
+            .withColumn("known", vectors.is_nonzero())
+            .withColumn("mixture", mixture)
+            .select("id", "mixture", F.when(F.col("known"), main_topic).alias("main_topic"))
+            .withColumn("main_share", F.get("mixture", "main_topic"))
+            .withColumn("main_words", F.get(F.lit(names), "main_topic"))
         )
 
     def top_words(self, limit: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from postlens.functions.vectors import FEATURES
 from postlens.operators.words import count_words, words_held
 
 # A vocabulary is sent to every executor, so its size is limited. A full one takes about 4 MB.
-MAX_VOCABULARY_BYTES = 64 * 1024**2
+MAX_VOCABULARY_BYTES = 256 * 1024**2
 
 
 def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
@@ -36,6 +36,8 @@ def rank_terms(word_counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     """The most frequent terms of a word table, as ``(term_index, term, frequency)``."""
     terms = word_counts.select(F.explode(text.terms("value")).alias("term"), "count")
     kept = most_frequent(terms.groupBy("term").agg(F.sum("count").alias("frequency")), size)
+
+    # This window has no partitions, but it sees only the kept terms.
     position = F.row_number().over(Window.orderBy(F.desc("frequency"), "term"))
     return kept.select((position - 1).alias("term_index"), "term", "frequency")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import CLUSTERS, MIN_CAPTIONS, SEED
@@ -57,10 +57,9 @@ class Clustering:
     corpus: Corpus
     fit: KMeansModel
 
-    @property
-    def labeled(self) -> DataFrame:
-        """The sampled posts, all columns unchanged, with their ``cluster``."""
-        return self.fit.transform(self.corpus.vectorized).drop(FEATURES)
+    def labeled(self, **extra: Column) -> DataFrame:
+        """The sampled posts, all columns unchanged, then any extra columns, then ``cluster``."""
+        return self.fit.transform(self.corpus.vectorized.withColumns(extra)).drop(FEATURES)
 
     @cached_property
     def model(self) -> CaptionModel:
@@ -107,7 +106,7 @@ def run_clustering(
     corpus = Corpus(open_posts(store, posts), min_captions)
     clustering = corpus.cluster(k, seed)
     corpus.write_summaries(store)
-    store.overwrite("sample_posts", clustering.labeled)
+    store.overwrite("sample_posts", clustering.labeled())
     store.overwrite("cluster_words", cluster_words(store.read("sample_posts")))
     if verbose:
         clustering.log_report()
@@ -122,9 +121,10 @@ def run_standalone(store: Store, posts: DataFrame | str = "posts") -> Clustering
     """
     posts = open_posts(store, posts, required=())
     check_columns(posts, [], reserved=["tokens"])
-    clustering = Corpus(posts.withColumn("tokens", text.tokens("desc_image"))).cluster()
-    store.overwrite("word_counts", clustering.corpus.word_counts.toDF("value", "word_count"))
-    store.overwrite("sample_posts", clustering.labeled)
+    corpus = Corpus(posts)
+    clustering = corpus.cluster()
+    store.overwrite("word_counts", corpus.word_counts.toDF("value", "word_count"))
+    store.overwrite("sample_posts", clustering.labeled(tokens=text.tokens("desc_image")))
     log_score(CLUSTERS, clustering.score)
     return clustering
 

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from postlens.defaults import MIN_CAPTIONS
 from postlens.operators.changes import is_delete, latest_changes, sample_delta, word_count_delta
 from postlens.operators.sample import active_sample
-from postlens.operators.words import count_words
+from postlens.operators.words import count_words, with_word_ids
 from postlens.schema import POST_SCHEMA
 from postlens.sources.batches import KeyedTable
+from postlens.sources.stores import Store
 from postlens.workspace import materialize
 
 FIRST_VERSION = 0
@@ -75,3 +76,20 @@ class WordCountMirror(PostsMirror):
     def _update_derived(self, version: int, changes: DataFrame) -> None:
         delta = sample_delta(self.posts(), changes, self._min_captions)
         self._counts.add(version, word_count_delta(delta))
+
+
+def run_refresh(
+    store: Store,
+    folder: str,
+    posts: DataFrame,
+    changes: DataFrame,
+    min_captions: int = MIN_CAPTIONS,
+) -> None:
+    """Merge a log into the mirror in a folder, and replace ``word_counts`` with its counts.
+
+    ``posts`` is read only by the first run, which starts the mirror.
+    """
+    mirror = WordCountMirror(posts.sparkSession, folder, min_captions)
+    mirror.load(posts)
+    mirror.merge(changes)
+    store.overwrite("word_counts", with_word_ids(mirror.word_counts()))

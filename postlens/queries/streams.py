@@ -7,7 +7,7 @@ from postlens.functions.dates import utc_week
 from postlens.operators.sample import active_sample
 from postlens.plans.model import CaptionModel
 from postlens.queries import common_sql as sql
-from postlens.queries.inputs import keyword_model, read
+from postlens.queries.inputs import keyword_model, read, read_text
 from postlens.streaming.clusters import ClusterActivity, UpdateCenters
 from postlens.streaming.feed import FeedJob, replay
 from postlens.streaming.posts import AppendPosts, LabelPosts
@@ -68,7 +68,8 @@ HAVING count(*) >= 25
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users' word counts kept current over a stream; they end up as ``word_counts``."""
-    return _backfill(WordCounts(spark, new_folder(spark, "word-counts")), read(spark, data_dir))
+    job = WordCounts(spark, new_folder(spark, "word-counts"))
+    return _backfill(job, read_text(spark, data_dir))
 
 
 def stream_label_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     # Vocabularies and MLlib's cached vectors are serialized as objects, which Kryo does faster.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
+    # One streaming batch compiles more than the default 100 plan fragments that the next reuses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,8 +69,8 @@ class KeyedTable:
     """A table with one row per non-null key, in which a batch replaces the rows of its keys.
 
     It is stored as snapshots of the whole table and the updates since. A row for which the SQL
-    condition ``alive`` is false deletes its key. Older snapshots and updates are never removed
-    here; those before the last two snapshots are no longer read.
+    condition ``alive`` is false deletes its key. Folders numbered below the last snapshot are no
+    longer needed, but are left for readers that are still using them.
     """
 
     def __init__(

@@ -59,7 +59,7 @@ class UpdateCenters(FeedJob):
 
     A batch's posts go to their nearest center as it stood before the batch, and are never
     reassigned. Repeated deliveries count once if they share a batch, which they do when batches
-    are cut by one of the posts' columns.
+    are cut by one of the posts' columns. Otherwise wrap the job in ``OncePerPost``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: CaptionModel):

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from postlens.schema import POST_SCHEMA
 from postlens.sources import files
+from postlens.sources.batches import BatchTable
+from postlens.workspace import materialize
 
 # The batch number of what a job stores before its first batch, which is 0.
 INITIAL_BATCH = -1
@@ -55,6 +57,25 @@ class FeedJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
 
 
+class OncePerPost(FeedJob):
+    """Pass each post to a job only the first time it is delivered.
+
+    Jobs that count posts without storing their ids need this if the feed can repeat a post.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, job: FeedJob):
+        super().__init__(folder)
+        self._job = job
+        self._seen = BatchTable(spark, f"{folder}/seen", "id long")
+
+    def process(self, posts: DataFrame, batch: int) -> None:
+        fresh = posts.join(self._seen.append_new(batch, posts, ["id"]), "id", "left_semi")
+        self._job.process(materialize(fresh.dropDuplicates(["id"])), batch)
+
+    def result(self) -> DataFrame:
+        return self._job.result()
+
+
 def replay(job: FeedJob, posts: DataFrame, delivery: Column, folder: str) -> None:
     """Backfill a job from stored posts, with one batch per value of ``delivery``.
 

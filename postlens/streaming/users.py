@@ -43,8 +43,8 @@ class ActiveUsers(FeedJob):
     """Keep each active user's ``image_count`` and the time since when they have been active.
 
     That time is the ``created_at`` of the caption that, in time order, reaches the threshold. Only
-    that many earliest times are kept per user, and a late post can move it back. The feed must
-    deliver each post once.
+    that many earliest times are kept per user, and a late post can move it back. On a feed that
+    repeats posts, wrap the job in ``OncePerPost``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
@@ -79,7 +79,7 @@ class WordCounts(FeedJob):
     """Keep the word counts of active users' captions.
 
     The captions of a user below the threshold are held back, and counted in the batch in which the
-    user reaches it. The feed must deliver each post once.
+    user reaches it. On a feed that repeats posts, wrap the job in ``OncePerPost``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):

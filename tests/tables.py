@@ -113,7 +113,7 @@ def odd_tables() -> dict[str, pa.Table]:
     edits = [("delete", {"id": ids_of("leaves")[0]})]
     edits += [("insert", {**posts[-2], "id": 20_000, "username": "joins"})]
     edits += [("delete", {"id": 20_001}), ("update", posts[200]), ("DELETE", post(20_002, "hot"))]
-    for post_id in draw.choices(owned["hot"][:25], k=60):
+    for post_id in draw.choices(ids_of("hot")[:25], k=60):
         op = draw.choice(["insert", "update", "delete"])
         edits.append((op, {"id": post_id} if op == "delete" else post(post_id, draw.choice(names))))
     changes = [{**row, "change_id": n, "op": op} for n, (op, row) in enumerate(edits)]

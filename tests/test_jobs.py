@@ -82,9 +82,9 @@ def test_a_run_that_cannot_fit_writes_nothing(spark, store, tmp_path, captions,
     assert not written(tmp_path)
 
 
-def test_the_report_agrees_with_its_centers(spark, small_dir, caplog):
+def test_the_report_agrees_with_its_centers(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "postlens")
-    sample, report = Sample(small_dir), jobs.cluster_report(spark, small_dir).collect()
+    sample, report = Sample(data_dir), jobs.cluster_report(spark, data_dir).collect()
     _, centers = sample.centers(report)
     labels = brute_force.nearest(sample.vectors, centers)
 
@@ -133,6 +133,22 @@ def test_the_sweep_scores_like_typical_fits(spark, small_dir, store, tmp_path):
     assert sum(row.wssse for row in scores) == pytest.approx(sum(typical), rel=0.1)
 
 
+def test_the_scores_of_a_search_belong_to_its_centers(spark, odd_dir):
+    sample, corpus = Sample(odd_dir), Corpus(read(spark, odd_dir))
+    for k, fitted, result in search.fit_each_k(corpus, [2, 9, 20], seed=1):
+        _, centers = sample.centers(fitted.to_table(corpus.vocabulary).collect())
+        labels = brute_force.nearest(sample.vectors, centers)
+        error = brute_force.distances(sample.vectors, centers).min(axis=1).sum()
+        assert len(centers) == k
+        assert result.wssse == pytest.approx(error)
+        assert result.silhouette == pytest.approx(brute_force.silhouette(sample.vectors, labels))
+
+
+def test_a_sweep_over_two_distinct_captions_is_perfect_at_every_k(spark, store, tmp_path):
+    store.overwrite("posts", captions_of(spark, ["sky", "\t", None, "  "] * 9))
+    assert jobs.sweep_k(spark, str(tmp_path)).collect() == [(k, 0.0, 1.0) for k in range(2, 21)]
+
+
 def test_an_empty_range_gives_empty_score_tables(spark, odd_dir, store, tmp_path):
     cli.main([odd_dir, "--destination", str(tmp_path), "--mode", "sweep", "--range", "5", "4"])
     assert store.read("wsse").isEmpty() and store.read("evaluator").isEmpty()
@@ -165,12 +181,12 @@ def test_no_k_is_chosen_if_all_posts_are_equal(spark, store, tmp_path):
         run_choose_k(store, str(tmp_path / "progress"), captions_of(spark, ["sky"] * 25), 2, 3)
 
 
-def test_a_saved_model_labels_old_and_new_posts_alike(spark, small_dir):
-    sample, rows = Sample(small_dir), jobs.label_new_posts(spark, small_dir).collect()
+def test_a_saved_model_labels_old_and_new_posts_alike(spark, data_dir):
+    sample, rows = Sample(data_dir), jobs.label_new_posts(spark, data_dir).collect()
     old = sample.column([row for row in rows if row.origin == "old"], "cluster")
     assert_good_clustering(sample.vectors, old)
 
-    arrivals = brute_force.captioned(brute_force.rows(small_dir, "new_posts"))
+    arrivals = brute_force.captioned(brute_force.rows(data_dir, "new_posts"))
     new = {row.id: row.cluster for row in rows if row.origin == "new"}
     assert len(rows) == len(old) + len(arrivals)
     centers = brute_force.means(sample.vectors, old)

@@ -26,6 +26,14 @@ def test_a_fit_on_a_tenth_labels_every_post_well(spark, medium_dir):
     assert whole - error > 0.4 * (whole - best)
 
 
+def test_the_draw_does_not_depend_on_partitioning(spark):
+    posts = captions_of(spark, ["sky sky", "cat", "\t"] * 100)
+    labeled = [clusterings.cluster_on_fraction(posts.repartition(n)).collect() for n in (1, 3)]
+    assert len({frozenset(row.id for row in rows if row.drawn) for rows in labeled}) == 1
+    assert len({(row.id % 3, row.cluster) for row in labeled[0]}) == 3
+    assert {row.cluster for row in labeled[0]} == {0, 1, 2}
+
+
 def test_without_a_drawn_post_all_are_in_cluster_zero(spark):
     labeled = clusterings.cluster_on_fraction(captions_of(spark, ["sky", "cat"]), fraction=0.0)
     assert labeled.collect() == [(0, 0, False), (1, 0, False)]
@@ -56,8 +64,8 @@ def test_every_cluster_is_split_on_its_own(spark, odd_dir):
         assert_good_clustering(sample.vectors[parents == parent], children[parents == parent], k=4)
 
 
-def test_stability_agrees_with_the_five_labelings(spark, small_dir):
-    sample, rows = Sample(small_dir), models.cluster_stability(spark, small_dir).collect()
+def test_stability_agrees_with_the_five_labelings(spark, data_dir):
+    sample, rows = Sample(data_dir), models.cluster_stability(spark, data_dir).collect()
     runs = sample.column(rows, "clusters").T
     assert len({run.tobytes() for run in runs}) == 5
     for run in runs:
@@ -132,11 +140,11 @@ def test_mixtures_sum_to_one_and_follow_the_hand_given_topics(spark, medium_dir)
     assert sum(commonest.values()) / len(judged) > 0.6
 
 
-def test_each_topic_lists_its_words_by_probability(spark, small_dir):
-    rows = sorted(models.caption_topic_words(spark, small_dir).collect())
+def test_each_topic_lists_its_words_by_probability(spark, data_dir):
+    rows = sorted(models.caption_topic_words(spark, data_dir).collect())
     assert [row[:2] for row in rows] == list(product(range(8), range(1, 11)))
     assert rows == sorted(rows, key=lambda row: (row.topic, -row.probability))
-    assert {row.word for row in rows} <= {word for held in Sample(small_dir).words for word in held}
+    assert {row.word for row in rows} <= {word for held in Sample(data_dir).words for word in held}
 
 
 def test_a_caption_on_two_subjects_gets_both_topics(spark):

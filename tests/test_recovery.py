@@ -13,7 +13,7 @@ from postlens.queries.inputs import keyword_model, read
 from postlens.sources import batches
 from postlens.sources.batches import BatchTable, KeyedTable
 from postlens.streaming.clusters import ClusterActivity, UpdateCenters
-from postlens.streaming.feed import read_feed
+from postlens.streaming.feed import OncePerPost, read_feed
 from postlens.streaming.posts import AppendPosts, LabelPosts
 from postlens.streaming.users import ActiveUsers, UpsertAccounts, WordCounts
 from tests.comparison import assert_matches_sql
@@ -109,6 +109,13 @@ def test_repeating_a_batch_changes_nothing(spark, odd_dir, tmp_path, model, kind
     assert once and Counter(job.result().collect()) == once
 
 
+def test_a_wrapped_job_sees_a_repeated_post_once(spark, tmp_path):
+    job = OncePerPost(spark, str(tmp_path), ActiveUsers(spark, str(tmp_path), min_captions=1))
+    for batch, ids in [(0, [1, 1, 2]), (1, [2, 3]), (1, [2, 3]), (2, [1])]:
+        job.process(posts_of(spark, [(post, "ann", "sky") for post in ids]), batch)
+    assert job.result().collect() == [("ann", 3, None)]
+
+
 def test_a_late_post_moves_the_start_of_activity_back(spark, tmp_path):
     job = ActiveUsers(spark, str(tmp_path), min_captions=2)
     for batch, (days, since) in enumerate([([5, 9], 9), ([7], 7), ([1, 1], 1)]):
