@@ -1,6 +1,6 @@
 """Accounts, derived from the account attributes that every post carries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.ordering import ordered_slices
@@ -11,7 +11,7 @@ from postlens.workspace import materialize
 def distinct_accounts(posts: DataFrame) -> DataFrame:
     """The distinct combinations of all columns that don't describe a single post.
 
-    A user whose attributes vary has several rows. On the sample, ``image_count`` stays in.
+    A user whose attributes vary has several rows.
     """
     return posts.drop(*PER_POST_COLUMNS).distinct()
 
@@ -31,14 +31,14 @@ def account_sightings(posts: DataFrame, source: int = 0) -> DataFrame:
     return named.select("username", *sightings, F.col("updated_at").alias("last_seen"))
 
 
-def latest_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per user with the latest sighting of each attribute.
+def latest_sightings(sightings: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per user with the latest sighting of each attribute, and any further aggregates.
 
     The result has the shape of the input, so results can be merged in any order, any number of
     times.
     """
     latest = [F.max(name).alias(name) for name in (*ACCOUNT_ATTRIBUTES, "last_seen")]
-    return sightings.groupBy("username").agg(*latest)
+    return sightings.groupBy("username").agg(*latest, *aggregates)
 
 
 def sighted_values(sightings: DataFrame) -> DataFrame:
@@ -53,9 +53,13 @@ def latest_attributes(posts: DataFrame) -> DataFrame:
 
 def current_accounts(posts: DataFrame) -> DataFrame:
     """:func:`latest_attributes` with the number of ``variants`` that the account was seen in."""
-    variants = posts.select("username", *ACCOUNT_ATTRIBUTES).distinct()
-    counts = variants.groupBy("username").agg(F.count("*").alias("variants"))
-    return latest_attributes(posts).join(counts, "username")
+    variants = (
+        posts.groupBy("username", *ACCOUNT_ATTRIBUTES)
+        .agg(F.max(F.struct("updated_at", "id")).alias("last_post"))
+        .select("*", "last_post.*")
+    )
+    count = F.count("*").alias("variants")
+    return sighted_values(latest_sightings(account_sightings(variants), count))
 
 
 def account_history(posts: DataFrame) -> DataFrame:

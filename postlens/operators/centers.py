@@ -38,7 +38,11 @@ class Centers:
         table = table.select("cluster", "term", "weight")
         if table.count() > MAX_WEIGHTS:
             raise ValueError(f"centers cannot have more than {MAX_WEIGHTS} weights")
-        rows = table.toArrow()
+        return cls.from_rows(table.toArrow(), vocabulary)
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table, vocabulary: Vocabulary) -> "Centers":
+        """:meth:`from_table` for rows that have been collected."""
         if not len(rows):
             raise ValueError("the table of centers is empty")
         clusters = np.unique(rows["cluster"].to_numpy())

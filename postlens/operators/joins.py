@@ -56,10 +56,8 @@ def join_lookup(
         key_counts = facts.groupBy(key).count()
     hot = F.broadcast(_hot_keys(key_counts.toDF(key, "_facts")))
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    matches = F.col(key) == F.col("_hot")
-    hot_facts = facts.join(hot.toDF("_hot"), matches, "left_semi")
-    other_facts = facts.join(hot.toDF("_hot"), matches, "left_anti")
-    return _attach(hot_facts, hot_lookup, key).union(_attach(other_facts, lookup, key))
+    other_facts = facts.join(hot.toDF("_hot"), F.col(key) == F.col("_hot"), "left_anti")
+    return _attach(facts, hot_lookup, key).union(_attach(other_facts, lookup, key))
 
 
 def _hot_keys(key_counts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import MIN_CAPTIONS
 from postlens.functions import text
+from postlens.operators.accounts import distinct_accounts
 from postlens.operators.joins import join_lookup
 from postlens.operators.partitioning import spread
 from postlens.workspace import materialize
@@ -25,19 +26,33 @@ def captioned(posts: DataFrame) -> DataFrame:
     return posts.where(text.has_text("desc_image"))
 
 
-def active_sample(
-    posts: DataFrame, min_captions: int = MIN_CAPTIONS, *, for_text: bool = True
-) -> DataFrame:
-    """The sampled posts: ``image_count``, then every column of ``posts``.
+def active_users(posts: DataFrame, min_captions: int = MIN_CAPTIONS) -> DataFrame:
+    """The rows of :func:`caption_counts` that pass the threshold, materialized."""
+    return materialize(caption_counts(posts).where(is_active(min_captions)))
+
+
+def sample_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The captioned posts of the active users: ``image_count``, then every column of ``posts``.
 
-    Blank captions count towards the threshold before they are dropped, so an active user can have
-    fewer than ``min_captions`` posts in the sample. Turn ``for_text`` off if the captions will not
-    be processed, and a small sample is not spread over the cores.
+    Blank captions count towards the threshold before they are dropped, so a user can have fewer
+    posts here than the threshold asks for.
     """
-    users = materialize(caption_counts(posts).where(is_active(min_captions)).toDF("username", "_n"))
-    joined = join_lookup(captioned(posts), users, "username", key_counts=users)
-    sample = joined.select(F.col("_n").alias("image_count"), "*").drop("_n")
-    return spread(sample, users.agg(F.sum("_n")).first()[0] or 0) if for_text else sample
+    return _with_image_count(captioned(posts), users)
+
+
+def sample_accounts(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The distinct accounts on the sampled posts. They are made distinct before they are joined."""
+    return _with_image_count(distinct_accounts(captioned(posts)), users)
+
+
+def spread_sample(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`sample_posts`, partitioned for processing their text."""
+    return spread(sample_posts(posts, users), users.agg(F.sum("image_count")).first()[0] or 0)
+
+
+def active_sample(posts: DataFrame, min_captions: int = MIN_CAPTIONS) -> DataFrame:
+    """The sample at a threshold, for steps that read it once."""
+    return spread_sample(posts, active_users(posts, min_captions))
 
 
 def sampled_captions(
@@ -45,3 +60,8 @@ def sampled_captions(
 ) -> DataFrame:
     """The sample's captions and the named columns, materialized for steps that read them twice."""
     return materialize(active_sample(posts, min_captions).select(*columns, "desc_image"))
+
+
+def _with_image_count(rows: DataFrame, users: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, users.toDF("username", "_count"), "username", key_counts=users)
+    return joined.select(F.col("_count").alias("image_count"), "*").drop("_count")

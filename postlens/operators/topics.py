@@ -25,7 +25,7 @@ MIXTURE_MIN_POSTS = 3
 MIXTURE_MAX_SHARE = 0.25
 MIXTURE_ITERATIONS = 20
 
-# An iteration learns from this many posts, or more, so that together they cover the whole sample.
+# An iteration learns from this many posts, or from its even share of a larger sample.
 MIXTURE_BATCH_POSTS = 4_096
 
 

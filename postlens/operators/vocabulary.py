@@ -12,6 +12,7 @@ from postlens.defaults import VOCABULARY_SIZE
 from postlens.functions import text, vectors
 from postlens.functions.vectors import FEATURES
 from postlens.operators.words import count_words, words_held
+from postlens.workspace import materialize
 
 # A vocabulary is sent to every executor, so its size is limited. A full one takes about 4 MB.
 MAX_VOCABULARY_BYTES = 256 * 1024**2
@@ -24,12 +25,14 @@ def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
     that can make the cut, so the long tail of rare terms never reaches that task. The histogram is
     small: n occurrences can make at most sqrt(2n) different frequencies.
     """
-    histogram = frequencies.groupBy("frequency").count()
-    ahead = F.sum("count").over(Window.orderBy(F.desc("frequency"))) - F.col("count")
-    reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
-    lowest = reachable.agg(F.min("frequency"))
-    contenders = frequencies.where(F.col("frequency") >= lowest.scalar())
-    return contenders.orderBy(F.desc("frequency"), "term").limit(size)
+    frequencies = materialize(frequencies)
+    if frequencies.count() > size:
+        histogram = frequencies.groupBy("frequency").count()
+        ahead = F.sum("count").over(Window.orderBy(F.desc("frequency"))) - F.col("count")
+        reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
+        (lowest,) = reachable.agg(F.min("frequency")).first()
+        frequencies = frequencies.where(F.col("frequency") >= lowest)
+    return frequencies.orderBy(F.desc("frequency"), "term").limit(size)
 
 
 def rank_terms(word_counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

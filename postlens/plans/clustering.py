@@ -16,7 +16,7 @@ from postlens.operators.centers import Centers
 from postlens.operators.kmeans import check_k, fit_kmeans
 from postlens.operators.lloyd import cached_points
 from postlens.operators.profiles import cluster_words
-from postlens.operators.sample import active_sample
+from postlens.operators.sample import active_sample, active_users, sample_accounts, spread_sample
 from postlens.operators.scores import Score, score
 from postlens.operators.vocabulary import Vocabulary, rank_terms
 from postlens.operators.words import count_words, with_word_ids
@@ -29,20 +29,25 @@ log = logging.getLogger(__name__)
 
 
 class Corpus:
-    """What every job computes once from the posts: the sample, its word counts and its vectors."""
+    """What every job computes once from the posts: the sample, its word counts and its vectors.
+
+    Only the sample's captions are materialized. Its other columns are read when it is labeled.
+    """
 
     def __init__(self, posts: DataFrame, min_captions: int = MIN_CAPTIONS):
         check_columns(posts, ["username", "desc_image"], reserved=["image_count", "cluster"])
         self.posts = posts
-        self.sample = materialize(active_sample(posts, min_captions))
-        self.word_counts = materialize(count_words(self.sample))
+        self.users = active_users(posts, min_captions)
+        self.sample = spread_sample(posts, self.users).drop("image_count")
+        self.captions = materialize(self.sample.select("desc_image"))
+        self.word_counts = materialize(count_words(self.captions))
         self.vocabulary = Vocabulary(rank_terms(self.word_counts)).required()
-        self.vectorized = self.vocabulary.vectorize(self.sample.drop("image_count"))
+        self.vectorized = self.vocabulary.vectorize(self.captions)
 
     def write_summaries(self, store: Store) -> None:
         """Replace ``accounts``, ``sample_accounts`` and ``word_counts``."""
         store.overwrite("accounts", distinct_accounts(self.posts))
-        store.overwrite("sample_accounts", distinct_accounts(self.sample))
+        store.overwrite("sample_accounts", sample_accounts(self.posts, self.users))
         store.overwrite("word_counts", with_word_ids(self.word_counts))
 
     def cluster(self, k: int = CLUSTERS, seed: int = SEED) -> "Clustering":
@@ -59,7 +64,8 @@ class Clustering:
 
     def labeled(self, **extra: Column) -> DataFrame:
         """The sampled posts, all columns unchanged, then any extra columns, then ``cluster``."""
-        return self.fit.transform(self.corpus.vectorized.withColumns(extra)).drop(FEATURES)
+        vectorized = self.corpus.vocabulary.vectorize(self.corpus.sample.withColumns(extra))
+        return self.fit.transform(vectorized).drop(FEATURES)
 
     @cached_property
     def model(self) -> CaptionModel:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import FIRST_K, LAST_K, MIN_CAPTIONS, SEED
 from postlens.functions.vectors import FEATURES
-from postlens.operators.centers import Centers, nearest_center
+from postlens.operators.centers import Centers
 from postlens.operators.kmeans import check_k
 from postlens.operators.lloyd import cached_points, passes, random_starts, refine
 from postlens.operators.scores import Score, score
@@ -76,15 +76,15 @@ class KSearch:
         self._corpus = corpus
         self._seed = seed
         hashes = F.sum(F.xxhash64("desc_image", F.lit(seed)).cast("decimal(38)"))
-        fingerprint = corpus.sample.agg(F.md5(hashes.cast("string"))).first()[0]
+        fingerprint = corpus.captions.agg(F.md5(hashes.cast("string"))).first()[0]
         self._fits = BatchTable(corpus.posts.sparkSession, f"{folder}/{fingerprint}", REPORT_SCHEMA)
 
     def advance(self, ks: Sequence[int]) -> list[int]:
         """Fit, score and store those of the given k that are not finished, and return them."""
         missing = sorted(set(ks) - set(self._fits.batches()))
         for k, centers, result in fit_each_k(self._corpus, missing, self._seed):
-            report = fit_report(CaptionModel(self._corpus.vocabulary, centers), k, result)
-            self._fits.write(k, report.coalesce(1))
+            model = CaptionModel(self._corpus.vocabulary, centers)
+            self._fits.write(k, fit_report(model, k, result))
         return missing
 
     def best(self, ks: Sequence[int]) -> tuple[int, Centers, Score]:
@@ -114,6 +114,6 @@ def run_choose_k(
     """
     corpus = Corpus(open_posts(store, posts), min_captions)
     k, centers, result = KSearch(corpus, progress_folder, seed).best(range(first_k, last_k + 1))
-    labeled = nearest_center(corpus.vectorized, centers)
+    labeled = CaptionModel(corpus.vocabulary, centers).label(corpus.sample)
     store.overwrite("sample_posts", labeled.drop(FEATURES, "sq_distance"))
     return k, result

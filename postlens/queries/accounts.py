@@ -33,7 +33,8 @@ GROUP BY username
 
 def active_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that all later steps work on: the captioned ones of active users."""
-    return sample.active_sample(read(spark, data_dir), for_text=False)
+    posts = read(spark, data_dir)
+    return sample.sample_posts(posts, sample.active_users(posts))
 
 
 ACTIVE_SAMPLE_SQL = sql.sample_of("posts")
@@ -41,8 +42,8 @@ ACTIVE_SAMPLE_SQL = sql.sample_of("posts")
 
 def sample_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``sample_accounts``: the accounts behind the sample, with their caption counts."""
-    sampled = active_sample(spark, data_dir)
-    return stored("sample_accounts", account_operators.distinct_accounts(sampled))
+    posts = read(spark, data_dir)
+    return stored("sample_accounts", sample.sample_accounts(posts, sample.active_users(posts)))
 
 
 SAMPLE_ACCOUNTS_SQL = f"""

@@ -54,7 +54,7 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit once and save the model; then load it to label the old and the newly arrived posts."""
     store = new_store(spark, "model")
-    corpus = Corpus(read(spark, data_dir).select("id", "username", "desc_image"))
+    corpus = Corpus(read(spark, data_dir))
     corpus.cluster().model.save(store)
 
     model = CaptionModel.load(store)

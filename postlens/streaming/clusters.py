@@ -70,17 +70,17 @@ class UpdateCenters(FeedJob):
 
     def process(self, posts: DataFrame, batch: int) -> None:
         vocabulary = self._start.vocabulary
-        stored = self._stored(before=batch)
-        centers = Centers.from_table(stored, vocabulary)
-        counts = dict(stored.select("cluster", "posts").distinct().collect())
-        before = np.array([counts[cluster] for cluster in centers.clusters])
+        stored = self._stored(before=batch).toArrow()
+        centers = Centers.from_rows(stored, vocabulary)
+        _, first_rows = np.unique(stored["cluster"].to_numpy(), return_index=True)
+        before = stored["posts"].to_numpy()[first_rows]
 
         fresh = vocabulary.vectorize(captioned(posts).dropDuplicates(["id"]))
         (received,) = cluster_totals(as_points(fresh), [centers])
         after = before + received.counts
         weights = (centers.weights * (before[:, None] + 1) + received.sums) / (after[:, None] + 1)
         moved = Centers(centers.clusters, weights).to_table(vocabulary, posts=after)
-        self._centers.write(batch, moved.coalesce(1))
+        self._centers.write(batch, moved)
 
     def result(self) -> DataFrame:
         return self._stored().dropna(subset=["term"])
