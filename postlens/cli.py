@@ -87,6 +87,7 @@ def stream_main(argv: Sequence[str] | None = None) -> None:
     add("--inbox", required=True, metavar="FOLDER", help="where new posts arrive")
     add("--state", required=True, metavar="FOLDER", help="the job's tables and checkpoint")
     add("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute' (default: catch up)")
+    add("--publish", metavar="TABLE", help="after catching up, copy the result to this table")
     args = parser.parse_args(argv)
     source, store = _open_stores(args)
     spark = SparkSession.active()
@@ -102,6 +103,8 @@ def stream_main(argv: Sequence[str] | None = None) -> None:
         job = OncePerPost(spark, args.state, job)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(read_feed(spark, args.inbox), **trigger).awaitTermination()
+    if args.publish:
+        store.overwrite(args.publish, job.result())
 
 
 def query_main(argv: Sequence[str] | None = None) -> None:

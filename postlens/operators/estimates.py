@@ -30,10 +30,9 @@ def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     counters = 16 * one_in
     sketch = F.expr(f"approx_top_k_accumulate(word, {counters})")
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
-    occurrences = word_occurrences(in_few_tasks(posts))
 
     # Spark fails to combine no sketches at all. A null word, dropped at the end, ensures one.
-    occurrences = occurrences.union(posts.sparkSession.sql("SELECT string(NULL)"))
+    occurrences = word_occurrences(posts).union(posts.sparkSession.sql("SELECT string(NULL)"))
     return (
         occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .agg(sketch.alias("sketch"), F.count("word").alias("words"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from postlens.workspace import materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this are hot.
+# Together they are also shorter than this many keys of average length: a few megabytes.
 MAX_HOT_KEYS = 100_000
 
 # What Spark stores per field, and per row for its null flags, besides the bytes of texts.

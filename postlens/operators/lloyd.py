@@ -5,6 +5,7 @@ advances every unfinished fit by an iteration. Tasks add up their own vectors pe
 are merged through a shuffle, and only the centers are collected.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from postlens.functions.sparse import (
 from postlens.operators.centers import Centers, check_model_size
 from postlens.operators.partitioning import in_few_tasks
 
+log = logging.getLogger(__name__)
+
 # Fits share a pass while their centers have at most this many weights together (128 MB).
 WEIGHTS_PER_PASS = 16_777_216
 
@@ -103,6 +106,9 @@ def refine(
             fits[run] = Fit(moving[run], totals.counts, iteration)
             if squared_norms(moving[run].weights - totals.centers.weights).max() <= tolerance**2:
                 del moving[run]
+        log.info("iteration %d: %d of %d fits still moving", iteration, len(moving), len(starts))
+        if not moving:
+            break
     return [fits[run] for run in range(len(starts))]
 
 

@@ -8,6 +8,9 @@ from postlens.operators.vocabulary import Vocabulary
 from postlens.operators.words import words_held
 from postlens.workspace import materialize
 
+# How many of a caption's words one row pairs with the words after them.
+WORDS_PER_STRIP = 32
+
 
 def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int = 2) -> DataFrame:
     """The word pairs held by at least ``min_posts`` posts and one in ``one_in``, with their lift.
@@ -15,25 +18,15 @@ def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int =
     A pair can only be frequent if both its words are (Agrawal and Srikant, 1994), so captions are
     first reduced to their frequent words. There are at most ``one_in`` times as many of those as an
     average caption has words, whatever the size of the table. That strips a wall of hashtags of
-    nearly all its pairs, and bounds what a task can emit. The counts stay exact.
+    nearly all its pairs, and the counts stay exact.
     """
     total = sample.count()
     is_frequent = (F.col("posts") >= min_posts) & (F.col("posts") * one_in >= total)
     holders = words_held(sample).groupBy("word").count().toDF("term", "posts")
     frequent = materialize(holders.where(is_frequent))
     vocabulary = Vocabulary(frequent)
-
-    # Posts with the same frequent words become one basket, so copies are paired only once.
-    reduced = vocabulary.vectorize(sample, text.words("desc_image"))
-    baskets = reduced.groupBy(vectors.indices()).count()
-    later = F.slice("indices", F.col("position") + 2, F.size("indices"))
-    pairs = (
-        baskets.select("*", F.posexplode("indices").alias("position", "one"))
-        .select("one", F.explode(later).alias("other"), "count")
-        .groupBy("one", "other")
-        .agg(F.sum("count").alias("posts"))
-        .where(is_frequent)
-    )
+    baskets = vocabulary.vectorize(sample, text.words("desc_image")).select(vectors.indices())
+    pairs = _count_pairs(baskets).where(is_frequent)
 
     words = vocabulary.table.join(frequent, "term")
     words = F.broadcast(words.select("dimension", "term", "posts"))
@@ -46,3 +39,26 @@ def frequent_word_pairs(sample: DataFrame, one_in: int = 1000, min_posts: int =
         "posts",
         (F.col("posts") * float(total) / by_chance).alias("lift"),
     )
+
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """In how many ``posts`` the ascending ``indices`` hold both ``one`` and ``other``.
+
+    A basket is cut into strips: its tails from every ``WORDS_PER_STRIP``-th word on. Each strip
+    pairs only its first words with the rest, so the work of a long caption is linear per row and
+    spread over tasks. Equal strips are merged first, so copies of a caption are paired once.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("indices"), F.lit(1)), F.lit(WORDS_PER_STRIP))
+    strips = (
+        baskets.withColumn("start", F.explode(starts))
+        .groupBy(F.slice("indices", F.col("start"), F.size("indices")).alias("strip"))
+        .count()
+    )
+    leading = F.posexplode(F.slice("strip", 1, WORDS_PER_STRIP)).alias("position", "one")
+    later = F.explode(F.slice("strip", F.col("position") + 2, F.size("strip"))).alias("other")
+    return (
+        strips.select("*", leading)
+        .select("one", later, "count")
+        .groupBy("one", "other")
+        .agg(F.sum("count").alias("posts"))
+    )

@@ -8,6 +8,9 @@ SMALL_TABLE_ROWS = 8_000_000
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 8_000
 
+# Enough tasks to even out their durations.
+TASKS_PER_CORE = 4
+
 
 def spread(rows: DataFrame, count: int) -> DataFrame:
     """Share about ``count`` rows among the cores before text is processed, if the table is small.
@@ -19,6 +22,13 @@ def spread(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and count <= SMALL_TABLE_ROWS else rows
 
 
-def in_few_tasks(rows: DataFrame, per_core: int = 4) -> DataFrame:
-    """Merge partitions for training, where each task sends a full set of centers per iteration."""
-    return rows.coalesce(per_core * rows.sparkSession.sparkContext.defaultParallelism)
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions for steps in which every task sends a whole model or sketch.
+
+    A cluster that grows on demand may have few cores at this moment, so the session's number of
+    shuffle partitions is the least that is kept.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(TASKS_PER_CORE * cores, shuffle_partitions))

@@ -1,4 +1,8 @@
-"""What the clusters contain. The input is *labeled* posts: posts with a ``cluster`` column."""
+"""What the clusters contain. The input is *labeled* posts: posts with a ``cluster`` column.
+
+A table with one row per cluster is smaller than the centers, whose size has been checked, so such
+tables are broadcast or totaled in one task without being measured.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ WORDS_PER_ROW = 10_000_000
 
 
 def cluster_sizes(labeled: DataFrame) -> DataFrame:
-    """Each cluster's number of ``posts``. With one row per center, this can always be broadcast."""
+    """Each cluster's number of ``posts``."""
     return labeled.groupBy("cluster").agg(F.count("*").alias("posts"))
 
 

@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,11 +53,13 @@ class Vocabulary:
     """
 
     def __init__(self, terms: DataFrame):
-        """Take the distinct terms of the column ``term``. No term contains a space."""
+        """Take the distinct terms of the column ``term``."""
         self.spark = terms.sparkSession
         self.terms = terms.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
         if self.terms.nbytes > MAX_VOCABULARY_BYTES:
             raise ValueError(f"a vocabulary cannot take more than {MAX_VOCABULARY_BYTES} bytes")
+        if pc.any(pc.match_substring(self.terms, " ")).as_py():
+            raise ValueError("a term cannot contain a space")
         self._counter = _term_counter(self.spark, self.terms.to_pylist())
 
     @classmethod

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
@@ -119,6 +119,22 @@ def run_clustering(
     return clustering
 
 
+def stored_totals(store: Store) -> DataFrame:
+    """The ``total`` of each of the main job's tables, to check a destination after a rerun.
+
+    This is its number of rows, and for ``cluster_words`` the sum of all counts. None of them
+    depends on the fit, so complete runs on the same posts give the same totals. The store must keep
+    lists as arrays.
+    """
+    counted = ("accounts", "sample_accounts", "word_counts", "sample_posts")
+    amounts = {**dict.fromkeys(counted, F.lit(1)), "cluster_words": F.explode("counts")}
+    parts = [
+        store.read(table).select(F.lit(table).alias("table_name"), amount.alias("amount"))
+        for table, amount in amounts.items()
+    ]
+    return reduce(DataFrame.union, parts).groupBy("table_name").agg(F.sum("amount").alias("total"))
+
+
 def run_standalone(store: Store, posts: DataFrame | str = "posts") -> Clustering:
     """The short job, with default settings, for any table with ``username`` and ``desc_image``.
 

@@ -104,7 +104,7 @@ class JdbcStore:
     def _storable(self, rows: DataFrame) -> DataFrame:
         if not self._url.startswith(ARRAY_DATABASES):
             arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-            rows = rows.withColumns({name: F.to_json(name) for name in arrays})
+            rows = rows.withColumns({name: F.to_json(f"`{name}`") for name in arrays})
         return materialize(rows)
 
     def _reader(self) -> DataFrameReader:

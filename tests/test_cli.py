@@ -6,7 +6,7 @@ from postlens import cli
 from postlens.operators.sample import sampled_captions
 from postlens.queries import accounts, changes, streams
 from postlens.queries.inputs import keyword_model, read
-from postlens.streaming.posts import AppendPosts, LabelPosts
+from postlens.streaming.posts import AppendPosts
 from tests.comparison import assert_matches_sql
 
 
@@ -37,14 +37,12 @@ def test_a_refresh_publishes_the_recounted_words(odd_dir, store, tmp_path):
 
 
 def test_streams_start_from_the_stored_posts_or_the_saved_model(spark, odd_dir, store, tmp_path):
-    model = keyword_model(spark, odd_dir, sampled_captions(read(spark, odd_dir)))
-    model.save(store)
+    keyword_model(spark, odd_dir, sampled_captions(read(spark, odd_dir))).save(store)
     inbox, appended, labeled = (str(tmp_path / name) for name in ("inbox", "appended", "labeled"))
     read(spark, odd_dir, "new_posts").write.parquet(inbox)
     shared = [odd_dir, "--destination", str(tmp_path), "--inbox", inbox]
 
     cli.stream_main([*shared, "--job", "append-posts", "--state", appended])
     assert_matches_sql(AppendPosts(spark, appended).result(), odd_dir, streams.APPENDED_POSTS_SQL)
-    cli.stream_main([*shared, "--job", "label-posts", "--state", labeled])
-    labels = LabelPosts(spark, labeled, model).result()
-    assert_matches_sql(labels, odd_dir, streams.LABELED_ARRIVALS_SQL)
+    cli.stream_main([*shared, "--job", "label-posts", "--state", labeled, "--publish", "labels"])
+    assert_matches_sql(store.read("labels"), odd_dir, streams.LABELED_ARRIVALS_SQL)

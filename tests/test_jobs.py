@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens import cli
 from postlens.plans import search
-from postlens.plans.clustering import Corpus, run_clustering, run_standalone
+from postlens.plans.clustering import Corpus, run_clustering, run_standalone, stored_totals
 from postlens.plans.search import KSearch, run_choose_k, run_sweep
 from postlens.queries import accounts, jobs, words
 from postlens.queries.inputs import read
@@ -57,7 +57,13 @@ def test_planted_subjects_are_recovered_and_a_rerun_replaces_everything(spark, s
     overlaps = Counter((row.id % 3, row.cluster) for row in labeled.collect())
     assert list(overlaps.values()) == [20] * 3
     assert store.read("sample_accounts").collect() == [(60, "ann", None, None, None, "Oslo")]
-    assert store.read("word_counts").where("value = 'stale'").isEmpty()
+    assert dict(stored_totals(store).collect()) == {
+        "accounts": 1,
+        "sample_accounts": 1,
+        "word_counts": 8,
+        "sample_posts": 60,
+        "cluster_words": 60 * 21,
+    }
     assert {row.words[0] for row in store.read("cluster_words").collect()} == {"sky", "food", "cat"}
 
 

@@ -1,5 +1,7 @@
 """The plans and building blocks that keep large, skewed tables from overloading a task."""
 
+from collections import Counter
+from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 
 from postlens.operators import joins, partitioning, profiles
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
+from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.sample import active_sample
 from postlens.operators.words import count_words
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
+from tests.tables import captions_of
 
 
 @pytest.fixture
@@ -79,6 +83,14 @@ def test_word_lists_too_long_for_a_row_are_split_and_stay_whole(spark, monkeypat
     assert listed == [(letter, 3 if letter == "z" else 1) for letter in ascii_lowercase]
 
 
+def test_long_captions_lose_no_pair_between_their_strips(spark):
+    wall = [first + second for first in "abcd" for second in ascii_lowercase]
+    held = [wall, wall[:64], wall[:64], wall[31:], wall[::3], ["alone"], []]
+    counts = Counter(pair for words in held for pair in combinations(words, 2))
+    pairs = frequent_word_pairs(captions_of(spark, [" ".join(words) for words in held])).collect()
+    assert {row[:2]: row.posts for row in pairs} == {p: n for p, n in counts.items() if n >= 2}
+
+
 def test_only_small_tables_are_spread(spark):
     rows = spark.range(10)
     assert partitioning.spread(rows, 10) is rows

@@ -1,5 +1,6 @@
 """Cleaning and splitting captions, the vocabulary, and count vectors."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import CountVectorizerModel, Tokenizer
@@ -12,7 +13,7 @@ from postlens.operators.words import count_words
 from tests import brute_force
 from tests.tables import ODD_CAPTIONS, captions_of, posts_of
 
-CAPTIONS = st.lists(st.text("abZ9,-é🔥\xa0\x1c\x85" + text.WHITESPACE, max_size=12), min_size=60)
+CAPTIONS = st.lists(st.text("abZ9,-İé🔥\xa0\x1c\x85" + text.WHITESPACE, max_size=12), min_size=60)
 
 POSTS = [
     (1, "ann", "1 person, smiling"),
@@ -76,6 +77,11 @@ def test_a_full_vocabulary_keeps_the_frequent_terms_and_breaks_ties_by_term(spar
     assert [row.term for row in rank_terms(counts, size=5).collect()][-2:] == ["y", ""]
 
 
+def test_terms_that_could_never_be_counted_are_refused(spark):
+    with pytest.raises(ValueError, match="space"):
+        Vocabulary(spark.sql("SELECT 'sea side' AS term"))
+
+
 def test_a_null_caption_has_an_all_zero_vector(spark):
     posts = captions_of(spark, ["sky", None])
     vectors = Vocabulary.of_sample(posts).vectorize(posts).orderBy("id").collect()
