@@ -10,37 +10,37 @@ from postlens.functions.dates import utc_month
 from postlens.operators.partitioning import in_few_tasks
 from postlens.operators.sample import caption_counts
 from postlens.operators.words import word_occurrences
+from postlens.workspace import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 # Distinct counts use 2**15 HyperLogLog registers, for a standard error of about 0.6%.
 DISTINCT_PRECISION = 15
 
-# The tasks' word sketches are merged in this many groups first, so that no task receives them all.
-MERGE_GROUPS = 256
+# The tasks' word sketches are merged in this many groups, so that no task receives them all.
+SKETCH_GROUPS = 256
 
 
 def heavy_words(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     """The words that make up more than one in ``one_in`` occurrences, with an ``estimate`` each.
 
-    A frequent-items sketch of m counters is off by at most 3.5 / m of all occurrences, which here
-    is less than a quarter of the threshold. Reporting from three quarters of the threshold upward
-    therefore misses no word above it and admits none below half of it.
+    Groups of tasks each fill a frequent-items sketch, and their top words are added up. A sketch of
+    m counters is off by at most 3.5 / m of its input, and a word outside its top n has at most
+    1 / n of it. Together that is below a quarter of the threshold, so reporting from three quarters
+    of the threshold upward misses no word above it and admits none below half of it.
     """
-    counters = 16 * one_in
-    sketch = F.expr(f"approx_top_k_accumulate(word, {counters})")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
-
-    # Spark fails to combine no sketches at all. A null word, dropped at the end, ensures one.
-    occurrences = word_occurrences(posts).union(posts.sparkSession.sql("SELECT string(NULL)"))
+    top = F.expr(f"approx_top_k(word, {8 * one_in}, {32 * one_in})")
+    groups = materialize(
+        word_occurrences(posts)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)))
+        .agg(top.alias("top"), F.count("*").alias("words"))
+    )
+    total = groups.agg(F.sum("words")).scalar()
     return (
-        occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        .agg(sketch.alias("sketch"), F.count("word").alias("words"))
-        .agg(top.alias("top"), F.sum("words").alias("total"))
-        .select(F.inline("top").alias("word", "estimate"), "total")
-        .where(F.col("estimate") >= 0.75 * F.col("total") / one_in)
-        .drop("total")
-        .dropna()
+        groups.select(F.inline("top").alias("word", "count"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("estimate"))
+        .where(F.col("estimate") >= 0.75 * total / one_in)
     )
 
 

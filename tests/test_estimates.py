@@ -24,7 +24,7 @@ def test_heavy_words_among_more_words_than_the_sketch_tracks(spark):
     assert found == {"over": pytest.approx(1_000, abs=90_000 / 400)}
 
 
-def test_top_words(spark, data_dir):
+def test_top_words(spark, data_dir, as_if_large):
     posts = brute_force.captioned(brute_force.rows(data_dir))
     counts = Counter(word for post in posts for word in brute_force.words(post["desc_image"]))
     found, total = dict(estimates.approx_top_words(spark, data_dir).collect()), counts.total()
@@ -33,7 +33,7 @@ def test_top_words(spark, data_dir):
         assert counts[word] >= total / 2000 and abs(estimate - counts[word]) <= total / 4000
 
 
-def test_vocabulary_growth(spark, data_dir):
+def test_vocabulary_growth(spark, data_dir, as_if_large):
     sample = Sample(data_dir)
     dated = [
         (post["created_at"].date().replace(day=1), post["username"], words)
