@@ -28,11 +28,12 @@ class CaptionModel:
 
     def heaviest_terms(self, limit: int = 10) -> dict[int, list[tuple[str, float]]]:
         """Each cluster's terms with the greatest non-zero weights."""
-        terms = self.vocabulary.terms.to_pylist()
-        return {
-            cluster: [(terms[d], center[d]) for d in np.argsort(-center)[:limit] if center[d]]
-            for cluster, center in zip(self.centers.clusters, self.centers.weights)
-        }
+        heaviest = {}
+        for cluster, center in zip(self.centers.clusters, self.centers.weights):
+            top = np.argsort(-center)[:limit]
+            weighted = zip(self.vocabulary.terms.take(top).to_pylist(), center[top].tolist())
+            heaviest[cluster] = [(term, weight) for term, weight in weighted if weight]
+        return heaviest
 
     def save(self, store: Store, table: str = "model") -> None:
         """Store the model as ``(cluster, term, weight)``, the vocabulary under a null cluster.

@@ -104,6 +104,12 @@ def test_the_report_agrees_with_its_centers(spark, data_dir, caplog):
 def test_all_zero_vectors_make_one_cluster_without_a_silhouette(spark):
     clustering = Corpus(captions_of(spark, ["sky,"] * 25)).cluster()
     assert clustering.report().collect() == [(0, None, 0.0, 8, 0.0, None)]
+    assert clustering.model.heaviest_terms() == {0: []}
+
+
+def test_a_center_is_summarized_by_its_heaviest_terms(spark):
+    model = Corpus(captions_of(spark, ["sky sky sky sea sea cat"] * 25)).cluster().model
+    assert model.heaviest_terms(limit=2) == {0: [("sky", 3.0), ("sea", 2.0)]}
 
 
 def test_the_short_job_keeps_tokens(spark, odd_dir):
