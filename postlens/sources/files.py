@@ -23,6 +23,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this run has made when the application ends."""
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
