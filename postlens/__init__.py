@@ -1,3 +1,3 @@
 """Group social-media posts by the words in their captions, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

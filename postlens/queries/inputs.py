@@ -8,11 +8,12 @@ from postlens.operators.sample import sampled_captions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.plans.model import CaptionModel
 from postlens.sources.stores import ParquetStore
-from postlens.workspace import new_folder
+from postlens.workspace import new_folder, ship_package
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "posts") -> DataFrame:
-    """A table of the folder."""
+    """A table of the folder, in a session whose executors can run this package's code on it."""
+    ship_package(spark)
     return ParquetStore(spark, data_dir).read(table)
 
 

@@ -1,5 +1,8 @@
 """The Spark session of the command-line jobs. Library users bring their own."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +22,19 @@ SETTINGS = {
 def session_builder(name: str = "postlens") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session while the block runs."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

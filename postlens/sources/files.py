@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a new file, and its folder."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def delete_on_exit(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that this run has made when the application ends."""
     file_system, path = _resolve(spark, folder)

@@ -1,11 +1,18 @@
 """Working storage that outlives any executor: the folder named in ``spark.checkpoint.dir``."""
 
+import io
 import re
 import tempfile
 import uuid
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.sources import files
+
+ARCHIVE = "postlens.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back on a temporary one."""
@@ -28,4 +35,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for results that several steps read."""
     shared_folder(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, unless ``--py-files`` or an earlier call has done so."""
+    context = spark.sparkContext
+    if ARCHIVE in context._python_includes:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = new_folder(spark, "code")
+    files.write_bytes(spark, f"{folder}/{ARCHIVE}", content.getvalue())
+    files.delete_on_exit(spark, folder)
+    context.addPyFile(f"{folder}/{ARCHIVE}")
