@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _RESOLUTION = 2**48
 
 
+def uniform(key: Column | str, seed: int) -> Column:
+    """A number strictly between 0 and 1 that depends on key and seed only, not on partitioning."""
+    return (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_RESOLUTION)) + 0.5) / _RESOLUTION
+
+
 def drawn(key: Column | str, probability: float, seed: int) -> Column:
-    """Whether a key is drawn. This depends on key and seed only, not on order or partitioning."""
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_RESOLUTION)) < probability * _RESOLUTION
+    """Whether a key is drawn."""
+    return uniform(key, seed) < probability

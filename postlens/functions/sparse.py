@@ -1,15 +1,11 @@
 """NumPy arithmetic on the sparse vectors of one Arrow batch, for use inside tasks."""
 
-import sys
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks receive this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Squared distances this close to the smallest are ties, which the first center wins.
 TIE = 1e-9
@@ -20,33 +16,51 @@ STRIPE_CELLS = 16_384
 # Dimensions made dense at a time when two batches of vectors are multiplied.
 DENSE_DIMENSIONS = 2_048
 
+# 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
+_SCRAMBLE = 2_654_435_761
+
 
 class SparseRows:
     """A batch of sparse vectors as three parallel arrays: row, dimension and value."""
 
     def __init__(self, indices: pa.Array, values: pa.Array):
         self.count = len(indices)
-        self.rows = pc.list_parent_indices(indices).to_numpy()
+        self.rows = np.repeat(np.arange(self.count), pc.list_value_length(indices).to_numpy())
         self.dimensions = pc.list_flatten(indices).to_numpy().astype(np.intp)
         self.values = pc.list_flatten(values).to_numpy()
         self.norms = np.bincount(self.rows, self.values**2, self.count)
 
+    @classmethod
+    def of(cls, points: pa.RecordBatch | pa.Table) -> "SparseRows":
+        """The vectors in the columns ``indices`` and ``values``."""
+        return cls(points["indices"], points["values"])
+
     def dense_row(self, row: int, size: int) -> np.ndarray:
         """One of the vectors as a dense array."""
         own = self.rows == row
         return np.bincount(self.dimensions[own], self.values[own], size).astype(float)
 
     def folded(self, size: int) -> np.ndarray:
-        """The vectors as a dense matrix of ``size`` columns, each the sum of several dimensions."""
+        """The vectors as a dense matrix of ``size`` columns that roughly keeps their dot products.
+
+        A column is the sum of several dimensions, whose signs vary so that their errors cancel.
+        """
         cells = self.rows * size + self.dimensions % size
-        return np.bincount(cells, self.values, self.count * size).reshape(self.count, size)
+        signs = np.where(np.bitwise_count(self.dimensions * _SCRAMBLE) % 2, -1, 1)
+        return np.bincount(cells, signs * self.values, self.count * size).reshape(self.count, size)
+
+    def products(self, matrix: np.ndarray) -> np.ndarray:
+        """The dot product of each row of a dense matrix (first axis) with each vector."""
+        products = np.zeros((len(matrix), self.count))
+        firsts = np.flatnonzero(np.diff(self.rows, prepend=-1))
+        filled = self.rows[firsts]
+        for dense, row in zip(matrix, products):
+            row[filled] = np.add.reduceat(self.values * dense.take(self.dimensions), firsts)
+        return products
 
     def squared_distances(self, centers: np.ndarray, center_norms: np.ndarray) -> np.ndarray:
         """The squared Euclidean distance from each center (first axis) to each vector."""
-        distances = center_norms[:, None] + self.norms
-        for center, row in zip(centers, distances):
-            row -= 2 * np.bincount(self.rows, self.values * center[self.dimensions], self.count)
-        return np.maximum(distances, 0, out=distances)
+        return np.maximum(center_norms[:, None] + self.norms - 2 * self.products(centers), 0)
 
     def nearest(self, centers: np.ndarray, center_norms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each vector's nearest center, by position, and its squared distance to it."""
@@ -63,6 +77,17 @@ class SparseRows:
             products += self._dense(dimensions) @ other._dense(dimensions).T
         return products
 
+    def distances_to(self, other: "SparseRows") -> np.ndarray:
+        """The squared distance from each of these vectors (first axis) to each of the other's."""
+        return self.norms[:, None] + other.norms - 2 * self.dot_products(other)
+
+    def paired_products(self, other: "SparseRows") -> np.ndarray:
+        """The dot product of each vector with the other's vector in the same row."""
+        cells = [side.rows << 32 | side.dimensions for side in (self, other)]
+        _, own, theirs = np.intersect1d(*cells, assume_unique=True, return_indices=True)
+        products = self.values[own] * other.values[theirs]
+        return np.bincount(self.rows[own], products, self.count).astype(float)
+
     def _dense(self, dimensions: np.ndarray) -> np.ndarray:
         kept = np.isin(self.dimensions, dimensions)
         matrix = np.zeros((self.count, len(dimensions)))
@@ -70,6 +95,17 @@ class SparseRows:
         return matrix
 
 
+def by_group(
+    points: pa.RecordBatch, groups: Sequence[int | None]
+) -> list[tuple[SparseRows, pa.RecordBatch]]:
+    """For each entry of ``groups``, the vectors and rows of that ``group``; all for ``None``."""
+    members = {}
+    for group in set(groups):
+        own = points if group is None else points.filter(pc.equal(points["group"], group))
+        members[group] = SparseRows.of(own), own
+    return [members[group] for group in groups]
+
+
 def pack(matrix: np.ndarray) -> tuple:
     """A matrix reduced to its non-zero cells, to keep a broadcast small."""
     cells = np.flatnonzero(matrix != 0).astype(np.int32)
@@ -104,20 +140,30 @@ def silhouette_scores(spreads: np.ndarray, positions: np.ndarray, sizes: np.ndar
     return np.divide(outside - inside, larger, out=np.zeros(len(positions)), where=defined)
 
 
-def to_stripes(total: np.ndarray) -> pa.RecordBatch:
+def to_stripes(total: np.ndarray, first_cell: int = 0) -> pa.RecordBatch:
     """The non-zero cells of a flat array as rows of ``(stripe, cells, sums)``."""
-    cells = np.flatnonzero(total != 0).astype(np.int32)
+    filled = np.flatnonzero(total != 0)
+    cells = (filled + first_cell).astype(np.int32)
     stripes, starts = np.unique(cells // STRIPE_CELLS, return_index=True)
     offsets = np.append(starts, len(cells))
     return pa.record_batch(
         {
             "stripe": stripes,
             "cells": pa.ListArray.from_arrays(offsets, cells),
-            "sums": pa.ListArray.from_arrays(offsets, total[cells]),
+            "sums": pa.ListArray.from_arrays(offsets, total[filled]),
         }
     )
 
 
+def merge_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of each stripe, holding only the stripes that arrive."""
+    totals = defaultdict(lambda: np.zeros(STRIPE_CELLS))
+    for batch in batches:
+        for stripe, cells, sums in zip(*batch.columns):
+            totals[stripe.as_py()][cells.values.to_numpy() % STRIPE_CELLS] += sums.values.to_numpy()
+    return (to_stripes(total, stripe * STRIPE_CELLS) for stripe, total in totals.items())
+
+
 def add_stripes(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     """The flat array that is the sum of rows made by :func:`to_stripes`."""
     total = np.zeros(size)

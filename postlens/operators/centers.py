@@ -22,15 +22,19 @@ MAX_INLINE_WEIGHTS = 128
 
 @dataclass(frozen=True, eq=False)
 class Centers:
-    """Ascending cluster numbers, and one row of ``weights`` for each, over the dimensions."""
+    """Ascending cluster numbers, and one row of ``weights`` for each, over the dimensions.
+
+    Centers with a ``group`` are fitted only to the points of that group.
+    """
 
     clusters: tuple[int, ...]
     weights: np.ndarray
+    group: int | None = None
 
     @classmethod
-    def numbered(cls, weights) -> "Centers":
+    def numbered(cls, weights, group: int | None = None) -> "Centers":
         """Centers numbered from 0 in the given order."""
-        return cls(tuple(range(len(weights))), np.array(weights, dtype=float))
+        return cls(tuple(range(len(weights))), np.array(weights, dtype=float), group)
 
     @classmethod
     def from_table(cls, table: DataFrame, vocabulary: Vocabulary) -> "Centers":

@@ -1,9 +1,9 @@
 """Variations on clustering the sample. Each takes the materialized sample and labels all of it."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from postlens.defaults import CLUSTERS, SEED
 from postlens.functions import text, vectors
 from postlens.functions.sampling import drawn
+from postlens.functions.sparse import SparseRows, pack, unpack
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import nearest_center
 from postlens.operators.joins import fits_broadcast, join_lookup
-from postlens.operators.kmeans import fit_kmeans
-from postlens.operators.lloyd import cached_points, random_starts, refine
-from postlens.operators.partitioning import in_few_tasks
+from postlens.operators.kmeans import Run, fit_kmeans
+from postlens.operators.points import as_points
 from postlens.operators.users import user_vectors
 from postlens.operators.vocabulary import Vocabulary
 from postlens.workspace import materialize
 
-CONCURRENT_FITS = 8
-
 
 def cluster_on_fraction(
     sample: DataFrame, fraction: float = 0.1, k: int = CLUSTERS, seed: int = SEED
@@ -36,8 +34,8 @@ def cluster_on_fraction(
     training = vectorized.where("drawn")
     if not vocabulary or training.isEmpty():
         return vectorized.select("id", F.lit(0).alias("cluster"), "drawn")
-    model = fit_kmeans(training, len(vocabulary), k, seed)
-    return model.transform(vectorized).select("id", "cluster", "drawn")
+    (centers,) = fit_kmeans(as_points(training), len(vocabulary), [Run(k, seed)])
+    return nearest_center(vectorized, centers).select("id", "cluster", "drawn")
 
 
 def cluster_by_tfidf(sample: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -47,7 +45,7 @@ def cluster_by_tfidf(sample: DataFrame, k: int = CLUSTERS, seed: int = SEED) ->
         return sample.select("id", F.lit(None).cast("int").alias("cluster"))
     counted = vocabulary.vectorize(sample, text.words("desc_image"))
     counted = materialize(counted.select("id", F.col(FEATURES).alias("counts")))
-    rarity = IDF(inputCol="counts", outputCol="weights").fit(in_few_tasks(counted))
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted)
     scaled = Normalizer(inputCol="weights", outputCol=FEATURES).transform(rarity.transform(counted))
     return _cluster_nonzero(scaled, len(vocabulary), k, seed).select("id", "cluster")
 
@@ -67,20 +65,27 @@ def segment_users(sample: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> Dat
 def split_clusters(labeled: DataFrame, dimensions: int, k: int = 4, seed: int = SEED) -> DataFrame:
     """Fit k-means within each cluster of labeled vectors, adding ``subcluster``.
 
-    Every fit is distributed, since one cluster can hold most posts, and several run at a time.
+    The fits advance together. A pass reads each vector once and gives it to its own cluster's fit.
     """
     labeled = materialize(labeled.select("id", "cluster", FEATURES))
     clusters = [row.cluster for row in labeled.select("cluster").distinct().collect()]
     if not clusters or not dimensions:
         return labeled.select("id", "cluster", F.lit(0).alias("subcluster"))
+    points = as_points(labeled.withColumnRenamed("cluster", "group"), "group")
+    fits = fit_kmeans(points, dimensions, [Run(k, seed, cluster) for cluster in clusters])
+    shared = labeled.sparkSession.sparkContext.broadcast({f.group: pack(f.weights) for f in fits})
 
-    def split(cluster: int) -> DataFrame:
-        members = labeled.where(F.col("cluster") == cluster)
-        model = fit_kmeans(members, dimensions, k, seed).setPredictionCol("subcluster")
-        return model.transform(members).drop(FEATURES)
+    @F.arrow_udf("int")
+    def subcluster(parents: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        nearest = np.zeros(len(parents), np.int32)
+        for parent in parents.unique().to_pylist():
+            own = parents.to_numpy() == parent
+            members = SparseRows(indices.filter(own), values.filter(own))
+            nearest[own], _ = members.nearest(*unpack(shared.value[parent]))
+        return pa.array(nearest)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return reduce(DataFrame.union, pool.map(split, clusters))
+    nearest = subcluster("cluster", vectors.indices(), vectors.values())
+    return labeled.select("id", "cluster", nearest.alias("subcluster"))
 
 
 def cluster_stability(
@@ -89,11 +94,10 @@ def cluster_stability(
     """Each post's ``clusters`` in several fits from random starts, and its ``stability``."""
     vocabulary = Vocabulary.of_sample(sample).required()
     labeled = vocabulary.vectorize(sample)
-    with cached_points(labeled) as points:
-        fits = refine(points, random_starts(points, len(vocabulary), [k] * runs, seed))
+    fits = fit_kmeans(as_points(labeled), len(vocabulary), [Run(k, seed + n) for n in range(runs)])
     names = [f"run_{run}" for run in range(runs)]
-    for name, fit in zip(names, fits):
-        labeled = nearest_center(labeled, fit.centers).drop("sq_distance")
+    for name, centers in zip(names, fits):
+        labeled = nearest_center(labeled, centers).drop("sq_distance")
         labeled = labeled.withColumnRenamed("cluster", name)
     return with_stability(materialize(labeled.select("id", *names)), names).select(
         "id", F.array(*names).alias("clusters"), "stability"
@@ -128,5 +132,6 @@ def _cluster_nonzero(vectorized: DataFrame, dimensions: int, k: int, seed: int)
     usable = vectorized.where(vectors.is_nonzero())
     if usable.isEmpty():
         return vectorized.withColumn("cluster", F.lit(None).cast("int"))
-    labeled = fit_kmeans(usable, dimensions, k, seed).transform(vectorized)
+    (centers,) = fit_kmeans(as_points(usable), dimensions, [Run(k, seed)])
+    labeled = nearest_center(vectorized, centers)
     return labeled.withColumn("cluster", F.when(vectors.is_nonzero(), F.col("cluster")))

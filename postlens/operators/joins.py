@@ -2,14 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from postlens.workspace import materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this are hot.
-# Together they are also shorter than this many keys of average length: a few megabytes.
+# They are broadcast as hashes, which takes a few megabytes at most.
 MAX_HOT_KEYS = 100_000
 
 # What Spark stores per field, and per row for its null flags, besides the bytes of texts.
@@ -25,13 +25,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured rather than estimated, are within the broadcast limit."""
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
-        return False
-    row_bytes = F.lit(FIELD_BYTES * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
     return size <= broadcast_limit(rows.sparkSession)
 
 
@@ -45,27 +39,54 @@ def join_lookup(
 ) -> DataFrame:
     """Inner-join each fact to the one lookup row of its key; the facts' columns come first.
 
-    A lookup that fits is broadcast. Otherwise only the rows of the hot keys are: their facts stay
-    where they are, and the remaining facts, in which no key is large, are shuffled.
+    A lookup that fits is broadcast. Otherwise the facts of each hot key are salted to go to several
+    tasks, and its lookup row is copied to each of those. Either way the join reads the facts once.
 
     ``key_counts`` has a row of ``(key, number of facts)`` per key. Pass it if it is at hand, to
     save a pass over the facts. The lookup is read several times and should be materialized.
     """
+    lookup = lookup.withColumnRenamed(key, "_key")
+    same_key = F.col(key) == F.col("_key")
     if fits_broadcast(lookup):
-        return _attach(facts, F.broadcast(lookup), key)
+        return facts.join(F.broadcast(lookup), same_key).drop("_key")
     if key_counts is None:
         key_counts = facts.groupBy(key).count()
-    hot = F.broadcast(_hot_keys(key_counts.toDF(key, "_facts")))
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    other_facts = facts.join(hot.toDF("_hot"), F.col(key) == F.col("_hot"), "left_anti")
-    return _attach(facts, hot_lookup, key).union(_attach(other_facts, lookup, key))
+    hot = F.broadcast(_hot_keys(key_counts.toDF("_key", "_facts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(hot, _hash(key) == F.col("_hot"), "left")
+    salted = salted.withColumn("_salt", F.spark_partition_id() % salts).drop("_hot", "_salts")
+    copied = lookup.join(hot, _hash("_key") == F.col("_hot"), "left")
+    copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.join(copied, same_key & (F.col("_salt") == F.col("_copy")))
+    return joined.drop("_salt", "_key", "_hot", "_salts", "_copy")
 
 
 def _hot_keys(key_counts: DataFrame) -> DataFrame:
-    total = key_counts.agg(F.sum("_facts")).scalar()
-    return materialize(key_counts.where(F.col("_facts") > total / MAX_HOT_KEYS).drop("_facts"))
-
-
-def _attach(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    renamed = lookup.withColumnRenamed(key, "_key")
-    return facts.join(renamed, F.col(key) == F.col("_key")).drop("_key")
+    """The hash of each hot key, and over how many tasks its facts are spread."""
+    tasks = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bar = key_counts.agg(F.sum("_facts")).scalar() / MAX_HOT_KEYS
+    salts = F.least(F.ceil(F.col("_facts") / bar), F.lit(tasks)).cast("int")
+    hot = key_counts.where(F.col("_facts") > bar).withColumn("_salts", salts)
+    return materialize(
+        hot.groupBy(_hash("_key").alias("_hot")).agg(F.max("_salts").alias("_salts"))
+    )
+
+
+def _hash(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """The stored size of a value; infinite for a type that cannot be measured."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case AtomicType():
+            content = F.lit(0)
+        case StructType():
+            content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0.0), lambda n, v: n + _bytes(v, kind.elementType))
+        case _:
+            content = F.lit(float("inf"))
+    return FIELD_BYTES + F.zeroifnull(content)

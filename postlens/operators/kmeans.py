@@ -1,17 +1,44 @@
-"""A single k-means fit from a random start, by MLlib."""
+"""Random starts for k-means, drawn from all points by k-means|| (Bahmani et al., 2012).
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+Each round draws candidates, a point being the likelier the further it lies from those drawn before,
+so a small and distant group is not missed. The starting centers are then picked among the
+candidates, weighted by the points nearest to each. A draw hashes the vector and the seed. Unlike
+MLlib's, a fit therefore depends neither on partitioning nor on the fits that share its passes.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.defaults import MAX_ITERATIONS, SEED
+from postlens.functions.sampling import uniform
+from postlens.functions.sparse import TIE, SparseRows, by_group
+from postlens.operators.centers import Centers, check_model_size
+from postlens.operators.lloyd import refine
+from postlens.operators.ordering import top_per_group
+from postlens.operators.points import add_up, cached
+
+# The first round draws by number of copies alone, the others also by distance.
+ROUNDS = 3
+
+# A round draws twice k candidates, and at least this many, so that small k share their draws.
+MIN_CANDIDATES = 48
 
-from postlens.defaults import CLUSTERS, MAX_ITERATIONS, SEED, TOLERANCE
-from postlens.functions.vectors import FEATURES
-from postlens.operators.centers import check_model_size
-from postlens.operators.partitioning import in_few_tasks
-from postlens.workspace import materialize
+# Candidates tried for each starting center. More than one makes a start on an outlier unlikely.
+START_TRIALS = 2
 
-# Left to choose, MLlib spends a pass on measuring density, and its solver for dense input fails
-# when there are fewer distinct vectors than clusters.
-SOLVER = "row"
+
+class Run(NamedTuple):
+    """One fit: its number of clusters, its seed, and the ``group`` of points if not all."""
+
+    k: int
+    seed: int = SEED
+    group: int | None = None
 
 
 def check_k(k: int) -> None:
@@ -21,21 +48,83 @@ def check_k(k: int) -> None:
 
 
 def fit_kmeans(
-    vectorized: DataFrame, dimensions: int, k: int = CLUSTERS, seed: int = SEED
-) -> KMeansModel:
-    """Fit Euclidean k-means to non-empty input. The model's ``transform`` adds ``cluster``.
-
-    Input with fewer than ``k`` distinct vectors gives fewer centers.
-    """
-    check_k(k)
-    check_model_size(k, dimensions)
-    estimator = KMeans(
-        featuresCol=FEATURES,
-        predictionCol="cluster",
-        k=k,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-        seed=seed,
-        solver=SOLVER,
-    )
-    return estimator.fit(in_few_tasks(materialize(vectorized.select(FEATURES))))
+    points: DataFrame, dimensions: int, runs: Sequence[Run], max_iterations: int = MAX_ITERATIONS
+) -> list[Centers]:
+    """Fit Euclidean k-means to non-empty points for each run, in passes that the runs share."""
+    with cached(points) as held:
+        fits = refine(held, random_starts(held, dimensions, runs), max_iterations)
+    return [fit.centers for fit in fits]
+
+
+def random_starts(points: DataFrame, dimensions: int, runs: Sequence[Run]) -> list[Centers]:
+    """A start for each run. It has fewer than k centers only if there are fewer points."""
+    check_k(min(run.k for run in runs))
+    check_model_size(sum(run.k for run in runs), dimensions)
+    wanted = [run._replace(k=max(2 * run.k, MIN_CANDIDATES)) for run in runs]
+    draws = list(dict.fromkeys(wanted))
+    pools = None
+    for number in range(ROUNDS):
+        drawn = _draw(points, draws, pools, number)
+        pools = [pa.concat_tables(parts) for parts in zip(pools, drawn)] if pools else drawn
+    weighted = dict(zip(draws, zip(pools, _weigh(points, draws, pools))))
+    return [_spread_out(*weighted[draw], dimensions, run) for draw, run in zip(wanted, runs)]
+
+
+def _draw(
+    points: DataFrame, draws: Sequence[Run], pools: Sequence[pa.Table] | None, number: int
+) -> list[pa.Table]:
+    """For each draw, the k points whose exponential clocks ring first; likelier ones run faster."""
+    shared = points.sparkSession.sparkContext.broadcast(pools)
+    sizes, _, groups = zip(*draws)
+
+    def race(batches):
+        for batch in batches:
+            for draw, (rows, own) in enumerate(by_group(batch, groups)):
+                rates = own["copies"].to_numpy()
+                if shared.value:
+                    gaps = rows.distances_to(SparseRows.of(shared.value[draw])).min(axis=1)
+                    rates = np.where(gaps > TIE, gaps * rates, 0)
+                entrants = np.flatnonzero(rates)
+                times = pc.list_element(own["clocks"], draw).to_numpy()[entrants] / rates[entrants]
+                first = np.argsort(times)[: sizes[draw]]
+                leaders = own.select(["indices", "values"]).take(entrants[first])
+                leaders = leaders.append_column("time", pa.array(times[first]))
+                yield leaders.append_column("draw", pa.repeat(draw, len(first)))
+
+    vector = F.xxhash64("indices", "values", F.lit(number))
+    clocks = F.array(*(-F.log(uniform(vector, draw.seed)) for draw in draws))
+    schema = "indices array<int>, values array<double>, time double, draw long"
+    leaders = points.withColumn("clocks", clocks).mapInArrow(race, schema)
+    winners = top_per_group(leaders, ["draw"], ["time"], max(sizes)).toArrow().sort_by("rank")
+    shared.destroy()
+    return [winners.filter(pc.equal(winners["draw"], n))[:size] for n, size in enumerate(sizes)]
+
+
+def _weigh(points: DataFrame, draws: Sequence[Run], pools: Sequence[pa.Table]) -> list[np.ndarray]:
+    """For each pool, how many vectors are nearest to each of its candidates."""
+    borders, groups = np.cumsum([len(pool) for pool in pools]), [draw.group for draw in draws]
+
+    def count(total, tables, batches):
+        for batch in batches:
+            members = by_group(batch, groups)
+            for (rows, own), pool, cells in zip(members, tables, np.split(total, borders)):
+                gaps = rows.distances_to(SparseRows.of(pool))
+                nearest = np.argmax(gaps <= gaps.min(axis=1, keepdims=True) + TIE, axis=1)
+                cells += np.bincount(nearest, own["copies"].to_numpy(), len(cells))
+
+    return np.split(add_up(points, int(borders[-1]), count, pools), borders[:-1])
+
+
+def _spread_out(pool: pa.Table, weights: np.ndarray, dimensions: int, run: Run) -> Centers:
+    """Pick up to k candidates, each likelier the further it lies from those picked before."""
+    random = np.random.default_rng([run.seed % 2**64, run.k])
+    candidates = SparseRows.of(pool)
+    between = candidates.distances_to(candidates)
+    costs = np.where(between > TIE, between, 0) * weights
+    picked = [random.choice(len(pool), p=weights / weights.sum())]
+    remaining = costs[picked[0]]
+    while len(picked) < run.k and remaining.any():
+        tried = random.choice(len(pool), START_TRIALS, p=remaining / remaining.sum())
+        picked.append(tried[np.minimum(costs[tried], remaining).sum(axis=1).argmin()])
+        remaining = np.minimum(costs[picked[-1]], remaining)
+    return Centers.numbered([candidates.dense_row(row, dimensions) for row in picked], run.group)

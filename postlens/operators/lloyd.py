@@ -1,44 +1,27 @@
-"""The k-means work that MLlib does not offer: given starts, and many fits in one pass.
+"""The iterations of k-means, from given starts and for many fits at once.
 
 A search over 19 values of k would read all vectors some 400 times as separate fits. Here one pass
-advances every unfinished fit by an iteration. Tasks add up their own vectors per center, the sums
-are merged through a shuffle, and only the centers are collected.
+advances every unfinished fit by an iteration. Tasks add up their own vectors per center, and only
+the sums are collected.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from postlens.defaults import MAX_ITERATIONS, TOLERANCE
-from postlens.functions import vectors
-from postlens.functions.sparse import (
-    SparseRows,
-    add_stripes,
-    pack,
-    squared_norms,
-    to_stripes,
-    unpack,
-)
-from postlens.operators.centers import Centers, check_model_size
-from postlens.operators.partitioning import in_few_tasks
+from postlens.functions.sparse import by_group, pack, squared_norms, unpack
+from postlens.operators.centers import Centers
+from postlens.operators.points import add_up
 
 log = logging.getLogger(__name__)
 
 # Fits share a pass while their centers have at most this many weights together (128 MB).
 WEIGHTS_PER_PASS = 16_777_216
 
-# Random starts are picked from about this many randomly drawn vectors. Iterations use them all.
-START_CANDIDATES = 4_096
-
-# Candidates tried for each starting center. More than one makes a start on an outlier unlikely.
-START_TRIALS = 2
-
-_STRIPES = "stripe int, cells array<int>, sums array<double>"
-
 
 @dataclass(frozen=True, eq=False)
 class Totals:
@@ -53,7 +36,12 @@ class Totals:
         """The centers moved to the mean of their vectors. A center without any stays."""
         means = self.sums / np.maximum(self.counts, 1)[:, None]
         means[self.counts == 0] = self.centers.weights[self.counts == 0]
-        return Centers(self.centers.clusters, means)
+        return replace(self.centers, weights=means)
+
+    def variances(self) -> np.ndarray:
+        """Per center, the mean squared distance of its vectors to their own mean."""
+        shifts = squared_norms(self.means().weights - self.centers.weights)
+        return np.maximum(self.costs / np.maximum(self.counts, 1) - shifts, 0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,57 +53,45 @@ class Fit:
     iterations: int
 
 
-@contextmanager
-def cached_points(vectorized: DataFrame) -> Iterator[DataFrame]:
-    """The vectors as *points*, ``(indices, values)``, cached while the block runs."""
-    points = in_few_tasks(as_points(vectorized)).persist()
-    try:
-        yield points
-    finally:
-        points.unpersist()
-
-
-def as_points(vectorized: DataFrame) -> DataFrame:
-    """The vectors in the form that the functions of this module read."""
-    return vectorized.select(vectors.indices(), vectors.values())
-
-
-def random_starts(
-    points: DataFrame, dimensions: int, ks: Sequence[int], seed: int
-) -> list[Centers]:
-    """An independent k-means++ start for each entry of ``ks``, which may repeat."""
-    check_model_size(max(ks), dimensions)
-    drawn = points.sample(min(1.0, START_CANDIDATES / points.count()), seed).toArrow()
-    candidates = SparseRows(drawn["indices"], drawn["values"])
-    generators = (np.random.default_rng([seed, k, ks[:i].count(k)]) for i, k in enumerate(ks))
-    return [_spread_out(candidates, dimensions, k, random) for k, random in zip(ks, generators)]
-
-
-def refine(
+def converge(
     points: DataFrame,
     starts: Sequence[Centers],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
-) -> list[Fit]:
-    """Run k-means from each start until no center of it moves further than ``tolerance``."""
-    fits = {}
+) -> Iterator[dict[int, Fit]]:
+    """Run k-means from each start, yielding the fits by start number as soon as they are done.
+
+    A fit is done when none of its centers moves further than ``tolerance``.
+    """
     moving = dict(enumerate(starts))
     for iteration in range(1, max_iterations + 1):
+        done = {}
         for run, totals in zip(list(moving), cluster_totals(points, list(moving.values()))):
             moving[run] = totals.means()
-            fits[run] = Fit(moving[run], totals.counts, iteration)
-            if squared_norms(moving[run].weights - totals.centers.weights).max() <= tolerance**2:
-                del moving[run]
+            shift = squared_norms(moving[run].weights - totals.centers.weights).max()
+            if shift <= tolerance**2 or iteration == max_iterations:
+                done[run] = Fit(moving.pop(run), totals.counts, iteration)
         log.info("iteration %d: %d of %d fits still moving", iteration, len(moving), len(starts))
+        if done:
+            yield done
         if not moving:
             break
+
+
+def refine(
+    points: DataFrame, starts: Sequence[Centers], max_iterations: int = MAX_ITERATIONS
+) -> list[Fit]:
+    """All fits of :func:`converge`, in the order of their starts."""
+    fits = {}
+    for done in converge(points, starts, max_iterations):
+        fits |= done
     return [fits[run] for run in range(len(starts))]
 
 
 def cluster_totals(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]:
     """Give every point to its nearest center in each set, and add up what each center gets."""
     sizes = [centers.weights.size for centers in center_sets]
-    return [totals for group in passes(center_sets, sizes) for totals in _add_up(points, group)]
+    return [totals for sets in passes(center_sets, sizes) for totals in _one_pass(points, sets)]
 
 
 def passes(items: Sequence, weights: Sequence[int]) -> Iterator[list]:
@@ -131,55 +107,28 @@ def passes(items: Sequence, weights: Sequence[int]) -> Iterator[list]:
         yield group
 
 
-def _add_up(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]:
-    """One pass. Each center has a row of cells: its count, its cost, then its sum per dimension."""
+def _one_pass(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]:
+    """Each center has a row of cells: its count, its cost, then its sum per dimension."""
     width = 2 + center_sets[0].weights.shape[1]
     borders = np.cumsum([len(centers.clusters) * width for centers in center_sets])
-    size = int(borders[-1])
-    packed = [pack(centers.weights) for centers in center_sets]
-    shared = points.sparkSession.sparkContext.broadcast(packed)
+    groups = [centers.group for centers in center_sets]
 
-    def add_points(batches):
-        total = np.zeros(size)
-        matrices = [unpack(matrix) for matrix in shared.value]
+    def add_points(total, packed, batches):
+        matrices = [unpack(matrix) for matrix in packed]
         for batch in batches:
-            rows = SparseRows(batch["indices"], batch["values"])
-            for matrix, cells in zip(matrices, np.split(total, borders)):
+            members = by_group(batch, groups)
+            for (rows, own), matrix, cells in zip(members, matrices, np.split(total, borders)):
                 positions, distances = rows.nearest(*matrix)
-                first_cell = positions * width
-                np.add.at(cells, first_cell, 1.0)
-                np.add.at(cells, first_cell + 1, distances)
-                np.add.at(cells, first_cell[rows.rows] + 2 + rows.dimensions, rows.values)
-        yield to_stripes(total)
-
-    def merge(batches):
-        yield to_stripes(add_stripes(batches, size))
-
-    partial = points.mapInArrow(add_points, _STRIPES)
-    merged = partial.repartition("stripe").mapInArrow(merge, _STRIPES).toArrow()
-    shared.destroy()
+                first_cell, copies = positions * width, own["copies"].to_numpy().astype(float)
+                np.add.at(cells, first_cell, copies)
+                np.add.at(cells, first_cell + 1, copies * distances)
+                entries = first_cell[rows.rows] + 2 + rows.dimensions
+                np.add.at(cells, entries, copies[rows.rows] * rows.values)
 
-    total = add_stripes(merged.to_batches(), size)
+    packed = [pack(centers.weights) for centers in center_sets]
+    total = add_up(points, int(borders[-1]), add_points, packed)
     tables = [cells.reshape(-1, width) for cells in np.split(total, borders[:-1])]
     return [
         Totals(centers, table[:, 0].astype(np.int64), table[:, 1], table[:, 2:])
         for centers, table in zip(center_sets, tables)
     ]
-
-
-def _spread_out(
-    candidates: SparseRows, dimensions: int, k: int, random: np.random.Generator
-) -> Centers:
-    """Pick up to k candidates, each likelier the further it lies from those picked before."""
-    picked = []
-    distances = np.full(candidates.count, np.inf)
-    while len(picked) < k and distances.any():
-        odds = distances / distances.sum() if picked else None
-        tried = random.choice(candidates.count, START_TRIALS if picked else 1, p=odds)
-        options = np.array([candidates.dense_row(row, dimensions) for row in tried])
-        outcomes = candidates.squared_distances(options, squared_norms(options))
-        outcomes = np.minimum(outcomes, distances)
-        best = outcomes.sum(axis=1).argmin()
-        picked.append(options[best])
-        distances = outcomes[best]
-    return Centers.numbered(picked)

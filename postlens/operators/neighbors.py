@@ -1,150 +1,165 @@
-"""Approximate nearest users by cosine, through an inverted-file index (Jégou et al., 2011).
-
-Users are grouped into cells of similar vectors. Each user is compared with every member of the
-cells nearest to them. How many cells that takes is measured, not guessed: a panel of users is
-searched exactly, and everyone then visits as many cells as the panel needed for the wanted recall.
-Comparisons run in tiles of bounded size, each of which returns only its best matches.
+"""Approximate nearest users by cosine, from sorted random projections (Charikar, 2002).
+
+An *ordering* sorts the users by the sides of random planes that they lie on, which tends to put
+similar users close together. Each user is compared with the others in their block of an ordering,
+so the comparisons per user and ordering do not grow with the table, and a crowd of equal users just
+fills more blocks. Only short sketches are sorted; true cosines are computed for each user's best
+few candidates. A panel of users is searched exactly, and orderings are added if it shows too many
+misses.
 """
 
-import math
+import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
 from postlens.functions import vectors
-from postlens.functions.sampling import drawn
-from postlens.functions.sparse import SparseRows, squared_norms
-from postlens.operators.kmeans import SOLVER
+from postlens.functions.sparse import SparseRows
+from postlens.operators.joins import join_lookup
 from postlens.operators.ordering import top_per_group
 from postlens.workspace import materialize
 
-# Cells are fitted on vectors folded to this many dimensions. Returned cosines use the full ones.
-SKETCH_DIMENSIONS = 512
-
-# The cells' centers go to every task: 128 MB at most.
-MAX_CELLS = 32_768
-TRAINING_USERS_PER_CELL = 128
-TRAINING_ITERATIONS = 5
+log = logging.getLogger(__name__)
 
+SKETCH_DIMENSIONS = 512
+BLOCK_USERS = 1_024
+ORDERINGS_PER_ROUND = 8
 PANEL_USERS = 256
 
-# A tile compares about this many visitors of a cell with about this many of its members.
-TILE_USERS = 1_024
+# True cosines are computed for this many times as many candidates as neighbors are wanted.
+CANDIDATES_PER_NEIGHBOR = 4
+
+_PLANES = 64
+_MATCHES = "username string, neighbor string, estimate float"
 
 
 def nearest_users(
-    users: DataFrame, limit: int = 5, recall: float = 0.95, seed: int = SEED
+    users: DataFrame, limit: int = 5, recall: float = 0.9, seed: int = SEED
 ) -> DataFrame:
     """Up to ``limit`` rows of ``(username, rank, neighbor, cosine)`` per user, cosines positive.
 
     ``users`` has one unit vector per username. About ``recall`` of the true neighbors are found.
     """
     users = materialize(users.select("username", vectors.indices(), vectors.values()))
-    population = users.count()
-    if not population:
-        return users.selectExpr("username", "1 AS rank", "username AS neighbor", "1D AS cosine")
+    candidates, _ = candidate_neighbors(users, limit, recall, seed)
 
-    # Users with equal vectors are interchangeable as neighbors, and nobody needs more of them than
-    # limit besides themselves. So a large group of copies adds visitors, but no comparisons each.
-    candidates = top_per_group(users, ["indices", "values"], ["username"], limit + 1).drop("rank")
-    cells = _fit_cells(users, population, seed)
-    members = materialize(_visits(candidates, cells, 1))
+    @F.arrow_udf("double")
+    def cosine(*sides: pa.Array) -> pa.Array:
+        return pa.array(SparseRows(*sides[:2]).paired_products(SparseRows(*sides[2:])).clip(max=1))
 
-    panel = users.where(drawn("username", PANEL_USERS / population, seed))
-    exact = _search(_visits(panel, cells, len(cells)), members, limit)
-    deepest = exact.agg(F.percentile_approx("depth", recall)).first()[0] or 0
-    found = _search(_visits(users, cells, deepest + 1), members, limit)
-    return found.select("username", "rank", "neighbor", "cosine")
+    others = users.toDF("neighbor", "their_indices", "their_values")
+    pairs = join_lookup(candidates, others, "neighbor").join(users, "username")
+    exact = cosine("indices", "values", "their_indices", "their_values").alias("cosine")
+    scored = pairs.select("username", "neighbor", exact)
+    best = top_per_group(scored, ["username"], [F.desc("cosine"), "neighbor"], limit)
+    return best.where("cosine > 0").select("username", "rank", "neighbor", "cosine")
 
 
-def _fit_cells(users: DataFrame, population: int, seed: int) -> np.ndarray:
-    """The centers of about sqrt(population) cells, which balances routing against comparing."""
-    count = min(max(math.isqrt(population), 2), MAX_CELLS)
+def candidate_neighbors(
+    users: DataFrame, limit: int, recall: float, seed: int = SEED
+) -> tuple[DataFrame, int]:
+    """Each user's best matches by sketch, and with how many users each was compared at most."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("binary")
     def sketch(indices: pa.Array, values: pa.Array) -> pa.Array:
-        return pa.array(list(SparseRows(indices, values).folded(SKETCH_DIMENSIONS)))
+        folded = SparseRows(indices, values).folded(SKETCH_DIMENSIONS).astype(np.float16)
+        return pa.array([row.tobytes() for row in folded], pa.binary())
+
+    sketches = materialize(users.select("username", sketch("indices", "values").alias("sketch")))
+    population, kept = sketches.count(), CANDIDATES_PER_NEIGHBOR * limit
+    panel = sketches.orderBy(F.xxhash64("username", F.lit(seed))).limit(PANEL_USERS).toArrow()
+    found = users.selectExpr("username", "username AS neighbor", "0F AS estimate").limit(0)
+    exact = materialize(_best(_panel_matches(sketches, panel, limit), limit))
+    random, compared, reached = np.random.default_rng(seed), 0, 0.0
+    # Once every user has been compared with a multiple of all others, more cannot help.
+    while reached < recall and compared < ORDERINGS_PER_ROUND * population:
+        found = materialize(_best(found.union(_round(sketches, panel, kept, random)), kept))
+        compared += ORDERINGS_PER_ROUND * BLOCK_USERS
+        reached = _recall(found, exact)
+        log.info("recall %.3f after up to %d comparisons per user", reached, compared)
+    return found.drop("estimate"), compared
+
+
+def _round(
+    sketches: DataFrame, panel: pa.Table, kept: int, random: np.random.Generator
+) -> DataFrame:
+    """The best matches within the blocks of some new orderings.
 
-    share = count * TRAINING_USERS_PER_CELL / population
-    training = users.where(drawn("username", share, seed + 1))
-    features = training.select(array_to_vector(sketch("indices", "values")).alias("features"))
-    estimator = KMeans(
-        k=count, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed, solver=SOLVER
-    )
-    return np.array(estimator.fit(materialize(features)).clusterCenters())
-
-
-def _visits(users: DataFrame, cells: np.ndarray, count: int) -> DataFrame:
-    """Each user once for each of their ``count`` nearest cells; ``depth`` 0 is the nearest."""
-    centers = users.sparkSession.sparkContext.broadcast(cells)
-    norms = squared_norms(cells)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(indices: pa.Array, values: pa.Array) -> pa.Array:
-        sketches = SparseRows(indices, values).folded(SKETCH_DIMENSIONS)
-        nearest = []
-        for start in range(0, len(sketches), TILE_USERS):
-            offsets = norms - 2 * sketches[start : start + TILE_USERS] @ centers.value.T
-            nearest.extend(offsets.argsort(axis=1)[:, :count].astype(np.int32))
-        return pa.array(nearest, pa.list_(pa.int32()))
-
-    routed = materialize(users.withColumn("cells", nearest_cells("indices", "values")))
-    return routed.select("*", F.posexplode("cells").alias("depth", "cell")).drop("cells")
-
-
-def _search(visitors: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """Each visitor's best matches among the members of the cells they visit."""
-
-    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        cosines = SparseRows(guests["indices"], guests["values"]).dot_products(
-            SparseRows(hosts["indices"], hosts["values"])
-        )
-        best = np.argsort(-cosines, axis=1)[:, : limit + 1]
-        guest, host = np.repeat(np.arange(len(guests)), best.shape[1]), best.ravel()
-        return pa.table(
-            {
-                "username": guests["username"].take(guest),
-                "depth": guests["depth"].take(guest),
-                "neighbor": hosts["username"].take(host),
-                "cosine": np.minimum(cosines[guest, host], 1.0),
-            }
-        )
-
-    guests, hosts = _tiles(visitors, members)
-    matches = (
-        guests.cogroup(hosts)
-        .applyInArrow(compare, "username string, depth int, neighbor string, cosine double")
-        .where((F.col("username") != F.col("neighbor")) & (F.col("cosine") > 0))
+    The planes pass through the panel's mean and follow the directions in which its users differ.
+    """
+    sample, block_users = _matrix(panel), BLOCK_USERS
+    mixtures = random.normal(size=(ORDERINGS_PER_ROUND * _PLANES, len(sample))).astype(np.float32)
+    planes = mixtures @ (sample - sample.mean(axis=0))
+    offsets = planes @ sample.mean(axis=0)
+
+    def place(batches):
+        for batch in batches:
+            sides = np.packbits(_matrix(batch) @ planes.T > offsets, axis=1)
+            for ordering, bits in enumerate(np.hsplit(sides, len(planes) // _PLANES)):
+                places = [bytes([ordering]) + row.tobytes() for row in bits]
+                yield batch.append_column("place", pa.array(places, pa.binary()))
+
+    def compare(batches):
+        for block in _blocks(batches, block_users):
+            # Where one ordering ends and the next begins, a block can hold a user twice.
+            block = block.take(pc.index_in(block["username"].unique(), block["username"]))
+            yield _matches(block, block, kept)
+
+    order = ["place", F.xxhash64("username", "place")]
+    placed = sketches.mapInArrow(place, "username string, sketch binary, place binary")
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(compare, _MATCHES)
+
+
+def _panel_matches(sketches: DataFrame, panel: pa.Table, limit: int) -> DataFrame:
+    return sketches.mapInArrow(
+        lambda batches: (_matches(panel, b, limit) for b in batches), _MATCHES
     )
-    return top_per_group(matches, ["username"], [F.desc("cosine"), "depth", "neighbor"], limit)
 
 
-def _tiles(visitors: DataFrame, members: DataFrame) -> tuple[GroupedData, GroupedData]:
-    """Group both sides by tile, so that each visitor meets each member of a cell exactly once.
+def _best(matches: DataFrame, limit: int) -> DataFrame:
+    once = matches.groupBy("username", "neighbor").agg(F.max("estimate").alias("estimate"))
+    return top_per_group(once, ["username"], [F.desc("estimate"), "neighbor"], limit).drop("rank")
 
-    A cell is a grid of tiles. A visitor goes to all tiles of one row and a member to all tiles of
-    one column, so a popular cell gets more tiles instead of larger ones.
-    """
-    lines = F.ceil(F.count("*") / TILE_USERS)
-    rows = visitors.groupBy("cell").agg(lines.alias("rows"))
-    grids = F.broadcast(rows.join(members.groupBy("cell").agg(lines.alias("columns")), "cell"))
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("username"), F.col(count))
+def _recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the panel's neighbors that were found, or others as good up to rounding."""
+    bars = exact.groupBy("username").agg(F.min("estimate").alias("bar"), F.count("*").alias("due"))
+    good = F.count_if(F.col("estimate") >= F.col("bar") - 1e-5)
+    hits = bars.join(found, "username", "left").groupBy("username", "due").agg(good.alias("good"))
+    (share,) = hits.agg(F.sum(F.least("good", "due")) / F.sum("due")).first()
+    return 1.0 if share is None else share
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def by_tile(users: DataFrame, row: Column, column: Column) -> GroupedData:
-        placed = users.join(grids, "cell").select(row, column, *users.columns)
-        return placed.toDF("row", "column", *users.columns).groupBy("cell", "row", "column")
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        whole = len(batch) - len(batch) % size
+        yield from (batch[start : start + size] for start in range(0, whole, size))
+        rest = [batch[whole:]]
+    yield from filter(len, rest)
 
-    return (
-        by_tile(visitors, one_of("rows"), each_of("columns")),
-        by_tile(members, each_of("rows"), one_of("columns")),
-    )
+
+def _matches(
+    guests: pa.Table | pa.RecordBatch, hosts: pa.RecordBatch, limit: int
+) -> pa.RecordBatch:
+    """For each guest, at least their ``limit`` most similar other hosts."""
+    estimates = _matrix(guests) @ _matrix(hosts).T
+    count = min(limit + 1, len(hosts))
+    host = np.argpartition(-estimates, count - 1, axis=1)[:, :count].ravel()
+    guest = np.repeat(np.arange(len(guests)), count)
+    names = [pa.array(side["username"].to_pylist(), pa.string()) for side in (guests, hosts)]
+    columns = [names[0].take(guest), names[1].take(host), estimates[guest, host]]
+    matches = pa.record_batch(columns, ["username", "neighbor", "estimate"])
+    return matches.filter(pc.not_equal(*columns[:2]))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.float16)
+    return packed.reshape(-1, SKETCH_DIMENSIONS).astype(np.float32)

@@ -1,4 +1,6 @@
-"""Task counts for the two cases in which Spark's own choice is poor."""
+"""Task counts for the cases in which Spark's own choice is poor. No result depends on them."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +10,8 @@ SMALL_TABLE_ROWS = 8_000_000
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 8_000
 
-# Enough tasks to even out their durations.
-TASKS_PER_CORE = 4
+# A task of an iterative job caches at most about this many rows.
+MAX_TASK_ROWS = 2_000_000
 
 
 def spread(rows: DataFrame, count: int) -> DataFrame:
@@ -18,17 +20,16 @@ def spread(rows: DataFrame, count: int) -> DataFrame:
     Spark cannot split a row group, so one core would do all the work on a million rows. A large
     table has enough row groups and is left where it is.
     """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
+    tasks = _busy_cores(rows, count)
     return rows.repartition(tasks) if tasks > 1 and count <= SMALL_TABLE_ROWS else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge partitions for steps in which every task sends a whole model or sketch.
+def for_iterating(rows: DataFrame) -> DataFrame:
+    """Materialized rows in enough tasks for their number, however the session is set up."""
+    count = rows.count()
+    tasks = max(ceil(count / MAX_TASK_ROWS), _busy_cores(rows, count))
+    return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
 
-    A cluster that grows on demand may have few cores at this moment, so the session's number of
-    shuffle partitions is the least that is kept.
-    """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.coalesce(max(TASKS_PER_CORE * cores, shuffle_partitions))
+
+def _busy_cores(rows: DataFrame, count: int) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)

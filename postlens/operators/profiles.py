@@ -12,10 +12,6 @@ from postlens.functions.shares import share_difference
 from postlens.operators.ordering import top_per_group, value_positions
 from postlens.operators.vocabulary import Vocabulary
 from postlens.operators.words import words_held
-from postlens.workspace import materialize
-
-# Lists of this length take some 300 MB. Spark cannot hold a row above 2 GB, PostgreSQL above 1 GB.
-WORDS_PER_ROW = 10_000_000
 
 
 def cluster_sizes(labeled: DataFrame) -> DataFrame:
@@ -23,24 +19,30 @@ def cluster_sizes(labeled: DataFrame) -> DataFrame:
     return labeled.groupBy("cluster").agg(F.count("*").alias("posts"))
 
 
+def cluster_pieces(labeled: DataFrame, *columns: str) -> DataFrame:
+    """A row per ``word`` of each caption, the empty word included (see ``text.pieces``)."""
+    return labeled.select("cluster", *columns, F.explode(text.pieces("desc_image")).alias("word"))
+
+
 def cluster_word_counts(labeled: DataFrame) -> DataFrame:
-    """Occurrences of each ``word`` per cluster, the empty word included (see ``text.pieces``)."""
-    pieces = labeled.select("cluster", F.explode(text.pieces("desc_image")).alias("word"))
-    return pieces.groupBy("cluster", "word").count()
+    """The ``count`` of each cluster and word of :func:`cluster_pieces`."""
+    return cluster_pieces(labeled).groupBy("cluster", "word").count()
 
 
 def cluster_words(labeled: DataFrame) -> DataFrame:
     """Per cluster, all its ``words``, most frequent first, and their ``counts`` in the same order.
 
-    A cluster has one row, unless it has more than ``WORDS_PER_ROW`` distinct words. Then they are
-    dealt out to as many rows as it takes, each sorted, so no word is lost and no task overflows.
+    Spark cannot hold a row above 2 GB, some 60 million distinct words. Use
+    :func:`cluster_word_counts` for clusters that may have more.
     """
-    counts = materialize(cluster_word_counts(labeled))
-    rows = counts.groupBy("cluster").agg(F.ceil(F.count("*") / WORDS_PER_ROW).alias("rows"))
+    return word_lists(cluster_word_counts(labeled))
+
+
+def word_lists(counts: DataFrame) -> DataFrame:
+    """Rows of :func:`cluster_word_counts` gathered into those of :func:`cluster_words`."""
     entry = F.struct((-F.col("count")).alias("place"), "word", "count")
     return (
-        counts.join(F.broadcast(rows), "cluster")
-        .groupBy("cluster", F.pmod(F.xxhash64("word"), F.col("rows")))
+        counts.groupBy("cluster")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr("cluster", "entries.word AS words", "entries.count AS counts")
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.sparse import SparseRows, pack, silhouette_scores, squared_norms, unpack
+from postlens.functions.sparse import SparseRows, pack, silhouette_scores, unpack
 from postlens.operators.centers import Centers
 from postlens.operators.lloyd import Totals, cluster_totals, passes
 
@@ -101,7 +101,7 @@ def _silhouettes(points: DataFrame, runs: Sequence[Totals]) -> DataFrame:
             for clusters, counts, variances, centers, means in shared.value
         ]
         for batch in batches:
-            rows = SparseRows(batch["indices"], batch["values"])
+            rows, copies = SparseRows.of(batch), batch["copies"].to_numpy()
             for run, (clusters, counts, variances, centers, means) in enumerate(clusterings):
                 positions, _ = rows.nearest(*centers)
                 spreads = rows.squared_distances(*means) + variances[:, None]
@@ -110,8 +110,8 @@ def _silhouettes(points: DataFrame, runs: Sequence[Totals]) -> DataFrame:
                     {
                         "run": np.full(len(clusters), run, np.int32),
                         "cluster": clusters,
-                        "posts": np.bincount(positions, minlength=len(clusters)),
-                        "total": np.bincount(positions, scores, len(clusters)),
+                        "posts": np.bincount(positions, copies, len(clusters)).astype(np.int64),
+                        "total": np.bincount(positions, copies * scores, len(clusters)),
                     }
                 )
 
@@ -135,7 +135,6 @@ def _silhouettes(points: DataFrame, runs: Sequence[Totals]) -> DataFrame:
 def _describe(totals: Totals) -> tuple:
     """What tasks need to know of one clustering. An empty cluster is infinitely far away."""
     centers, means = totals.centers.weights, totals.means().weights
-    variances = totals.costs / np.maximum(totals.counts, 1) - squared_norms(means - centers)
-    variances = np.where(totals.counts > 0, np.maximum(variances, 0), np.inf)
+    variances = np.where(totals.counts > 0, totals.variances(), np.inf)
     clusters = np.array(totals.centers.clusters, np.int32)
     return clusters, totals.counts, variances, pack(centers), pack(means)

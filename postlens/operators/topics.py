@@ -1,56 +1,80 @@
 """Topics of captions: named ones learned from labels, and mixtures learned without any."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.defaults import CLUSTERS, SEED
 from postlens.functions import text, vectors
+from postlens.functions.sparse import SparseRows
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import check_model_size
-from postlens.operators.partitioning import in_few_tasks
+from postlens.operators.joins import join_lookup
+from postlens.operators.kmeans import Run, fit_kmeans
+from postlens.operators.ordering import top_per_group
+from postlens.operators.points import add_up, as_points, cached
 from postlens.operators.sample import captioned
-from postlens.operators.vocabulary import Vocabulary, most_frequent
-from postlens.operators.words import words_held
+from postlens.operators.words import count_words, word_occurrences
 from postlens.workspace import materialize
 
-# A mixture model uses the commonest words that are in several posts but not in over a quarter.
-MIXTURE_WORDS = 32_768
-MIXTURE_MIN_POSTS = 3
-MIXTURE_MAX_SHARE = 0.25
-MIXTURE_ITERATIONS = 20
+# The classifier has a column per topic, so more topics than this are refused.
+MAX_TOPICS = 1_024
 
-# An iteration learns from this many posts, or from its even share of a larger sample.
-MIXTURE_BATCH_POSTS = 4_096
+# Log probabilities are summed as integers of this scale, so that equal captions get equal sums.
+_LOG_SCALE = 2**32
+
+# A mixture model hashes all words into this many buckets, so its size is fixed and no word is cut.
+MIXTURE_BUCKETS = 262_144
+
+# Passes over all posts for the clusters that a mixture model starts from, and again for its fit.
+MIXTURE_PASSES = 10
+
+# Steps in which a post's shares are fitted to given topics.
+_SHARE_STEPS = 15
+
+# Made-up occurrences of each topic in a post and of each bucket in a topic, which keep off zeros.
+_TOPIC_SMOOTHING, _WORD_SMOOTHING = 0.05, 1e-6
 
 
 def classify_topics(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Predict a ``topic`` for every captioned post by multinomial naive Bayes on its words.
+    """Predict a ``topic`` for every captioned post by add-one naive Bayes on all its words.
 
     ``labels`` has ``(post_id, topic, holdout)``. Held-out labels are not read at all. Without any
-    label to learn from, every topic is null.
+    label to learn from, every topic is null. The model is a table with a row per training word.
     """
     posts = captioned(posts).select("id", "desc_image")
     known = labels.where(~F.col("holdout") & F.col("topic").isNotNull())
     training = materialize(posts.join(known.select(F.col("post_id").alias("id"), "topic"), "id"))
-    topics, commonest = training.agg(F.count_distinct("topic"), F.mode("topic", True)).first()
-    vocabulary = Vocabulary.of_common_words(training)
-    if topics < 2 or not vocabulary:
-        return posts.select("id", F.lit(commonest).cast("string").alias("topic"))
-    check_model_size(topics, len(vocabulary))
-
     words = text.words("desc_image")
-    numbering = StringIndexer(inputCol="topic", outputCol="label").fit(training)
-    examples = vocabulary.vectorize(numbering.transform(training), words)
-    model = NaiveBayes(featuresCol=FEATURES, smoothing=1.0).fit(in_few_tasks(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="topic", labels=numbering.labels)
-    predicted = model.transform(vocabulary.vectorize(posts, words))
-    return naming.transform(predicted).select("id", "topic")
+    sizes = training.groupBy("topic").agg(F.count("*"), F.sum(F.size(words)))
+    sizes = sorted(sizes.limit(MAX_TOPICS + 1).collect())
+    if len(sizes) > MAX_TOPICS:
+        raise ValueError(f"the labels name more than {MAX_TOPICS} topics")
+    if not sizes:
+        return posts.select("id", F.lit(None).cast("string").alias("topic"))
+    topics, topic_posts, topic_words = map(list, zip(*sizes))
+
+    counts = F.array(*(F.count_if(F.col("topic") == topic) for topic in topics)).alias("counts")
+    counted = materialize(word_occurrences(training, "topic").groupBy("word").agg(counts))
+    distinct = counted.count()
+    likelihoods = F.zip_with(
+        "counts", F.lit(topic_words), lambda n, total: _scaled_log((n + 1) / (total + distinct))
+    )
+    # The priors are filed under the empty word, which no caption has and every post is given once.
+    priors = posts.sparkSession.range(1).select(
+        F.lit(""), F.transform(F.lit(topic_posts), _scaled_log)
+    )
+    model = materialize(counted.select("word", likelihoods.alias("logs")).union(priors))
+
+    evidence = posts.select("id", F.explode(F.array_append(words, "")).alias("word"))
+    sums = F.array(*(F.sum(F.col("logs")[number]) for number in range(len(topics))))
+    scored = join_lookup(evidence, model, "word").groupBy("id").agg(sums.alias("sums"))
+    return scored.select("id", F.get(F.lit(topics), _first_largest("sums")).alias("topic"))
 
 
 def held_out_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,67 +93,132 @@ def held_out_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TopicMixtures:
-    """Latent Dirichlet allocation over cleaned words (Hoffman et al., 2010)."""
+    """Smoothed probabilistic latent semantic analysis of cleaned words (Hofmann, 1999).
 
-    vocabulary: Vocabulary
-    model: LDAModel
+    Every pass of the fit reads every post and word, and nothing in it depends on partitioning. So
+    two fits of the same posts with the same seed give the same topics under the same numbers.
+    """
+
+    word_counts: DataFrame
+    probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, sample: DataFrame, topics: int = CLUSTERS, seed: int = SEED) -> "TopicMixtures":
-        """Learn the topics of a materialized sample."""
-        total = sample.count()
-        held = words_held(sample).groupBy("word").count().toDF("term", "frequency")
-        is_telling = F.col("frequency").between(MIXTURE_MIN_POSTS, MIXTURE_MAX_SHARE * total)
-        telling = held.where(is_telling)
-        vocabulary = Vocabulary(most_frequent(telling, MIXTURE_WORDS))
-        vocabulary = vocabulary or Vocabulary.of_common_words(sample, MIXTURE_WORDS).required()
-        estimator = LDA(
-            featuresCol=FEATURES,
-            k=topics,
-            maxIter=MIXTURE_ITERATIONS,
-            subsamplingRate=min(1.0, max(1 / MIXTURE_ITERATIONS, MIXTURE_BATCH_POSTS / total)),
-            learningOffset=1.0,
-            seed=seed,
-        )
-        counted = vocabulary.vectorize(sample, text.words("desc_image")).select(FEATURES)
-        return cls(vocabulary, estimator.fit(in_few_tasks(counted)))
+    def fit(
+        cls,
+        sample: DataFrame,
+        topics: int = CLUSTERS,
+        seed: int = SEED,
+        buckets: int = MIXTURE_BUCKETS,
+        passes: int = MIXTURE_PASSES,
+    ) -> "TopicMixtures":
+        """Learn the topics of a materialized sample by expectation maximization."""
+        check_model_size(topics, buckets)
+        hashed = _hashed(sample, text.words("desc_image"), buckets)
+        hashed = materialize(hashed.select(FEATURES)).where(vectors.is_nonzero())
+        probabilities = _start(hashed, Run(topics, seed), buckets, passes)
+        with cached(as_points(hashed)) as points:
+            for _ in range(passes):
+                expected = add_up(points, probabilities.size, _add_expected, probabilities)
+                probabilities = _distributions(expected.reshape(topics, buckets))
+        return cls(count_words(sample), probabilities)
 
     def describe(self, posts: DataFrame) -> DataFrame:
         """Per post: its ``mixture`` of one share per topic, and its ``main_topic``.
 
         The main topic comes with its ``main_share`` and its three likeliest ``main_words``. A post
-        without any of the model's words gets equal shares and no main topic.
+        without words gets equal shares and no main topic.
         """
-        topics = self.model.getK()
-        leading = dict(self.model.describeTopics(3).select("topic", "termIndices").collect())
-        names = [self.vocabulary.terms.take(leading[topic]).to_pylist() for topic in range(topics)]
-
-        counted = self.vocabulary.vectorize(posts, text.words("desc_image"))
-        even = F.array_repeat(F.lit(1 / topics), topics)
-        mixture = F.when(F.col("known"), vector_to_array("topicDistribution")).otherwise(even)
-        main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
+        topics, buckets = self.probabilities.shape
+        leading = sorted(self.top_words(3).collect())
+        names = [[row.word for row in leading if row.topic == topic] for topic in range(topics)]
+        shared = posts.sparkSession.sparkContext.broadcast(self.probabilities)
+
+        @F.arrow_udf("array<double>")
+        def mixture(indices: pa.Array, values: pa.Array) -> pa.Array:
+            return pa.array(list(_explain(SparseRows(indices, values), shared.value)[0].T))
+
+        main_topic = F.when(vectors.is_nonzero(), _first_largest("mixture"))
         return (
-            self.model.transform(counted)
-            .withColumn("known", vectors.is_nonzero())
-            .withColumn("mixture", mixture)
-            .select("id", "mixture", F.when(F.col("known"), main_topic).alias("main_topic"))
+            _hashed(posts, text.words("desc_image"), buckets)
+            .withColumn("mixture", mixture(vectors.indices(), vectors.values()))
+            .select("id", "mixture", main_topic.alias("main_topic"))
             .withColumn("main_share", F.get("mixture", "main_topic"))
-            .withColumn("main_words", F.get(F.lit(names), "main_topic"))
+            .withColumn(
+                "main_words", F.get(F.lit(names).cast("array<array<string>>"), "main_topic")
+            )
         )
 
     def top_words(self, limit: int = 10) -> DataFrame:
-        """The likeliest words of each topic, as ``(topic, rank, word, probability)``."""
-        words = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
-        return (
-            self.model.describeTopics(limit)
-            .select("topic", words)
-            .join(self.vocabulary.table, F.col("entry.termIndices") == F.col("dimension"))
-            .select(
-                "topic",
-                (F.col("position") + 1).alias("rank"),
-                F.col("term").alias("word"),
-                F.col("entry.termWeights").alias("probability"),
-            )
+        """The likeliest words of each topic, as ``(topic, rank, word, probability)``.
+
+        Words that share a bucket share its probability in proportion to their counts.
+        """
+        shared = self.word_counts.sparkSession.sparkContext.broadcast(self.probabilities)
+
+        @F.arrow_udf("array<double>")
+        def by_topic(buckets: pa.Array) -> pa.Array:
+            return pa.array(list(shared.value[:, buckets.to_numpy()].T))
+
+        hashed = _hashed(self.word_counts, F.array("value"), self.probabilities.shape[1])
+        words = hashed.select("value", "count", vectors.indices()[0].alias("bucket"))
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("bucket"))
+        scored = (
+            words.select(F.col("value").alias("word"), "bucket", share.alias("share"))
+            .select("word", "share", F.posexplode(by_topic("bucket")).alias("topic", "whole"))
+            .withColumn("probability", F.round(F.col("share") * F.col("whole"), 12))
         )
+        top = top_per_group(scored, ["topic"], [F.desc("probability"), "word"], limit)
+        return top.select("topic", "rank", "word", "probability")
+
+
+def _scaled_log(value: Column) -> Column:
+    return F.rint(F.log(value) * _LOG_SCALE).cast("long")
+
+
+def _first_largest(values: str) -> Column:
+    return F.array_position(values, F.array_max(values)).cast("int") - 1
+
+
+def _hashed(rows: DataFrame, words: Column, buckets: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=buckets, inputCol="_words", outputCol=FEATURES)
+    return hashing.transform(rows.withColumn("_words", F.coalesce(words, F.array()))).drop("_words")
+
+
+def _start(hashed: DataFrame, run: Run, buckets: int, passes: int) -> np.ndarray:
+    """Topics to start from: the centers of the posts' rarity-weighted unit vectors."""
+    weights = np.zeros((run.k, buckets))
+    if not hashed.isEmpty():
+        counts = hashed.toDF("counts")
+        weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
+        scaled = Normalizer(inputCol="weights", outputCol=FEATURES).transform(weighted)
+        (centers,) = fit_kmeans(as_points(scaled), buckets, [run], passes)
+        weights[: len(centers.clusters)] = centers.weights
+    return _distributions(weights)
+
+
+def _distributions(weights: np.ndarray) -> np.ndarray:
+    smoothed = weights + _WORD_SMOOTHING
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
+
+
+def _explain(rows: SparseRows, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's (first axis) share of each post, and its part of each entry's count."""
+    likelihoods = probabilities[:, rows.dimensions]
+    shares = np.full((len(probabilities), rows.count), 1 / len(probabilities))
+    per_post = partial(np.bincount, rows.rows, minlength=rows.count)
+    for _ in range(_SHARE_STEPS):
+        parts = likelihoods * shares[:, rows.rows]
+        parts *= rows.values / parts.sum(axis=0)
+        shares = np.array([per_post(topic) for topic in parts]) / _TOPIC_SMOOTHING + 1
+        shares /= shares.sum(axis=0)
+    return shares, parts
+
+
+def _add_expected(total: np.ndarray, probabilities: np.ndarray, batches) -> None:
+    for batch in batches:
+        rows = SparseRows.of(batch)
+        parts = _explain(rows, probabilities)[1] * batch["copies"].to_numpy()[rows.rows]
+        for cells, topic in zip(total.reshape(probabilities.shape), parts):
+            np.add.at(cells, rows.dimensions, topic)

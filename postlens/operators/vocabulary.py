@@ -12,27 +12,34 @@ from pyspark.sql import functions as F
 from postlens.defaults import VOCABULARY_SIZE
 from postlens.functions import text, vectors
 from postlens.functions.vectors import FEATURES
+from postlens.operators.ordering import value_positions
 from postlens.operators.words import count_words, words_held
 from postlens.workspace import materialize
 
 # A vocabulary is sent to every executor, so its size is limited. A full one takes about 4 MB.
 MAX_VOCABULARY_BYTES = 256 * 1024**2
 
+# What Arrow stores per term besides its text.
+_OFFSET_BYTES = 4
+
 
 def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
     """The ``size`` rows of ``(term, frequency)`` with the highest frequency, ties by term.
 
-    The final selection happens in one task. A histogram of the frequencies finds the lowest one
-    that can make the cut, so the long tail of rare terms never reaches that task. The histogram is
+    Only those rows reach the task that sorts them. A histogram of the frequencies finds the lowest
+    one that makes the cut, and the terms that tie on it are ranked across tasks. The histogram is
     small: n occurrences can make at most sqrt(2n) different frequencies.
     """
     frequencies = materialize(frequencies)
     if frequencies.count() > size:
+        frequency = F.col("frequency")
         histogram = frequencies.groupBy("frequency").count()
-        ahead = F.sum("count").over(Window.orderBy(F.desc("frequency"))) - F.col("count")
+        ahead = F.sum("count").over(Window.orderBy(frequency.desc())) - F.col("count")
         reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
-        (lowest,) = reachable.agg(F.min("frequency")).first()
-        frequencies = frequencies.where(F.col("frequency") >= lowest)
+        lowest, above = reachable.agg(F.min(frequency), F.max("ahead")).first()
+        ties = value_positions(frequencies.where(frequency == lowest), ["frequency"], "term")
+        admitted = ties.where(F.col("first") <= size - above).select("term", "frequency")
+        frequencies = frequencies.where(frequency > lowest).unionByName(admitted)
     return frequencies.orderBy(F.desc("frequency"), "term").limit(size)
 
 
@@ -53,9 +60,12 @@ class Vocabulary:
     """
 
     def __init__(self, terms: DataFrame):
-        """Take the distinct terms of the column ``term``."""
+        """Take the distinct terms of the column ``term``. Too many are refused, not collected."""
         self.spark = terms.sparkSession
-        self.terms = terms.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
+        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+        used = F.zeroifnull(F.sum(F.octet_length("term") + _OFFSET_BYTES).over(earlier))
+        bounded = terms.select("term", used.alias("used")).where(f"used <= {MAX_VOCABULARY_BYTES}")
+        self.terms = bounded.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
         if self.terms.nbytes > MAX_VOCABULARY_BYTES:
             raise ValueError(f"a vocabulary cannot take more than {MAX_VOCABULARY_BYTES} bytes")
         if pc.any(pc.match_substring(self.terms, " ")).as_py():

@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +11,16 @@ from postlens.defaults import CLUSTERS, MIN_CAPTIONS, SEED
 from postlens.functions import text
 from postlens.functions.vectors import FEATURES
 from postlens.operators.accounts import distinct_accounts
-from postlens.operators.centers import Centers
-from postlens.operators.kmeans import check_k, fit_kmeans
-from postlens.operators.lloyd import cached_points
-from postlens.operators.profiles import cluster_words
-from postlens.operators.sample import active_sample, active_users, sample_accounts, spread_sample
+from postlens.operators.centers import Centers, nearest_center
+from postlens.operators.kmeans import Run, check_k, fit_kmeans
+from postlens.operators.points import as_points
+from postlens.operators.profiles import cluster_word_counts, cluster_words
+from postlens.operators.sample import active_sample
 from postlens.operators.scores import Score, score
 from postlens.operators.vocabulary import Vocabulary, rank_terms
 from postlens.operators.words import count_words, with_word_ids
 from postlens.plans.model import CaptionModel
-from postlens.schema import PER_POST_COLUMNS, check_columns
+from postlens.schema import ACCOUNT_ATTRIBUTES, PER_POST_COLUMNS, check_columns
 from postlens.sources.stores import Store
 from postlens.workspace import materialize
 
@@ -31,28 +30,30 @@ log = logging.getLogger(__name__)
 class Corpus:
     """What every job computes once from the posts: the sample, its word counts and its vectors.
 
-    Only the sample's captions are materialized. Its other columns are read when it is labeled.
+    Posts that do not come from files, such as a live database, are read once into a snapshot. So
+    all tables of a run describe the same rows.
     """
 
     def __init__(self, posts: DataFrame, min_captions: int = MIN_CAPTIONS):
-        check_columns(posts, ["username", "desc_image"], reserved=["image_count", "cluster"])
-        self.posts = posts
-        self.users = active_users(posts, min_captions)
-        self.sample = spread_sample(posts, self.users).drop("image_count")
-        self.captions = materialize(self.sample.select("desc_image"))
-        self.word_counts = materialize(count_words(self.captions))
+        reserved = ["image_count", "cluster", "sq_distance"]
+        check_columns(posts, ["username", "desc_image"], reserved)
+        self.posts = posts if posts.inputFiles() else materialize(posts)
+        sample = materialize(active_sample(self.posts, min_captions))
+        self.word_counts = materialize(count_words(sample))
         self.vocabulary = Vocabulary(rank_terms(self.word_counts)).required()
-        self.vectorized = self.vocabulary.vectorize(self.captions)
+        self.vectorized = materialize(self.vocabulary.vectorize(sample))
+        self.sample = self.vectorized.drop(FEATURES)
+        self.points = as_points(self.vectorized)
 
     def write_summaries(self, store: Store) -> None:
         """Replace ``accounts``, ``sample_accounts`` and ``word_counts``."""
         store.overwrite("accounts", distinct_accounts(self.posts))
-        store.overwrite("sample_accounts", sample_accounts(self.posts, self.users))
+        store.overwrite("sample_accounts", distinct_accounts(self.sample))
         store.overwrite("word_counts", with_word_ids(self.word_counts))
 
     def cluster(self, k: int = CLUSTERS, seed: int = SEED) -> "Clustering":
         """Fit k-means to all sampled posts, those with an all-zero vector included."""
-        return Clustering(self, fit_kmeans(self.vectorized, len(self.vocabulary), k, seed))
+        return Clustering(self, k, *fit_kmeans(self.points, len(self.vocabulary), [Run(k, seed)]))
 
 
 @dataclass(frozen=True)
@@ -60,34 +61,34 @@ class Clustering:
     """A fit of a corpus. Its scores cost two more passes and are computed on request."""
 
     corpus: Corpus
-    fit: KMeansModel
+    k: int
+    centers: Centers
 
     def labeled(self, **extra: Column) -> DataFrame:
         """The sampled posts, all columns unchanged, then any extra columns, then ``cluster``."""
-        vectorized = self.corpus.vocabulary.vectorize(self.corpus.sample.withColumns(extra))
-        return self.fit.transform(vectorized).drop(FEATURES)
+        labeled = nearest_center(self.corpus.vectorized.withColumns(extra), self.centers)
+        return labeled.drop("image_count", FEATURES, "sq_distance")
 
-    @cached_property
+    @property
     def model(self) -> CaptionModel:
         """The vocabulary and centers, to save or to label other posts with."""
-        return CaptionModel(self.corpus.vocabulary, Centers.numbered(self.fit.clusterCenters()))
+        return CaptionModel(self.corpus.vocabulary, self.centers)
 
     @cached_property
     def score(self) -> Score:
         """The squared error against the final centers, and the silhouette."""
-        with cached_points(self.corpus.vectorized) as points:
-            return score(points, [self.model.centers])[0]
+        return score(self.corpus.points, [self.centers])[0]
 
     def report(self) -> DataFrame:
         """The centers as ``(cluster, term, weight)``, with k and both scores on every row."""
-        return fit_report(self.model, self.fit.getK(), self.score)
+        return fit_report(self.model, self.k, self.score)
 
     def log_report(self) -> None:
-        """Log each center's heaviest terms, k and both scores."""
-        for cluster, terms in self.model.heaviest_terms().items():
-            weights = ", ".join(f"{term!r} {weight:.3f}" for term, weight in terms)
+        """Log each whole center, heaviest terms first, then k and both scores."""
+        for cluster, terms in self.model.heaviest_terms(limit=None).items():
+            weights = ", ".join(f"{term!r} {weight:.6g}" for term, weight in terms)
             log.info("center %d: %s", cluster, weights)
-        log_score(self.fit.getK(), self.score)
+        log_score(self.k, self.score)
 
 
 def run_clustering(
@@ -98,6 +99,7 @@ def run_clustering(
     min_captions: int = MIN_CAPTIONS,
     seed: int = SEED,
     verbose: bool = False,
+    word_rows: bool = False,
 ) -> Clustering:
     """The main job: cluster active users' posts and replace five tables in the store.
 
@@ -106,19 +108,47 @@ def run_clustering(
     whole, so a stopped run is repaired by running again.
 
     ``posts`` is a DataFrame or the name of a table in the store. ``verbose`` logs the centers and
-    scores.
+    scores. For ``word_rows``, see :func:`write_labels`.
     """
     check_k(k)
     corpus = Corpus(open_posts(store, posts), min_captions)
     clustering = corpus.cluster(k, seed)
     corpus.write_summaries(store)
-    store.overwrite("sample_posts", clustering.labeled())
-    store.overwrite("cluster_words", cluster_words(store.read("sample_posts")))
+    write_labels(store, clustering.labeled(), word_rows)
     if verbose:
         clustering.log_report()
     return clustering
 
 
+def write_labels(store: Store, labeled: DataFrame, word_rows: bool = False) -> None:
+    """Replace ``sample_posts`` and ``cluster_words``.
+
+    With ``word_rows``, the latter has a row per cluster and word instead of two lists per cluster.
+    That form holds any number of words.
+    """
+    store.overwrite("sample_posts", labeled)
+    profile = cluster_word_counts if word_rows else cluster_words
+    store.overwrite("cluster_words", profile(store.read("sample_posts")))
+
+
+def stored_rows(store: Store) -> DataFrame:
+    """The contents of the main job's five tables as one, to compare two destinations."""
+    account = ["username", *ACCOUNT_ATTRIBUTES]
+    listed_words = F.inline(F.arrays_zip("words", "counts")).alias("word", "count")
+    contents = {
+        "sample_posts": ["id", *account, "desc_image", "cluster"],
+        "word_counts": [F.col("value").alias("word"), "count"],
+        "cluster_words": ["cluster", listed_words],
+        "accounts": account,
+        "sample_accounts": [*account, F.col("image_count").alias("count")],
+    }
+    parts = [
+        store.read(table).select(F.lit(table).alias("table_name"), *columns)
+        for table, columns in contents.items()
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def stored_totals(store: Store) -> DataFrame:
     """The ``total`` of each of the main job's tables, to check a destination after a rerun.
 

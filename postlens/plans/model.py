@@ -26,7 +26,7 @@ class CaptionModel:
         """Label a feed's captioned posts, once each however often they were delivered."""
         return self.label(captioned(arrivals).dropDuplicates(["id"]))
 
-    def heaviest_terms(self, limit: int = 10) -> dict[int, list[tuple[str, float]]]:
+    def heaviest_terms(self, limit: int | None = 10) -> dict[int, list[tuple[str, float]]]:
         """Each cluster's terms with the greatest non-zero weights."""
         heaviest = {}
         for cluster, center in zip(self.centers.clusters, self.centers.weights):

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import FIRST_K, LAST_K, MIN_CAPTIONS, SEED
-from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import Centers
-from postlens.operators.kmeans import check_k
-from postlens.operators.lloyd import cached_points, passes, random_starts, refine
+from postlens.operators.kmeans import Run, random_starts
+from postlens.operators.lloyd import converge, passes, refine
+from postlens.operators.points import cached
 from postlens.operators.scores import Score, score
-from postlens.plans.clustering import Corpus, fit_report, log_score, open_posts
+from postlens.plans.clustering import Clustering, Corpus, fit_report, log_score, open_posts
 from postlens.plans.model import CaptionModel
 from postlens.sources.batches import BatchTable
 from postlens.sources.stores import Store
@@ -22,20 +22,26 @@ REPORT_SCHEMA = "cluster int, term string, weight double, k int, wssse double, s
 
 
 def fit_each_k(
-    corpus: Corpus, ks: Sequence[int], seed: int
+    corpus: Corpus, ks: Sequence[int], seed: int, promptly: bool = False
 ) -> Iterator[tuple[int, Centers, Score]]:
-    """Fit and score each k. As many fits as memory allows share their passes over the vectors."""
-    if not ks:
-        return
-    check_k(min(ks))
+    """Fit and score each k. A fit is the very one that the main job makes with that k and seed.
+
+    As many fits as memory allows share their passes over the vectors. With ``promptly``, each is
+    scored and yielded when it converges, at the cost of two passes, instead of with the others.
+    """
     dimensions = len(corpus.vocabulary)
-    with cached_points(corpus.vectorized) as points:
+    with cached(corpus.points) as points:
         for group in passes(ks, [k * dimensions for k in ks]):
-            fits = refine(points, random_starts(points, dimensions, group, seed))
-            center_sets = [fit.centers for fit in fits]
-            for k, centers, result in zip(group, center_sets, score(points, center_sets)):
-                log_score(k, result)
-                yield k, centers, result
+            starts = random_starts(points, dimensions, [Run(k, seed) for k in group])
+            if promptly:
+                instalments = converge(points, starts)
+            else:
+                instalments = [dict(enumerate(refine(points, starts)))]
+            for fits in instalments:
+                center_sets = [fit.centers for fit in fits.values()]
+                for run, centers, result in zip(fits, center_sets, score(points, center_sets)):
+                    log_score(group[run], result)
+                    yield group[run], centers, result
 
 
 def run_sweep(
@@ -76,16 +82,20 @@ class KSearch:
         self._corpus = corpus
         self._seed = seed
         hashes = F.sum(F.xxhash64("desc_image", F.lit(seed)).cast("decimal(38)"))
-        fingerprint = corpus.captions.agg(F.md5(hashes.cast("string"))).first()[0]
+        fingerprint = corpus.sample.agg(F.md5(hashes.cast("string"))).first()[0]
         self._fits = BatchTable(corpus.posts.sparkSession, f"{folder}/{fingerprint}", REPORT_SCHEMA)
 
-    def advance(self, ks: Sequence[int]) -> list[int]:
-        """Fit, score and store those of the given k that are not finished, and return them."""
+    def steps(self, ks: Sequence[int]) -> Iterator[int]:
+        """Fit those of the given k that are not finished, yielding each once it is stored."""
         missing = sorted(set(ks) - set(self._fits.batches()))
-        for k, centers, result in fit_each_k(self._corpus, missing, self._seed):
+        for k, centers, result in fit_each_k(self._corpus, missing, self._seed, promptly=True):
             model = CaptionModel(self._corpus.vocabulary, centers)
             self._fits.write(k, fit_report(model, k, result))
-        return missing
+            yield k
+
+    def advance(self, ks: Sequence[int]) -> list[int]:
+        """Take all :meth:`steps` and return the k that they fitted."""
+        return sorted(self.steps(ks))
 
     def best(self, ks: Sequence[int]) -> tuple[int, Centers, Score]:
         """Finish the given k and return the fit with the best silhouette, ties to the lowest k."""
@@ -114,6 +124,5 @@ def run_choose_k(
     """
     corpus = Corpus(open_posts(store, posts), min_captions)
     k, centers, result = KSearch(corpus, progress_folder, seed).best(range(first_k, last_k + 1))
-    labeled = CaptionModel(corpus.vocabulary, centers).label(corpus.sample)
-    store.overwrite("sample_posts", labeled.drop(FEATURES, "sq_distance"))
+    store.overwrite("sample_posts", Clustering(corpus, k, centers).labeled())
     return k, result

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import audience
+from postlens.operators import audience, relations
 from postlens.operators.accounts import latest_attributes
 from postlens.queries import common_sql as sql
 from postlens.queries.accounts import CURRENT_ACCOUNTS_SQL
@@ -82,3 +82,30 @@ SELECT cluster, coalesce(o.n, 0) AS old_count, coalesce(n.n, 0) AS new_count,
        o.distance AS old_distance, n.distance AS new_distance
 FROM centers LEFT JOIN o USING (cluster) LEFT JOIN n USING (cluster)
 """
+
+
+def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users move between clusters from one post to their next, and where they stay."""
+    labeled, _ = labeled_sample(spark, data_dir, "id", "username", "created_at")
+    return relations.cluster_transitions(labeled)
+
+
+CLUSTER_TRANSITIONS_SQL = f"""
+WITH {sql.LABELED},
+steps AS (
+    SELECT username, cluster AS from_cluster,
+           lead(cluster) OVER (PARTITION BY username ORDER BY created_at, id) AS to_cluster
+    FROM labeled
+    WHERE created_at IS NOT NULL
+),
+counted AS (
+    SELECT from_cluster, to_cluster, count(*) AS transitions, count(DISTINCT username) AS users,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_cluster) AS probability
+    FROM steps
+    WHERE to_cluster IS NOT NULL
+    GROUP BY from_cluster, to_cluster
+)
+SELECT *, probability * sum(transitions) OVER () / sum(transitions) OVER (PARTITION BY to_cluster)
+           AS lift
+FROM counted
+"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.vectors import FEATURES
 from postlens.operators import profiles, scores
-from postlens.operators.lloyd import as_points
+from postlens.operators.points import as_points
+from postlens.operators.projection import with_map_position
+from postlens.operators.relations import merge_tree
 from postlens.queries import common_sql as sql
 from postlens.queries.inputs import labeled_sample, read, stored
 from postlens.workspace import materialize
@@ -54,7 +56,7 @@ FROM (
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the clusters are separated: the exact silhouette, per cluster and overall."""
     labeled, model = labeled_sample(spark, data_dir)
-    return scores.silhouette_by_cluster(materialize(as_points(labeled)), model.centers)
+    return scores.silhouette_by_cluster(as_points(labeled), model.centers)
 
 
 CLUSTER_SILHOUETTE_SQL = f"""
@@ -228,3 +230,16 @@ SELECT CAST(coalesce(posts, 0) AS BIGINT) AS posts, pure / posts AS purity,
        (same_both - expected) / nullif((same_cluster + same_topic) / 2 - expected, 0) AS ari
 FROM sums
 """
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sampled post's cluster and place on a plane, for plotting how the clusters overlap."""
+    labeled, model = labeled_sample(spark, data_dir, "id")
+    members = materialize(labeled.select("id", "cluster", FEATURES))
+    return with_map_position(members, len(model.vocabulary)).drop(FEATURES)
+
+
+def cluster_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters merged step by step, cheapest merge first, to show which belong together."""
+    labeled, model = labeled_sample(spark, data_dir)
+    return merge_tree(as_points(labeled), model.centers)

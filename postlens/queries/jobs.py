@@ -1,17 +1,18 @@
 """The clustering and search jobs, run into a new destination."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.defaults import FIRST_K, LAST_K
+from postlens.operators.profiles import cluster_sizes
 from postlens.plans.clustering import Corpus, run_clustering, run_standalone
 from postlens.plans.model import CaptionModel
 from postlens.plans.search import KSearch, run_choose_k, run_sweep
 from postlens.queries.inputs import new_store, read
 from postlens.workspace import new_folder
 
-# The values of k that :func:`choose_k` finishes before it stops and resumes.
-FIRST_SITTING = (2, 3)
-
 
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: cluster active users' posts, write five tables, and return ``sample_posts``."""
@@ -37,14 +38,30 @@ def sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sweep(new_store(spark, "sweep"), read(spark, data_dir))
 
 
+def sweep_then_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's centers and scores, beside what an earlier sweep promised for the same k."""
+    store = new_store(spark, "sweep-and-cluster")
+    run_sweep(store, read(spark, data_dir))
+    clustering = run_clustering(store, read(spark, data_dir), verbose=True)
+    same_k = F.col("cluster") == clustering.k
+    swept = [
+        store.read(table).where(same_k).select("value").scalar().alias(name)
+        for table, name in (("wsse", "swept_wssse"), ("evaluator", "swept_silhouette"))
+    ]
+    sized = clustering.report().join(cluster_sizes(store.read("sample_posts")), "cluster", "left")
+    posts = F.zeroifnull("posts").alias("posts")
+    return sized.select("cluster", "term", "weight", posts, "wssse", "silhouette", *swept)
+
+
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts labeled by the k with the best silhouette.
 
-    The search takes two sittings. The second resumes from the fits that the first has stored.
+    The search takes two sittings. The first stops as soon as a k is stored, and the second resumes.
     """
     posts = read(spark, data_dir)
     store, progress = new_store(spark, "choice"), new_folder(spark, "progress")
-    KSearch(Corpus(posts), progress).advance(FIRST_SITTING)
+    with closing(KSearch(Corpus(posts), progress).steps(range(FIRST_K, LAST_K + 1))) as sitting:
+        next(sitting)
     k, score = run_choose_k(store, progress, posts)
     return store.read("sample_posts").select(
         "id", "cluster", F.lit(k).alias("k"), F.lit(score.silhouette).alias("silhouette")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import clusterings
-from postlens.operators.lloyd import cached_points, refine
+from postlens.operators.lloyd import refine
+from postlens.operators.points import as_points, cached
 from postlens.operators.sample import sampled_captions
 from postlens.operators.topics import TopicMixtures, classify_topics, held_out_report
 from postlens.queries.inputs import labeled_sample, read, read_text
@@ -13,7 +14,7 @@ from postlens.queries.inputs import labeled_sample, read, read_text
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-written centers refined by k-means, so clusters keep their number and meaning."""
     labeled, start = labeled_sample(spark, data_dir)
-    with cached_points(labeled) as points:
+    with cached(as_points(labeled)) as points:
         (fit,) = refine(points, [start.centers])
     weights = fit.centers.to_table(start.vocabulary, posts=fit.counts).dropna(subset=["term"])
     return weights.withColumn("rounds", F.lit(fit.iterations))

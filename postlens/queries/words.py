@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions import text
-from postlens.operators import words
+from postlens.operators import communities, words
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.sample import active_sample, sampled_captions
+from postlens.plans.index import build_index, search_index
 from postlens.queries import common_sql as sql
-from postlens.queries.inputs import read, stored
+from postlens.queries.inputs import new_store, read, read_text, stored
 
 
 def clean_captions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +119,42 @@ FROM ({sql.words_of("arrivals")})
 WHERE word NOT IN (SELECT word FROM words)
 GROUP BY word
 """
+
+
+def word_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captions' subjects, without choosing their number: groups of words that go together."""
+    return communities.word_communities(word_pairs(spark, data_dir))
+
+
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred posts most relevant to each hand-written keyword list, from a stored index."""
+    store = new_store(spark, "index")
+    build_index(store, read_text(spark, data_dir))
+    keywords = read(spark, data_dir, "start_centers")
+    return search_index(store, keywords.withColumnRenamed("cluster_no", "search_no"))
+
+
+SEARCH_RESULTS_SQL = f"""
+WITH postings AS (SELECT id, word, count(*) AS f FROM ({sql.words_of("posts")}) GROUP BY id, word),
+lengths AS (
+    SELECT id, sum(f) AS length, count(*) OVER () AS n, avg(sum(f)) OVER () AS mean
+    FROM postings
+    GROUP BY id
+),
+holders AS (SELECT word, count(*) AS d FROM postings GROUP BY word),
+keywords AS (SELECT cluster_no AS search_no, weight, term AS desc_image FROM start_centers),
+scored AS (
+    SELECT search_no, id,
+           sum(weight * ln(1 + (n - d + 0.5) / (d + 0.5))
+               * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))) AS score
+    FROM ({sql.words_of("keywords")})
+    JOIN postings USING (word) JOIN holders USING (word) JOIN lengths USING (id)
+    GROUP BY search_no, id
+)
+SELECT search_no,
+       CAST(row_number() OVER (PARTITION BY search_no ORDER BY round(score, 6) DESC, id) AS INT)
+           AS rank,
+       id, score
+FROM scored
+QUALIFY rank <= 100
+"""

@@ -129,14 +129,24 @@ def lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def kmeans_errors(points: np.ndarray, k: int) -> list[float]:
     """The squared errors of ten k-means++ runs."""
+    return [squared_error(points, labels) for labels in kmeans_runs(points, k)]
+
+
+def typical_silhouette(points: np.ndarray, k: int) -> float:
+    """The median silhouette of ten k-means++ runs."""
+    return np.median([silhouette(points, labels) for labels in kmeans_runs(points, k)])
+
+
+def kmeans_runs(points: np.ndarray, k: int) -> list[np.ndarray]:
+    """The labels of ten k-means++ runs."""
     points = points[:, points.any(axis=0)]
-    random, errors = np.random.default_rng(0), []
+    random, runs = np.random.default_rng(0), []
     for _ in range(10):
         picked = [random.integers(len(points))]
         while len(picked) < k and (odds := distances(points, points[picked]).min(axis=1)).any():
             picked.append(random.choice(len(points), p=odds / odds.sum()))
-        errors.append(squared_error(points, lloyd(points, points[picked])[1]))
-    return errors
+        runs.append(lloyd(points, points[picked])[1])
+    return runs
 
 
 def assert_good_clustering(points: np.ndarray, labels: np.ndarray, k: int = 8) -> None:

@@ -77,7 +77,7 @@ def test_estimates_of_nothing(spark):
 @pytest.mark.parametrize(("folder", "tile"), [("medium_dir", 8), ("odd_dir", 1_024)])
 def test_similar_users_have_true_cosines_and_high_recall(spark, request, monkeypatch, folder, tile):
     data_dir = request.getfixturevalue(folder)
-    monkeypatch.setattr(neighbors, "TILE_USERS", tile)
+    monkeypatch.setattr(neighbors, "BLOCK_USERS", tile)
     monkeypatch.setattr(neighbors, "PANEL_USERS", 40)
     names, points = Sample(data_dir).users()
     cosines = points @ points.T
@@ -89,6 +89,9 @@ def test_similar_users_have_true_cosines_and_high_recall(spark, request, monkeyp
         assert 0 < row.cosine == pytest.approx(own[names.index(row.neighbor)])
         hits += (own > row.cosine + 1e-9).sum() < 5
     assert len({(row.username, row.neighbor) for row in rows}) == len(rows)
+    for name in {row.username for row in rows}:
+        ranks, values = zip(*sorted((row.rank, row.cosine) for row in rows if row.username == name))
+        assert ranks == (1, 2, 3, 4, 5)[: len(ranks)] and list(values) == sorted(values)[::-1]
     assert hits >= 0.85 * np.minimum((cosines > 0).sum(axis=1), 5).sum()
 
 
@@ -99,3 +102,20 @@ def test_every_copy_of_a_user_gets_its_neighbors(spark):
     rows = neighbors.nearest_users(users, recall=1.0).collect()
     found = Counter((row.username, round(row.cosine, 9)) for row in rows)
     assert found == {**{(f"user{n}", 1.0): 5 for n in range(60)}, ("user60", 0.5): 5}
+
+
+def test_ten_times_the_users_need_no_more_comparisons_each(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_USERS", 128)
+    # Circles of twenty users that each write about a dozen terms of their own.
+    terms = "transform(sequence(1, 12), n -> pmod(hash(id DIV 20, n), 5000))"
+    indices = f"array_sort(array_distinct({terms}))"
+    values = "transform(indices, term -> (1 + pmod(hash(id, term), 100) / 1000) / sqrt(13))"
+    comparisons = set()
+    for count in (600, 6_000):
+        users = spark.range(count).selectExpr(
+            "string(id) AS username", f"{indices} AS indices", f"{values} AS values"
+        )
+        found, compared = neighbors.candidate_neighbors(users, limit=5, recall=0.9)
+        assert found.where("int(username) DIV 20 = int(neighbor) DIV 20").count() > 0.9 * 19 * count
+        comparisons.add(compared)
+    assert len(comparisons) == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import cli
+from postlens.operators import lloyd
 from postlens.plans import search
 from postlens.plans.clustering import Corpus, run_clustering, run_standalone, stored_totals
 from postlens.plans.search import KSearch, run_choose_k, run_sweep
@@ -143,6 +144,16 @@ def test_the_sweep_scores_like_typical_fits(spark, small_dir, store, tmp_path):
     typical = [np.median(brute_force.kmeans_errors(points, k)) for k in range(2, 21)]
     assert [row.wssse for row in scores] == pytest.approx(typical, rel=0.3)
     assert sum(row.wssse for row in scores) == pytest.approx(sum(typical), rel=0.1)
+    separation = np.median([brute_force.typical_silhouette(points, k) for k in range(2, 21)])
+    assert np.median([row.silhouette for row in scores]) == pytest.approx(separation, abs=0.15)
+
+
+def test_a_swept_score_is_that_of_the_main_job(spark, small_dir):
+    sample, rows = Sample(small_dir), jobs.sweep_then_cluster(spark, small_dir).collect()
+    ((wssse, silhouette, *swept),) = {row[4:] for row in rows}
+    assert swept == pytest.approx([wssse, silhouette], rel=1e-12)
+    labels = brute_force.nearest(sample.vectors, sample.centers(rows)[1])
+    assert {row.cluster: row.posts for row in rows} == Counter(labels)
 
 
 def test_the_scores_of_a_search_belong_to_its_centers(spark, odd_dir):
@@ -171,9 +182,28 @@ def test_the_chosen_k_comes_with_its_labels_and_their_silhouette(spark, odd_dir)
     labels = sample.column(rows, "cluster")
     ((k, silhouette),) = {(row.k, row.silhouette) for row in rows}
     assert silhouette == pytest.approx(brute_force.silhouette(sample.vectors, labels))
+    assert silhouette >= brute_force.typical_silhouette(sample.vectors, 8) - 0.05
     assert_good_clustering(sample.vectors, labels, k)
 
 
+def test_a_search_stopped_midway_has_stored_every_converged_k(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    corpus, ks, moving = Corpus(read(spark, odd_dir)), range(2, 21), []
+    one_iteration = lloyd.cluster_totals
+
+    def stop_once_half_are_done(points, center_sets):
+        moving[:] = [len(centers.clusters) for centers in center_sets]
+        if len(moving) < len(ks) / 2:
+            raise InterruptedError
+        return one_iteration(points, center_sets)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lloyd, "cluster_totals", stop_once_half_are_done)
+        KSearch(corpus, str(tmp_path)).advance(ks)
+    assert KSearch(corpus, str(tmp_path)).advance(ks) == moving
+
+
 def test_a_resumed_search_fits_only_what_is_missing(spark, odd_dir, tmp_path, monkeypatch):
     posts = read(spark, odd_dir)
     corpus = Corpus(posts)
@@ -182,7 +212,7 @@ def test_a_resumed_search_fits_only_what_is_missing(spark, odd_dir, tmp_path, mo
     assert KSearch(Corpus(posts.where("username <> 'ann'")), str(tmp_path)).advance([2]) == [2]
 
     best = max(search.fit_each_k(corpus, [2, 3], seed=42), key=lambda fit: fit[2].silhouette)
-    monkeypatch.delattr(search, "refine")
+    monkeypatch.delattr(search, "converge")
     k, centers, _ = KSearch(corpus, str(tmp_path)).best([2, 3])
     assert k == best[0]
     assert np.array_equal(centers.weights, best[1].weights)
@@ -214,3 +244,14 @@ def test_the_command_line_saves_a_model_and_labels_with_it(spark, odd_dir, store
     fitted = set(store.read("sample_posts").select("id", "cluster").collect())
     assert fitted < set(store.read("labeled_posts").select("id", "cluster").collect())
     assert {cluster for _, cluster in fitted} == {0, 1, 2}
+
+
+def test_the_command_line_writes_whole_centers_and_word_rows(spark, store, tmp_path, caplog):
+    letters = "abcdefghijklmno"
+    store.overwrite("posts", captions_of(spark, [" ".join(letters), "sky sky"] * 15))
+    cli.main([str(tmp_path), "--k", "2", "--verbose", "--report", "--word-rows"])
+    weights = {row.term: row.weight for row in store.read("cluster_report").collect()}
+    assert weights == {**dict.fromkeys(letters, 1.0), "sky": 2.0}
+    assert all(f"'{letter}' 1" in caplog.text for letter in letters)
+    counts = dict(store.read("cluster_words").select("word", "count").collect())
+    assert counts == {**dict.fromkeys(letters, 15), "sky": 30}

@@ -10,11 +10,17 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from postlens.functions.vectors import FEATURES
 from postlens.operators import centers as center_operators
 from postlens.operators import lloyd
+from postlens.operators import points as point_operators
 from postlens.operators.centers import Centers, nearest_center
+from postlens.operators.clusterings import cluster_stability
+from postlens.operators.kmeans import Run, random_starts
+from postlens.operators.points import as_points
 from postlens.operators.scores import score
 from postlens.operators.vocabulary import Vocabulary
+from postlens.plans.clustering import Corpus
+from postlens.plans.search import KSearch, fit_each_k
 from postlens.queries import models, streams
-from postlens.queries.inputs import labeled_sample
+from postlens.queries.inputs import labeled_sample, read
 from tests import brute_force
 from tests.brute_force import Sample
 from tests.tables import captions_of
@@ -24,7 +30,14 @@ def points_of(spark, coordinates):
     """Points in the plane, written as captions with the terms x and y."""
     vocabulary = Vocabulary(spark.sql("SELECT explode(array('x', 'y')) AS term"))
     posts = captions_of(spark, ["x " * x + "y " * y for x, y in coordinates])
-    return lloyd.as_points(vocabulary.vectorize(posts))
+    return as_points(vocabulary.vectorize(posts))
+
+
+def with_ten_walls(spark, caption: str):
+    """200,000 posts, of which ten each repeat a word of their own 300 times."""
+    wall = "repeat(concat('w', chr(97 + id DIV 20000), ' '), 300)"
+    text = f"IF(id % 20000 = 7, {wall}, {caption}) AS desc_image"
+    return spark.range(200_000).selectExpr("id", "'ann' AS username", text)
 
 
 def assert_same_centers(rows, sample, clusters, expected, counts):
@@ -40,7 +53,7 @@ def assert_same_centers(rows, sample, clusters, expected, counts):
 
 def test_two_obvious_groups(spark):
     points = points_of(spark, [(1, 0), (2, 0), (0, 4), (0, 5)])
-    pair, surplus = lloyd.refine(points, lloyd.random_starts(points, 2, [2, 8], seed=1))
+    pair, surplus = lloyd.refine(points, random_starts(points, 2, [Run(2, 1), Run(8, 1)]))
     assert sorted(pair.centers.weights.tolist()) == [[0, 4.5], [1.5, 0]]
     assert len(surplus.centers.clusters) == 4
     paired, alone = score(points, [pair.centers, surplus.centers])
@@ -48,10 +61,41 @@ def test_two_obvious_groups(spark):
     assert (alone.wssse, alone.silhouette) == (0.0, 0.0)
 
 
+def test_a_few_distant_posts_get_centers_of_their_own(spark):
+    corpus = Corpus(with_ten_walls(spark, "IF(id % 2 = 0, 'sky', 'sea')"))
+    fits = {k: (len(fit.clusters), s.wssse) for k, fit, s in fit_each_k(corpus, range(2, 14), 42)}
+    assert [count for count, _ in fits.values()] == [*range(2, 13), 12]
+    assert fits[8][1] == pytest.approx(370_000, rel=0.3) and fits[12][1] == 0
+
+
+def test_distant_posts_are_found_among_many_more_vectors_than_candidates(spark):
+    crowd = "concat(repeat('a ', id % 7), repeat('b ', id % 11), repeat('c ', id % 13), 'd')"
+    posts = with_ten_walls(spark, f"IF(id < 5000, {crowd}, 'sky')")
+    centers = Corpus(posts).cluster(k=20).centers
+    assert (centers.weights.max(axis=1) == 300).sum() == 10
+
+
+def test_choosing_k_and_stability_see_a_few_distant_posts(spark, tmp_path):
+    posts = with_ten_walls(spark, "'sky'")
+    k, centers, result = KSearch(Corpus(posts), str(tmp_path)).best(range(2, 5))
+    assert len(centers.clusters) == k and result.silhouette > 0.99
+    labelings = cluster_stability(posts).select("clusters").distinct().collect()
+    assert [len(set(run)) for run in zip(*(row.clusters for row in labelings))] == [8] * 5
+
+
+def test_a_fit_does_not_depend_on_partitioning(spark, small_dir, request):
+    posts = read(spark, small_dir)
+    whole = Corpus(posts).cluster()
+    request.getfixturevalue("as_if_large")
+    scattered = Corpus(posts.repartition(5)).cluster()
+    assert [fit.corpus.points.rdd.getNumPartitions() for fit in (whole, scattered)] == [1, 8]
+    assert np.array_equal(scattered.centers.weights, whole.centers.weights)
+
+
 def test_the_silhouette_equals_that_of_mllib(spark, odd_dir):
     labeled, model = labeled_sample(spark, odd_dir)
     expected = ClusteringEvaluator(featuresCol=FEATURES, predictionCol="cluster").evaluate(labeled)
-    assert score(lloyd.as_points(labeled), [model.centers])[0].silhouette == pytest.approx(expected)
+    assert score(as_points(labeled), [model.centers])[0].silhouette == pytest.approx(expected)
 
 
 def test_both_ways_of_labeling_agree(spark, odd_dir, monkeypatch):
@@ -63,16 +107,17 @@ def test_both_ways_of_labeling_agree(spark, odd_dir, monkeypatch):
 
 def test_fits_do_not_depend_on_which_others_share_their_pass(spark, monkeypatch):
     points = points_of(spark, [(n % 7, n % 5) for n in range(40)])
-    starts = lloyd.random_starts(points, 2, [2, 3, 3], seed=5)
+    starts = random_starts(points, 2, [Run(2, 5), Run(3, 5), Run(3, 6)])
     together = lloyd.refine(points, starts, max_iterations=2)
     monkeypatch.setattr(lloyd, "WEIGHTS_PER_PASS", 1)
+    monkeypatch.setattr(point_operators, "MAX_COLLECTED_CELLS", 0)
     for shared, alone in zip(together, lloyd.refine(points, starts, max_iterations=2), strict=True):
         assert np.array_equal(shared.centers.weights, alone.centers.weights)
 
 
 def test_centers_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="fewer clusters"):
-        lloyd.random_starts(points_of(spark, [(1, 1)]), 262_144, [1_000], seed=1)
+        random_starts(points_of(spark, [(1, 1)]), 262_144, [Run(1_000)])
 
 
 def test_an_all_zero_center_survives_being_stored(spark):

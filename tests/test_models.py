@@ -1,5 +1,6 @@
 """The other groupings of posts and users, and the topic models."""
 
+import math
 from collections import Counter
 from itertools import combinations, product
 
@@ -86,15 +87,28 @@ def test_user_segments(spark, data_dir):
     assert_good_clustering(points[usable], segments)
 
 
-def test_the_classifier_is_accurate_on_held_out_labels(spark, medium_dir):
+def test_the_classifier_is_add_one_naive_bayes(spark, medium_dir):
     predicted = dict(models.topic_classifier(spark, medium_dir).collect())
-    captioned = brute_force.captioned(brute_force.rows(medium_dir))
-    assert set(predicted) == {post["id"] for post in captioned}
-    hits = [
-        predicted[label["post_id"]] == label["topic"]
-        for label in brute_force.rows(medium_dir, "post_labels")
-        if label["holdout"] and label["topic"] is not None and label["post_id"] in predicted
+    posts = brute_force.captioned(brute_force.rows(medium_dir))
+    words = {post["id"]: brute_force.words(post["desc_image"]) for post in posts}
+    labels = brute_force.rows(medium_dir, "post_labels")
+    labels = [label for label in labels if label["topic"] is not None and label["post_id"] in words]
+    training = [
+        (label["topic"], words[label["post_id"]]) for label in labels if not label["holdout"]
     ]
+    priors = Counter(topic for topic, _ in training)
+    counts = Counter((topic, word) for topic, held in training for word in held)
+    totals, known = Counter(topic for topic, _ in counts.elements()), {word for _, word in counts}
+
+    def log_chance(topic: str, held: list[str]) -> float:
+        odds = [(counts[topic, w] + 1) / (totals[topic] + len(known)) for w in held if w in known]
+        return sum(map(math.log, [priors[topic], *odds]))
+
+    assert set(predicted) == set(words)
+    for post, held in words.items():
+        best = max(log_chance(topic, held) for topic in priors)
+        assert log_chance(predicted[post], held) >= best - 1e-6
+    hits = [predicted[label["post_id"]] == label["topic"] for label in labels if label["holdout"]]
     assert len(hits) > 200 and np.mean(hits) > 0.75
 
 
@@ -147,6 +161,20 @@ def test_each_topic_lists_its_words_by_probability(spark, data_dir):
     assert {row.word for row in rows} <= {word for held in Sample(data_dir).words for word in held}
 
 
+def test_the_two_topic_reports_agree_under_different_partitionings(spark, small_dir, request):
+    described = models.caption_topics(spark, small_dir).dropna().collect()
+    request.getfixturevalue("as_if_large")
+    listed = sorted(models.caption_topic_words(spark, small_dir).where("rank <= 3").collect())
+    for row in described:
+        assert row.main_words == [entry.word for entry in listed if entry.topic == row.main_topic]
+
+
+def test_a_word_of_one_post_among_many_reaches_the_topics(spark):
+    posts = spark.range(50_000).selectExpr("IF(id = 7, 'rare', 'sky sea') AS desc_image")
+    listed = TopicMixtures.fit(posts, 2, passes=2).top_words().where("word = 'rare'").collect()
+    assert max(row.probability for row in listed) >= 1 / 100_000
+
+
 def test_a_caption_on_two_subjects_gets_both_topics(spark):
     subjects = ["beach wave sand", "food plate rice", "cat dog sofa"]
     subjects += ["car road bus", "hat shoe bag"]

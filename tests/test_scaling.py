@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators import joins, partitioning, profiles
+from postlens.operators import joins, partitioning, profiles, vocabulary
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.sample import active_sample
@@ -71,16 +71,36 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, plan):
     assert "row_number(), 5, Partial" in plan(top_per_group(skewed, ["key"], ["id"], 5))
 
 
-def test_word_lists_too_long_for_a_row_are_split_and_stay_whole(spark, monkeypatch):
-    monkeypatch.setattr(profiles, "WORDS_PER_ROW", 5)
-    letters = " ".join(ascii_lowercase)
-    rows = [(0, letters), (0, "z z"), (1, "b a b")]
+def test_a_cluster_has_one_sorted_row_however_its_words_are_partitioned(spark, as_if_large):
+    rows = [(0, " ".join(ascii_lowercase)), (0, "z z"), (1, "b a b")]
     labeled = spark.createDataFrame(rows, ["cluster", "desc_image"])
-    *split, small = profiles.cluster_words(labeled).orderBy("cluster").collect()
-    assert small == (1, ["b", "a"], [2, 1])
-    assert len(split) > 1
-    listed = sorted(entry for row in split for entry in zip(row.words, row.counts))
-    assert listed == [(letter, 3 if letter == "z" else 1) for letter in ascii_lowercase]
+    assert sorted(profiles.cluster_words(labeled).collect()) == [
+        (0, ["z", *ascii_lowercase[:-1]], [3] + [1] * 25),
+        (1, ["b", "a"], [2, 1]),
+    ]
+
+
+def test_a_lookup_too_large_to_broadcast_reads_the_facts_once(spark, small_dir, as_if_large, plan):
+    described = plan(active_sample(read(spark, small_dir)))
+    assert described.count("posts.parquet") == 1 and "SortMergeJoin" in described
+
+
+def test_a_tie_at_the_vocabulary_cut_is_settled_by_term(spark, as_if_large):
+    terms = spark.range(500).selectExpr("format_string('%03d', id) term", "id DIV 495 frequency")
+    kept = [int(row.term) for row in vocabulary.most_frequent(terms, 105).collect()]
+    assert kept == [*range(495, 500), *range(100)]
+
+
+def test_an_oversized_vocabulary_is_refused_before_it_is_collected(spark, monkeypatch):
+    terms, collected = spark.range(10_000).selectExpr("string(id) AS term"), []
+    to_arrow = type(terms).toArrow
+    monkeypatch.setattr(vocabulary, "MAX_VOCABULARY_BYTES", 500)
+    monkeypatch.setattr(
+        type(terms), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1]
+    )
+    with pytest.raises(ValueError, match="500 bytes"):
+        vocabulary.Vocabulary(terms)
+    assert len(collected[0]) < 100
 
 
 def test_long_captions_lose_no_pair_between_their_strips(spark):

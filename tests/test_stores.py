@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from postlens.plans.clustering import run_clustering, run_word_counts
+from postlens.plans.clustering import Corpus, run_clustering, run_word_counts
 from postlens.queries import words
 from postlens.queries.inputs import read
 from postlens.sources.stores import JdbcStore, ParquetStore, open_store
@@ -75,6 +75,29 @@ def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkey
     assert database.read("things").count() == 5
 
 
+def test_a_run_reads_a_live_database_once(spark, database, store):
+    database.overwrite("posts", captions_of(spark, ["sky", "cat"] * 15))
+    corpus = Corpus(database.read("posts"))
+    database.overwrite("posts", captions_of(spark, []))
+    corpus.write_summaries(store)
+    assert store.read("accounts").count() == 1 and corpus.cluster(k=2).labeled().count() == 30
+
+
+@pytest.mark.parametrize(
+    ("dialect", "lists", "quoted"),
+    [
+        ("postgresql", "array<string>", '"a""b`"'),
+        ("mysql", "string", '`a"b```'),
+        ("derby", "string", '"a""b`"'),
+    ],
+)
+def test_lists_and_names_suit_the_dialect(spark, dialect, lists, quoted):
+    unconnected = JdbcStore(spark, f"jdbc:{dialect}://db.example/social")
+    rows = spark.sql("SELECT array('sky') AS words")
+    assert unconnected._storable(rows).dtypes == [("words", lists)]
+    assert unconnected._quoted('a"b`') == quoted
+
+
 def test_the_shared_folder_comes_from_the_session():
     session = session_like("yarn", "hdfs:///shared/")
     assert shared_folder(session) == "hdfs:///shared"
