@@ -14,6 +14,7 @@ from postlens.plans.clustering import run_clustering, run_labeling, run_standalo
 from postlens.plans.ingest import load_exports
 from postlens.plans.mirror import run_refresh
 from postlens.plans.model import CaptionModel
+from postlens.plans.rebuild import run_rebuild
 from postlens.plans.search import run_choose_k, run_sweep
 from postlens.session import session_builder
 from postlens.sources.stores import Store, open_store
@@ -29,6 +30,8 @@ MODES = {
     "label": "label a table's posts with the saved model, into labeled_posts",
     "word-counts": "replace word_counts only",
     "refresh": "merge post_changes into a stored copy of the posts and replace word_counts",
+    "refresh-all": "refresh all five result tables, labeling with the saved model",
+    "rebuild": "cluster anew under the numbers in sample_posts, and list the posts' moves in moves",
     "load-exports": "load a table of JSON lines into posts and quarantine",
 }
 
@@ -46,15 +49,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the batch job that ``--mode`` names."""
     parser = _job_parser()
     args = parser.parse_args(argv)
-    if args.mode in ("choose-k", "refresh") and not args.state:
+    if args.mode in ("choose-k", "refresh", "refresh-all") and not args.state:
         parser.error(f"--mode {args.mode} needs --state")
+    in_place = (args.destination or args.location).rstrip("/") == args.location.rstrip("/")
+    if args.mode == "load-exports" and in_place:
+        parser.error("--mode load-exports replaces posts, so it needs a --destination of its own")
     source, store = _open_stores(args)
     table = source.read(args.table)
     settings = {"min_captions": args.min_captions, "seed": args.seed}
 
     match args.mode:
         case "clustering":
-            clustering = run_clustering(store, table, k=args.k, verbose=args.verbose, **settings)
+            outputs = {"verbose": args.verbose, "word_rows": args.word_rows}
+            clustering = run_clustering(store, table, k=args.k, **outputs, **settings)
+            if args.report:
+                store.overwrite("cluster_report", clustering.report())
             if args.save_model:
                 clustering.model.save(store)
         case "sweep":
@@ -65,8 +74,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             run_labeling(store, table)
         case "word-counts":
             run_word_counts(store, table, min_captions=args.min_captions)
-        case "refresh":
-            run_refresh(store, args.state, table, source.read("post_changes"), args.min_captions)
+        case "refresh" | "refresh-all":
+            model = CaptionModel.load(store) if args.mode == "refresh-all" else None
+            changes = source.read("post_changes")
+            run_refresh(store, args.state, table, changes, args.min_captions, model)
+        case "rebuild":
+            moves = run_rebuild(store, table, store.read("sample_posts"), k=args.k, **settings)
+            store.overwrite("moves", moves)
         case "load-exports":
             load_exports(store, table)
 
@@ -100,7 +114,7 @@ def stream_main(argv: Sequence[str] | None = None) -> None:
     else:
         job = PLAIN_STREAMS[args.job](spark, args.state)
     if isinstance(job, ActiveUsers | WordCounts | UpdateCenters):
-        job = OncePerPost(spark, args.state, job)
+        job = OncePerPost(args.state, job)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(read_feed(spark, args.inbox), **trigger).awaitTermination()
     if args.publish:
@@ -169,5 +183,7 @@ def _job_parser() -> argparse.ArgumentParser:
     add("--seed", type=int, default=defaults.SEED, help="random seed (default: %(default)s)")
     add("--state", metavar="FOLDER", help="where choose-k and refresh keep their state")
     add("--verbose", action="store_true", help="log the centers, squared error and silhouette")
+    add("--report", action="store_true", help="also write those to the table cluster_report")
+    add("--word-rows", action="store_true", help="write cluster_words with a row per word")
     add("--save-model", action="store_true", help="also write the table model, for --mode label")
     return parser

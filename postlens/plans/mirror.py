@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.defaults import MIN_CAPTIONS
+from postlens.operators.accounts import distinct_accounts
 from postlens.operators.changes import is_delete, latest_changes, sample_delta, word_count_delta
-from postlens.operators.sample import active_sample
+from postlens.operators.profiles import cluster_pieces, cluster_word_counts, word_lists
+from postlens.operators.sample import active_sample, active_users, sample_accounts
 from postlens.operators.words import count_words, with_word_ids
+from postlens.plans.model import CaptionModel
 from postlens.schema import POST_SCHEMA
 from postlens.sources.batches import KeyedTable
 from postlens.sources.stores import Store
@@ -40,7 +43,7 @@ class PostsMirror:
         incoming = latest_changes(changes.to(self._schema))
         deciding = materialize(latest_changes(self._rows.with_stored(version, incoming)))
         self._update_derived(version, deciding)
-        self._rows.upsert(version, deciding)
+        self._rows.write(version, deciding)
 
     def posts(self) -> DataFrame:
         """The posts as stored."""
@@ -70,26 +73,90 @@ class WordCountMirror(PostsMirror):
         """The stored ``(value, count)``, which always match :meth:`posts`."""
         return self._counts.read(before=self._next_version())
 
+    def publish(self, store: Store) -> None:
+        """Replace the store's tables that the mirror keeps."""
+        store.overwrite("word_counts", with_word_ids(self.word_counts()))
+
     def _load_derived(self, posts: DataFrame) -> None:
-        self._counts.replace(FIRST_VERSION, count_words(active_sample(posts, self._min_captions)))
+        self._load_sample(active_sample(posts, self._min_captions))
 
     def _update_derived(self, version: int, changes: DataFrame) -> None:
         delta = sample_delta(self.posts(), changes, self._min_captions)
+        self._update_sample(version, materialize(delta))
+
+    def _load_sample(self, sample: DataFrame) -> None:
+        self._counts.replace(FIRST_VERSION, count_words(sample))
+
+    def _update_sample(self, version: int, delta: DataFrame) -> None:
         self._counts.add(version, word_count_delta(delta))
 
 
+class ResultsMirror(WordCountMirror):
+    """A mirror that keeps all of the main job's tables under a fixed model.
+
+    Only the posts that enter, leave or change in the sample are labeled and counted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: CaptionModel,
+        min_captions: int = MIN_CAPTIONS,
+    ):
+        super().__init__(spark, folder, min_captions)
+        self._model = model
+        self._labels = KeyedTable(
+            spark, f"{folder}/labels", "id long, cluster int", ["id"], alive="cluster IS NOT NULL"
+        )
+        profile = "cluster int, word string, count long"
+        self._profiles = KeyedTable(
+            spark, f"{folder}/profiles", profile, ["cluster", "word"], alive="count > 0"
+        )
+
+    def publish(self, store: Store) -> None:
+        if FIRST_VERSION not in self._labels.batches():
+            raise ValueError("this mirror was not started with a model; use a new folder")
+        super().publish(store)
+        posts, version = materialize(self.posts()), self._next_version()
+        users = active_users(posts, self._min_captions)
+        store.overwrite("accounts", distinct_accounts(posts))
+        store.overwrite("sample_accounts", sample_accounts(posts, users))
+        store.overwrite("sample_posts", posts.join(self._labels.read(before=version), "id"))
+        store.overwrite("cluster_words", word_lists(self._profiles.read(before=version)))
+
+    def _load_sample(self, sample: DataFrame) -> None:
+        labeled = materialize(self._model.label(sample).select("id", "desc_image", "cluster"))
+        super()._load_sample(labeled)
+        self._labels.replace(FIRST_VERSION, labeled)
+        self._profiles.replace(FIRST_VERSION, cluster_word_counts(labeled))
+
+    def _update_sample(self, version: int, delta: DataFrame) -> None:
+        super()._update_sample(version, delta)
+        labeled = materialize(self._model.label(delta).select(*delta.columns, "cluster"))
+        current = F.max(F.when(F.col("sign") > 0, F.col("cluster"))).alias("cluster")
+        self._labels.write(version, labeled.groupBy("id").agg(current))
+        pieces = cluster_pieces(labeled, "sign").groupBy("cluster", "word")
+        self._profiles.add(version, pieces.agg(F.sum("sign").alias("count")))
+
+
 def run_refresh(
     store: Store,
     folder: str,
     posts: DataFrame,
     changes: DataFrame,
     min_captions: int = MIN_CAPTIONS,
+    model: CaptionModel | None = None,
 ) -> None:
     """Merge a log into the mirror in a folder, and replace ``word_counts`` with its counts.
 
+    With a model, which must be the same in every run, all five result tables are replaced.
     ``posts`` is read only by the first run, which starts the mirror.
     """
-    mirror = WordCountMirror(posts.sparkSession, folder, min_captions)
+    if model is None:
+        mirror = WordCountMirror(posts.sparkSession, folder, min_captions)
+    else:
+        mirror = ResultsMirror(posts.sparkSession, folder, model, min_captions)
     mirror.load(posts)
     mirror.merge(changes)
-    store.overwrite("word_counts", with_word_ids(mirror.word_counts()))
+    mirror.publish(store)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.changes import sample_actions, sample_delta
+from postlens.operators.sample import active_sample
+from postlens.plans.clustering import stored_rows
 from postlens.plans.ingest import load_exports
-from postlens.plans.mirror import PostsMirror, WordCountMirror
+from postlens.plans.mirror import PostsMirror, ResultsMirror, WordCountMirror, run_refresh
+from postlens.plans.model import CaptionModel
+from postlens.plans.rebuild import current_posts, run_rebuild
 from postlens.queries import common_sql as sql
-from postlens.queries.inputs import new_store, read, read_text
+from postlens.queries.inputs import keyword_model, labeled_sample, new_store, read, read_text
 from postlens.workspace import new_folder
 
 
@@ -70,3 +74,52 @@ FROM (SELECT word, count(*) AS n FROM ({sql.words_of("sampled")}) GROUP BY word)
 FULL JOIN (SELECT word, count(*) AS n FROM ({sql.words_of("resampled")}) GROUP BY word) b
 USING (word)
 """
+
+
+def refresh_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the five result tables, updated from the change log without a refit."""
+    posts = read(spark, data_dir)
+    store, folder = new_store(spark, "results"), new_folder(spark, "mirror")
+    model = keyword_model(spark, data_dir, active_sample(posts))
+    model.save(store)
+    mirror = ResultsMirror(spark, folder, model)
+    mirror.load(posts)
+    mirror.publish(store)
+
+    changes = read(spark, data_dir, "post_changes")
+    run_refresh(store, folder, posts, changes, model=CaptionModel.load(store))
+    return stored_rows(store)
+
+
+REFRESHED_TABLES_SQL = f"""
+WITH {sql.LABELED},
+merged AS ({MERGED_POSTS_SQL}),
+resampled AS ({sql.sample_of("merged")}),
+relabeled AS ({sql.labels_of("resampled")})
+SELECT 'sample_posts' AS table_name, id, username, lang, full_name, followers, desc_image, cluster
+FROM relabeled
+UNION ALL BY NAME
+SELECT 'word_counts' AS table_name, word, count(*) AS count
+FROM ({sql.words_of("resampled")})
+GROUP BY word
+UNION ALL BY NAME
+SELECT 'cluster_words' AS table_name, cluster, word, count(*) AS count
+FROM (SELECT cluster, unnest(string_split({sql.clean("desc_image")}, ' ')) AS word FROM relabeled)
+GROUP BY cluster, word
+UNION ALL BY NAME
+SELECT DISTINCT 'accounts' AS table_name, username, lang, full_name, followers FROM merged
+UNION ALL BY NAME
+SELECT DISTINCT 'sample_accounts' AS table_name, username, lang, full_name, followers,
+       image_count AS count
+FROM resampled
+"""
+
+
+def rebuild_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which posts keep or change their cluster when the posts of all sources are clustered anew."""
+    exports, store = new_store(spark, "exports"), new_store(spark, "rebuild")
+    load_exports(exports, read_text(spark, data_dir, "post_exports"))
+    sources = [read(spark, data_dir), read(spark, data_dir, "new_posts"), exports.read("posts")]
+    store.overwrite("posts", current_posts(sources, read(spark, data_dir, "post_changes")))
+    old_labels, _ = labeled_sample(spark, data_dir, "id")
+    return run_rebuild(store, "posts", old_labels)

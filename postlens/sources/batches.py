@@ -16,7 +16,7 @@ from postlens.operators.ordering import top_per_group
 from postlens.sources import files
 from postlens.workspace import materialize
 
-# A keyed table is written out whole after this many batches, to keep reads short.
+# After this many batches, a table is checked for whether to write it out whole.
 SNAPSHOT_INTERVAL = 32
 
 # The option that makes Spark mark a complete folder with _SUCCESS. Some clusters turn it off.
@@ -53,38 +53,23 @@ class BatchTable:
             reader.option("basePath", self._path)
         return reader.parquet(*[f"{self._path}/batch={batch}" for batch in batches])
 
-    def append_new(self, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store, once each, the rows whose non-null keys no earlier batch has, and return them."""
-        rows = rows.to(self.schema).dropDuplicates(list(keys))
-        if self.batches(before=batch):
-            rows = materialize(rows)
-            wanted = broadcast_if_small(rows.select(*keys))
-            known = self.read(before=batch).select(*keys).join(wanted, list(keys), "left_semi")
-            rows = rows.join(known, list(keys), "left_anti")
-        self.write(batch, rows)
-        return self.read_batches([batch]).drop("batch")
+    def stream(self, batch: int) -> DataFrame:
+        """The rows of one batch as a stream."""
+        return self._spark.readStream.schema(self.schema).parquet(f"{self._path}/batch={batch}")
 
 
-class KeyedTable:
-    """A table with one row per non-null key, in which a batch replaces the rows of its keys.
+class GrowingTable:
+    """A table stored as a compact snapshot and the batches since.
 
-    It is stored as snapshots of the whole table and the updates since. A row for which the SQL
-    condition ``alive`` is false deletes its key. Folders numbered below the last snapshot are no
-    longer needed, but are left for readers that are still using them.
+    A new snapshot is taken once those batches have as many rows as the last one, so its cost is in
+    proportion to theirs. Folders numbered below the last snapshot are no longer needed, but are
+    left for readers that are still using them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        alive: str = "true",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._updates = BatchTable(spark, f"{path}/updates", schema)
-        self._keys = list(keys)
-        self._alive = alive
+        self.schema = self._updates.schema
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -94,44 +79,67 @@ class KeyedTable:
         """Make the rows the whole table as of a batch."""
         self._snapshots.write(batch, rows)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert the rows, or replace those with their keys. No key may come twice."""
-        _, updates = self._parts(batch)
-        if len(updates) >= SNAPSHOT_INTERVAL:
-            self.replace(updates[-1], self.read(before=batch))
+    def stream_snapshot(self, batch: int) -> DataFrame:
+        """The rows that :meth:`replace` stored for a batch, as a stream."""
+        return self._snapshots.stream(batch)
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store the rows of a batch."""
+        if batch and batch % SNAPSHOT_INTERVAL == 0:
+            snapshot, updates = self._parts(batch)
+            if updates.count() >= max(snapshot.count(), 1):
+                self.replace(batch - 1, self.read(before=batch).hint("rebalance"))
         self._updates.write(batch, rows)
 
-    def add(self, batch: int, amounts: DataFrame) -> DataFrame:
-        """Add the rows' other columns to those stored under their keys, and return the sums."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        snapshot, updates = self._parts(before)
+        return snapshot.union(updates).drop("batch")
+
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the last snapshot and of the batches after it, each with its ``batch``."""
+        last = self._snapshots.batches(before)[-1:]
+        later = [batch for batch in self._updates.batches(before) if not last or batch > last[0]]
+        return self._snapshots.read_batches(last), self._updates.read_batches(later)
+
+
+class KeyedTable(GrowingTable):
+    """A table with one row per non-null key, in which a batch replaces the rows of its keys.
+
+    No key may come twice in a batch. A row for which the SQL condition ``alive`` is false deletes
+    its key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        alive: str = "true",
+    ):
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+        self._alive = alive
+
+    def add(self, batch: int, amounts: DataFrame) -> None:
+        """Add the rows' other columns to those stored under their keys."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._keys]
-        self.upsert(batch, self.with_stored(batch, amounts).groupBy(*self._keys).agg(*sums))
-        return self._updates.read_batches([batch]).drop("batch")
+        self.write(batch, self.with_stored(batch, amounts).groupBy(*self._keys).agg(*sums))
 
     def with_stored(self, batch: int, rows: DataFrame) -> DataFrame:
         """The rows together with those stored under their keys before a batch, ready to merge."""
         snapshot, updates = self._parts(batch)
-        if not snapshot and not updates:
-            return rows
         rows = materialize(rows)
-        history = self._snapshots.read_batches(snapshot).union(self._updates.read_batches(updates))
         wanted = broadcast_if_small(rows.select(*self._keys))
-        return rows.unionByName(self._latest(history.join(wanted, self._keys, "left_semi")))
+        history = snapshot.union(updates).join(wanted, self._keys, "left_semi")
+        return rows.unionByName(self._latest(history))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch."""
         snapshot, updates = self._parts(before)
-        rows = self._snapshots.read_batches(snapshot).drop("batch")
-        if not updates:
-            return rows
-        updated = self._updates.read_batches(updates)
-        kept = rows.join(broadcast_if_small(updated.select(*self._keys)), self._keys, "left_anti")
-        return kept.unionByName(self._latest(updated)).select(*rows.columns)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the updates after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        updates = self._updates.batches(before)
-        return snapshot, [batch for batch in updates if not snapshot or batch > snapshot[0]]
+        replaced = broadcast_if_small(updates.select(*self._keys))
+        kept = snapshot.drop("batch").join(replaced, self._keys, "left_anti")
+        return kept.unionByName(self._latest(updates)).select(*self.schema.names)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         latest = top_per_group(history, self._keys, [F.desc("batch")], 1)

@@ -1,21 +1,22 @@
 """Streaming jobs that follow the clusters: how busy they are, and where their centers move."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import utc_date
 from postlens.operators.centers import Centers
-from postlens.operators.lloyd import as_points, cluster_totals
+from postlens.operators.lloyd import cluster_totals
+from postlens.operators.points import as_points
 from postlens.operators.sample import captioned
 from postlens.plans.model import CaptionModel
 from postlens.sources.batches import BatchTable, KeyedTable
-from postlens.streaming.feed import FeedJob
+from postlens.streaming.feed import FeedJob, TableJob
 
 WINDOW_KEYS = ["window_start", "cluster"]
 
 
-class ClusterActivity(FeedJob):
+class ClusterActivity(TableJob):
     """Count posts and distinct users per cluster in windows that start at every UTC midnight.
 
     The counts are exact. The job remembers which posts it has counted and which users each window
@@ -23,35 +24,31 @@ class ClusterActivity(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: CaptionModel, days: int = 7):
-        super().__init__(folder)
+        schema = "window_start date, cluster int, posts long, users long"
+        super().__init__(folder, KeyedTable(spark, f"{folder}/windows", schema, WINDOW_KEYS))
         self._model = model
         self._days = days
-        window = "window_start date, cluster int"
-        self._posts = BatchTable(
-            spark, f"{folder}/posts", "id long, username string, cluster int, day date"
-        )
-        self._visits = BatchTable(spark, f"{folder}/visits", f"{window}, username string")
-        self._windows = KeyedTable(
-            spark, f"{folder}/windows", f"{window}, posts long, users long", WINDOW_KEYS
-        )
 
-    def process(self, posts: DataFrame, batch: int) -> None:
-        dated = captioned(posts).withColumn("day", utc_date("created_at")).dropna(subset=["day"])
-        fresh = self._posts.append_new(batch, self._model.label(dated), ["id"])
-        windowed = fresh.withColumn("age", F.explode(F.lit(list(range(self._days))))).select(
-            F.date_sub("day", "age").alias("window_start"), "cluster", "username"
-        )
-        visits = self._visits.append_new(batch, windowed.dropna(), [*WINDOW_KEYS, "username"])
-        events = windowed.withColumn("is_post", F.lit(True)).unionByName(
-            visits.withColumn("is_post", F.lit(False))
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """A post is one event for all its windows, and its user's visit one for each of them."""
+        dated = captioned(feed).withColumn("day", utc_date("created_at")).dropna(subset=["day"])
+        windows = F.sequence(F.date_sub("day", self._days - 1), "day")
+
+        def event(starts: Column, post: Column, user: Column) -> Column:
+            return F.struct(starts.alias("starts"), post.alias("post"), user.alias("visitor"))
+
+        visits = F.transform(
+            windows, lambda day: event(F.array(day), F.lit(None), F.col("username"))
         )
-        added = events.groupBy(*WINDOW_KEYS).agg(
-            F.count_if("is_post").alias("posts"), F.count_if(~F.col("is_post")).alias("users")
+        events = F.concat(F.array(event(windows, F.col("id"), F.lit(None))), visits)
+        return (
+            self._model.label(dated)
+            .select("cluster", F.inline(events))
+            .dropDuplicates()
+            .withColumn("window_start", F.explode("starts"))
+            .groupBy(*WINDOW_KEYS)
+            .agg(F.count("post").alias("posts"), F.count("visitor").alias("users"))
         )
-        self._windows.add(batch, added)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
 
 
 class UpdateCenters(FeedJob):
@@ -68,14 +65,14 @@ class UpdateCenters(FeedJob):
         schema = "cluster int, term string, weight double, posts long"
         self._centers = BatchTable(spark, f"{folder}/centers", schema)
 
-    def process(self, posts: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         vocabulary = self._start.vocabulary
         stored = self._stored(before=batch).toArrow()
         centers = Centers.from_rows(stored, vocabulary)
         _, first_rows = np.unique(stored["cluster"].to_numpy(), return_index=True)
         before = stored["posts"].to_numpy()[first_rows]
 
-        fresh = vocabulary.vectorize(captioned(posts).dropDuplicates(["id"]))
+        fresh = vocabulary.vectorize(captioned(rows).dropDuplicates(["id"]))
         (received,) = cluster_totals(as_points(fresh), [centers])
         after = before + received.counts
         weights = (centers.weights * (before[:, None] + 1) + received.sums) / (after[:, None] + 1)

@@ -1,8 +1,9 @@
 """The feed of posts, and the base of the jobs that follow it.
 
-Posts are delivered at least once and may be months late, so no job uses a watermark. State is kept
-in batch-numbered tables instead of the state store: it stays queryable, a hot key is aggregated
-before it is shuffled, and a batch that is repeated after a failure finds the state it found before.
+Posts are delivered at least once and may be months late, so no job uses a watermark. What a job
+must remember per post, user or word lives in Spark's RocksDB state store, where a batch touches
+only its own keys. The rows that a batch changes are added to a table, which stays queryable and
+which later batches do not read.
 """
 
 from abc import ABC, abstractmethod
@@ -12,13 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens.schema import POST_SCHEMA
+from postlens.session import configured
 from postlens.sources import files
-from postlens.sources.batches import BatchTable
-from postlens.workspace import materialize
+from postlens.sources.batches import GrowingTable
+from postlens.workspace import ship_package
 
-# The batch number of what a job stores before its first batch, which is 0.
+FIRST_BATCH = 0
+
+# The batch number of what a job stores before its first batch.
 INITIAL_BATCH = -1
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only what it changed in the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition's store reserves megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Chained stateful steps can lose late rows only to a watermark, and no job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
 
 def read_feed(
     spark: SparkSession, inbox: str, schema: StructType = POST_SCHEMA, **options: str
@@ -37,8 +53,12 @@ class FeedJob(ABC):
     def __init__(self, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
 
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The stream whose new and updated rows :meth:`process` receives; by default the feed."""
+        return feed
+
     @abstractmethod
-    def process(self, posts: DataFrame, batch: int) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         """Store the effect of one batch. Doing so twice must equal doing it once."""
 
     @abstractmethod
@@ -47,30 +67,56 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Follow a streaming DataFrame of posts; the keywords are those of Spark's ``trigger``."""
-        writer = feed.writeStream.foreachBatch(self.process)
+        ship_package(feed.sparkSession)
+        writer = self.changes(feed).writeStream.outputMode("update").foreachBatch(self.process)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=self._checkpoint)
+        with configured(feed.sparkSession, STATE_SETTINGS):
+            return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process what has arrived since the job last ran, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
 
+class TableJob(FeedJob):
+    """A job that adds the changes of each batch to one table."""
+
+    def __init__(self, folder: str, table: GrowingTable):
+        super().__init__(folder)
+        self._table = table
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self._table.write(batch, rows)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+    def _start_from(self, rows: DataFrame) -> None:
+        if not self._table.batches():
+            self._table.replace(INITIAL_BATCH, rows)
+
+    def _initial_rows(self, spark: SparkSession) -> DataFrame:
+        """What the table started from, if anything, as a stream that ends with the first batch."""
+        self._start_from(spark.createDataFrame([], self._table.schema))
+        return self._table.stream_snapshot(INITIAL_BATCH)
+
+
 class OncePerPost(FeedJob):
     """Pass each post to a job only the first time it is delivered.
 
     Jobs that count posts without storing their ids need this if the feed can repeat a post.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: FeedJob):
+    def __init__(self, folder: str, job: FeedJob):
         super().__init__(folder)
         self._job = job
-        self._seen = BatchTable(spark, f"{folder}/seen", "id long")
 
-    def process(self, posts: DataFrame, batch: int) -> None:
-        fresh = posts.join(self._seen.append_new(batch, posts, ["id"]), "id", "left_semi")
-        self._job.process(materialize(fresh.dropDuplicates(["id"])), batch)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return self._job.changes(feed.dropDuplicates(["id"]))
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self._job.process(rows, batch)
 
     def result(self) -> DataFrame:
         return self._job.result()

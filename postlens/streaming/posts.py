@@ -5,40 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators.sample import captioned
 from postlens.plans.model import CaptionModel
 from postlens.schema import POST_SCHEMA
-from postlens.sources.batches import BatchTable
-from postlens.streaming.feed import INITIAL_BATCH, FeedJob
+from postlens.sources.batches import GrowingTable
+from postlens.streaming.feed import FIRST_BATCH, TableJob
 
 
-class AppendPosts(FeedJob):
+class AppendPosts(TableJob):
     """Append each post whose id the stored table lacks, however late or often it is delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self._posts = BatchTable(spark, f"{folder}/posts", POST_SCHEMA)
+        super().__init__(folder, GrowingTable(spark, f"{folder}/posts", POST_SCHEMA))
 
     def load(self, posts: DataFrame) -> None:
         """Store the posts to start from, unless the table has been started."""
-        if not self._posts.batches():
-            self._posts.write(INITIAL_BATCH, posts)
+        self._start_from(posts)
 
-    def process(self, posts: DataFrame, batch: int) -> None:
-        self._posts.append_new(batch, posts, ["id"])
+    def changes(self, feed: DataFrame) -> DataFrame:
+        loaded = self._initial_rows(feed.sparkSession).select("id")
+        return feed.unionByName(loaded, allowMissingColumns=True).dropDuplicates(["id"])
 
-    def result(self) -> DataFrame:
-        return self._posts.read()
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # The first batch also carries the loaded ids, which only had to reach the state store.
+        if batch == FIRST_BATCH:
+            rows = rows.join(self._table.read(before=FIRST_BATCH), "id", "left_anti")
+        super().process(rows, batch)
 
 
-class LabelPosts(FeedJob):
+class LabelPosts(TableJob):
     """Append each captioned post's nearest center under a fixed model."""
 
     def __init__(self, spark: SparkSession, folder: str, model: CaptionModel):
-        super().__init__(folder)
-        self._model = model
         schema = "id long, username string, cluster int, sq_distance double"
-        self._labels = BatchTable(spark, f"{folder}/labels", schema)
-
-    def process(self, posts: DataFrame, batch: int) -> None:
-        self._labels.append_new(batch, self._model.label(captioned(posts)), ["id"])
+        super().__init__(folder, GrowingTable(spark, f"{folder}/labels", schema))
+        self._model = model
 
-    def result(self) -> DataFrame:
-        return self._labels.read()
+    def changes(self, feed: DataFrame) -> DataFrame:
+        labeled = self._model.label(captioned(feed))
+        return labeled.select(*self._table.schema.names).dropDuplicates(["id"])

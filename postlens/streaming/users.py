@@ -1,45 +1,50 @@
 """Streaming jobs that keep a row per user, and the word counts of the active ones."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlens.defaults import MIN_CAPTIONS
 from postlens.operators.accounts import account_sightings, latest_sightings, sighted_values
-from postlens.operators.joins import broadcast_if_small, join_lookup
-from postlens.operators.ordering import top_per_group
-from postlens.operators.sample import caption_counts, is_active
 from postlens.operators.words import count_words
 from postlens.schema import POST_SCHEMA
-from postlens.sources.batches import BatchTable, KeyedTable
-from postlens.streaming.feed import INITIAL_BATCH, FeedJob
-from postlens.workspace import materialize
+from postlens.sources.batches import KeyedTable
+from postlens.streaming.feed import TableJob
+
+# Captions that need not wait for their user's state pass by it under this many keys.
+LANES = 256
 
 
-class UpsertAccounts(FeedJob):
+class UpsertAccounts(TableJob):
     """Keep each account's latest known attributes.
 
     Every stored value carries the time and id of its post, so a late, older post cannot replace it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         schema = account_sightings(spark.createDataFrame([], POST_SCHEMA)).schema.toNullable()
-        self._accounts = KeyedTable(spark, f"{folder}/accounts", schema, ["username"])
+        super().__init__(folder, KeyedTable(spark, f"{folder}/accounts", schema, ["username"]))
 
     def load(self, posts: DataFrame) -> None:
         """Store the accounts of the posts to start from, unless the table has been started."""
-        if not self._accounts.batches():
-            self._accounts.replace(INITIAL_BATCH, latest_sightings(account_sightings(posts)))
+        self._start_from(latest_sightings(account_sightings(posts)))
 
-    def process(self, posts: DataFrame, batch: int) -> None:
-        arrived = latest_sightings(account_sightings(posts, source=1))
-        self._accounts.upsert(batch, latest_sightings(self._accounts.with_stored(batch, arrived)))
+    def changes(self, feed: DataFrame) -> DataFrame:
+        arrived = account_sightings(feed, source=1)
+        return latest_sightings(arrived.unionByName(self._initial_rows(feed.sparkSession)))
 
     def result(self) -> DataFrame:
-        return sighted_values(self._accounts.read())
+        return sighted_values(super().result())
 
 
-class ActiveUsers(FeedJob):
+class ActiveUsers(TableJob):
     """Keep each active user's ``image_count`` and the time since when they have been active.
 
     That time is the ``created_at`` of the caption that, in time order, reaches the threshold. Only
@@ -48,67 +53,110 @@ class ActiveUsers(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
-        super().__init__(folder)
+        schema = "username string, image_count long, active_since timestamp"
+        super().__init__(folder, KeyedTable(spark, f"{folder}/users", schema, ["username"]))
         self._min_captions = min_captions
-        schema = "username string, image_count long, earliest array<timestamp>"
-        self._users = KeyedTable(spark, f"{folder}/users", schema, ["username"])
-
-    def process(self, posts: DataFrame, batch: int) -> None:
-        captions = posts.dropna(subset=["username", "desc_image"])
-        dated = captions.select("username", "created_at").dropna()
-        earliest = (
-            top_per_group(dated, ["username"], ["created_at"], self._min_captions)
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        activity = "image_count long, earliest array<long>"
+        return (
+            feed.dropna(subset=["username", "desc_image"])
+            .select("username", F.unix_micros("created_at").alias("time"))
+            .mapInArrow(partial(_activity, self._min_captions), f"username string, {activity}")
             .groupBy("username")
-            .agg(F.collect_list("created_at").alias("earliest"))
-        )
-        arrived = caption_counts(captions).join(earliest, "username", "left")
-        times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        merged = self._users.with_stored(batch, arrived).groupBy("username").agg(
-            F.sum("image_count").alias("image_count"),
-            F.slice(times, 1, self._min_captions).alias("earliest"),
+            .applyInPandasWithState(
+                partial(_add_activity, self._min_captions),
+                "username string, image_count long, active_since long",
+                activity,
+                "update",
+                GroupStateTimeout.NoTimeout,
+            )
+            .withColumn("active_since", F.timestamp_micros("active_since"))
         )
-        self._users.upsert(batch, merged)
-
-    def result(self) -> DataFrame:
-        since = F.get("earliest", self._min_captions - 1).alias("active_since")
-        active = self._users.read().where(is_active(self._min_captions))
-        return active.select("username", "image_count", since)
 
 
-class WordCounts(FeedJob):
+class WordCounts(TableJob):
     """Keep the word counts of active users' captions.
 
-    The captions of a user below the threshold are held back, and counted in the batch in which the
-    user reaches it. On a feed that repeats posts, wrap the job in ``OncePerPost``.
+    The captions of a user below the threshold wait in that user's state, and leave it in the batch
+    in which the user reaches it. On a feed that repeats posts, wrap the job in ``OncePerPost``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
-        super().__init__(folder)
+        counts = KeyedTable(spark, f"{folder}/word_counts", "value string, count long", ["value"])
+        super().__init__(folder, counts)
         self._min_captions = min_captions
-        self._users = KeyedTable(
-            spark, f"{folder}/users", "username string, image_count long", ["username"]
-        )
-        self._held = BatchTable(spark, f"{folder}/held", "username string, desc_image string")
-        self._counts = KeyedTable(
-            spark, f"{folder}/word_counts", "value string, count long", ["value"]
-        )
-
-    def process(self, posts: DataFrame, batch: int) -> None:
-        captions = posts.select("username", "desc_image").dropna()
-        arrived = caption_counts(captions)
-        users = self._users.add(batch, arrived)
-        active = is_active(self._min_captions)
-
-        was_inactive = F.col("image_count") - F.col("arrived") < self._min_captions
-        promoted = users.join(arrived.toDF("username", "arrived"), "username")
-        promoted = materialize(promoted.where(active & was_inactive).select("username"))
-        held = self._held.read(before=batch)
-        released = held.join(broadcast_if_small(promoted), "username", "left_semi")
-
-        judged = join_lookup(captions, users, "username", key_counts=arrived)
-        self._held.write(batch, judged.where(~active))
-        counted = judged.where(active).drop("image_count").union(released)
-        self._counts.add(batch, count_words(counted))
 
-    def result(self) -> DataFrame:
-        return self._counts.read()
+    def changes(self, feed: DataFrame) -> DataFrame:
+        captions = feed.select("username", "desc_image").dropna()
+        lane = F.when(F.isnull("username"), F.pmod(F.xxhash64("desc_image"), F.lit(LANES)))
+        released = (
+            captions.mapInArrow(partial(_wave_through, self._min_captions), captions.schema)
+            .withColumn("lane", F.zeroifnull(lane))
+            .groupBy("username", "lane")
+            .applyInPandasWithState(
+                partial(_release, self._min_captions),
+                "desc_image string",
+                "active boolean, waiting array<string>",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+        )
+        return count_words(released)
+
+
+def _activity(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce captions to a count and the earliest times per user, before they are shuffled."""
+    for batch in batches:
+        by_user = pa.table(batch).group_by("username", use_threads=False)
+        users = by_user.aggregate([("time", "list")])
+        times = [np.sort(row.values.drop_null())[:threshold] for row in users["time_list"]]
+        columns = {
+            "username": users["username"],
+            "image_count": pc.list_value_length(users["time_list"]).cast(pa.int64()),
+            "earliest": pa.array(times, pa.list_(pa.int64())),
+        }
+        yield from pa.table(columns).to_batches()
+
+
+def _add_activity(
+    threshold: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    count, earliest = state.getOption or (0, [])
+    for frame in frames:
+        count += int(frame["image_count"].sum())
+        earliest = sorted([*earliest, *np.concatenate(frame["earliest"].tolist()).tolist()])
+        del earliest[threshold:]
+    state.update((count, earliest))
+    if count >= threshold:
+        since = earliest[-1] if len(earliest) == threshold else None
+        yield pd.DataFrame({"username": [key[0]], "image_count": [count], "active_since": [since]})
+
+
+def _wave_through(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the name off the captions of users who reach the threshold within this partition.
+
+    Such a user's state gets one row without a caption instead, so a hot user fills no task.
+    """
+    if batches := list(batches):
+        names, captions = pa.concat_batches(batches).columns
+        tally = names.value_counts()
+        busy = tally.field("values").filter(pc.greater_equal(tally.field("counts"), threshold))
+        unnamed = pc.if_else(pc.is_in(names, busy), None, names)
+        for columns in ([unnamed, captions], [busy, pa.nulls(len(busy), captions.type)]):
+            yield pa.record_batch(columns, ["username", "desc_image"])
+
+
+def _release(
+    threshold: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    unnamed = pd.isna(key[0])
+    active, waiting = state.getOption or (unnamed, [])
+    for frame in frames:
+        waiting = [*waiting, *frame["desc_image"].dropna()]
+        active = active or frame["desc_image"].hasnans or len(waiting) >= threshold
+        if active:
+            yield pd.DataFrame({"desc_image": waiting}, dtype=object)
+            waiting = []
+    if not unnamed:
+        state.update((active, waiting))

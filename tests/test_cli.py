@@ -15,6 +15,8 @@ from tests.comparison import assert_matches_sql
     [
         (cli.main, ["tables", "--mode", "guess"], "invalid choice"),
         (cli.main, ["tables", "--mode", "choose-k"], "needs --state"),
+        (cli.main, ["tables", "--mode", "load-exports"], "needs a --destination"),
+        (cli.main, ["tables", "--mode", "load-exports", "--destination", "tables/"], "of its own"),
         (cli.query_main, ["words.guess", "tables", "results"], "no analysis"),
     ],
 )

@@ -51,6 +51,14 @@ def amounts(spark, **counts):
     return spark.createDataFrame(list(counts.items()), "name string, n long")
 
 
+def deliver(job, posts, folder):
+    """Put posts into the job's inbox and process them; returns the progress of the last batch."""
+    posts.write.mode("append").parquet(f"{folder}/inbox")
+    query = job.start(read_feed(posts.sparkSession, f"{folder}/inbox"), availableNow=True)
+    query.awaitTermination()
+    return query.lastProgress
+
+
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "name string, n long")
     assert table.read().isEmpty()
@@ -81,14 +89,14 @@ def test_a_keyed_table_adds_deletes_and_repeats_across_snapshots(spark, tmp_path
     ],
     ids=["word counts", "cluster activity"],
 )
-def test_a_stream_recovers_from_crashes_between_its_tables(
+def test_a_stream_recovers_from_crashes_between_its_table_and_its_state(
     spark, odd_dir, tmp_path, model, crash_after, kind, table, expected
 ):
     inbox = str(tmp_path / "inbox")
     read(spark, odd_dir, table).repartition(2).write.parquet(inbox)
     feed = read_feed(spark, inbox, maxFilesPerTrigger="1")
     arguments = [spark, str(tmp_path / "job"), *([model] if kind is ClusterActivity else [])]
-    crash_after(4, 6, 9)
+    crash_after(1, 3, 4)
     for _ in range(3):
         with pytest.raises(StreamingQueryException, match="Crash"):
             kind(*arguments).catch_up(feed)
@@ -99,32 +107,56 @@ def test_a_stream_recovers_from_crashes_between_its_tables(
 @pytest.mark.parametrize(
     "kind", [AppendPosts, UpsertAccounts, ActiveUsers, LabelPosts, UpdateCenters]
 )
-def test_repeating_a_batch_changes_nothing(spark, odd_dir, tmp_path, model, kind):
+def test_repeating_a_batch_changes_nothing(spark, odd_dir, tmp_path, model, crash_after, kind):
     job = kind(spark, str(tmp_path), *([model] if kind in (LabelPosts, UpdateCenters) else []))
     posts = read(spark, odd_dir)
-    job.process(posts.where("id < 300"), 0)
-    job.process(posts.where("id >= 300"), 1)
+    deliver(job, posts.where("id < 300"), tmp_path)
+    crash_after(1)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        deliver(job, posts.where("id >= 300"), tmp_path)
     once = Counter(job.result().collect())
-    job.process(posts.where("id >= 300"), 1)
+    job.catch_up(read_feed(spark, f"{tmp_path}/inbox"))
     assert once and Counter(job.result().collect()) == once
 
 
 def test_a_wrapped_job_sees_a_repeated_post_once(spark, tmp_path):
-    job = OncePerPost(spark, str(tmp_path), ActiveUsers(spark, str(tmp_path), min_captions=1))
-    for batch, ids in [(0, [1, 1, 2]), (1, [2, 3]), (1, [2, 3]), (2, [1])]:
-        job.process(posts_of(spark, [(post, "ann", "sky") for post in ids]), batch)
+    job = OncePerPost(str(tmp_path), ActiveUsers(spark, str(tmp_path), min_captions=1))
+    for ids in [[1, 1, 2], [2, 3], [1]]:
+        deliver(job, posts_of(spark, [(post, "ann", "sky") for post in ids]), tmp_path)
     assert job.result().collect() == [("ann", 3, None)]
 
 
 def test_a_late_post_moves_the_start_of_activity_back(spark, tmp_path):
     job = ActiveUsers(spark, str(tmp_path), min_captions=2)
-    for batch, (days, since) in enumerate([([5, 9], 9), ([7], 7), ([1, 1], 1)]):
+    for days, since in [([5, 9], 9), ([7], 7), ([1, 1], 1)]:
         rows = [("ann", "", time(day)) for day in days]
-        posts = posts_of(spark, rows, "username desc_image created_at")
-        job.process(posts, batch)
+        deliver(job, posts_of(spark, rows, "username desc_image created_at"), tmp_path)
         assert job.result().toArrow()["active_since"].to_pylist() == [time(since)]
 
 
+def test_a_small_batch_touches_only_its_own_keys(spark, odd_dir, tmp_path, monkeypatch):
+    job = AppendPosts(spark, str(tmp_path))
+    job.load(read(spark, odd_dir))
+    deliver(job, read(spark, odd_dir, "new_posts"), tmp_path)
+    monkeypatch.delattr(BatchTable, "read_batches")
+    progress = deliver(job, posts_of(spark, [(-1, "ann", "known"), (-2, "ann", "new")]), tmp_path)
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated) == (2, 1) and state.numRowsTotal > 500
+
+
+def test_over_many_batches_captions_are_released_and_tables_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 4)
+    rows = [(n, "bob" if n < 2 else "ann", "sky") for n in range(10)]
+    posts_of(spark, rows).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    job = WordCounts(spark, str(tmp_path), min_captions=3)
+    job.catch_up(read_feed(spark, f"{tmp_path}/inbox", maxFilesPerTrigger="1"))
+    assert job.result().collect() == [("sky", 8)]
+    assert (tmp_path / "word_counts/snapshots/batch=7").exists()
+    users = spark.read.format("statestore").load(f"{tmp_path}/checkpoint", operatorId=1)
+    waiting = users.select("key.username", "value.groupState.waiting").collect()
+    assert dict(waiting) == {"ann": [], "bob": ["sky", "sky"]}
+
+
 def test_a_late_older_change_undoes_nothing(spark, tmp_path):
     mirror = PostsMirror(spark, str(tmp_path))
     original = posts_of(spark, [(1, "ann", "one"), (2, "ann", "two"), (3, "ann", "three")])
