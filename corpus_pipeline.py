@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it: never without words, at most twice."""
+    """Give each document as often as the mix takes it: at most twice, and never without words."""
     return standard_mix(docs).rows(shard_column=None)
 
 
