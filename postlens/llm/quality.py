@@ -1,7 +1,9 @@
 """A quality classifier that asks which kind of text a document compresses like.
 
-One Zstandard dictionary is built from good text and one from bad text. The bytes that the good one
-saves against the bad one, per byte of a document, become a probability by Platt scaling.
+One Zstandard dictionary is built from good text and one from bad text. A document's *rates* are its
+compressed sizes under the two, per byte of text, and their difference becomes a probability by
+Platt scaling. The calibration weighs each rate itself: a text that only repeats itself shrinks to
+nothing under both dictionaries, and the plain difference would leave it undecided.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,25 +24,24 @@ LEVEL = 3
 
 # Texts are compressed in pieces of up to this size. In one long frame the text's own earlier parts
 # would replace the dictionary, and all long documents would score alike.
-PIECE_BYTES = 1_024
+PIECE_BYTES = 512
 
 # The calibration sees each example as compressed by dictionaries that were built without it.
 CALIBRATION_FOLDS = 4
 
 # Lengths in bytes of the segments that make up a dictionary and of the substrings that rate them.
-_SEGMENT, _SUBSTRING = 32, 6
+_SEGMENT, _SUBSTRING = 16, 6
 
 # Fewer bytes than this are too few to choose segments from, and serve as a dictionary themselves.
-_MIN_TRAINING_BYTES = 16 * PIECE_BYTES
+_MIN_TRAINING_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the line that turns their saving into log odds."""
+    """The bad and the good dictionary, and the weights of their rates and of 1 in the log odds."""
 
     dictionaries: tuple[bytes, bytes]
-    slope: float
-    intercept: float
+    calibration: tuple[float, float, float]
 
     @classmethod
     def fit(
@@ -63,16 +64,16 @@ class QualityModel:
         texts = [[text.encode() for text in kind.texts] for kind in kinds]
         if not all(texts):
             odds = (populations[GOOD] + 1) / (populations[BAD] + 1)
-            return cls((b"", b""), 0.0, float(np.log(odds)))
-        return cls(_dictionaries(texts), *_calibrate(_unseen_savings(texts), populations))
+            return cls((b"", b""), (0.0, 0.0, float(np.log(odds))))
+        return cls(_dictionaries(texts), _calibrate(_unseen_rates(texts), populations))
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is good. A null text scores as an empty one: no saving."""
+        """The probability that a whole text is good. Null and empty texts have rates of zero."""
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            savings = _savings(self.dictionaries, (each.as_py() or b"" for each in texts))
-            return pa.array(_logistic(self.slope * savings + self.intercept))
+            rates = _rates(self.dictionaries, (each.as_py() or b"" for each in texts))
+            return pa.array(_logistic((_with_ones(rates) * self.calibration).sum(axis=1)))
 
         return quality(text.cast("binary"))
 
@@ -95,41 +96,42 @@ def _dictionaries(kinds: Sequence[Sequence[bytes]]) -> tuple[bytes, ...]:
     )
 
 
-def _savings(dictionaries: Sequence[bytes], texts: Iterable[bytes]) -> np.ndarray:
-    bad, good = (
+def _rates(dictionaries: Sequence[bytes], texts: Iterable[bytes]) -> np.ndarray:
+    """A row per text with its rate under each dictionary; one that does not shrink has rate 1."""
+    compressors = [
         zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
         for content in dictionaries
-    )
-
-    def saving(text: bytes) -> float:
-        saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
-        return saved / max(len(text), 1)
-
-    return np.fromiter(map(saving, texts), np.float64)
-
-
-def _unseen_savings(kinds: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
-    """Per kind, each text's saving under the dictionaries of the other folds."""
-    savings = [[] for _ in kinds]
+    ]
+    rates = []
+    for text in texts:
+        pieces = _pieces(text)
+        sizes = (sum(map(len, map(compressor.compress, pieces))) for compressor in compressors)
+        rates += [min(size / max(len(text), 1), 1.0) for size in sizes]
+    return np.reshape(rates, (-1, len(dictionaries)))
+
+
+def _unseen_rates(kinds: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
+    """Per kind, each text's rates under the dictionaries of the other folds."""
+    rates = [[] for _ in kinds]
     for held in range(CALIBRATION_FOLDS):
-        rest = [[t for n, t in enumerate(texts) if n % CALIBRATION_FOLDS != held] for texts in kinds]
+        rest = [[t for n, t in enumerate(kind) if n % CALIBRATION_FOLDS != held] for kind in kinds]
         dictionaries = _dictionaries(rest)
-        for texts, found in zip(kinds, savings):
-            found.append(_savings(dictionaries, texts[held::CALIBRATION_FOLDS]))
-    return [np.concatenate(found) for found in savings]
+        for texts, found in zip(kinds, rates):
+            found.append(_rates(dictionaries, texts[held::CALIBRATION_FOLDS]))
+    return [np.concatenate(found) for found in rates]
 
 
-def _calibrate(savings: Sequence[np.ndarray], populations: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by damped Newton steps, towards Platt's targets just inside 0 and 1."""
-    counts = np.array([len(values) for values in savings])
+def _calibrate(rates: Sequence[np.ndarray], populations: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression by damped Newton steps, towards Platt's targets just inside 0 and 1."""
+    counts = np.array([len(values) for values in rates])
     targets = np.repeat([1, counts[GOOD] + 1] / (counts + 2), counts)
     weights = np.repeat(populations / populations.sum() / counts, counts)
-    inputs = np.column_stack([np.concatenate(savings), np.ones(counts.sum())])
+    inputs = _with_ones(np.concatenate(rates))
 
     def loss(line: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
 
-    line = np.zeros(2)
+    line = np.zeros(inputs.shape[1])
     while True:
         fitted = _logistic(inputs @ line)
         curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs
@@ -140,5 +142,9 @@ def _calibrate(savings: Sequence[np.ndarray], populations: np.ndarray) -> tuple[
         line = better
 
 
+def _with_ones(rates: np.ndarray) -> np.ndarray:
+    return np.column_stack([rates, np.ones(len(rates))])
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
