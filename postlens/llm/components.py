@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     value = links.schema["node"].dataType.simpleString()
     schema = f"node {value}, parent {value}, moved boolean"
-    links = links.withColumn("moved", F.lit(True))
+    links = stored(links, "links").withColumn("moved", F.lit(True))
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         stars = stored(by_node.mapInArrow(_contract, schema), "components")

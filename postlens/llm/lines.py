@@ -42,7 +42,7 @@ def drop_repeated_lines(
     Lines end at line feeds. Two lines link if they are equal, or if both have ``min_fuzzy_length``
     characters and are at most ``max_edits`` edits apart; a class is all that links lead to. First
     means least id, null ids last, and then least position. ``removed_lines`` lists each removed
-    line's ``position`` (from 0), with the id of the document that keeps its class as ``kept_in``.
+    line's ``position`` (from 0), and where its class stays: document ``kept_in``, line ``kept_at``.
 
     Blank lines always stay. A null text stays null and has no lines. Rows with the same id and text
     are one document and each get its result; among different texts of one id, a hash decides.
@@ -156,7 +156,8 @@ def _link_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         histograms = _histograms(lines)
         forest = Forest(pa.array([xxh3_128_digest(line.encode()) for line in lines]))
         for left, right in candidates(tiles):
-            open_pairs = (indexed[left] | indexed[right]) & (forest.roots(left) != forest.roots(right))
+            apart = forest.roots(left) != forest.roots(right)
+            open_pairs = apart & (indexed[left] | indexed[right])
             left, right = left[open_pairs], right[open_pairs]
             # An edit changes at most two character counts, each by one.
             alike = np.abs(histograms[left] - histograms[right]).sum(axis=1) <= 2 * max_edits
@@ -188,5 +189,6 @@ def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
     )
     later = classed.join(stored(firsts, "first-lines"), "root").where("place != first")
     kept_in = F.when(~F.col("first.unnamed"), F.col("first.doc")).alias("kept_in")
-    removed = F.sort_array(F.collect_list(F.struct("place.position", kept_in)))
+    kept_at = F.col("first.position").alias("kept_at")
+    removed = F.sort_array(F.collect_list(F.struct("place.position", kept_in, kept_at)))
     return later.groupBy(*(f"place.{name}" for name in ROW_KEY)).agg(removed.alias("removed"))

@@ -46,7 +46,7 @@ class Mixture:
     shards: int
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, its ``source_size`` and ``target``, words ``taken``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         member = [*ROW_KEY, "offset"]
         copies = self.placements.groupBy(*member).count()
         taken = (F.zeroifnull("count") * F.col("size")).alias("taken")
@@ -71,7 +71,7 @@ def word_count(text: Column) -> Column:
 
 
 def repeating_weights(weights: Sequence[float]) -> Column:
-    """Weights given to the sources in turn, by code point with null last, starting over at the end."""
+    """Weights given to the sources in turn, again and again, by code point with null last."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.get(F.lit(list(weights)), turn % len(weights))
 
@@ -138,8 +138,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
 
 def _key(docs: DataFrame) -> list[Column]:
     """A row key over all columns, so that rows which share it can stand in for each other."""
-    others = [docs[number] for number, name in enumerate(docs.columns) if name != "text"]
-    return row_key(*(part for column in others for part in (column.isNull(), column.cast("string"))))
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
+    return row_key(*(part for other in others for part in (other.isNull(), other.cast("string"))))
 
 
 def _targets(
@@ -199,6 +199,9 @@ def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
         )
         return after[0]
 
+    def rest(share: Column, n: Column) -> Column:
+        return share.withField("first", share.first + n).withField("quota", share.quota - n)
+
     def half(shard: Column, shards: Column, blocks: Column, share) -> Column:
         shares = F.filter(F.zip_with("shares", "taken", share), lambda each: each.quota > 0)
         fields = {"shares": shares, "blocks": blocks, "shard": shard, "shards": shards}
@@ -207,12 +210,7 @@ def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
     shard, shards, blocks = F.col("shard"), F.col("shards"), F.col("blocks")
     left_shards, wanted = F.shiftright(shards, 1), F.col("wanted")
     left = half(shard, left_shards, wanted, lambda share, n: share.withField("quota", n))
-    right = half(
-        shard + left_shards,
-        shards - left_shards,
-        blocks - wanted,
-        lambda share, n: share.withField("first", share.first + n).withField("quota", share.quota - n),
-    )
+    right = half(shard + left_shards, shards - left_shards, blocks - wanted, rest)
     full = _urn(blocks, wanted, F.array().cast("array<long>"))
     return (
         nodes.withColumn("wanted", F.call_function("div", blocks * left_shards, shards))
@@ -245,7 +243,8 @@ def _hypergeometric(population: Column, marked: Column, draws: Column, key: Colu
         uniform = (F.shiftrightunsigned(F.xxhash64(key, value), 12) + 0.5) / 2**52
         others = (population - marked - draws + value + 1).cast("double")
         ratio = (marked - value) / (value + 1) * (draws - value) / others
-        moved = state(walk.log_weight + F.log(ratio), walk.log_weight - F.log(-F.log(uniform)), value)
+        score = walk.log_weight - F.log(-F.log(uniform))
+        moved = state(walk.log_weight + F.log(ratio), score, value)
         return moved.withField("leader", F.greatest(moved.leader, walk.leader))
 
     start = state(F.lit(0.0), F.lit(float("-inf")), lowest)

@@ -14,7 +14,7 @@ from postlens.llm.sharding import assign_shards, row_bytes
 from postlens.llm.simhash import near_duplicate_groups
 from postlens.llm.substrings import drop_repeated_passages
 from postlens.llm.training import fold
-from postlens.sources.stores import ParquetStore
+from postlens.queries import inputs
 
 QUALITY_THRESHOLD = 0.3
 SHARDS = 40
@@ -32,7 +32,8 @@ WITH docs AS (
 ), windows AS (
     SELECT doc_id, position, md5(string_agg(word, ' ') OVER ahead) AS passage
     FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position
+                     ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
     QUALIFY count(*) OVER ahead = 35
 ), removed AS (
     SELECT DISTINCT doc_id, position + unnest(range(35)) AS position
@@ -50,7 +51,7 @@ FROM docs LEFT JOIN kept USING (doc_id)
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of the folder."""
-    return ParquetStore(spark, data_dir).read(table)
+    return inputs.read(spark, data_dir, table)
 
 
 def standard_mix(docs: DataFrame) -> Mixture:
@@ -69,7 +70,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir)
     held_out = fold(F.col("doc_id"), 5).eqNullSafe(0)
     model = QualityModel.fit(docs, read(spark, data_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(docs.text).alias("score"))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), model.score(docs.text).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
@@ -88,7 +91,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among forty shards of equal bytes, with size and checksum.
 
-    ``grown_shard`` is for layouts that can add a shard in place, which one balanced by bytes cannot.
+    ``grown_shard`` is for layouts that can add a shard in place, which one balanced by bytes
+    cannot.
     """
     return assign_shards(read(spark, data_dir), SHARDS).select(
         "doc_id",
@@ -103,7 +107,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated windows of 35, and a digest of the rest."""
-    words = F.btrim(F.regexp_replace("text", r"\s{2,}|[^\S ]", " "))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[^\S ]", " "))
     cut = drop_repeated_passages(read(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

@@ -1,8 +1,8 @@
 """Exact nearest neighbours in Hamming space by multi-index hashing (Norouzi et al., 2014).
 
 A code is cut into ``m`` segments, each with a hash table. A search probes the tables in turn, each
-time one bit further from the query's segment. After step ``t`` every code within ``t`` bits has been
-seen, so the search stops as soon as its k-th best verified distance is at most ``t``.
+time one bit further from the query's segment. After step ``t`` every code within ``t`` bits has
+been seen, so the search stops as soon as its k-th best verified distance is at most ``t``.
 
 The codes are dealt into blocks that each fit a task, as are the queries. Every block of codes is
 indexed and searched for every block of queries, and only the k best of each come out to be merged.
@@ -36,10 +36,8 @@ def sign_code(vector: Column) -> Column:
 
     @F.arrow_udf("binary")
     def signs(vectors: pa.Array) -> pa.Array:
-        codes = (
-            np.packbits(v.values.to_numpy(zero_copy_only=False) > 0).tobytes() if v.is_valid else None
-            for v in vectors
-        )
+        rows = vectors.to_numpy(zero_copy_only=False)
+        codes = [None if row is None else np.packbits(row > 0).tobytes() for row in rows]
         return pa.array(codes, pa.binary())
 
     return signs(vector)
@@ -102,13 +100,16 @@ class MultiIndex:
                 values[:, segment] = values[:, segment] * 2 + (codes[:, bit // 8] >> bit % 8 & 1)
         return values
 
-    def nearest(self, code: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the k nearest to a code with these segment values; first rows win."""
+    def nearest(
+        self, code: np.ndarray, values: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and distances of the k nearest to a code and its segments; first rows win ties."""
         rows = distances = np.empty(0, dtype=np.int64)
         visited = []
         for covered in count():
             radius, segment = divmod(covered, len(self._tables))
-            found = self._lookup(segment, values[segment] ^ _flips(len(self._bits[segment]), radius))
+            flips = _flips(len(self._bits[segment]), radius)
+            found = self._lookup(segment, values[segment] ^ flips)
             visited.append(found := found[~self._seen[found]])
             self._seen[found] = True
             verified = np.bitwise_count(self._codes[found] ^ code).sum(axis=1, dtype=np.int64)
@@ -152,7 +153,9 @@ def _search_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         return _MATCHES.empty_table()
     block = block.sort_by("id")
     index, asked = MultiIndex(_matrix(block)), _matrix(queries)
-    rows, distances = zip(*(index.nearest(*query, k) for query in zip(asked, index.segments(asked))))
+    rows, distances = zip(
+        *(index.nearest(*query, k) for query in zip(asked, index.segments(asked)))
+    )
     query_ids = np.repeat(queries["id"].to_numpy(), min(k, len(block)))
     neighbor_ids = block["id"].take(np.concatenate(rows))
     return pa.table([query_ids, neighbor_ids, np.concatenate(distances)], schema=_MATCHES)

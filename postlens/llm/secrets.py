@@ -3,7 +3,8 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. *Base* findings are
 telling enough to be reported alone. *Weak* candidates, such as a user name, a short password or a
 host, are everywhere in ordinary text, so each is reported only if an interval join finds a
-complementary part close by in the same scope. The join never leaves a document and needs no shuffle.
+complementary part close by in the same scope. The join never leaves a document and needs no
+shuffle.
 """
 
 import re
@@ -170,7 +171,8 @@ def _supported(parts: Sequence[_Part], borders: Sequence[int], reach: int) -> It
         first = max(borders[scope - 1], part.start - reach)
         last = min(borders[scope] - 1, part.end + reach)
         if not part.kind.needs or any(
-            _any_between(ends[role], first, part.start) or _any_between(starts[role], part.end, last)
+            _any_between(ends[role], first, part.start)
+            or _any_between(starts[role], part.end, last)
             for role in part.kind.needs
         ):
             yield part

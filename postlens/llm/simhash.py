@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering (Qin and Xiao, 2018).
 
 Lay the segments of a fingerprint in a ring. If two fingerprints differ in at most ``d`` bits, then
-some segment begins a *chain*: for every length ``l``, the next ``l`` of the ``m`` segments differ in
-at most ``l * d / m`` bits. The first segments of a chain serve as hash keys, the further ones prune
-the candidates of a bucket, and only what is left gets the full Hamming check.
+some segment begins a *chain*: for every length ``l``, the next ``l`` of the ``m`` segments differ
+in at most ``l * d / m`` bits. The first segments of a chain serve as hash keys, the further ones
+prune the candidates of a bucket, and only what is left gets the full Hamming check.
 """
 
 from collections.abc import Iterator

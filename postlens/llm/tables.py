@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import configured
 from postlens.sources.files import delete_on_exit
-from postlens.workspace import new_folder
+from postlens.workspace import new_folder, ship_package
 
 ROW_KEY = ("doc", "version")
 
@@ -19,12 +20,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    ship_package(spark)
+    with configured(spark, {_DROP_SHUFFLE_FILES: "true"}):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
     delete_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
