@@ -3,11 +3,14 @@
 A *difference cover* is a set of remainders modulo a period whose differences give every remainder.
 From any two positions, some common step shorter than the period therefore lands on the cover in
 both. So two copies of a long window hold the same short *anchor* at a cover position, wherever they
-start. Only anchors are hashed across the corpus, about one for four words. Those that repeat are
-extended to the windows around them, and equal windows are found by grouping, never pair by pair.
+start. Only anchors are hashed across the corpus, about one for four words.
+
+Repeated anchors are then extended, by grouping and never pair by pair. An anchor's *context* is all
+the windows that hold it. Where the whole context repeats, so do those windows. Where an anchor has
+several contexts, one place of each is extended window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, count
 
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from postlens.llm.batches import text_slices
 from postlens.llm.tables import ROW_KEY, attach, row_key, stored, with_fields
@@ -32,8 +35,9 @@ MAX_PERIOD = 40
 # A task hashes, and merges the copies within, this many bytes of text at a time.
 SLICE_BYTES = 4 << 20
 
-_PLACES = "doc long, version int, start int"
-_HASHED_PLACES = f"{_PLACES}, high long, low long, repeated boolean"
+_PLACE = (*ROW_KEY, "start")
+_HASHED = "doc long, version int, start int, repeated boolean, high long, low long"
+_JUDGED = "doc long, version int, start int, repeated boolean, variant boolean"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _RESULT = pa.struct(
     {
@@ -50,33 +54,34 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` each word in a window whose words also start anywhere else in the input.
 
-    Words end at ASCII whitespace and compare exactly; windows compare by a 128-bit hash. All copies
-    go, also those within one text and those of repeated rows. A word takes the whitespace after it
-    along, and the rest of the layout stays. ``period`` changes the cost but not the result.
+    Words end at ASCII whitespace and compare exactly; passages compare by 128 bits of hashes. All
+    copies go, also those within one text and those of repeated rows. A word takes the whitespace
+    after it along, and the rest of the layout stays. ``period`` changes the cost but not the
+    result.
 
     Adds ``n_words``, ``n_removed`` and ``removed_spans`` (word positions from 0, end exclusive).
     A null text stays null and has no words. Ids may be null or repeated.
     """
     if not 1 <= period <= min(window_words, MAX_PERIOD):
         raise ValueError(f"the period must be from 1 to the window's length, at most {MAX_PERIOD}")
-    texts = docs.select("doc_id", "text")
     content = F.col("text").cast("binary").alias("content")
 
     on_cover = np.isin(np.arange(period), difference_cover(period))
-    hash_anchors = partial(_hash_anchors, window_words, on_cover)
-    anchors = texts.select(*row_key(), content).mapInArrow(hash_anchors, _HASHED_PLACES)
+    anchors = _matches(docs.select(*row_key(), content), partial(_anchors, window_words, on_cover))
 
-    anchored, starts = attach(texts, stored(_repeated(anchors), "anchors"), "starts")
-    anchored = anchored.where(F.col(starts).isNotNull()).select(*row_key(), content, starts)
-    windows = anchored.mapInArrow(partial(_hash_windows, window_words, period), _HASHED_PLACES)
+    extended, variants = attach(docs.select("doc_id", "text"), anchors, "variants")
+    extended = extended.where(F.array_size(variants) > 0).select(*row_key(), content, variants)
+    windows = _matches(extended, partial(_windows, window_words, period))
 
     @F.arrow_udf(from_arrow_type(_RESULT))
-    def cut(contents: pa.Array, firsts: pa.Array) -> pa.Array:
-        rows = zip(contents, firsts)
-        return pa.array([_cut(t.as_py(), at.values, window_words) for t, at in rows], _RESULT)
+    def cut(contents: pa.Array, repeats: pa.Array) -> pa.Array:
+        rows = zip(contents, *repeats.flatten())
+        return pa.array([_cut(*row, window_words, period) for row in rows], _RESULT)
 
-    marked, starts = attach(docs, stored(_repeated(windows), "windows"), "starts")
-    return with_fields(marked, cut(content, starts), *_RESULT.names).drop(starts)
+    found = anchors.withColumnRenamed("repeated", "contexts").join(windows, list(ROW_KEY), "left")
+    found = found.select(*ROW_KEY, F.struct("contexts", "repeated").alias("repeats"))
+    marked, repeats = attach(docs, found, "repeats")
+    return with_fields(marked, cut(content, repeats), *_RESULT.names).drop(repeats)
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -90,21 +95,35 @@ def difference_cover(period: int) -> tuple[int, ...]:
                 return cover
 
 
-def _repeated(hashed: DataFrame) -> DataFrame:
-    """Per document, the ``starts`` of the hashed passages that occur more than once."""
-    by_hash = hashed.repartition("high").sortWithinPartitions("high", "low")
-    places = by_hash.mapInArrow(_keep_repeated, _PLACES).repartition(*ROW_KEY)
-    return places.groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
-
+def _matches(docs: DataFrame, passages: Callable) -> DataFrame:
+    """Hash all passages into two longs each, and list two kinds of starts per document.
 
-def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The ``repeated`` passages equal another in both longs. Of the passages that share the first long
+    but differ in the second, one of each second long is among the ``variants``.
+    """
+    # In a fixed order, a retried task merges the same copies and routes its rows as before.
+    ordered = docs.sortWithinPartitions(*ROW_KEY)
+    hashed = ordered.mapInArrow(partial(_hash_passages, passages), _HASHED)
+    by_hash = hashed.repartition("high").sortWithinPartitions("high", "low", *_PLACE)
+    judged = by_hash.mapInArrow(_judge, _JUDGED).repartition(*ROW_KEY)
+    starts = [
+        F.collect_list(F.when(F.col(flag), F.col("start"))).alias(name)
+        for flag, name in (("repeated", "repeated"), ("variant", "variants"))
+    ]
+    return stored(judged.groupBy(*ROW_KEY).agg(*starts), "matches")
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through sorted hashes. A place at the end of a batch may come out twice."""
     previous = []
     for batch in batches:
         batch = pa.concat_batches([*previous, batch])
-        _, repeated = _copies(batch["high"].to_numpy(), batch["low"].to_numpy())
-        repeated |= batch["repeated"].to_numpy(zero_copy_only=False)
-        yield batch.select([*ROW_KEY, "start"]).filter(repeated)
+        high, low = batch["high"].to_numpy(), batch["low"].to_numpy()
+        repeated = _copies(high, low)[1] | batch["repeated"].to_numpy(zero_copy_only=False)
+        turns = np.append(False, (high[1:] == high[:-1]) & (low[1:] != low[:-1]))
+        variant = turns | np.roll(turns, -1)
+        judged = batch.select(_PLACE).append_column("repeated", pa.array(repeated))
+        yield judged.append_column("variant", pa.array(variant)).filter(repeated | variant)
         previous = [batch[-1:]]
 
 
@@ -125,48 +144,46 @@ class _Words:
     def __len__(self) -> int:
         return len(self._gaps) - 1
 
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Two longs for each passage of ``length`` words from one of the starts."""
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, digest: Callable) -> np.ndarray:
+        """The digests of the passages between word positions, one after the other, as longs."""
         joined = self._joined
-        bounds = zip(self._gaps[starts].tolist(), self._gaps[starts + length].tolist())
-        digests = b"".join([xxh3_128_digest(joined[begin:end]) for begin, end in bounds])
-        return np.frombuffer(digests, np.int64).reshape(-1, 2)
+        bounds = zip(self._gaps[starts].tolist(), self._gaps[ends].tolist())
+        return np.frombuffer(b"".join([digest(joined[a:b]) for a, b in bounds]), np.int64)
 
 
-def _hash_anchors(
-    window: int, on_cover: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    period = len(on_cover)
+def _anchors(window: int, on_cover: np.ndarray, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors' starts, and for each the hashes of the anchor and of its context."""
+    period, count = len(on_cover), len(words)
     length = window - period + 1
-    for docs in _slices(batches):
-        starts, hashes = [], []
-        for words in map(_Words, docs["content"]):
-            positions = np.arange(len(words) - length + 1 if len(words) >= window else 0)
-            starts.append(positions[on_cover[positions % period]])
-            hashes.append(words.hashes(starts[-1], length))
-        # Half the hash will do: anchors that agree by chance only cost an extension.
-        yield _hashed_places(docs, starts, np.concatenate(hashes) * [1, 0])
-
-
-def _hash_windows(
-    window: int, period: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for docs in _slices(batches):
-        starts, hashes = [], []
-        for words, anchors in zip(map(_Words, docs["content"]), docs["starts"]):
-            anchors = anchors.values.to_numpy()
-            around = _covered(anchors - period + 1, anchors + 1, len(words) - window + 1)
-            starts.append(np.flatnonzero(around))
-            hashes.append(words.hashes(starts[-1], window))
-        yield _hashed_places(docs, starts, np.concatenate(hashes))
+    starts = np.arange(count - length + 1 if count >= window else 0)
+    starts = starts[on_cover[starts % period]]
+    before = np.minimum(starts, period - 1)
+    contexts = words.hashes(starts - before, np.minimum(starts + window, count), xxh3_64_digest)
+    anchors = words.hashes(starts, starts + length, xxh3_64_digest)
+    return starts, np.column_stack([anchors, contexts ^ before])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["content"], SLICE_BYTES))
+def _windows(
+    window: int, period: int, words: _Words, anchors: pa.ListScalar
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and 128-bit hashes of the windows that hold one of the anchors."""
+    last = _positions(anchors)
+    starts = np.flatnonzero(_covered(last - period + 1, last + 1, len(words) - window + 1))
+    return starts, words.hashes(starts, starts + window, xxh3_128_digest).reshape(-1, 2)
+
+
+def _hash_passages(
+    passages: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["content"], SLICE_BYTES):
+            contents, *others = batch[rows].drop_columns(ROW_KEY).columns
+            starts, hashes = zip(*map(passages, map(_Words, contents), *others))
+            yield _hashed_places(batch[rows], starts, np.concatenate(hashes))
 
 
 def _hashed_places(
-    docs: pa.RecordBatch, starts: list[np.ndarray], hashes: np.ndarray
+    docs: pa.RecordBatch, starts: Sequence[np.ndarray], hashes: np.ndarray
 ) -> pa.RecordBatch:
     """A row per passage. Of those that repeat among these documents, only one keeps its hash.
 
@@ -181,9 +198,9 @@ def _hashed_places(
         "doc": places["doc"],
         "version": places["version"],
         "start": np.concatenate(starts).astype(np.int32),
+        "repeated": repeated,
         "high": np.where(follows, places["doc"].to_numpy(), hashes[:, 0]),
         "low": np.where(follows, 0, hashes[:, 1]),
-        "repeated": repeated,
     }
     return pa.record_batch(columns)
 
@@ -195,13 +212,22 @@ def _covered(begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:length] > 0
 
 
-def _cut(text: bytes | None, starts: pa.Array | None, window: int) -> tuple:
+def _positions(listed: pa.ListScalar) -> np.ndarray:
+    return listed.values.to_numpy() if listed.is_valid else np.empty(0, dtype=np.int32)
+
+
+def _cut(
+    content: pa.Scalar, anchors: pa.ListScalar, windows: pa.ListScalar, window: int, period: int
+) -> tuple:
+    """A text's result, given its anchors whose contexts repeat and its repeated windows."""
+    text, anchors, windows = content.as_py(), _positions(anchors), _positions(windows)
     codes = np.frombuffer(b" " + (text or b""), np.uint8)
     blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
     begins = np.flatnonzero(blank[:-1] & ~blank[1:])
-    if starts is None:
+    if not len(anchors) + len(windows):
         return text, len(begins), 0, []
-    removed = _covered(starts.to_numpy(), starts.to_numpy() + window, len(begins))
+    firsts, lasts = np.append(anchors - period + 1, windows), np.append(anchors, windows)
+    removed = _covered(firsts, lasts + window, len(begins))
     borders = np.flatnonzero(np.diff(removed, prepend=False, append=False))
     cuts = [0, *np.append(begins, len(text))[borders].tolist(), len(text)]
     kept = b"".join(text[begin:end] for begin, end in zip(cuts[::2], cuts[1::2]))
