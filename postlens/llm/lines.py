@@ -142,8 +142,9 @@ def _meetings(hashed: DataFrame, max_edits: int) -> DataFrame:
 
 def _links(lines: DataFrame, meetings: DataFrame, max_edits: int) -> DataFrame:
     """Enough links between the digests of lines to connect all that are close."""
-    texts = lines.select("tag", "line").join(meetings.select("tag"), "tag", "left_semi").distinct()
-    entries = stored(texts.join(meetings, "tag"), "line-candidates")
+    texts = lines.groupBy("tag").agg(F.collect_set("line").alias("line"))
+    met = texts.join(meetings, "tag").withColumn("line", F.explode("line"))
+    entries = stored(met, "line-candidates")
     load = F.least(F.lit(1.0), 1 / SLICE_LINES + F.octet_length("line") / SLICE_BYTES)
     verify = partial(_link_tiles, max_edits)
     return tiled(entries, "tag", load).mapInArrow(verify, "node binary, parent binary")
