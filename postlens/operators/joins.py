@@ -12,6 +12,9 @@ from postlens.workspace import materialize
 # They are broadcast as hashes, which takes a few megabytes at most.
 MAX_HOT_KEYS = 100_000
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
+
 # What Spark stores per field, and per row for its null flags, besides the bytes of texts.
 FIELD_BYTES = 8
 
@@ -53,8 +56,10 @@ def join_lookup(
         key_counts = facts.groupBy(key).count()
     hot = F.broadcast(_hot_keys(key_counts.toDF("_key", "_facts")))
     salts = F.coalesce("_salts", F.lit(1))
+    # A retried task must give a row the same salt again, which rules out random numbers.
+    scatter = F.hash(F.spark_partition_id(), *{"id"}.intersection(facts.columns))
     salted = facts.join(hot, _hash(key) == F.col("_hot"), "left")
-    salted = salted.withColumn("_salt", F.spark_partition_id() % salts).drop("_hot", "_salts")
+    salted = salted.withColumn("_salt", F.pmod(scatter, salts)).drop("_hot", "_salts")
     copied = lookup.join(hot, _hash("_key") == F.col("_hot"), "left")
     copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = salted.join(copied, same_key & (F.col("_salt") == F.col("_copy")))
@@ -62,10 +67,10 @@ def join_lookup(
 
 
 def _hot_keys(key_counts: DataFrame) -> DataFrame:
-    """The hash of each hot key, and over how many tasks its facts are spread."""
+    """The hash of each hot key, and over how many salts its facts are spread."""
     tasks = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bar = key_counts.agg(F.sum("_facts")).scalar() / MAX_HOT_KEYS
-    salts = F.least(F.ceil(F.col("_facts") / bar), F.lit(tasks)).cast("int")
+    salts = F.least(F.ceil(F.col("_facts") / bar), F.lit(SALTS_PER_TASK * tasks)).cast("int")
     hot = key_counts.where(F.col("_facts") > bar).withColumn("_salts", salts)
     return materialize(
         hot.groupBy(_hash("_key").alias("_hot")).agg(F.max("_salts").alias("_salts"))

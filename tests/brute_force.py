@@ -87,7 +87,7 @@ class Sample:
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
+    squares = np.vecdot(points, points)[:, None] + (others**2).sum(axis=1)
     return np.maximum(squares - 2 * points @ others.T, 0)
 
 
@@ -97,7 +97,8 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+    member = np.unique(labels)[:, None] == labels
+    return member @ points / member.sum(axis=1, keepdims=True)
 
 
 def squared_error(points: np.ndarray, labels: np.ndarray) -> float:
@@ -106,13 +107,12 @@ def squared_error(points: np.ndarray, labels: np.ndarray) -> float:
 
 
 def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
-    scores = []
-    for own, row in zip(labels, distances(points, points)):
-        mates = (labels == own).sum() - 1
-        inside = row[labels == own].sum() / max(mates, 1)
-        outside = min(row[labels == other].mean() for other in set(labels) - {own})
-        scores.append((outside - inside) / max(inside, outside) if mates else 0)
-    return np.mean(scores)
+    member = labels[:, None] == np.unique(labels)
+    sums, sizes = distances(points, points) @ member, member.sum(axis=0)
+    mates = member @ sizes - 1
+    inside = sums[member] / np.maximum(mates, 1)
+    outside = np.where(member, np.inf, sums / sizes).min(axis=1)
+    return np.mean((outside - inside) / np.maximum(inside, outside) * (mates > 0))
 
 
 def lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

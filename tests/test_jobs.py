@@ -141,11 +141,14 @@ def test_the_sweep_scores_like_typical_fits(spark, small_dir, store, tmp_path):
     assert dict(store.read("evaluator").collect()) == {row.k: row.silhouette for row in scores}
 
     points = Sample(small_dir).vectors
-    typical = [np.median(brute_force.kmeans_errors(points, k)) for k in range(2, 21)]
+    runs = [brute_force.kmeans_runs(points, k) for k in range(2, 21)]
+    typical, separations = (
+        [np.median([measure(points, labels) for labels in of_k]) for of_k in runs]
+        for measure in (brute_force.squared_error, brute_force.silhouette)
+    )
     assert [row.wssse for row in scores] == pytest.approx(typical, rel=0.3)
     assert sum(row.wssse for row in scores) == pytest.approx(sum(typical), rel=0.1)
-    separation = np.median([brute_force.typical_silhouette(points, k) for k in range(2, 21)])
-    assert np.median([row.silhouette for row in scores]) == pytest.approx(separation, abs=0.15)
+    assert abs(np.median([row.silhouette for row in scores]) - np.median(separations)) <= 0.15
 
 
 def test_a_swept_score_is_that_of_the_main_job(spark, small_dir):
