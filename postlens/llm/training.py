@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.tables import stored
-from postlens.operators.ordering import top_per_group
 
 SAMPLE_ROWS_PER_LABEL = 1_000
 SAMPLE_BYTES = 32 << 20
@@ -56,9 +55,8 @@ def sample_examples(
         raise ValueError(f"{label} has more than {MAX_LABELS} values")
     picked = {name: [] for name in sorted(populations)}
     room = dict.fromkeys(picked, max_bytes // max(len(picked), 1))
-    front = top_per_group(listed, ["label"], ["draw"], rows_per_label).collect()
-    for row in sorted(front, key=lambda row: row.rank):
-        if row.bytes <= room[row.label]:
+    for row in sorted(_lowest_draws(listed, populations, rows_per_label).collect()):
+        if len(picked[row.label]) < rows_per_label and row.bytes <= room[row.label]:
             room[row.label] -= row.bytes
             picked[row.label].append(row.draw)
 
@@ -70,3 +68,11 @@ def sample_examples(
         for name, values in picked.items()
         if values
     }
+
+
+def _lowest_draws(listed: DataFrame, populations: dict, wanted: int) -> DataFrame:
+    """The lowest draws of each label, about twice as many as wanted, found by a mere filter."""
+    share = F.when(F.isnull("label"), 0.0)
+    for name, population in populations.items():
+        share = share.when(F.col("label") == name, (2 * wanted + 100) / population)
+    return listed.where(F.col("draw") / 2.0**64 + 0.5 <= share)
