@@ -59,7 +59,8 @@ class Mixture:
         *keys, place, order = names
         unique = self.docs.withColumns(dict(zip(keys, _key(self.docs)))).dropDuplicates(keys)
         placed = unique.join(self.placements.select(*ROW_KEY, "shard", "order").toDF(*names), keys)
-        shuffled = placed.repartitionById(self.shards, place).sortWithinPartitions(order)
+        tasks = min(self.shards, _shuffle_partitions(placed))
+        shuffled = placed.repartitionById(tasks, place).sortWithinPartitions(place, order)
         if shard_column:
             shuffled = shuffled.withColumn(shard_column, F.col(place))
         return shuffled.drop(*(name for name in names if name != shard_column))
@@ -182,8 +183,11 @@ def _copies(members: DataFrame, max_epochs: int, block_words: int, seed: int) ->
 
 def _spread(nodes: DataFrame) -> DataFrame:
     """Nodes are few bytes and much work, so their partitions must not be merged by size."""
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return nodes.repartition(tasks, "shard")
+    return nodes.repartition(_shuffle_partitions(nodes), "shard")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:

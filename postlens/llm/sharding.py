@@ -78,9 +78,11 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write rows from :func:`assign_shards` to a new folder: a file per shard, in slot order."""
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    """Write rows from :func:`assign_shards` to a new folder, with a subfolder for each shard.
+
+    A large shard is written by many tasks. Its files, by part number, hold the slots in order.
+    """
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 @dataclass(eq=False)

@@ -61,8 +61,9 @@ def test_odd_rows_come_back_from_the_files_in_slot_order(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert Counter(row[:5] for row in written) == Counter(rows) and corpus.clashes_survive(written)
     for shard, held in by_shard(written).items():
-        (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(len(held)))
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots == list(range(len(held)))
 
 
 @pytest.mark.parametrize("count", [0, 2])
