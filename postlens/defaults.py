@@ -13,5 +13,8 @@ LAST_K = 20
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
+# A fit from a random start also stops once an iteration gains less than this share of its error.
+MIN_GAIN = 5e-4
+
 # PySpark's own default seed differs from process to process, so every fit is given this one.
 SEED = 42

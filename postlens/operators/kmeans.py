@@ -7,6 +7,7 @@ MLlib's, a fit therefore depends neither on partitioning nor on the fits that sh
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ ROUNDS = 3
 # A round draws twice k candidates, and at least this many, so that small k share their draws.
 MIN_CANDIDATES = 48
 
+# The tasks' leading points are collected as they are if they cannot be more than this.
+MAX_COLLECTED_LEADERS = 8_192
+
 # Candidates tried for each starting center. More than one makes a start on an outlier unlikely.
 START_TRIALS = 2
 
@@ -78,24 +82,28 @@ def _draw(
     sizes, _, groups = zip(*draws)
 
     def race(batches):
+        leaders = [[] for _ in sizes]
         for batch in batches:
             for draw, (rows, own) in enumerate(by_group(batch, groups)):
                 rates = own["copies"].to_numpy()
                 if shared.value:
                     gaps = rows.distances_to(SparseRows.of(shared.value[draw])).min(axis=1)
                     rates = np.where(gaps > TIE, gaps * rates, 0)
-                entrants = np.flatnonzero(rates)
-                times = pc.list_element(own["clocks"], draw).to_numpy()[entrants] / rates[entrants]
-                first = np.argsort(times)[: sizes[draw]]
-                leaders = own.select(["indices", "values"]).take(entrants[first])
-                leaders = leaders.append_column("time", pa.array(times[first]))
-                yield leaders.append_column("draw", pa.repeat(draw, len(first)))
+                own = own.filter(rates > 0)
+                times = pc.list_element(own["clocks"], draw).to_numpy() / rates[rates > 0]
+                columns = [own["indices"], own["values"], times, np.full(len(own), draw)]
+                field = pa.record_batch(columns, ["indices", "values", "time", "draw"])
+                field = pa.concat_batches([*leaders[draw], field])
+                leaders[draw] = [field.take(pc.sort_indices(field["time"])[: sizes[draw]])]
+        return chain.from_iterable(leaders)
 
     vector = F.xxhash64("indices", "values", F.lit(number))
     clocks = F.array(*(-F.log(uniform(vector, draw.seed)) for draw in draws))
     schema = "indices array<int>, values array<double>, time double, draw long"
     leaders = points.withColumn("clocks", clocks).mapInArrow(race, schema)
-    winners = top_per_group(leaders, ["draw"], ["time"], max(sizes)).toArrow().sort_by("rank")
+    if points.rdd.getNumPartitions() * sum(sizes) > MAX_COLLECTED_LEADERS:
+        leaders = top_per_group(leaders, ["draw"], ["time"], max(sizes))
+    winners = leaders.toArrow().sort_by("time")
     shared.destroy()
     return [winners.filter(pc.equal(winners["draw"], n))[:size] for n, size in enumerate(sizes)]
 

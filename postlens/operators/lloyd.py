@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from postlens.defaults import MAX_ITERATIONS, TOLERANCE
+from postlens.defaults import MAX_ITERATIONS, MIN_GAIN, TOLERANCE
 from postlens.functions.sparse import by_group, pack, squared_norms, unpack
 from postlens.operators.centers import Centers
 from postlens.operators.points import add_up
@@ -57,19 +57,21 @@ def converge(
     points: DataFrame,
     starts: Sequence[Centers],
     max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
+    min_gain: float = MIN_GAIN,
 ) -> Iterator[dict[int, Fit]]:
     """Run k-means from each start, yielding the fits by start number as soon as they are done.
 
-    A fit is done when none of its centers moves further than ``tolerance``.
+    A fit is done when none of its centers moves further than ``TOLERANCE``, or when an iteration
+    lowers its squared error by less than the share ``min_gain``.
     """
-    moving = dict(enumerate(starts))
+    moving, errors = dict(enumerate(starts)), [np.inf] * len(starts)
     for iteration in range(1, max_iterations + 1):
         done = {}
         for run, totals in zip(list(moving), cluster_totals(points, list(moving.values()))):
-            moving[run] = totals.means()
+            moving[run], error = totals.means(), totals.costs.sum()
             shift = squared_norms(moving[run].weights - totals.centers.weights).max()
-            if shift <= tolerance**2 or iteration == max_iterations:
+            stalled, errors[run] = abs(errors[run] - error) < min_gain * error, error
+            if shift <= TOLERANCE**2 or stalled or iteration == max_iterations:
                 done[run] = Fit(moving.pop(run), totals.counts, iteration)
         log.info("iteration %d: %d of %d fits still moving", iteration, len(moving), len(starts))
         if done:
@@ -79,11 +81,14 @@ def converge(
 
 
 def refine(
-    points: DataFrame, starts: Sequence[Centers], max_iterations: int = MAX_ITERATIONS
+    points: DataFrame,
+    starts: Sequence[Centers],
+    max_iterations: int = MAX_ITERATIONS,
+    min_gain: float = MIN_GAIN,
 ) -> list[Fit]:
     """All fits of :func:`converge`, in the order of their starts."""
     fits = {}
-    for done in converge(points, starts, max_iterations):
+    for done in converge(points, starts, max_iterations, min_gain):
         fits |= done
     return [fits[run] for run in range(len(starts))]
 

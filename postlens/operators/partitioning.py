@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 SMALL_TABLE_ROWS = 8_000_000
 
 # Fewer rows than this are not worth a task of their own.
-MIN_TASK_ROWS = 8_000
+MIN_TASK_ROWS = 5_000
 
 # A task of an iterative job caches at most about this many rows.
 MAX_TASK_ROWS = 2_000_000

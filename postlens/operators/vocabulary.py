@@ -19,6 +19,9 @@ from postlens.workspace import materialize
 # A vocabulary is sent to every executor, so its size is limited. A full one takes about 4 MB.
 MAX_VOCABULARY_BYTES = 256 * 1024**2
 
+# One task picks the most frequent terms from at most this many.
+MAX_SORTED_TERMS = 4_194_304
+
 # What Arrow stores per term besides its text.
 _OFFSET_BYTES = 4
 
@@ -26,20 +29,13 @@ _OFFSET_BYTES = 4
 def most_frequent(frequencies: DataFrame, size: int) -> DataFrame:
     """The ``size`` rows of ``(term, frequency)`` with the highest frequency, ties by term.
 
-    Only those rows reach the task that sorts them. A histogram of the frequencies finds the lowest
-    one that makes the cut, and the terms that tie on it are ranked across tasks. The histogram is
-    small: n occurrences can make at most sqrt(2n) different frequencies.
+    Every partition sends its best rows to one task. If that could be too many, a histogram of the
+    frequencies first finds the lowest one that makes the cut, and the terms that tie on it are
+    ranked across tasks. The histogram is small: n occurrences make at most sqrt(2n) frequencies.
     """
-    frequencies = materialize(frequencies)
-    if frequencies.count() > size:
-        frequency = F.col("frequency")
-        histogram = frequencies.groupBy("frequency").count()
-        ahead = F.sum("count").over(Window.orderBy(frequency.desc())) - F.col("count")
-        reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
-        lowest, above = reachable.agg(F.min(frequency), F.max("ahead")).first()
-        ties = value_positions(frequencies.where(frequency == lowest), ["frequency"], "term")
-        admitted = ties.where(F.col("first") <= size - above).select("term", "frequency")
-        frequencies = frequencies.where(frequency > lowest).unionByName(admitted)
+    partitions = int(frequencies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions * size > MAX_SORTED_TERMS:
+        frequencies = _within_cut(materialize(frequencies), size)
     return frequencies.orderBy(F.desc("frequency"), "term").limit(size)
 
 
@@ -118,6 +114,19 @@ class Vocabulary:
         )
 
 
+def _within_cut(frequencies: DataFrame, size: int) -> DataFrame:
+    if frequencies.count() <= size:
+        return frequencies
+    frequency = F.col("frequency")
+    histogram = frequencies.groupBy("frequency").count()
+    ahead = F.sum("count").over(Window.orderBy(frequency.desc())) - F.col("count")
+    reachable = histogram.withColumn("ahead", ahead).where(F.col("ahead") < size)
+    lowest, above = reachable.agg(F.min(frequency), F.max("ahead")).first()
+    ties = value_positions(frequencies.where(frequency == lowest), ["frequency"], "term")
+    admitted = ties.where(F.col("first") <= size - above).select("term", "frequency")
+    return frequencies.where(frequency > lowest).unionByName(admitted)
+
+
 def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
     """What ``CountVectorizerModel.from_vocabulary`` builds, but with one call into the JVM.
 

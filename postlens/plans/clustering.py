@@ -21,7 +21,7 @@ from postlens.operators.vocabulary import Vocabulary, rank_terms
 from postlens.operators.words import count_words, with_word_ids
 from postlens.plans.model import CaptionModel
 from postlens.schema import ACCOUNT_ATTRIBUTES, PER_POST_COLUMNS, check_columns
-from postlens.sources.stores import Store
+from postlens.sources.stores import Store, overwrite_all
 from postlens.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -45,11 +45,13 @@ class Corpus:
         self.sample = self.vectorized.drop(FEATURES)
         self.points = as_points(self.vectorized)
 
-    def write_summaries(self, store: Store) -> None:
-        """Replace ``accounts``, ``sample_accounts`` and ``word_counts``."""
-        store.overwrite("accounts", distinct_accounts(self.posts))
-        store.overwrite("sample_accounts", distinct_accounts(self.sample))
-        store.overwrite("word_counts", with_word_ids(self.word_counts))
+    def summaries(self) -> dict[str, DataFrame]:
+        """The result tables that depend on no fit, by name."""
+        return {
+            "accounts": distinct_accounts(self.posts),
+            "sample_accounts": distinct_accounts(self.sample),
+            "word_counts": with_word_ids(self.word_counts),
+        }
 
     def cluster(self, k: int = CLUSTERS, seed: int = SEED) -> "Clustering":
         """Fit k-means to all sampled posts, those with an all-zero vector included."""
@@ -108,27 +110,25 @@ def run_clustering(
     whole, so a stopped run is repaired by running again.
 
     ``posts`` is a DataFrame or the name of a table in the store. ``verbose`` logs the centers and
-    scores. For ``word_rows``, see :func:`write_labels`.
+    scores. For ``word_rows``, see :func:`label_tables`.
     """
     check_k(k)
     corpus = Corpus(open_posts(store, posts), min_captions)
     clustering = corpus.cluster(k, seed)
-    corpus.write_summaries(store)
-    write_labels(store, clustering.labeled(), word_rows)
+    overwrite_all(store, corpus.summaries() | label_tables(clustering.labeled(), word_rows))
     if verbose:
         clustering.log_report()
     return clustering
 
 
-def write_labels(store: Store, labeled: DataFrame, word_rows: bool = False) -> None:
-    """Replace ``sample_posts`` and ``cluster_words``.
+def label_tables(labeled: DataFrame, word_rows: bool = False) -> dict[str, DataFrame]:
+    """The result tables ``sample_posts`` and ``cluster_words``, by name.
 
     With ``word_rows``, the latter has a row per cluster and word instead of two lists per cluster.
     That form holds any number of words.
     """
-    store.overwrite("sample_posts", labeled)
     profile = cluster_word_counts if word_rows else cluster_words
-    store.overwrite("cluster_words", profile(store.read("sample_posts")))
+    return {"sample_posts": labeled, "cluster_words": profile(labeled)}
 
 
 def stored_rows(store: Store) -> DataFrame:
@@ -175,8 +175,11 @@ def run_standalone(store: Store, posts: DataFrame | str = "posts") -> Clustering
     check_columns(posts, [], reserved=["tokens"])
     corpus = Corpus(posts)
     clustering = corpus.cluster()
-    store.overwrite("word_counts", corpus.word_counts.toDF("value", "word_count"))
-    store.overwrite("sample_posts", clustering.labeled(tokens=text.tokens("desc_image")))
+    tables = {
+        "word_counts": corpus.word_counts.toDF("value", "word_count"),
+        "sample_posts": clustering.labeled(tokens=text.tokens("desc_image")),
+    }
+    overwrite_all(store, tables)
     log_score(CLUSTERS, clustering.score)
     return clustering
 

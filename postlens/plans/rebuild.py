@@ -10,9 +10,9 @@ from postlens.defaults import CLUSTERS, MIN_CAPTIONS, SEED
 from postlens.operators.changes import is_delete
 from postlens.operators.ordering import top_per_group
 from postlens.operators.relations import carried_numbers
-from postlens.plans.clustering import Corpus, open_posts, write_labels
+from postlens.plans.clustering import Corpus, label_tables, open_posts
 from postlens.schema import POST_COLUMNS
-from postlens.sources.stores import Store
+from postlens.sources.stores import Store, overwrite_all
 from postlens.workspace import materialize
 
 
@@ -46,8 +46,7 @@ def run_rebuild(
     fitted = materialize(corpus.cluster(k, seed).labeled())
     numbers = carried_numbers(fitted.select("id", "cluster").join(old, "id"), k)
     labeled = fitted.withColumn("cluster", F.get(F.lit(numbers), "cluster"))
-    corpus.write_summaries(store)
-    write_labels(store, labeled)
+    overwrite_all(store, corpus.summaries() | label_tables(labeled))
 
     status = (
         F.when(F.isnull("old_cluster"), "entered")

@@ -15,7 +15,7 @@ from postlens.operators.scores import Score, score
 from postlens.plans.clustering import Clustering, Corpus, fit_report, log_score, open_posts
 from postlens.plans.model import CaptionModel
 from postlens.sources.batches import BatchTable
-from postlens.sources.stores import Store
+from postlens.sources.stores import Store, overwrite_all
 
 SCORE_SCHEMA = pa.schema({"k": pa.int32(), "wssse": pa.float64(), "silhouette": pa.float64()})
 REPORT_SCHEMA = "cluster int, term string, weight double, k int, wssse double, silhouette double"
@@ -65,9 +65,11 @@ def run_sweep(
         for k, _, result in fit_each_k(corpus, range(first_k, last_k + 1), seed)
     ]
     scores = corpus.posts.sparkSession.createDataFrame(pa.Table.from_pylist(rows, SCORE_SCHEMA))
-    corpus.write_summaries(store)
-    for table, measure in (("wsse", "wssse"), ("evaluator", "silhouette")):
-        store.overwrite(table, scores.select("k", measure).toDF("cluster", "value").coalesce(1))
+    score_tables = {
+        table: scores.select("k", measure).toDF("cluster", "value").coalesce(1)
+        for table, measure in (("wsse", "wssse"), ("evaluator", "silhouette"))
+    }
+    overwrite_all(store, corpus.summaries() | score_tables)
     return scores
 
 

@@ -15,7 +15,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-written centers refined by k-means, so clusters keep their number and meaning."""
     labeled, start = labeled_sample(spark, data_dir)
     with cached(as_points(labeled)) as points:
-        (fit,) = refine(points, [start.centers])
+        (fit,) = refine(points, [start.centers], min_gain=0)
     weights = fit.centers.to_table(start.vocabulary, posts=fit.counts).dropna(subset=["term"])
     return weights.withColumn("rounds", F.lit(fit.iterations))
 

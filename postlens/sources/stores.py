@@ -1,6 +1,7 @@
 """Named tables in a folder of Parquet files or in a relational database."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -118,6 +119,13 @@ class JdbcStore:
         return quote + name.replace(quote, quote * 2) + quote
 
 
+def overwrite_all(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several tables: side by side in a folder, else in turn to spare the connections."""
+    writers = len(tables) if isinstance(store, ParquetStore) else 1
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(store.overwrite, tables, tables.values()))
+
+
 def open_store(
     spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
 ) -> Store:

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 
 from postlens.functions.vectors import FEATURES
 from postlens.operators import centers as center_operators
-from postlens.operators import lloyd
+from postlens.operators import kmeans, lloyd
 from postlens.operators import points as point_operators
 from postlens.operators.centers import Centers, nearest_center
 from postlens.operators.clusterings import cluster_stability
@@ -83,10 +83,11 @@ def test_choosing_k_and_stability_see_a_few_distant_posts(spark, tmp_path):
     assert [len(set(run)) for run in zip(*(row.clusters for row in labelings))] == [8] * 5
 
 
-def test_a_fit_does_not_depend_on_partitioning(spark, small_dir, request):
+def test_a_fit_does_not_depend_on_partitioning(spark, small_dir, request, monkeypatch):
     posts = read(spark, small_dir)
     whole = Corpus(posts).cluster()
     request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(kmeans, "MAX_COLLECTED_LEADERS", 0)
     scattered = Corpus(posts.repartition(5)).cluster()
     assert [fit.corpus.points.rdd.getNumPartitions() for fit in (whole, scattered)] == [1, 8]
     assert np.array_equal(scattered.centers.weights, whole.centers.weights)

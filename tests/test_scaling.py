@@ -85,7 +85,8 @@ def test_a_lookup_too_large_to_broadcast_reads_the_facts_once(spark, small_dir,
     assert described.count("posts.parquet") == 1 and "SortMergeJoin" in described
 
 
-def test_a_tie_at_the_vocabulary_cut_is_settled_by_term(spark, as_if_large):
+def test_a_tie_at_the_vocabulary_cut_is_settled_by_term(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_SORTED_TERMS", 0)
     terms = spark.range(500).selectExpr("format_string('%03d', id) term", "id DIV 495 frequency")
     kept = [int(row.term) for row in vocabulary.most_frequent(terms, 105).collect()]
     assert kept == [*range(495, 500), *range(100)]

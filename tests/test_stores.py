@@ -75,12 +75,12 @@ def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkey
     assert database.read("things").count() == 5
 
 
-def test_a_run_reads_a_live_database_once(spark, database, store):
+def test_a_run_reads_a_live_database_once(spark, database):
     database.overwrite("posts", captions_of(spark, ["sky", "cat"] * 15))
     corpus = Corpus(database.read("posts"))
     database.overwrite("posts", captions_of(spark, []))
-    corpus.write_summaries(store)
-    assert store.read("accounts").count() == 1 and corpus.cluster(k=2).labeled().count() == 30
+    assert corpus.summaries()["accounts"].count() == 1
+    assert corpus.cluster(k=2).labeled().count() == 30
 
 
 @pytest.mark.parametrize(
