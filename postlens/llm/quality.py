@@ -65,7 +65,11 @@ class QualityModel:
         if not all(texts):
             odds = (populations[GOOD] + 1) / (populations[BAD] + 1)
             return cls((b"", b""), (0.0, 0.0, float(np.log(odds))))
-        return cls(_dictionaries(texts), _calibrate(_unseen_rates(texts), populations))
+        # The calibration carries over only if all dictionaries are built alike.
+        folds = range(CALIBRATION_FOLDS)
+        available = min(sum(map(len, kind)) for held in folds for kind in _without(texts, held))
+        calibration = _calibrate(_unseen_rates(texts, available), populations)
+        return cls(_dictionaries(texts, available), calibration)
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. Null and empty texts have rates of zero."""
@@ -83,9 +87,12 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
 
 
-def _dictionaries(kinds: Sequence[Sequence[bytes]]) -> tuple[bytes, ...]:
-    """A dictionary for each kind of text, all of one size so that none wins by size alone."""
-    available = min(sum(map(len, texts)) for texts in kinds)
+def _without(kinds: Sequence[Sequence[bytes]], held: int) -> list[list[bytes]]:
+    return [[t for n, t in enumerate(kind) if n % CALIBRATION_FOLDS != held] for kind in kinds]
+
+
+def _dictionaries(kinds: Sequence[Sequence[bytes]], available: int) -> tuple[bytes, ...]:
+    """A dictionary for each kind, all of one size that ``available`` bytes of text can fill."""
     if available < _MIN_TRAINING_BYTES:
         return tuple(b"".join(texts)[:available] for texts in kinds)
     size = min(DICTIONARY_BYTES, available // 4)
@@ -110,23 +117,36 @@ def _rates(dictionaries: Sequence[bytes], texts: Iterable[bytes]) -> np.ndarray:
     return np.reshape(rates, (-1, len(dictionaries)))
 
 
-def _unseen_rates(kinds: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
+def _unseen_rates(kinds: Sequence[Sequence[bytes]], available: int) -> list[np.ndarray]:
     """Per kind, each text's rates under the dictionaries of the other folds."""
     rates = [[] for _ in kinds]
     for held in range(CALIBRATION_FOLDS):
-        rest = [[t for n, t in enumerate(kind) if n % CALIBRATION_FOLDS != held] for kind in kinds]
-        dictionaries = _dictionaries(rest)
+        dictionaries = _dictionaries(_without(kinds, held), available)
         for texts, found in zip(kinds, rates):
             found.append(_rates(dictionaries, texts[held::CALIBRATION_FOLDS]))
     return [np.concatenate(found) for found in rates]
 
 
 def _calibrate(rates: Sequence[np.ndarray], populations: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, towards Platt's targets just inside 0 and 1."""
+    """Regress on the rates, towards Platt's targets just inside 0 and 1.
+
+    Shrinking under the good dictionary must never count against a text, nor shrinking under the bad
+    one for it. A rate whose weight comes out that way is left out.
+    """
     counts = np.array([len(values) for values in rates])
     targets = np.repeat([1, counts[GOOD] + 1] / (counts + 2), counts)
     weights = np.repeat(populations / populations.sum() / counts, counts)
     inputs = _with_ones(np.concatenate(rates))
+    while True:
+        line = _regress(inputs, targets, weights) * inputs.any(axis=0)
+        backwards = line * [1, -1, 0] < 0
+        if not backwards.any():
+            return tuple(line.tolist())
+        inputs[:, backwards] = 0
+
+
+def _regress(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression by damped Newton steps."""
 
     def loss(line: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
@@ -138,7 +158,7 @@ def _calibrate(rates: Sequence[np.ndarray], populations: np.ndarray) -> tuple[fl
         step = np.linalg.lstsq(curvature, inputs.T @ (weights * (targets - fitted)))[0]
         better = min((line + step / 2**halvings for halvings in range(8)), key=loss)
         if loss(better) > loss(line) - 1e-12:
-            return tuple(line.tolist())
+            return line
         line = better
 
 
