@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py /data/corpus /data/shards
 
 The folder holds ``documents`` and ``benchmark``. Each stage is a function of the session, the
-documents that the stage before it kept, and that folder.
+documents that the stage before it kept, and that folder. Stages read whole texts, pass any further
+columns through whatever their names, and turn an empty table into an empty one.
 """
 
 import argparse
