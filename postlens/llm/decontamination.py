@@ -53,8 +53,8 @@ def find_leaks(
     match exactly, and flags every text that has it. Lists are sorted and have no equal entries.
 
     Items without words match nothing, and null or empty texts have an empty list. Ids of either
-    table may be null or repeated. A benchmark of one block costs no shuffle; a larger one costs a
-    scan of the texts per block, and a join.
+    table may be null or repeated, either may be empty, and other columns pass through. A benchmark
+    of one block costs no shuffle; a larger one costs a scan of the texts per block, and a join.
     """
     if words_per_edit < 2:
         raise ValueError("words_per_edit must be at least 2")

@@ -71,7 +71,8 @@ class LanguageModel:
 
         The score is the best language's share of all positive regression outputs; ties go to the
         first language by code point. A null text or one without a letter is ``und`` with score 0,
-        and so is every text if nothing was learned.
+        and so is every text if nothing was learned. Rows are judged one by one, so repeated rows,
+        null ids and an empty table need no care. Other columns pass through.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

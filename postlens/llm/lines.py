@@ -46,6 +46,7 @@ def drop_repeated_lines(
 
     Blank lines always stay. A null text stays null and has no lines. Rows with the same id and text
     are one document and each get its result; among different texts of one id, a hash decides.
+    Lines may be of any length. Other columns pass through, and an empty table stays empty.
     """
     if not 0 <= max_edits < min_fuzzy_length:
         raise ValueError("max_edits must be at least 0 and below min_fuzzy_length")
@@ -191,5 +192,5 @@ def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
     later = classed.join(stored(firsts, "first-lines"), "root").where("place != first")
     kept_in = F.when(~F.col("first.unnamed"), F.col("first.doc")).alias("kept_in")
     kept_at = F.col("first.position").alias("kept_at")
-    removed = F.sort_array(F.collect_list(F.struct("place.position", kept_in, kept_at)))
+    removed = F.sort_array(F.collect_set(F.struct("place.position", kept_in, kept_at)))
     return later.groupBy(*(f"place.{name}" for name in ROW_KEY)).agg(removed.alias("removed"))

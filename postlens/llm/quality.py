@@ -72,7 +72,10 @@ class QualityModel:
         return cls(_dictionaries(texts, available), calibration)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is good. Null and empty texts have rates of zero."""
+        """The probability that a whole text, of any length, is good.
+
+        Null and empty texts have rates of zero. Nothing else of a row counts, so equal texts tie.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:

@@ -109,6 +109,7 @@ def find_secrets(text: Column, reach: int = REACH) -> Column:
     Positions count code points, the end excluded; findings are in order of start and then of
     :data:`KINDS`. Base findings may overlap one another. A weak candidate that lies inside a base
     finding of its role adds nothing and is left out. A null or empty text has an empty list.
+    Nothing else of a row counts, and a text of any length is scanned to its end.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

@@ -53,7 +53,8 @@ def assign_shards(
 
     The result depends on the rows, not on their order or partitioning. Ids may be null. Rows that
     agree in id, size and dimensions share a shard and have a slot each. Shards stay empty if there
-    are too few rows, or if single rows are larger than a shard.
+    are too few rows, or if single rows are larger than a shard. Other columns pass through, and an
+    empty table stays empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive size or number of shards")

@@ -110,6 +110,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     least id that links lead to. Rows with a null id link like any other; their component's id is
     null only if it has no other. Texts without words form one group. Other columns are ignored.
+    A text of any length is hashed whole, and an empty table has no groups.
     """
     members = _members(docs, shingle_words, max_distance)
     names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

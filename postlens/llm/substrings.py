@@ -60,7 +60,8 @@ def drop_repeated_passages(
     result.
 
     Adds ``n_words``, ``n_removed`` and ``removed_spans`` (word positions from 0, end exclusive).
-    A null text stays null and has no words. Ids may be null or repeated.
+    A null text stays null and has no words. Ids may be null or repeated, and texts of any length.
+    Other columns pass through, and an empty table stays empty.
     """
     if not 1 <= period <= min(window_words, MAX_PERIOD):
         raise ValueError(f"the period must be from 1 to the window's length, at most {MAX_PERIOD}")
@@ -107,7 +108,7 @@ def _matches(docs: DataFrame, passages: Callable) -> DataFrame:
     by_hash = hashed.repartition("high").sortWithinPartitions("high", "low", *_PLACE)
     judged = by_hash.mapInArrow(_judge, _JUDGED).repartition(*ROW_KEY)
     starts = [
-        F.collect_list(F.when(F.col(flag), F.col("start"))).alias(name)
+        F.collect_set(F.when(F.col(flag), F.col("start"))).alias(name)
         for flag, name in (("repeated", "repeated"), ("variant", "variants"))
     ]
     return stored(judged.groupBy(*ROW_KEY).agg(*starts), "matches")

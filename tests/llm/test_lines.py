@@ -69,11 +69,13 @@ def test_odd_rows_keep_their_text_and_later_copies_lose_it(spark, as_if_large):
     long_line = odd[-1][1]
     copies = [
         corpus.document(2**62 + 1, f"own\n!{long_line[:-1]}"),
-        corpus.document(None, "12 34 ...\n\n12 34 ..."),
+        *[corpus.document(None, "12 34 ...\n\n12 34 ...")] * 2,
     ]
     docs = corpus.with_clashes(corpus.frame(spark, odd + copies))
     result = drop_repeated_lines(docs).collect()
-    expected = [(*row[:2], 0) for row in odd] + [(2**62 + 1, "own", 1), (None, "", 2)]
+    expected = [(*row[:2], 0) for row in odd] + [
+        (2**62 + 1, "own", 1), (None, "", 2), (None, "", 2)
+    ]
     assert Counter((*row[:2], len(row.removed_lines)) for row in result) == Counter(expected)
     assert {row.n_lines for row in result if row.text is None} == {0}
     assert corpus.clashes_survive(result)
