@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
+from postlens.functions.text import WHITESPACE
 from postlens.llm.tables import ROW_KEY, row_key, spare_name, stored, sum_before, with_offset
 
 BLOCK_WORDS = 2_048
@@ -68,7 +69,9 @@ class Mixture:
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII whitespace; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
+    # One byte is left of each word. Spark's regexp_count would first make an object of each.
+    tally = F.regexp_replace(F.ltrim(text, F.lit(WHITESPACE)), r"\S+\s*", "x")
+    return F.zeroifnull(F.octet_length(tally)).cast("long")
 
 
 def repeating_weights(weights: Sequence[float]) -> Column:
