@@ -94,10 +94,10 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grown_shard`` is for layouts that can add a shard in place, which one balanced by bytes
     cannot.
     """
-    return assign_shards(read(spark, data_dir), SHARDS).select(
+    measures = {"size": row_bytes(F.col("text")), "text_crc32": F.crc32("text")}
+    return assign_shards(read(spark, data_dir).withColumns(measures), SHARDS).select(
         "doc_id",
-        row_bytes(F.col("text")).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        *measures,
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
