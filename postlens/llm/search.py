@@ -25,6 +25,9 @@ NEIGHBORS = 10
 BLOCK_CODES = 1 << 20
 BLOCK_QUERIES = 1 << 14
 
+# With more tiles than this, a task searches several in turn.
+MAX_TASKS = 1 << 16
+
 _MATCHES = pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.int32()})
 
 
@@ -67,9 +70,13 @@ def nearest_codes(
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_block(block, asked, k)
 
-    tile = ("code_block", "query_block", "width")
-    indexed = _dealt(codes, "code_block", code_blocks, "query_block", query_blocks).groupBy(*tile)
-    probing = _dealt(queries, "query_block", query_blocks, "code_block", code_blocks).groupBy(*tile)
+    # A tile is few bytes and much work, so its partitions must not be merged by size.
+    tile, tasks = ("code_block", "query_block", "width"), min(code_blocks * query_blocks, MAX_TASKS)
+    sides = [
+        _dealt(codes, "code_block", code_blocks, "query_block", query_blocks),
+        _dealt(queries, "query_block", query_blocks, "code_block", code_blocks),
+    ]
+    indexed, probing = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
     matches = indexed.cogroup(probing).applyInArrow(
         search, "query_id long, neighbor_id long, distance int"
     )
