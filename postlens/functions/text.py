@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\f\r"
 
 # What cleaning deletes: everything but ASCII letters and whitespace. This equals [^a-zA-Z\s], which
-# Java 17 matches over ten times slower when several threads run it.
+# Java 17 matched twice as slowly on four threads, and over ten times as slowly on eight.
 NON_LETTERS = r"[^\p{Alpha}\s]"
 
 # In cleaned text, a word runs from the first to the last letter between two spaces.
