@@ -6,6 +6,7 @@ been seen, so the search stops as soon as its k-th best verified distance is at
 
 The codes are dealt into blocks that each fit a task, as are the queries. Every block of codes is
 indexed and searched for every block of queries, and only the k best of each come out to be merged.
+Equal codes cost no more than k of them, and equal queries share one search.
 """
 
 from functools import cache
@@ -14,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ class MultiIndex:
     """The hash tables over one block of codes, given as a matrix with a row of bytes per code."""
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
+        self._codes = _words(codes)
         bits = 8 * codes.shape[1]
         # Segments of log2(codes) bits put about one code in each bucket.
         segments = ceil(bits / max(len(codes).bit_length() - 1, 1))
@@ -112,18 +114,22 @@ class MultiIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Rows and distances of the k nearest to a code and its segments; first rows win ties."""
         rows = distances = np.empty(0, dtype=np.int64)
-        visited = []
+        query, k, visited = _words(code[None]), min(k, len(self._codes)), []
         for covered in count():
             radius, segment = divmod(covered, len(self._tables))
             flips = _flips(len(self._bits[segment]), radius)
             found = self._lookup(segment, values[segment] ^ flips)
             visited.append(found := found[~self._seen[found]])
             self._seen[found] = True
-            verified = np.bitwise_count(self._codes[found] ^ code).sum(axis=1, dtype=np.int64)
+            differing = np.bitwise_count(self._codes.take(found, axis=0) ^ query)
+            verified = differing.sum(axis=1, dtype=np.int64)
+            if len(rows) == k:
+                contending = verified <= distances[-1]
+                found, verified = found[contending], verified[contending]
             rows, distances = np.append(rows, found), np.append(distances, verified)
             best = np.argsort(distances * len(self._codes) + rows)[:k]
             rows, distances = rows[best], distances[best]
-            if len(rows) == min(k, len(self._codes)) and distances[-1] <= covered:
+            if len(rows) == k and distances[-1] <= covered:
                 self._seen[np.concatenate(visited)] = False
                 return rows, distances
 
@@ -134,6 +140,11 @@ class MultiIndex:
         return rows[np.arange(len(shifts)) + shifts]
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Rows of bytes as rows of 64-bit words, padded with zeros."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
 @cache
 def _flips(width: int, radius: int) -> np.ndarray:
     return np.flatnonzero(np.bitwise_count(np.arange(1 << width)) == radius)
@@ -158,15 +169,22 @@ def _dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int
 def _search_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if not (len(block) and len(queries)):
         return _MATCHES.empty_table()
-    block = block.sort_by("id")
-    index, asked = MultiIndex(_matrix(block)), _matrix(queries)
-    rows, distances = zip(
-        *(index.nearest(*query, k) for query in zip(asked, index.segments(asked)))
-    )
+    block = _first_copies(block, k).sort_by("id")
+    distinct = queries["code"].combine_chunks().dictionary_encode()
+    index, asked = MultiIndex(_matrix(block["code"])), _matrix(distinct.dictionary)
+    found = np.array([index.nearest(*query, k) for query in zip(asked, index.segments(asked))])
+    rows, distances = found[distinct.indices.to_numpy()].swapaxes(0, 1).reshape(2, -1)
     query_ids = np.repeat(queries["id"].to_numpy(), min(k, len(block)))
-    neighbor_ids = block["id"].take(np.concatenate(rows))
-    return pa.table([query_ids, neighbor_ids, np.concatenate(distances)], schema=_MATCHES)
+    return pa.table([query_ids, block["id"].take(rows), distances], schema=_MATCHES)
+
+
+def _first_copies(block: pa.Table, k: int) -> pa.Table:
+    """The k least ids of each code. They win every tie with its other copies."""
+    ordered = block.sort_by([("code", "ascending"), ("id", "ascending")])
+    outranked = pc.equal(ordered["code"][k:], ordered["code"][: max(len(ordered) - k, 0)])
+    return pa.concat_tables([ordered[:k], ordered[k:].filter(pc.invert(outranked))])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["code"].to_numpy()), np.uint8).reshape(len(rows), -1)
+def _matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    joined = b"".join(codes.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(codes), -1)

@@ -53,6 +53,13 @@ def test_blocks_a_hot_code_and_odd_rows(spark, as_if_large):
     assert nearest_codes(tables[0], tables[1].limit(0)).collect() == []
 
 
+def test_many_copies_of_few_codes_rank_by_id(spark):
+    codes = [(n, bytes([n % 3, 0 if n > 4 else n])) for n in reversed(range(900))]
+    table = spark.createDataFrame(codes, "id long, code binary")
+    found = nearest_codes(table, table.where("id < 12"), k=4)
+    assert sorted(found.collect()) == plain_search(codes, codes[-12:], 4)
+
+
 def test_only_positive_components_set_a_bit(spark):
     rows = [([1.0, 0.0, None, float("nan"), -2.0, 3.0, 0.0, 0.0, 5.0],), ([],), (None,)]
     codes = spark.createDataFrame(rows, "vector array<float>").select(sign_code(F.col("vector")))
