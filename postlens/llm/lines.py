@@ -1,24 +1,23 @@
 """Removing lines that repeat, exactly or nearly, by a segment-partition edit join.
 
-Cut a line into one more segment than edits are allowed: a line that close to it holds one of the
-segments unchanged, near the same place (Pass-Join; Li et al., 2011). Segments are indexed by line
-length and number, and each line probes that index with the few substrings that could be such a
-segment. The join moves hashes only. Text is fetched for the lines that meet another, and those are
-verified by a banded bit-parallel edit distance.
+Every line probes the index of :mod:`postlens.llm.segments`. The join moves hashes only. Text is
+fetched for the lines that meet another, and those are verified by a banded bit-parallel edit
+distance.
 """
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from postlens.llm.components import Forest, connected_components
 from postlens.llm.edit_distance import within_edits
+from postlens.llm.segments import probe_keys, split_crowded
 from postlens.llm.tables import ROW_KEY, attach, row_key, spare_name, stored
 from postlens.llm.tiles import candidates, tiled, whole_tiles
 
@@ -31,6 +30,9 @@ MIN_FUZZY_LENGTH = 20
 SLICE_LINES = 1_024
 SLICE_BYTES = 4 << 20
 
+# A bucket that fills more slices than this is first split by further segments.
+CROWDED_SLICES = 4
+
 _HISTOGRAM_BINS = 32
 
 
@@ -67,26 +69,6 @@ def drop_repeated_lines(
     return joined.withColumn(parts, _split(F.col("text"))).withColumns(results).drop(parts, removed)
 
 
-@lru_cache(maxsize=16_384)
-def probes(length: int, max_edits: int, min_length: int) -> list[tuple[int, int, int]]:
-    """``(start, end, index)`` of the substrings that a line looks up, its own segments first.
-
-    ``index`` names a segment number of lines that are as long or shorter. Some unchanged segment
-    has no more edits before it than segments, nor after it, which limits how far it can have moved.
-    """
-    segments = max_edits + 1
-    own, moved = [], []
-    for other in range(max(min_length, length - max_edits), length + 1):
-        surplus = length - other
-        for number in range(segments):
-            start, end = other * number // segments, other * (number + 1) // segments
-            later = max_edits - number
-            for shift in range(max(-number, surplus - later), min(number, surplus + later) + 1):
-                probe = (start + shift, end + shift, other * segments + number)
-                (moved if surplus or shift else own).append(probe)
-    return own + moved
-
-
 def _split(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -111,8 +93,7 @@ def _hashed(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
             for line in batch["line"].to_numpy(zero_copy_only=False):
                 if line not in known:
                     known[line] = xxh3_128_digest(line.encode())
-                    for start, end, index in probes(len(line), max_edits, min_length):
-                        keys.append(xxh3_64_intdigest(line[start:end].encode(), index))
+                    keys.extend(probe_keys(line, max_edits, min_length))
                 digests.append(known[line])
                 borders.append(len(keys))
             key_lists = pa.ListArray.from_arrays(borders, np.frombuffer(keys, np.int64))
@@ -145,8 +126,8 @@ def _links(lines: DataFrame, meetings: DataFrame, max_edits: int) -> DataFrame:
     """Enough links between the digests of lines to connect all that are close."""
     texts = lines.groupBy("tag").agg(F.collect_set("line").alias("line"))
     met = texts.join(meetings, "tag").withColumn("line", F.explode("line"))
-    entries = stored(met, "line-candidates")
     load = F.least(F.lit(1.0), 1 / SLICE_LINES + F.octet_length("line") / SLICE_BYTES)
+    entries = split_crowded(stored(met, "line-candidates"), load / CROWDED_SLICES, max_edits)
     verify = partial(_link_tiles, max_edits)
     return tiled(entries, "tag", load).mapInArrow(verify, "node binary, parent binary")
 

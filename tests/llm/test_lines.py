@@ -1,14 +1,16 @@
 """Line deduplication against the edit distance of every pair of lines."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postlens.llm import lines, queries
-from postlens.llm.lines import drop_repeated_lines, probes
+from postlens.llm.lines import drop_repeated_lines
+from postlens.llm.segments import probe_keys, probes, rests, split_crowded
 from tests.llm import corpus
 
 
@@ -48,6 +50,44 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_other(line, edits
     assert segments & {(longer[a:b], n) for a, b, n in probes(len(longer), edits, 5)}
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abc", min_size=3, max_size=30), st.integers(0, 4), st.randoms())
+def test_close_lines_stay_close_without_some_shared_segment(line, edits, chance):
+    shorter, longer = sorted([line, edited(chance, line, edits)], key=len)
+    assert any(
+        corpus.edit_distances(a, b)[-1] <= edits
+        for key in probe_keys(shorter, edits, parent=-7)[: edits + 1]
+        for a in rests(shorter, key, -7, 0, 0, edits)
+        for b in rests(longer, key, -7, 0, 0, edits)
+    )
+
+
+def test_lines_of_one_template_end_in_small_buckets_with_their_near_copies(spark):
+    chance = random.Random(5)
+    templates = [
+        "This message was sent from the mailing list under the reference {0}",
+        "{0} wrote the following message to the list, in reply to {1}",
+    ]
+    originals = [
+        template.format(chance.randbytes(6).hex(), chance.randbytes(6).hex())
+        for template in templates * 300
+    ]
+    copies = [line[:-3] + "é" + line[-3:] for line in originals]
+    rows = [
+        (key - (key >> 63 << 64), tag, line, number <= 2)
+        for tag, line in enumerate(originals + copies)
+        for number, key in enumerate(probe_keys(line, 2))
+    ]
+    entries = spark.createDataFrame(rows, "key long, tag long, line string, indexed boolean")
+    split = split_crowded(entries, F.lit(1 / 50), 2).collect()
+    assert max(Counter(row.key for row in split).values()) <= 50
+    keys = defaultdict(set)
+    for row in split:
+        if row.indexed or "é" in row.line:
+            keys[row.line].add(row.key)
+    assert all(keys[line] & keys[copy] for line, copy in zip(originals, copies))
+
+
 @pytest.mark.parametrize(
     ("max_edits", "min_length", "tile"), [(2, 20, 1_024), (3, 4, 3), (0, 1, 9)]
 )
