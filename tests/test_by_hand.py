@@ -3,12 +3,26 @@
 from datetime import date
 from math import log
 
+import numpy as np
 import pytest
 
-from postlens.operators import accounts, audience, changes, profiles, relations, scores, words
+from postlens.operators import (
+    accounts,
+    audience,
+    changes,
+    coverage,
+    profiles,
+    relations,
+    scores,
+    words,
+)
+from postlens.operators.centers import Centers
+from postlens.operators.vocabulary import Vocabulary
 from postlens.plans.index import build_index, search_index
 from tests.tables import captions_of, changes_of, posts_of, time
 
+TWO_CENTERS = Centers.numbered(list(np.eye(2)))
+
 
 def test_an_attribute_that_changes_back_starts_a_third_version(spark):
     rows = [(n, "ann", time(n), lang) for n, lang in enumerate(["en", "en", "de", "en"])]
@@ -111,3 +125,111 @@ def test_a_search_adds_the_weights_of_equal_words_and_reads_only_theirs(spark, s
     assert found.collect() == [(7, 1, 0, pytest.approx(score))]
     found.explain("formatted")
     assert "In(word, [absent,sky])" in capsys.readouterr().out
+
+
+def test_a_tie_for_a_users_main_cluster_goes_to_the_lower_number(spark):
+    rows = [("ann", 2), ("ann", 1), ("bob", 0), ("bob", 3), ("bob", 3), ("bob", 3)]
+    mix = audience.user_cluster_mix(spark.createDataFrame(rows, ["username", "cluster"]))
+    assert sorted(mix.collect()) == [
+        ("ann", 1, 1, 0.5, True),
+        ("ann", 2, 1, 0.5, False),
+        ("bob", 0, 1, 0.25, False),
+        ("bob", 3, 3, 0.75, True),
+    ]
+
+
+def test_a_month_without_posts_has_zeros_and_no_share(spark):
+    rows = [(0, "ann", time(0)), (0, "ann", time(30.9)), (1, "bob", time(60)), (1, "bob", None)]
+    labeled = posts_of(spark, rows, "id username created_at").withColumnRenamed("id", "cluster")
+    assert sorted(audience.cluster_trend(labeled, TWO_CENTERS).collect()) == [
+        (date(2024, 1, 1), 0, 2, 1, 1.0, None),
+        (date(2024, 1, 1), 1, 0, 0, 0.0, None),
+        (date(2024, 2, 1), 0, 0, 0, None, -2),
+        (date(2024, 2, 1), 1, 0, 0, None, 0),
+        (date(2024, 3, 1), 0, 0, 0, 0.0, 0),
+        (date(2024, 3, 1), 1, 1, 1, 1.0, 1),
+    ]
+
+
+def test_drift_shows_a_cluster_that_only_new_posts_fill(spark):
+    old, new = (
+        spark.createDataFrame(rows, "cluster int, sq_distance double")
+        for rows in ([(0, 1.0), (0, 3.0)], [(0, 5.0), (1, 1.0), (1, 2.0), (1, 6.0)])
+    )
+    assert sorted(audience.cluster_drift(old, new, TWO_CENTERS).collect()) == [
+        (0, 2, 1, 1.0, 0.25, 2.0, 5.0),
+        (1, 0, 3, 0.0, 0.75, None, 3.0),
+    ]
+
+
+def test_a_word_stays_in_the_sample_as_long_as_one_of_its_users(spark):
+    posts = posts_of(spark, [(1, "ann", "sky cat"), (2, "ann", " "), (3, "bob", "sky dog")])
+    assert coverage.threshold_sweep(posts, [1, 2, 3]).collect() == [
+        (1, 2, 2, 3),
+        (2, 1, 1, 2),
+        (3, 0, 0, 0),
+    ]
+
+
+def test_the_funnel_gives_each_post_its_first_reason(spark):
+    rows = [(None, "sky"), (None, None), ("bob", "sky"), ("bob", None)]
+    rows += [("ann", caption) for caption in (None, " ", "sky,", "sky", "Sky sea")]
+    posts = posts_of(spark, rows, "username desc_image")
+    assert coverage.sample_funnel(posts, min_captions=2).collect() == [
+        ("no_username", 2, 0),
+        ("inactive_user", 2, 1),
+        ("null_caption", 1, 1),
+        ("blank_caption", 1, 1),
+        ("zero_vector", 1, 1),
+        ("usable", 2, 1),
+    ]
+
+
+def test_cleaning_recovers_a_token_with_a_comma_but_not_a_number(spark):
+    sample = captions_of(spark, ["Sky, sky, sea", "sky, 42"])
+    assert sorted(coverage.ignored_tokens(sample, Vocabulary.of_sample(sample)).collect()) == [
+        ("42", 1, 1, "", False),
+        ("sky,", 3, 2, "sky", True),
+    ]
+
+
+def test_a_post_delivered_twice_adds_its_new_words_once(spark):
+    rows = [*[(1, "ann", "sky cat cat", time(5))] * 2, (2, None, "Cat!", time(3))]
+    arrivals = posts_of(spark, rows, "id username desc_image created_at")
+    unknown = words.unknown_words(arrivals, words.count_words(captions_of(spark, ["sky"])))
+    assert unknown.toArrow().to_pylist() == [
+        {"word": "cat", "occurrences": 3, "users": 1, "first_seen": time(3)}
+    ]
+
+
+def test_a_post_without_terms_still_lowers_its_clusters_mean(spark):
+    rows = [(0, "sky sky sea"), (0, "42"), (1, "sea")]
+    posts = spark.createDataFrame(rows, ["cluster", "desc_image"])
+    vocabulary = Vocabulary.of_sample(posts)
+    assert sorted(profiles.cluster_means(vocabulary.vectorize(posts), vocabulary).collect()) == [
+        (0, "sea", 0.5, 2),
+        (0, "sky", 1.0, 2),
+        (1, "sea", 1.0, 1),
+    ]
+
+
+def test_a_cluster_counts_the_empty_word_between_two_spaces(spark):
+    labeled = spark.createDataFrame([(0, "Sky  sky!"), (1, "T-shirt")], ["cluster", "desc_image"])
+    counts = profiles.cluster_word_counts(labeled)
+    assert sorted(counts.collect()) == [(0, "", 1), (0, "sky", 2), (1, "tshirt", 1)]
+
+
+def test_of_two_equally_typical_captions_the_repeated_one_comes_first(spark):
+    rows = [(0, 1, "sea", 1.0), (0, 3, "sky", 1.0), (0, 2, "sky", 1.0), (0, 4, "cat", 2.0)]
+    labeled = spark.createDataFrame(rows, ["cluster", "id", "desc_image", "sq_distance"])
+    assert sorted(profiles.cluster_exemplars(labeled, 2).collect()) == [
+        (0, 1, 2, "sky", 2, 1.0),
+        (0, 2, 1, "sea", 1, 1.0),
+    ]
+
+
+def test_only_the_last_change_of_a_post_moves_the_word_counts(spark):
+    posts = captions_of(spark, ["sky sea sea", "cat"])
+    edits = [(3, "update", 0, "ann", "sky dog"), (2, "delete", 0), (1, "update", 0, "ann", "owl")]
+    delta = changes.sample_delta(posts, changes_of(spark, edits + edits[:1]), min_captions=2)
+    assert sorted(changes.word_count_delta(delta).collect()) == [("dog", 1), ("sea", -2)]
