@@ -25,6 +25,9 @@ from postlens.llm.tables import stored
 # fields gains nothing at once, but leaves a shorter rest for the next split.
 MAX_GROWTH = 1.1
 
+# A split that adds more pairs pays from about this many lines per squared character of length.
+DETOUR_LINES = 16
+
 # A task cuts about this many bytes of lines at a time.
 CUTTING_BYTES = 4 << 20
 
@@ -73,8 +76,11 @@ def split_crowded(entries: DataFrame, load: Column, max_edits: int) -> DataFrame
     """Replace each bucket whose ``load`` adds up to more than 1 by finer ones, again and again.
 
     Entries are ``(key, tag, line, indexed)``, where ``indexed`` says that the key is one of the
-    line's own segments. Lines within ``max_edits`` edits still meet afterwards. A bucket stays as
-    it is if splitting would add pairs, as when each line departs from one text in another place.
+    line's own segments. Lines within ``max_edits`` edits still meet afterwards.
+
+    Where lines depart from one text in different places, a split adds pairs before later ones
+    remove them. The cost of that detour per line depends only on its length, so a bucket takes it
+    once it is large enough, and else stays as it is.
     """
     settled = []
     entries = entries.withColumns({"rest": F.col("line"), "parent": F.lit(0).cast("long")})
@@ -155,6 +161,8 @@ def _worthwhile(crowded: DataFrame, finer: DataFrame) -> tuple[DataFrame, DataFr
     )
     children = stored(buckets.where("indexed AND size > 1"), "finer-buckets")
     pairs = children.groupBy("parent").agg(F.sum(F.pow("size", 2))).toDF("key", "pairs")
-    affordable = F.zeroifnull("pairs") <= MAX_GROWTH * F.pow("crowd", 2)
-    replaced = stored(crowded.join(pairs, "key", "left").where(affordable).select("key"), "splits")
+    pays_now = F.zeroifnull("pairs") <= MAX_GROWTH * F.pow("crowd", 2)
+    pays_later = F.col("crowd") > DETOUR_LINES * F.pow("shortest", 2)
+    paying = crowded.join(pairs, "key", "left").where(pays_now | pays_later)
+    replaced = stored(paying.select("key"), "splits")
     return replaced, children.join(replaced.toDF("parent"), "parent").select("key")

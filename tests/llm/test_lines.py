@@ -104,6 +104,18 @@ def test_classes_of_lines_match_all_pairs(spark, monkeypatch, max_edits, min_len
     assert found == plain_dedup(rows, max_edits, min_length)
 
 
+def test_a_crowded_template_with_typos_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SLICE_LINES", 16)
+    monkeypatch.setattr("postlens.llm.segments.DETOUR_LINES", 0)
+    chance = random.Random(8)
+    pool = ["Order id " + "".join(chance.choices("0123456789", k=6)) for _ in range(110)]
+    pool += [edited(chance, line, chance.randint(1, 3)) for line in pool[:40]]
+    rows = corpus.numbered(pool)
+    result = drop_repeated_lines(corpus.frame(spark, rows), min_fuzzy_length=10).collect()
+    found = sorted((row.doc_id, row.text, row.removed_lines) for row in result)
+    assert found == plain_dedup(rows, 2, 10)
+
+
 def test_odd_rows_keep_their_text_and_later_copies_lose_it(spark, as_if_large):
     odd = corpus.odd_documents()
     long_line = odd[-1][1]
