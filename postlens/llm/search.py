@@ -4,13 +4,16 @@ A code is cut into ``m`` segments, each with a hash table. A search probes the t
 time one bit further from the query's segment. After step ``t`` every code within ``t`` bits has
 been seen, so the search stops as soon as its k-th best verified distance is at most ``t``.
 
-The codes are dealt into blocks that each fit a task, as are the queries. Every block of codes is
-indexed and searched for every block of queries, and only the k best of each come out to be merged.
+The codes are dealt into blocks that each fit a task, as are the queries, and every block of codes
+is indexed and searched for every block of queries. That happens in *waves* of ever more blocks. A
+query takes its k-th best match so far into the next wave, whose blocks search no further and report
+only better ones. So its radius and its matches shrink as more of the table has been seen.
 Equal codes cost no more than k of them, and equal queries share one search.
 """
 
+from collections.abc import Iterator
 from functools import cache
-from itertools import count
+from itertools import count, pairwise
 from math import ceil
 
 import numpy as np
@@ -18,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlens.llm.tables import stored
 from postlens.operators.ordering import top_per_group
@@ -27,6 +31,12 @@ NEIGHBORS = 10
 BLOCK_CODES = 1 << 20
 BLOCK_QUERIES = 1 << 14
 
+# Each wave multiplies the number of blocks searched by this much.
+WAVE_GROWTH = 8
+
+# A task looks up about this many buckets, and verifies about this many codes, at a time.
+STEP = 1 << 16
+
 # With more tiles than this, a task searches several in turn.
 MAX_TASKS = 1 << 16
 
@@ -65,24 +75,19 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     codes, queries = _usable(codes), _usable(queries)
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    code_blocks = max(ceil(codes.count() / block_codes), cores)
     query_blocks = max(ceil(queries.count() / block_queries), 1)
-
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_block(block, asked, k)
-
-    # A tile is few bytes and much work, so its partitions must not be merged by size.
-    tile, tasks = ("code_block", "query_block", "width"), min(code_blocks * query_blocks, MAX_TASKS)
-    sides = [
-        _dealt(codes, "code_block", code_blocks, "query_block", query_blocks),
-        _dealt(queries, "query_block", query_blocks, "code_block", code_blocks),
-    ]
-    indexed, probing = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
-    matches = indexed.cogroup(probing).applyInArrow(
-        search, "query_id long, neighbor_id long, distance int"
-    )
-    best = top_per_group(matches, ["query_id"], ["distance", "neighbor_id"], k)
+    first_wave = ceil(codes.sparkSession.sparkContext.defaultParallelism / query_blocks)
+    code_blocks = max(ceil(codes.count() / block_codes), first_wave)
+    codes = codes.withColumn("code_block", _block(code_blocks))
+    queries = queries.withColumn("query_block", _block(query_blocks))
+
+    unbounded = {"reach": 8 * F.length("code"), "rival": F.lit(None).cast("long")}
+    wave = range(first_wave)
+    best = _ranked(_search(codes, queries.withColumns(unbounded), wave, query_blocks, k), k)
+    while wave := range(wave.stop, min(wave.stop * WAVE_GROWTH, code_blocks)):
+        best = stored(best, "nearest")
+        better = _search(codes, _bounded(queries, best, k), wave, query_blocks, k)
+        best = _ranked(best.drop("rank").union(better), k)
     return best.select("query_id", "rank", "neighbor_id", "distance")
 
 
@@ -90,59 +95,86 @@ class MultiIndex:
     """The hash tables over one block of codes, given as a matrix with a row of bytes per code."""
 
     def __init__(self, codes: np.ndarray):
-        self._codes = _words(codes)
+        self._count, self._words = len(codes), _words(codes)
         bits = 8 * codes.shape[1]
         # Segments of log2(codes) bits put about one code in each bucket.
         segments = ceil(bits / max(len(codes).bit_length() - 1, 1))
         self._bits = np.array_split(np.arange(bits), segments)
         self._tables = []
-        for positions, values in zip(self._bits, self.segments(codes).T):
-            sizes = np.bincount(values, minlength=1 << len(positions))
-            self._tables.append((np.argsort(values), np.append(0, np.cumsum(sizes))))
-        self._seen = np.zeros(len(codes), dtype=bool)
-
-    def segments(self, codes: np.ndarray) -> np.ndarray:
-        """The value of every segment of every code."""
-        values = np.zeros((len(codes), len(self._bits)), dtype=np.int64)
-        for segment, positions in enumerate(self._bits):
-            for bit in positions.tolist():
-                values[:, segment] = values[:, segment] * 2 + (codes[:, bit // 8] >> bit % 8 & 1)
-        return values
+        for positions, values in zip(self._bits, self._segments(codes)):
+            borders = np.append(0, np.bincount(values, minlength=1 << len(positions)).cumsum())
+            self._tables.append((np.argsort(values).astype(np.int32), borders.astype(np.int32)))
 
     def nearest(
-        self, code: np.ndarray, values: np.ndarray, k: int
+        self, queries: np.ndarray, k: int, reach: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the k nearest to a code and its segments; first rows win ties."""
-        rows = distances = np.empty(0, dtype=np.int64)
-        query, k, visited = _words(code[None]), min(k, len(self._codes)), []
+        """Per query, the rows and distances of its k nearest codes; first rows win ties.
+
+        Each query looks no further than its ``reach``. Places left empty have a distance beyond it.
+        """
+        words, values = _words(queries), list(self._segments(queries))
+        # A match is one number, distance * count + row, so that matches compare as they rank.
+        best = np.outer(reach.astype(np.int64) + 1, np.full(k, self._count))
+        waiting = np.arange(len(queries))
         for covered in count():
             radius, segment = divmod(covered, len(self._tables))
-            flips = _flips(len(self._bits[segment]), radius)
-            found = self._lookup(segment, values[segment] ^ flips)
-            visited.append(found := found[~self._seen[found]])
-            self._seen[found] = True
-            differing = np.bitwise_count(self._codes.take(found, axis=0) ^ query)
-            verified = differing.sum(axis=1, dtype=np.int64)
-            if len(rows) == k:
-                contending = verified <= distances[-1]
-                found, verified = found[contending], verified[contending]
-            rows, distances = np.append(rows, found), np.append(distances, verified)
-            best = np.argsort(distances * len(self._codes) + rows)[:k]
-            rows, distances = rows[best], distances[best]
-            if len(rows) == k and distances[-1] <= covered:
-                self._seen[np.concatenate(visited)] = False
-                return rows, distances
-
-    def _lookup(self, segment: int, buckets: np.ndarray) -> np.ndarray:
+            for asking, rows in self._probe(segment, radius, waiting, values[segment]):
+                distances = np.zeros(len(rows), dtype=np.int64)
+                for indexed, asked in zip(self._words, words):
+                    distances += np.bitwise_count(indexed.take(rows) ^ asked.take(asking))
+                _improve(best, asking, distances * self._count + rows)
+            waiting = waiting[np.minimum(best[:, -1] // self._count, reach)[waiting] > covered]
+            if not len(waiting):
+                return best % self._count, best // self._count
+
+    def _segments(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each segment, its value in every code."""
+        for positions in self._bits:
+            values = np.zeros(len(codes), dtype=np.int64)
+            for bit in positions.tolist():
+                values = values * 2 + (codes[:, bit // 8] >> bit % 8 & 1)
+            yield values
+
+    def _probe(
+        self, segment: int, radius: int, queries: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries beside the rows whose segment is ``radius`` bits from theirs, a step at a time."""
         rows, borders = self._tables[segment]
-        sizes = borders[buckets + 1] - borders[buckets]
-        shifts = np.repeat(borders[buckets + 1] - np.cumsum(sizes), sizes)
-        return rows[np.arange(len(shifts)) + shifts]
+        flips = _flips(len(self._bits[segment]), radius)
+        for some in _steps(np.full(len(queries), len(flips))):
+            buckets = (values[queries[some], None] ^ flips).ravel()
+            owners, ends = np.repeat(queries[some], len(flips)), borders.take(buckets + 1)
+            sizes = ends - borders.take(buckets)
+            for part in _steps(sizes):
+                shifts = np.repeat(ends[part] - np.cumsum(sizes[part]), sizes[part])
+                found = rows.take(np.arange(len(shifts)) + shifts)
+                yield np.repeat(owners[part], sizes[part]), found.astype(np.intp)
+
+
+def _steps(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of items that add up to at most :data:`STEP` besides their first item."""
+    totals = np.cumsum(sizes)
+    firsts = np.searchsorted(totals, np.arange(0, sizes.sum(), STEP), side="right")
+    return (slice(*ends) for ends in pairwise([*dict.fromkeys(firsts.tolist()), len(sizes)]))
+
+
+def _improve(best: np.ndarray, asking: np.ndarray, matches: np.ndarray) -> None:
+    """Merge matches into the sorted rows of ``best`` that ``asking`` names, each match once."""
+    better = np.flatnonzero(matches < best[:, -1].take(asking))
+    if len(better):
+        changed = np.unique(asking[better])
+        span = best[changed, -1].max() + 1
+        held, new = changed[:, None] * span + best[changed], asking[better] * span + matches[better]
+        merged = np.sort(np.append(held, new))
+        owners, matches = np.divmod(merged[np.diff(merged, prepend=-1) > 0], span)
+        ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        kept = ranks < best.shape[1]
+        best[owners[kept], ranks[kept]] = matches[kept]
 
 
 def _words(codes: np.ndarray) -> np.ndarray:
-    """Rows of bytes as rows of 64-bit words, padded with zeros."""
-    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+    """Rows of bytes as columns of 64-bit words, padded with zeros."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64).T.copy()
 
 
 @cache
@@ -155,27 +187,61 @@ def _usable(rows: DataFrame) -> DataFrame:
     return listed.where(F.col("id").isNotNull() & (F.length("code") > 0))
 
 
-def _dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its own block, once for every block of the other table."""
-    return rows.select(
-        "id",
-        "code",
-        F.length("code").alias("width"),
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id", "code"), F.lit(blocks)).cast("int")
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches, ["query_id"], ["distance", "neighbor_id"], k)
+
+
+def _bounded(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the k-th match, which a better one must beat: its distance ``reach`` and id ``rival``."""
+    last = best.where(F.col("rank") == k).select("query_id", "distance", "neighbor_id")
+    joined = queries.join(last.toDF("id", "reach", "rival"), "id", "left")
+    return joined.withColumn("reach", F.coalesce("reach", 8 * F.length("code")))
+
+
+def _search(
+    codes: DataFrame, queries: DataFrame, wave: range, query_blocks: int, k: int
+) -> DataFrame:
+    """Each query's matches in each of a wave's blocks of codes."""
+
+    def each_of(blocks: range) -> Column:
+        return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+
+    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
+        return _search_block(block, asked, k)
+
+    searched = codes.where(F.col("code_block").between(wave[0], wave[-1]))
+    sides = [
+        searched.withColumn("query_block", each_of(range(query_blocks))),
+        queries.withColumn("code_block", each_of(wave)),
+    ]
+    # A tile is few bytes and much work, so its partitions must not be merged by size.
+    tile, tasks = ("code_block", "query_block", "width"), min(len(wave) * query_blocks, MAX_TASKS)
+    indexed, probing = (
+        side.withColumn("width", F.length("code")).repartition(tasks, *tile).groupBy(*tile)
+        for side in sides
     )
+    return indexed.cogroup(probing).applyInArrow(search, from_arrow_schema(_MATCHES))
 
 
 def _search_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if not (len(block) and len(queries)):
         return _MATCHES.empty_table()
     block = _first_copies(block, k).sort_by("id")
-    distinct = queries["code"].combine_chunks().dictionary_encode()
-    index, asked = MultiIndex(_matrix(block["code"])), _matrix(distinct.dictionary)
-    found = np.array([index.nearest(*query, k) for query in zip(asked, index.segments(asked))])
-    rows, distances = found[distinct.indices.to_numpy()].swapaxes(0, 1).reshape(2, -1)
-    query_ids = np.repeat(queries["id"].to_numpy(), min(k, len(block)))
-    return pa.table([query_ids, block["id"].take(rows), distances], schema=_MATCHES)
+    distinct = queries.group_by("code", use_threads=False).aggregate([("reach", "max")])
+    index, asked = MultiIndex(_matrix(block["code"])), _matrix(distinct["code"])
+    found = index.nearest(asked, k, distinct["reach_max"].to_numpy())
+    shared = pc.index_in(queries["code"], distinct["code"]).to_numpy()
+    rows, distances = (values[shared].ravel() for values in found)
+
+    asking = queries.drop_columns("code").take(np.repeat(np.arange(len(queries)), k))
+    neighbors = block["id"].take(rows)
+    wins_tie = pc.less(neighbors, asking["rival"]).fill_null(True).to_numpy()
+    matches = pa.table([asking["id"], neighbors, distances], schema=_MATCHES)
+    return matches.filter(distances < asking["reach"].to_numpy() + wins_tie)
 
 
 def _first_copies(block: pa.Table, k: int) -> pa.Table:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postlens.llm import queries
+from postlens.llm import queries, search
 from postlens.llm.search import MultiIndex, nearest_codes, sign_code
 from tests import brute_force
 
@@ -15,12 +15,8 @@ from tests import brute_force
 def plain_search(codes, asked, k: int) -> list[tuple]:
     results = []
     for query_id, query in asked:
-        comparable = {(n, code) for n, code in codes if len(code) == len(query)}
-        scored = sorted(
-            (
-                (int.from_bytes(code) ^ int.from_bytes(query)).bit_count(), n
-            ) for n, code in comparable
-        )
+        comparable = {(n, int.from_bytes(code)) for n, code in codes if len(code) == len(query)}
+        scored = sorted(((code ^ int.from_bytes(query)).bit_count(), n) for n, code in comparable)
         results += [(query_id, rank, n, bits) for rank, (bits, n) in enumerate(scored[:k], 1)]
     return sorted(results)
 
@@ -29,12 +25,30 @@ def plain_search(codes, asked, k: int) -> list[tuple]:
 @given(st.integers(1, 300), st.integers(1, 9), st.integers(1, 12), st.sampled_from([2, 16, 256]))
 def test_an_index_finds_the_nearest_with_ties_to_the_first(count, width, k, values):
     codes = np.random.default_rng(count).integers(values, size=(count + 3, width), dtype=np.uint8)
-    index = MultiIndex(codes[3:])
-    for code, segments in zip(codes[:4], index.segments(codes[:4])):
+    reach = np.array([8 * width, 8 * width, 2 * width, 0])
+    rows, found = MultiIndex(codes[3:]).nearest(codes[:4], k, reach)
+    for query, code in enumerate(codes[:4]):
         distances = np.bitwise_count(codes[3:] ^ code).sum(axis=1)
-        rows, found = index.nearest(code, segments, k)
-        assert rows.tolist() == np.argsort(distances, kind="stable")[:k].tolist()
-        assert found.tolist() == distances[rows].tolist()
+        nearest = np.argsort(distances, kind="stable")[:k]
+        expected = [(row, distances[row]) for row in nearest if distances[row] <= reach[query]]
+        filled = found[query] <= reach[query]
+        assert list(zip(rows[query, filled], found[query, filled])) == expected
+
+
+def test_the_size_of_a_step_changes_no_match(monkeypatch):
+    codes = np.random.default_rng(1).integers(4, size=(500, 5), dtype=np.uint8)
+    question = codes[:40], 9, np.full(40, 40)
+    whole = MultiIndex(codes).nearest(*question)
+    monkeypatch.setattr(search, "STEP", 7)
+    assert np.array_equal(MultiIndex(codes).nearest(*question), whole)
+
+
+def test_waves_that_begin_with_fewer_than_k_codes_lose_none(spark):
+    chance = random.Random(4)
+    codes = [(n - 50, chance.randbytes(2)) for n in range(200)]
+    table = spark.createDataFrame(codes, "id long, code binary")
+    found = nearest_codes(table, table.where("id < -35"), k=25, block_codes=8)
+    assert sorted(found.collect()) == plain_search(codes, codes[:15], 25)
 
 
 def test_blocks_a_hot_code_and_odd_rows(spark, as_if_large):
