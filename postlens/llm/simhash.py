@@ -4,6 +4,10 @@ Lay the segments of a fingerprint in a ring. If two fingerprints differ in at mo
 some segment begins a *chain*: for every length ``l``, the next ``l`` of the ``m`` segments differ
 in at most ``l * d / m`` bits. The first segments of a chain serve as hash keys, the further ones
 prune the candidates of a bucket, and only what is left gets the full Hamming check.
+
+A huge family of near copies crowds its buckets, but most of its links are redundant. So a crowded
+bucket is first compared only within small portions, which already connects nearly all the family.
+Then just the members outside the bucket's largest group are compared with the whole bucket.
 """
 
 from collections.abc import Iterator
@@ -19,14 +23,17 @@ from pyspark.sql import functions as F
 
 from postlens.llm.components import Forest, connected_components
 from postlens.llm.tables import ROW_KEY, row_key, spare_name, stored
-from postlens.llm.tiles import candidates, tiled, whole_tiles
+from postlens.llm.tiles import candidates, portioned, tiled, whole_tiles
 
 BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-# A bucket with more distinct fingerprints than this is compared in several tiles.
+# A bucket with more distinct fingerprints than this is crowded, and cut into portions of this size.
+PORTION_FINGERPRINTS = 256
+
+# What the portions leave open is compared in tiles of two slices of this size.
 SLICE_FINGERPRINTS = 1_024
 
 # Bits are counted for this many shingles at a time, which a 16-bit counter can hold.
@@ -133,18 +140,38 @@ def drop_near_duplicates(
     return unique.join(kept, keys).drop(*keys)
 
 
+def fingerprint_roots(prints: DataFrame, ring: Ring) -> DataFrame:
+    """``(node, root)``: each non-null ``fingerprint`` with the least of its group, if another."""
+    distinct = prints.select("fingerprint").dropna().distinct()
+    entries = _entries(distinct, ring)
+    sizes = entries.groupBy("key").count().where("count > 1")
+    portions = F.ceil(F.col("count") / PORTION_FINGERPRINTS).alias("portions")
+    buckets = stored(sizes.select("key", portions), "buckets")
+    tiles = portioned(entries, "fingerprint", buckets)
+    roots = connected_components(_links(tiles, ring, "fingerprint"))
+
+    crowded = buckets.where("portions > 1").select("key")
+    if crowded.isEmpty():
+        return roots
+    crowds = stored(_entries(_with_roots(distinct, roots), ring).join(crowded, "key"), "crowds")
+    return connected_components(_links(_open_tiles(crowds), ring, "root").union(roots))
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, id and fingerprint, and the least fingerprint of its group as ``root``."""
     ring = Ring(max_distance)
     value = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = stored(docs.select(*row_key(), "doc_id", value), "fingerprints")
-    roots = connected_components(_links(prints.select("fingerprint").distinct(), ring))
+    return _with_roots(prints, fingerprint_roots(prints, ring))
+
+
+def _with_roots(prints: DataFrame, roots: DataFrame) -> DataFrame:
     joined = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _links(prints: DataFrame, ring: Ring) -> DataFrame:
-    """Enough links between distinct fingerprints to connect all that are close."""
+def _entries(prints: DataFrame, ring: Ring) -> DataFrame:
+    """Each row once per bucket, with the bucket's ``key`` and the ``start`` of its chains."""
     keys = [
         F.struct(
             F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask)).alias("key"),
@@ -152,25 +179,52 @@ def _links(prints: DataFrame, ring: Ring) -> DataFrame:
         )
         for number, (start, mask) in enumerate(ring.key_masks())
     ]
-    entries = prints.select("fingerprint", F.inline(F.array(*keys)))
-    tiles = tiled(entries, "fingerprint", F.lit(1 / SLICE_FINGERPRINTS))
-    return tiles.mapInArrow(partial(_link_tiles, ring), "node long, parent long")
+    return prints.select("*", F.inline(F.array(*keys)))
 
 
-def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    checks = ring.chain_checks()
+def _open_tiles(entries: DataFrame) -> DataFrame:
+    """Tiles in which any two entries of a bucket meet, unless both have its commonest ``root``."""
+    groups = entries.groupBy("key", "root").count()
+    largest = groups.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    marked = entries.join(stored(largest, "largest-groups"), "key")
+    marked = marked.withColumn("settled", F.col("root") == F.col("largest")).drop("largest")
+    load = F.lit(1 / SLICE_FINGERPRINTS)
+    return tiled(stored(marked, "crowds"), "fingerprint", load, F.col("settled"))
+
+
+def _links(tiles: DataFrame, ring: Ring, node: str) -> DataFrame:
+    """Enough links between values of ``node`` to connect all rows of a tile that are close."""
+    return tiles.mapInArrow(partial(_link_tiles, ring, node), "node long, parent long")
+
+
+def _link_tiles(
+    ring: Ring, node: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tiles in whole_tiles(batches):
-        prints, starts = tiles["fingerprint"].to_numpy(), tiles["start"].to_numpy()
-        forest = Forest(tiles["fingerprint"])
-        for left, right in candidates(tiles):
-            for masks, budget in checks:
-                viable = _bits((prints[left] ^ prints[right]) & masks[starts[left]]) <= budget
-                left, right = left[viable], right[viable]
-            close = _bits(prints[left] ^ prints[right]) <= ring.max_distance
-            forest.unite(left[close], right[close])
+        forest, held, size = Forest(tiles[node]), [], 0
+        for pairs in _close_pairs(ring, tiles):
+            held.append(pairs)
+            size += pairs.shape[1]
+            # Uniting costs a pass over all rows, so it waits for as many pairs.
+            if size >= len(tiles):
+                forest.unite(*np.hstack(held))
+                held, size = [], 0
+        if held:
+            forest.unite(*np.hstack(held))
         yield forest.links()
 
 
+def _close_pairs(ring: Ring, tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The candidates that keep to the budgets of their chain, and then to the full distance."""
+    prints, starts = tiles["fingerprint"].to_numpy(), tiles["start"].to_numpy()
+    chains = [(prints & masks[starts], budget) for masks, budget in ring.chain_checks()]
+    for left, right in candidates(tiles):
+        for bits, budget in [*chains, (prints, ring.max_distance)]:
+            viable = np.flatnonzero(_bits(bits.take(left) ^ bits.take(right)) <= budget)
+            left, right = left.take(viable), right.take(viable)
+        yield np.stack([left, right])
+
+
 def _bits(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values.view(np.uint64))
 

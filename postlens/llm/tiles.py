@@ -1,6 +1,6 @@
 """Comparing the members of hash buckets inside tasks, however large a bucket is."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,43 +16,65 @@ COMPARISON_BYTES = 4 << 20
 _TILE = ("key", "tile")
 
 
-def tiled(entries: DataFrame, member: str, load: Column) -> DataFrame:
+def tiled(
+    entries: DataFrame, member: str, load: Column, settled: Column | None = None
+) -> DataFrame:
     """Deal the buckets of ``key`` that have several entries out as sorted tiles of bounded size.
 
     ``load`` is the share of a slice that an entry fills. A bucket that fills more than one is cut
     into slices by a hash of ``member``, and any two slices meet in a tile of their own. Nothing is
     left out, and the tiles of a hot bucket spread over all tasks.
+
+    The ``settled`` entries of a bucket are known to belong together. They fill its last slices,
+    which meet all others but not one another.
     """
+    settled = F.lit(False) if settled is None else settled
+    opened, closed = (F.ceil(F.sum(load * kind.cast("int"))) for kind in (~settled, settled))
     buckets = (
         entries.groupBy("key")
-        .agg(F.count("*").alias("entries"), F.ceil(F.sum(load)).alias("slices"))
-        .where(F.col("entries") > 1)
+        .agg(F.count("*").alias("entries"), opened.alias("open"), (opened + closed).alias("slices"))
+        .where("entries > 1 AND open > 0")
         .drop("entries")
     )
-    own, other = F.pmod(F.xxhash64(member), F.col("slices")), F.col("other")
-    return (
-        entries.join(stored(buckets, "buckets"), "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumn("tile", F.least(own, other) * F.col("slices") + F.greatest(own, other))
-        .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("slices", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-    )
+    draw, opened, slices, other = F.xxhash64(member), F.col("open"), F.col("slices"), F.col("other")
+    own = F.when(settled, opened + F.pmod(draw, slices - opened)).otherwise(F.pmod(draw, opened))
+    others = F.sequence(F.lit(0), F.when(settled, opened).otherwise(slices) - 1)
+    copied = entries.join(stored(buckets, "buckets"), "key").withColumn("other", F.explode(others))
+    tile = F.least(own, other) * slices + F.greatest(own, other)
+    return _dealt(copied, entries.columns, tile, F.signum(own - other))
+
+
+def portioned(entries: DataFrame, member: str, buckets: DataFrame) -> DataFrame:
+    """Cut each of the ``(key, portions)`` buckets into so many tiles, which share no entry."""
+    portion = F.pmod(F.xxhash64("key", member), F.col("portions"))
+    return _dealt(entries.join(buckets, "key"), entries.columns, portion, F.lit(0))
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches of a :func:`tiled` partition, cut only between tiles."""
+    """The batches of a partition of tiles, cut only between tiles."""
     return whole_groups(batches, _TILE, COMPARISON_BYTES)
 
 
 def candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of rows to compare, in steps of at most one partner per row."""
-    borders = np.append(group_starts(tiles, _TILE), len(tiles))
-    ends = np.repeat(borders[1:], np.diff(borders))
-    sides = tiles["side"].to_numpy()
-    rows, gap = np.arange(len(tiles)), 1
-    while len(rows := rows[rows + gap < ends[rows]]):
-        left = rows[sides[rows] == -sides[rows + gap]]
-        yield left, left + gap
-        gap += 1
+    """The positions of rows to compare, in steps of at most one earlier partner per row.
+
+    In a tile of one slice a row meets all rows before it, and in a tile of two those of the first.
+    """
+    firsts, rows = _first_rows(tiles, _TILE), np.arange(len(tiles))
+    ends = np.where(tiles["side"].to_numpy(), _first_rows(tiles, (*_TILE, "side")), rows)
+    rows = np.argsort(firsts - ends, kind="stable")
+    partners = firsts[rows]
+    unfinished = len(rows) - np.bincount(ends - firsts).cumsum()[:-1]
+    for step, count in enumerate(unfinished.tolist()):
+        yield partners[:count] + step, rows[:count]
+
+
+def _dealt(entries: DataFrame, columns: Sequence[str], tile: Column, side: Column) -> DataFrame:
+    placed = entries.select(*columns, tile.alias("tile"), side.cast("byte").alias("side"))
+    return placed.repartition(*_TILE).sortWithinPartitions(*_TILE, "side")
+
+
+def _first_rows(tiles: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For each row, where its run of equal keys begins."""
+    starts = group_starts(tiles, keys)
+    return np.repeat(starts, np.diff(starts, append=len(tiles)))

@@ -9,7 +9,12 @@ import pytest
 import xxhash
 
 from postlens.llm import queries, simhash
-from postlens.llm.simhash import Ring, drop_near_duplicates, near_duplicate_groups
+from postlens.llm.simhash import (
+    Ring,
+    drop_near_duplicates,
+    fingerprint_roots,
+    near_duplicate_groups,
+)
 from tests.llm import corpus
 
 
@@ -66,12 +71,27 @@ def test_the_report_matches_all_pairs(spark, rows, tmp_path):
 
 
 def test_tiled_buckets_and_other_settings_lose_no_link(spark, rows, as_if_large, monkeypatch):
+    monkeypatch.setattr(simhash, "PORTION_FINGERPRINTS", 2)
     monkeypatch.setattr(simhash, "SLICE_FINGERPRINTS", 3)
     result = near_duplicate_groups(corpus.frame(spark, rows), 2, 5).collect()
     unsigned = [(doc_id, value % 2**64, least) for doc_id, value, least in result]
     assert Counter(unsigned) == Counter(plain_groups(rows, 2, 5))
 
 
+def test_links_that_no_portion_holds_are_found_in_crowded_buckets(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(simhash, "PORTION_FINGERPRINTS", 2)
+    monkeypatch.setattr(simhash, "SLICE_FINGERPRINTS", 40)
+    chance = random.Random(8)
+    # Only 20 bits vary: a dense family with stragglers, among scattered pairs and single values.
+    family = {sum(1 << bit for bit in range(20) if chance.random() < 0.2) for _ in range(300)}
+    values = [(value << 8) - 2**63 for value in family | set(chance.sample(range(1 << 20), 400))]
+    groups = corpus.classes(values, lambda a, b: (a ^ b).bit_count() <= 3)
+    prints = spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long")
+    expected = [(value, min(groups[value])) for value in values if value != min(groups[value])]
+    assert sorted(fingerprint_roots(prints, Ring(3)).collect()) == sorted(expected)
+    assert len({root for _, root in expected}) > 20
+
+
 def test_one_row_of_each_group_stays_whole(spark, rows):
     docs = corpus.with_clashes(corpus.frame(spark, rows))
     kept = drop_near_duplicates(docs)
