@@ -138,7 +138,7 @@ class MultiIndex:
     def _probe(
         self, segment: int, radius: int, queries: np.ndarray, values: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Queries beside the rows whose segment is ``radius`` bits from theirs, a step at a time."""
+        """Queries beside the rows whose segment is ``radius`` bits from theirs, step by step."""
         rows, borders = self._tables[segment]
         flips = _flips(len(self._bits[segment]), radius)
         for some in _steps(np.full(len(queries), len(flips))):
