@@ -16,6 +16,9 @@ STRIPE_CELLS = 16_384
 # Dimensions made dense at a time when two batches of vectors are multiplied.
 DENSE_DIMENSIONS = 2_048
 
+# A dimension that at most this many vectors of a batch hold is cheaper to multiply entry by entry.
+RARE_HOLDERS = 16
+
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _SCRAMBLE = 2_654_435_761
 
@@ -77,17 +80,28 @@ class SparseRows:
             products += self._dense(dimensions) @ other._dense(dimensions).T
         return products
 
+    def sparse_products(self, other: "SparseRows") -> np.ndarray:
+        """:meth:`dot_products` for vectors with many rare dimensions, which are not made dense."""
+        order = np.argsort(other.dimensions, kind="stable")
+        firsts = other.dimensions[order].searchsorted(self.dimensions)
+        holders = other.dimensions[order].searchsorted(self.dimensions, "right") - firsts
+        products = np.zeros((self.count, other.count))
+        common = np.unique(self.dimensions[holders > RARE_HOLDERS])
+        for start in range(0, len(common), DENSE_DIMENSIONS):
+            dimensions = common[start : start + DENSE_DIMENSIONS]
+            products += self._dense(dimensions) @ other._dense(dimensions).T
+        own = np.flatnonzero(holders <= RARE_HOLDERS)
+        for holder in range(RARE_HOLDERS):
+            own = own[holders[own] > holder]
+            theirs = order[firsts[own] + holder]
+            cells = self.rows[own] * other.count + other.rows[theirs]
+            np.add.at(products.ravel(), cells, self.values[own] * other.values[theirs])
+        return products
+
     def distances_to(self, other: "SparseRows") -> np.ndarray:
         """The squared distance from each of these vectors (first axis) to each of the other's."""
         return self.norms[:, None] + other.norms - 2 * self.dot_products(other)
 
-    def paired_products(self, other: "SparseRows") -> np.ndarray:
-        """The dot product of each vector with the other's vector in the same row."""
-        cells = [side.rows << 32 | side.dimensions for side in (self, other)]
-        _, own, theirs = np.intersect1d(*cells, assume_unique=True, return_indices=True)
-        products = self.values[own] * other.values[theirs]
-        return np.bincount(self.rows[own], products, self.count).astype(float)
-
     def _dense(self, dimensions: np.ndarray) -> np.ndarray:
         kept = np.isin(self.dimensions, dimensions)
         matrix = np.zeros((self.count, len(dimensions)))

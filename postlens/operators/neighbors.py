@@ -3,9 +3,9 @@
 An *ordering* sorts the users by the sides of random planes that they lie on, which tends to put
 similar users close together. Each user is compared with the others in their block of an ordering,
 so the comparisons per user and ordering do not grow with the table, and a crowd of equal users just
-fills more blocks. Only short sketches are sorted; true cosines are computed for each user's best
-few candidates. A panel of users is searched exactly, and orderings are added if it shows too many
-misses.
+fills more blocks. Short sketches only decide the order; users are compared by the true cosines of
+their full vectors. A panel of users is searched exactly, and orderings are added while it shows too
+many misses. Once they have cost as much as comparing all pairs, all pairs are compared instead.
 """
 
 import logging
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
 from postlens.functions import vectors
-from postlens.functions.sparse import SparseRows
-from postlens.operators.joins import join_lookup
+from postlens.functions.sparse import TIE, SparseRows
 from postlens.operators.ordering import top_per_group
 from postlens.workspace import materialize
 
@@ -31,11 +30,11 @@ BLOCK_USERS = 1_024
 ORDERINGS_PER_ROUND = 8
 PANEL_USERS = 256
 
-# True cosines are computed for this many times as many candidates as neighbors are wanted.
+# Candidates kept per wanted neighbor. They rank by true cosine, so none displaces a nearer user.
 CANDIDATES_PER_NEIGHBOR = 4
 
 _PLANES = 64
-_MATCHES = "username string, neighbor string, estimate float"
+_MATCHES = "username string, neighbor string, cosine double"
 
 
 def nearest_users(
@@ -47,59 +46,50 @@ def nearest_users(
     """
     users = materialize(users.select("username", vectors.indices(), vectors.values()))
     candidates, _ = candidate_neighbors(users, limit, recall, seed)
-
-    @F.arrow_udf("double")
-    def cosine(*sides: pa.Array) -> pa.Array:
-        return pa.array(SparseRows(*sides[:2]).paired_products(SparseRows(*sides[2:])).clip(max=1))
-
-    others = users.toDF("neighbor", "their_indices", "their_values")
-    pairs = join_lookup(candidates, others, "neighbor").join(users, "username")
-    exact = cosine("indices", "values", "their_indices", "their_values").alias("cosine")
-    scored = pairs.select("username", "neighbor", exact)
-    best = top_per_group(scored, ["username"], [F.desc("cosine"), "neighbor"], limit)
-    return best.where("cosine > 0").select("username", "rank", "neighbor", "cosine")
+    best = top_per_group(candidates, ["username"], [F.desc("cosine"), "neighbor"], limit)
+    cosine = F.least("cosine", F.lit(1.0)).alias("cosine")
+    return best.select("username", "rank", "neighbor", cosine)
 
 
 def candidate_neighbors(
     users: DataFrame, limit: int, recall: float, seed: int = SEED
 ) -> tuple[DataFrame, int]:
-    """Each user's best matches by sketch, and with how many users each was compared at most."""
-
-    @F.arrow_udf("binary")
-    def sketch(indices: pa.Array, values: pa.Array) -> pa.Array:
-        folded = SparseRows(indices, values).folded(SKETCH_DIMENSIONS).astype(np.float16)
-        return pa.array([row.tobytes() for row in folded], pa.binary())
-
-    sketches = materialize(users.select("username", sketch("indices", "values").alias("sketch")))
-    population, kept = sketches.count(), CANDIDATES_PER_NEIGHBOR * limit
-    panel = sketches.orderBy(F.xxhash64("username", F.lit(seed))).limit(PANEL_USERS).toArrow()
-    found = users.selectExpr("username", "username AS neighbor", "0F AS estimate").limit(0)
-    exact = materialize(_best(_panel_matches(sketches, panel, limit), limit))
-    random, compared, reached = np.random.default_rng(seed), 0, 0.0
-    # Once every user has been compared with a multiple of all others, more cannot help.
-    while reached < recall and compared < ORDERINGS_PER_ROUND * population:
-        found = materialize(_best(found.union(_round(sketches, panel, kept, random)), kept))
+    """Each user's best matches by cosine, and with how many users each was compared at most."""
+    population, kept = users.count(), CANDIDATES_PER_NEIGHBOR * limit
+    found = users.selectExpr("username", "username AS neighbor", "0D AS cosine").limit(0)
+    if not population:
+        return found, 0
+    random, compared = np.random.default_rng(seed), 0
+    exact = materialize(_best(_panel_matches(users, _draw(users, random), limit), limit))
+    while compared < population:
+        found = materialize(_best(found.union(_round(users, kept, random)), kept))
         compared += ORDERINGS_PER_ROUND * BLOCK_USERS
         reached = _recall(found, exact)
         log.info("recall %.3f after up to %d comparisons per user", reached, compared)
-    return found.drop("estimate"), compared
+        if reached >= recall:
+            return found, compared
+    return materialize(_best(_all_matches(users, population, kept), kept)), compared + population
 
 
-def _round(
-    sketches: DataFrame, panel: pa.Table, kept: int, random: np.random.Generator
-) -> DataFrame:
+def _draw(users: DataFrame, random: np.random.Generator) -> pa.Table:
+    lot = F.xxhash64("username", F.lit(int(random.integers(1 << 62))))
+    return users.orderBy(lot).limit(PANEL_USERS).toArrow()
+
+
+def _round(users: DataFrame, kept: int, random: np.random.Generator) -> DataFrame:
     """The best matches within the blocks of some new orderings.
 
-    The planes pass through the panel's mean and follow the directions in which its users differ.
+    The planes pass through a sample's mean and follow the directions in which its users differ.
+    They suit those users best, so the sample is drawn apart from the panel that judges them.
     """
-    sample, block_users = _matrix(panel), BLOCK_USERS
+    sample, block_users = _sketches(_draw(users, random)), BLOCK_USERS
     mixtures = random.normal(size=(ORDERINGS_PER_ROUND * _PLANES, len(sample))).astype(np.float32)
     planes = mixtures @ (sample - sample.mean(axis=0))
     offsets = planes @ sample.mean(axis=0)
 
     def place(batches):
         for batch in batches:
-            sides = np.packbits(_matrix(batch) @ planes.T > offsets, axis=1)
+            sides = np.packbits(_sketches(batch) @ planes.T > offsets, axis=1)
             for ordering, bits in enumerate(np.hsplit(sides, len(planes) // _PLANES)):
                 places = [bytes([ordering]) + row.tobytes() for row in bits]
                 yield batch.append_column("place", pa.array(places, pa.binary()))
@@ -111,26 +101,39 @@ def _round(
             yield _matches(block, block, kept)
 
     order = ["place", F.xxhash64("username", "place")]
-    placed = sketches.mapInArrow(place, "username string, sketch binary, place binary")
+    placed = users.mapInArrow(place, f"{users.schema.toDDL()}, place binary")
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.mapInArrow(compare, _MATCHES)
 
 
-def _panel_matches(sketches: DataFrame, panel: pa.Table, limit: int) -> DataFrame:
-    return sketches.mapInArrow(
-        lambda batches: (_matches(panel, b, limit) for b in batches), _MATCHES
+def _panel_matches(users: DataFrame, panel: pa.Table, limit: int) -> DataFrame:
+    return users.mapInArrow(
+        lambda batches: (_matches(panel, b, limit) for b in _blocks(batches, BLOCK_USERS)), _MATCHES
     )
 
 
+def _all_matches(users: DataFrame, population: int, kept: int) -> DataFrame:
+    """The best matches among all users, who are dealt into tiles of which every two meet once."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_matches(block, block, kept)])
+
+    tiles = -(-population // BLOCK_USERS)
+    own = F.pmod(F.xxhash64("username"), F.lit(tiles))
+    copies = users.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    met = copies.withColumn("meeting", F.least(own, "other") * tiles + F.greatest(own, "other"))
+    return met.groupBy("meeting").applyInArrow(compare, _MATCHES)
+
+
 def _best(matches: DataFrame, limit: int) -> DataFrame:
-    once = matches.groupBy("username", "neighbor").agg(F.max("estimate").alias("estimate"))
-    return top_per_group(once, ["username"], [F.desc("estimate"), "neighbor"], limit).drop("rank")
+    once = matches.groupBy("username", "neighbor").agg(F.max("cosine").alias("cosine"))
+    return top_per_group(once, ["username"], [F.desc("cosine"), "neighbor"], limit).drop("rank")
 
 
 def _recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the panel's neighbors that were found, or others as good up to rounding."""
-    bars = exact.groupBy("username").agg(F.min("estimate").alias("bar"), F.count("*").alias("due"))
-    good = F.count_if(F.col("estimate") >= F.col("bar") - 1e-5)
+    bars = exact.groupBy("username").agg(F.min("cosine").alias("bar"), F.count("*").alias("due"))
+    good = F.count_if(F.col("cosine") >= F.col("bar") - TIE)
     hits = bars.join(found, "username", "left").groupBy("username", "due").agg(good.alias("good"))
     (share,) = hits.agg(F.sum(F.least("good", "due")) / F.sum("due")).first()
     return 1.0 if share is None else share
@@ -147,19 +150,18 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _matches(
-    guests: pa.Table | pa.RecordBatch, hosts: pa.RecordBatch, limit: int
+    guests: pa.Table | pa.RecordBatch, hosts: pa.Table | pa.RecordBatch, limit: int
 ) -> pa.RecordBatch:
-    """For each guest, at least their ``limit`` most similar other hosts."""
-    estimates = _matrix(guests) @ _matrix(hosts).T
+    """For each guest, at least their ``limit`` most similar other hosts of positive cosine."""
+    cosines = SparseRows.of(guests).sparse_products(SparseRows.of(hosts))
     count = min(limit + 1, len(hosts))
-    host = np.argpartition(-estimates, count - 1, axis=1)[:, :count].ravel()
+    host = np.argpartition(-cosines, count - 1, axis=1)[:, :count].ravel()
     guest = np.repeat(np.arange(len(guests)), count)
     names = [pa.array(side["username"].to_pylist(), pa.string()) for side in (guests, hosts)]
-    columns = [names[0].take(guest), names[1].take(host), estimates[guest, host]]
-    matches = pa.record_batch(columns, ["username", "neighbor", "estimate"])
-    return matches.filter(pc.not_equal(*columns[:2]))
+    columns = [names[0].take(guest), names[1].take(host), cosines[guest, host]]
+    matches = pa.record_batch(columns, ["username", "neighbor", "cosine"])
+    return matches.filter(pc.and_(pc.not_equal(*columns[:2]), columns[2] > 0))
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.float16)
-    return packed.reshape(-1, SKETCH_DIMENSIONS).astype(np.float32)
+def _sketches(users: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return SparseRows.of(users).folded(SKETCH_DIMENSIONS).astype(np.float32)

@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from postlens.functions.vectors import FEATURES
 from postlens.operators import neighbors
 from postlens.operators.estimates import activity_quantiles, heavy_words, vocabulary_growth
 from postlens.operators.users import user_vectors
@@ -104,6 +106,32 @@ def test_every_copy_of_a_user_gets_its_neighbors(spark):
     assert found == {**{(f"user{n}", 1.0): 5 for n in range(60)}, ("user60", 0.5): 5}
 
 
+@pytest.mark.parametrize(("tile", "recall"), [(1_024, 0.9), (16, 0.9), (16, 1.0)])
+def test_neighbors_are_found_where_sketches_cannot_tell(spark, monkeypatch, tile, recall):
+    monkeypatch.setattr(neighbors, "BLOCK_USERS", tile)
+    chance = np.random.default_rng(0)
+    points = chance.random((200, 80)) * (chance.random((200, 80)) < 0.2)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    # All terms fall into the same column of the sketch.
+    terms = np.arange(80) * neighbors.SKETCH_DIMENSIONS
+    users = spark.createDataFrame(
+        [
+            (str(n), Vectors.sparse(terms[-1] + 1, terms[point > 0], point[point > 0]))
+            for n, point in enumerate(points)
+        ],
+        ["username", FEATURES],
+    )
+    cosines = points @ points.T
+    np.fill_diagonal(cosines, 0)
+
+    hits = 0
+    for row in neighbors.nearest_users(users, recall=recall).collect():
+        own = cosines[int(row.username)]
+        assert row.cosine == pytest.approx(own[int(row.neighbor)])
+        hits += (own > row.cosine + 1e-9).sum() < 5
+    assert hits >= recall * 5 * len(points)
+
+
 def test_ten_times_the_users_need_no_more_comparisons_each(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "BLOCK_USERS", 128)
     # Circles of twenty users that each write about a dozen terms of their own.
