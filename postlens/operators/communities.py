@@ -1,33 +1,21 @@
 """Subjects as communities of words that share captions (Louvain; Blondel et al., 2008).
 
-Spark reduces the posts to their frequent word pairs. A pair is frequent by its share of the posts,
-so that graph does not grow with the table, and it is divided in memory once its size is checked.
+The graph stays a table of ``(node, neighbor, weight)`` throughout, so it may be of any size. An
+edge is listed at both ends, so a loop counts twice. Every node has a loop, if only of weight 0,
+which makes its own community one of its neighboring ones. A division is a table of ``(node,
+strength, home)``.
 """
 
-import random
-from collections import Counter, defaultdict
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
+from postlens.operators.joins import fits_broadcast
+from postlens.workspace import materialize
 
-MAX_EDGES = 2_000_000
-
-# The division depends on the order in which words are visited, so the best of several is kept.
-ATTEMPTS = 5
-
-_COMMUNITIES = pa.schema(
-    {
-        "word": pa.string(),
-        "community": pa.int32(),
-        "strength": pa.int64(),
-        "modularity": pa.float64(),
-    }
-)
-
-# Each node's edge weights by neighbor. An edge is listed at both ends, so a loop counts twice.
-Graph = dict[str, Counter]
+_LOTS = 1 << 30
 
 
 def word_communities(pairs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -35,70 +23,158 @@ def word_communities(pairs: DataFrame, seed: int = SEED) -> DataFrame:
 
     Communities are numbered from 0 by their first word. Every row has the overall ``modularity``.
     """
-    edges = pairs.select("word_a", "word_b", "posts").limit(MAX_EDGES + 1).collect()
-    if len(edges) > MAX_EDGES:
-        raise ValueError(f"more than {MAX_EDGES} word pairs; keep only more frequent ones")
-    graph = defaultdict(Counter)
-    for one, other, weight in sorted(edges):
-        graph[one][other] = graph[other][one] = weight
-
-    chance = random.Random(seed)
-    attempts = (_connected(graph, _divide(graph, chance)) for _ in range(ATTEMPTS))
-    homes = max(attempts, key=lambda division: _modularity(graph, division))
-    numbers = {home: number for number, home in enumerate(sorted(set(homes.values())))}
-    columns = [
-        list(homes),
-        [numbers[home] for home in homes.values()],
-        [graph[word].total() for word in homes],
-        [_modularity(graph, homes)] * len(homes),
-    ]
-    return pairs.sparkSession.createDataFrame(pa.table(columns, schema=_COMMUNITIES))
-
-
-def _divide(graph: Graph, chance: random.Random) -> dict[str, str]:
-    """Move nodes to the neighboring community that gains most, then do so with the communities."""
-    strengths = {node: edges.total() for node, edges in graph.items()}
-    total, sums, homes = sum(strengths.values()), dict(strengths), {node: node for node in graph}
-    order, moved = chance.sample(list(graph), len(graph)), True
-    while moved:
-        moved = False
-        for node in order:
-            ties = Counter({homes[node]: 0})
-            for neighbor, weight in graph[node].items():
-                ties[homes[neighbor]] += weight * (neighbor != node)
-            sums[homes[node]] -= strengths[node]
-            best = max(ties, key=lambda home: ties[home] * total - sums[home] * strengths[node])
-            sums[best] += strengths[node]
-            moved |= best != homes[node]
-            homes[node] = best
-    merged = _merged(graph, homes)
-    if len(merged) == len(graph):
-        return homes
-    above = _divide(merged, chance)
-    return {node: above[home] for node, home in homes.items()}
-
-
-def _merged(graph: Graph, homes: dict[str, str]) -> Graph:
-    merged = defaultdict(Counter)
-    for node, edges in graph.items():
-        for neighbor, weight in edges.items():
-            merged[homes[node]][homes[neighbor]] += weight
-    return merged
-
-
-def _connected(graph: Graph, homes: dict[str, str]) -> dict[str, str]:
-    """Split communities into their connected parts, each named by its first node."""
-    parts = {}
-    for first in sorted(graph):
-        waiting = [first]
-        while waiting:
-            if (node := waiting.pop()) not in parts:
-                parts[node] = first
-                waiting += [other for other in graph[node] if homes[other] == homes[node]]
-    return parts
-
-
-def _modularity(graph: Graph, homes: dict[str, str]) -> float:
-    merged = _merged(graph, homes)
-    total = sum(edges.total() for edges in merged.values())
-    return sum(edges[home] / total - (edges.total() / total) ** 2 for home, edges in merged.items())
+    graph = materialize(
+        pairs.selectExpr(
+            "stack(4, word_a, word_b, bigint(posts), word_b, word_a, bigint(posts),"
+            " word_a, word_a, 0L, word_b, word_b, 0L) AS (node, neighbor, weight)"
+        ).distinct()
+    )
+    words = _singletons(graph)
+    total = words.agg(F.sum("strength")).first()[0] or 0
+    search = _Louvain(total, fits_broadcast(words), seed)
+    parts = search.connect(graph, search.divide(graph, words))
+
+    homes = parts.groupBy("home").agg(
+        (F.sum("inside") / total - (F.sum("strength") / total) ** 2).alias("term")
+    )
+    by_name = Window.orderBy("home")
+    every = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = homes.select(
+        "home",
+        (F.row_number().over(by_name) - 1).alias("community"),
+        F.sum("term").over(every).alias("modularity"),
+    )
+    return parts.join(search.lookup(numbered), "home").select(
+        F.col("node").alias("word"), "community", "strength", "modularity"
+    )
+
+
+class _Louvain:
+    """The steps of dividing a graph whose strengths add up to ``total``."""
+
+    def __init__(self, total: int, few_nodes: bool, seed: int):
+        self._total, self._few_nodes, self._seed = F.lit(total), few_nodes, seed
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """A table of at most one row per node, marked for broadcast if the nodes are few."""
+        return F.broadcast(rows) if self._few_nodes else rows
+
+    def divide(self, graph: DataFrame, alone: DataFrame) -> DataFrame:
+        """Move the nodes, then their communities as nodes, and then the nodes once more."""
+        homes = self._settle(graph, alone)
+        if homes is alone:
+            return alone
+        ends = self._with_homes(graph, homes).groupBy("home", "target").agg(F.sum("weight"))
+        merged = materialize(ends.toDF(*graph.columns))
+        apart = _singletons(merged)
+        above = self.divide(merged, apart)
+        if above is apart:
+            return homes
+        above = self.lookup(above.selectExpr("node AS home", "home AS above"))
+        joined = homes.join(above, "home").selectExpr("node", "strength", "above AS home")
+        return self._settle(graph, _checkpoint(joined))
+
+    def connect(self, graph: DataFrame, homes: DataFrame) -> DataFrame:
+        """Split communities into their connected parts, each named by its first node.
+
+        Each node also gets the weight of its edges ``inside`` its part.
+        """
+        inner = materialize(self._with_homes(graph, homes).where("home = target"))
+        parts = homes.selectExpr("node", "node AS home")
+        while True:
+            heard = self.lookup(parts.selectExpr("node AS neighbor", "home AS part"))
+            before = F.min(F.when(F.col("node") == F.col("neighbor"), F.col("part")))
+            parts = _checkpoint(
+                inner.join(heard, "neighbor")
+                .groupBy("node")
+                .agg(F.min("part"), before, F.sum("weight"))
+                .toDF("node", "home", "before", "inside")
+            )
+            if not parts.where("home != before").count():
+                return parts.join(self.lookup(homes.select("node", "strength")), "node")
+
+    def _settle(self, graph: DataFrame, homes: DataFrame) -> DataFrame:
+        """Move nodes until none gains by moving; ``homes`` itself if none did to begin with.
+
+        Moves made at once can spoil each other, so a step counts only if modularity rises, and is
+        otherwise tried again with half as many. The best move is always among them and gains when
+        made alone, so the search ends without a limit on its steps.
+        """
+        offers, share = self._offers(graph, homes), 1.0
+        quality, leader = _standing(offers)
+        for step in count():
+            if leader is None:
+                return homes
+            lot = F.pmod(F.xxhash64("node", F.lit(f"{self._seed} {step}")), F.lit(_LOTS))
+            moves = (F.col("gain") > 0) & ((lot < int(share * _LOTS)) | (F.col("node") == leader))
+            home = F.when(moves, F.col("target")).otherwise(F.col("home"))
+            tried = offers.select("node", "strength", home.alias("home"))
+            new_offers = self._offers(graph, tried)
+            new_quality, new_leader = _standing(new_offers)
+            if new_quality > quality:
+                homes, offers, quality, leader = tried, new_offers, new_quality, new_leader
+                share = min(1.0, 1.5 * share)
+            else:
+                share /= 2
+
+    def _offers(self, graph: DataFrame, homes: DataFrame) -> DataFrame:
+        """Add each node's best ``target``, the ``gain`` of going there, and its ``quality``.
+
+        The qualities add up to the modularity times the square of the total strength.
+        """
+        sums = homes.groupBy(F.col("home").alias("target")).agg(
+            F.sum("strength").alias("mass"), F.count("*").alias("members")
+        )
+        loop = F.when(F.col("node") == F.col("neighbor"), F.col("weight")).otherwise(0)
+        ties = (
+            self._with_homes(graph, homes)
+            .groupBy("node", "strength", "home", "target")
+            .agg(F.sum("weight").alias("weight"), F.sum(loop).alias("loop"))
+            .join(self.lookup(sums), "target")
+        )
+        strength, weight, mass = F.col("strength"), F.col("weight"), F.col("mass")
+        own = F.col("target") == F.col("home")
+        others = F.when(own, mass - strength).otherwise(mass)
+        cost = _times(others, strength) - _times(weight - F.col("loop"), self._total)
+        quality = _times(weight, self._total) - _times(mass, strength)
+        option = F.struct(cost.alias("cost"), "target", "members")
+        choices = ties.groupBy("node", "strength", "home").agg(
+            F.min(option).alias("best"),
+            F.min(F.when(own, option)).alias("now"),
+            F.min(F.when(own, quality)).alias("quality"),
+        )
+        # Two lone nodes that choose each other would only swap places, so the first one waits.
+        waits = F.expr("now.members = 1 AND best.members = 1 AND home < best.target")
+        gain = F.when(waits, 0).otherwise(F.col("now.cost") - F.col("best.cost")).alias("gain")
+        return _checkpoint(choices.select(*homes.columns, "best.target", gain, "quality"))
+
+    def _with_homes(self, graph: DataFrame, homes: DataFrame) -> DataFrame:
+        """Add to each edge its node's ``strength`` and ``home``, and its neighbor's ``target``."""
+        targets = homes.selectExpr("node AS neighbor", "home AS target")
+        return graph.join(self.lookup(targets), "neighbor").join(self.lookup(homes), "node")
+
+
+def _singletons(graph: DataFrame) -> DataFrame:
+    strengths = graph.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return _checkpoint(strengths.withColumn("home", F.col("node")))
+
+
+def _standing(offers: DataFrame) -> tuple:
+    """The quality of a division, and the node that gains most by moving, if any does."""
+    best = F.max(F.when(F.col("gain") > 0, F.struct("gain", "node")))
+    return offers.agg(F.sum("quality"), best["node"]).first()
+
+
+def _times(one: Column, other: Column) -> Column:
+    """An exact product of two longs, so that no choice depends on rounding or on partitioning."""
+    return one.cast("decimal(19, 0)") * other.cast("decimal(19, 0)")
+
+
+def _checkpoint(rows: DataFrame) -> DataFrame:
+    """Materialize rows and drop their estimated size.
+
+    Every join multiplies the estimates of its sides. Carried from step to step, they would grow
+    into numbers so long that planning takes more time than the work.
+    """
+    spark, saved = rows.sparkSession, materialize(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(saved.rdd(), saved.schema()), spark)

@@ -74,6 +74,17 @@ def test_two_triangles_with_a_weak_bridge_are_two_communities(spark):
     assert word_communities(pairs.limit(0)).collect() == []
 
 
+def test_a_graph_of_over_two_million_pairs_is_divided(spark):
+    wall = spark.range(2_001).selectExpr("concat('w', id) AS word")
+    clique = wall.toDF("word_a").crossJoin(wall.toDF("word_b")).where("word_a < word_b")
+    trio = spark.createDataFrame([*combinations("abc", 2)], clique.schema)
+    rows = word_communities(clique.union(trio).selectExpr("*", "2L AS posts")).collect()
+    expected = dict.fromkeys("abc", 0) | {f"w{n}": 1 for n in range(2_001)}
+    assert len(rows) == len(expected) and {row.word: row.community for row in rows} == expected
+    share = 3 / (2_001_000 + 3)
+    assert rows[0].modularity == pytest.approx(2 * share * (1 - share))
+
+
 def test_the_modularity_is_that_of_the_returned_communities(spark, small_dir):
     edges = words.word_pairs(spark, small_dir).collect()
     rows = words.word_communities(spark, small_dir).collect()
