@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-# Parts belong together if at most this many characters lie between them.
+# Parts belong together if at most this many characters lie between them. Those of other findings
+# and candidates do not count, so a long token does not separate the parts around it.
 REACH = 200
 
 # A scope ends at a blank line, or where a section of a configuration file begins.
@@ -167,17 +168,27 @@ def _supported(parts: Sequence[_Part], borders: Sequence[int], reach: int) -> It
     roles = (IDENTIFIER, SECRET, ENDPOINT)
     starts = {role: [part.start for part in parts if part.kind.role == role] for role in roles}
     ends = {role: sorted(part.end for part in parts if part.kind.role == role) for role in roles}
-    for part in parts:
+    plain = _plain_offsets(parts)
+
+    def gaps(part: _Part, role: str) -> Iterator[int]:
         scope = bisect_right(borders, part.start)
-        first = max(borders[scope - 1], part.start - reach)
-        last = min(borders[scope] - 1, part.end + reach)
-        if not part.kind.needs or any(
-            _any_between(ends[role], first, part.start)
-            or _any_between(starts[role], part.end, last)
-            for role in part.kind.needs
-        ):
+        before, after = bisect_right(ends[role], part.start), bisect_left(starts[role], part.end)
+        if before and ends[role][before - 1] >= borders[scope - 1]:
+            yield plain[part.start] - plain[ends[role][before - 1]]
+        if after < len(starts[role]) and starts[role][after] < borders[scope]:
+            yield plain[starts[role][after]] - plain[part.end]
+
+    for part in parts:
+        needs = part.kind.needs
+        if not needs or any(gap <= reach for role in needs for gap in gaps(part, role)):
             yield part
 
 
-def _any_between(positions: Sequence[int], first: int, last: int) -> bool:
-    return bisect_left(positions, first) < bisect_right(positions, last)
+def _plain_offsets(parts: Sequence[_Part]) -> dict[int, int]:
+    """For each start and end of a part, how many characters before it belong to no part."""
+    edges = sorted(edge for part in parts for edge in ((part.start, 1), (part.end, -1)))
+    offsets, previous, depth = {0: 0}, 0, 0
+    for position, change in edges:
+        offsets[position] = offsets[previous] + (0 if depth else position - previous)
+        previous, depth = position, depth + change
+    return offsets
