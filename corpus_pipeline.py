@@ -23,6 +23,9 @@ from postlens.session import session_builder
 # Low enough to keep a text that is half in one known language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
+# A text is scored in passages of up to this length, so each language weighs by how much it fills.
+PASSAGE_CHARS = 2_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
@@ -32,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = model.identify(docs.select(F.struct("*").alias("document"), "text"))
+    judged = model.identify(docs.select(F.struct("*").alias("document"), "text"), PASSAGE_CHARS)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("document.*")
 

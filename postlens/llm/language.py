@@ -7,8 +7,9 @@ those. The landmarks' coefficients are then folded into a weight per n-gram, so
 texts is scored by one sparse matrix product.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -66,29 +67,38 @@ class LanguageModel:
                 weights[:, grams] += coefficients[:, None] / np.sqrt(len(grams))
         return cls(tuple(sample), weights)
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, passage_chars: int | None = None) -> DataFrame:
         """Add ``lang_pred`` and ``score`` to each row, from its whole ``text`` alone.
 
         The score is the best language's share of all positive regression outputs; ties go to the
         first language by code point. A null text or one without a letter is ``und`` with score 0,
         and so is every text if nothing was learned. Rows are judged one by one, so repeated rows,
         null ids and an empty table need no care. Other columns pass through.
+
+        An n-gram counts once however often it occurs, so in a long text a few foreign lines weigh
+        as much as all the rest. With ``passage_chars``, the shares are instead taken in every
+        passage of up to that length that has a letter, and averaged by the passages' bytes.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")
         def language(texts: pa.Array) -> pa.Array:
             parts = (texts[rows].to_pylist() for rows in text_slices(texts, STEP))
-            return pa.concat_arrays([shared.value.predict(part) for part in parts])
+            return pa.concat_arrays([shared.value.predict(part, passage_chars) for part in parts])
 
         return with_fields(docs, language("text"), "lang_pred", "score")
 
-    def predict(self, texts: Sequence[str | None]) -> pa.StructArray:
+    def predict(
+        self, texts: Sequence[str | None], passage_chars: int | None = None
+    ) -> pa.StructArray:
         """:meth:`identify` for one batch of texts inside a task."""
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         lettered = [row for row, text in enumerate(texts) if any(map(str.isalpha, text or ""))]
         if lettered and self.languages:
-            outputs = self.outputs([spectrum(texts[row]) for row in lettered])
+            if passage_chars is None:
+                outputs = self.outputs([spectrum(texts[row]) for row in lettered])
+            else:
+                outputs = self._bytes_by_language([texts[row] for row in lettered], passage_chars)
             support = np.maximum(outputs, np.finfo(float).tiny)
             names[lettered] = np.array(self.languages, dtype=object)[outputs.argmax(axis=0)]
             scores[lettered] = support.max(axis=0) / support.sum(axis=0)
@@ -102,6 +112,17 @@ class LanguageModel:
         sums = [np.add.reduceat(row.take(present), firsts, dtype=float) for row in self.weights]
         return np.array(sums) / np.sqrt(sizes)
 
+    def _bytes_by_language(self, texts: Sequence[str], passage_chars: int) -> np.ndarray:
+        """Languages by texts: each passage's bytes, split by its shares of the positive outputs."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        cut = ((row, p) for row, text in enumerate(texts) for p in _passages(text, passage_chars))
+        for some in batched(cut, -(-STEP // passage_chars)):
+            rows, passages = zip(*some)
+            support = np.maximum(self.outputs([*map(spectrum, passages)]), np.finfo(float).tiny)
+            sizes = [len(passage.encode()) for passage in passages]
+            np.add.at(totals, list(rows), (support / support.sum(axis=0) * sizes).T)
+        return totals.T
+
 
 def spectrum(text: str) -> np.ndarray:
     """The distinct hashed n-grams of a lower-cased text with a space at either end, sorted."""
@@ -119,6 +140,13 @@ def spectrum(text: str) -> np.ndarray:
     return grams
 
 
+def _passages(text: str, max_chars: int) -> Iterator[str]:
+    """The fewest even pieces of at most ``max_chars``, without those that have no letter."""
+    count = -(-len(text) // max_chars)
+    pieces = (text[n * len(text) // count : (n + 1) * len(text) // count] for n in range(count))
+    return (piece for piece in pieces if any(map(str.isalpha, piece)))
+
+
 def _regress(
     spectra: Sequence[Sequence[np.ndarray]], landmarks: Sequence[np.ndarray], ridge: float
 ) -> np.ndarray:

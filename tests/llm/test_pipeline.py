@@ -38,6 +38,24 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert corpus.clashes_survive(docs.collect())
 
 
+def test_a_long_document_is_judged_by_how_much_of_it_each_language_fills(spark):
+    tagged = [
+        corpus.document(n, corpus.prose(n, 300, lang), lang)
+        for n, lang in enumerate([*corpus.SYLLABLES] * 10)
+    ]
+
+    def mixed(doc_id: int, parts: list[tuple[str, int]]) -> tuple:
+        passages = (corpus.prose(n, length, lang) for n, (lang, length) in enumerate(parts))
+        return corpus.document(doc_id, " ".join(passages), None)
+
+    quoting = mixed(100, [("bb", 120), ("aa", 15_000), ("cc", 120), ("aa", 15_000)] * 5)
+    halves = mixed(101, [("aa", 30_000), ("bb", 25_000)])
+    thirds = mixed(102, [("aa", 30_000), ("bb", 25_000), ("cc", 16_000)])
+    docs = corpus.frame(spark, [*tagged, quoting, halves, thirds])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")
+    assert {row.doc_id for row in kept.collect()} == {*range(30), 100, 101}
+
+
 def test_untagged_documents_pass_the_language_stage(spark):
     docs = corpus.frame(spark, [corpus.document(1, "word", None), corpus.document(2, "42", None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
