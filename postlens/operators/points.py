@@ -16,8 +16,9 @@ from postlens.functions.sparse import add_stripes, merge_stripes, to_stripes
 from postlens.operators.partitioning import for_iterating
 from postlens.workspace import materialize
 
-# The tasks' sums are collected as they are if all together have at most this many cells.
-MAX_COLLECTED_CELLS = 33_554_432
+# The tasks' sums are merged before they are collected if that spares the collection of this many
+# cells. What a pass collects is thus bounded by the model, whatever the number of points and tasks.
+MAX_COLLECTED_CELLS = 4_194_304
 
 _STRIPES = "stripe int, cells array<int>, sums array<double>"
 
@@ -51,7 +52,7 @@ def add_up(points: DataFrame, size: int, add: Callable, model) -> np.ndarray:
         yield to_stripes(total)
 
     totals = points.mapInArrow(add_partition, _STRIPES)
-    if points.rdd.getNumPartitions() * size > MAX_COLLECTED_CELLS:
+    if (points.rdd.getNumPartitions() - 1) * size >= MAX_COLLECTED_CELLS:
         totals = totals.repartition("stripe").mapInArrow(merge_stripes, _STRIPES)
     collected = totals.toArrow()
     shared.destroy()

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from postlens.operators import joins, partitioning, profiles, vocabulary
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
+from postlens.operators.points import add_up
 from postlens.operators.sample import active_sample
 from postlens.operators.words import count_words
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
+from postlens.workspace import ship_package
 from tests.tables import captions_of
 
 
@@ -128,3 +131,23 @@ def test_counting_words_reads_two_columns(spark, small_dir, plan):
 def test_vectors_and_keyword_labels_need_no_shuffle_or_python(spark, small_dir, plan, query):
     described = plan(query(spark, small_dir))
     assert "hashpartitioning" not in described and "Python" not in described
+
+
+@pytest.fixture
+def collected(spark, monkeypatch) -> list:
+    """The Arrow tables that are collected during a test."""
+    ship_package(spark)
+    tables, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: tables.append(to_arrow(rows)) or tables[-1])
+    return tables
+
+
+def test_a_pass_collects_a_large_model_once_however_many_tasks_add_to_it(spark, collected):
+    def add(total, model, batches):
+        total += model * sum(map(len, batches))
+
+    amounts = np.random.default_rng(1).random(8 * 262_144)
+    total = add_up(spark.range(4, numPartitions=4), amounts.size, add, amounts)
+    assert np.array_equal(total, amounts + amounts + amounts + amounts)
+    assert collected[0].nbytes < 2 * amounts.nbytes
