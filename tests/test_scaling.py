@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators import joins, partitioning, profiles, vocabulary
+from postlens.operators import joins, partitioning, profiles, topics, vocabulary
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.points import add_up
@@ -151,3 +151,9 @@ def test_a_pass_collects_a_large_model_once_however_many_tasks_add_to_it(spark,
     total = add_up(spark.range(4, numPartitions=4), amounts.size, add, amounts)
     assert np.array_equal(total, amounts + amounts + amounts + amounts)
     assert collected[0].nbytes < 2 * amounts.nbytes
+
+
+def test_a_topic_fit_collects_each_weight_once_per_pass(spark, as_if_large, collected):
+    posts = captions_of(spark, [f"sky {letter}" for letter in ascii_lowercase])
+    topics.TopicMixtures.fit(posts, passes=1)
+    assert set(Counter(collected[-1]["stripe"].to_pylist()).values()) == {1}
