@@ -22,6 +22,8 @@ RARE_HOLDERS = 16
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _SCRAMBLE = 2_654_435_761
 
+_STRIPE_SCHEMA = pa.schema({"stripe": pa.int32(), "length": pa.int32(), "sums": pa.binary()})
+
 
 class SparseRows:
     """A batch of sparse vectors as three parallel arrays: row, dimension and value."""
@@ -154,33 +156,44 @@ def silhouette_scores(spreads: np.ndarray, positions: np.ndarray, sizes: np.ndar
     return np.divide(outside - inside, larger, out=np.zeros(len(positions)), where=defined)
 
 
-def to_stripes(total: np.ndarray, first_cell: int = 0) -> pa.RecordBatch:
-    """The non-zero cells of a flat array as rows of ``(stripe, cells, sums)``."""
-    filled = np.flatnonzero(total != 0)
-    cells = (filled + first_cell).astype(np.int32)
-    stripes, starts = np.unique(cells // STRIPE_CELLS, return_index=True)
-    offsets = np.append(starts, len(cells))
-    return pa.record_batch(
-        {
-            "stripe": stripes,
-            "cells": pa.ListArray.from_arrays(offsets, cells),
-            "sums": pa.ListArray.from_arrays(offsets, total[filled]),
-        }
-    )
+def to_stripes(total: np.ndarray, first_stripe: int = 0) -> pa.RecordBatch:
+    """A flat array as rows of ``(stripe, length, sums)``, one per stripe that is not all zero.
+
+    ``sums`` is compressed without loss from ``length`` bytes: a bit per cell, then the non-zero
+    values with like bytes side by side. Sums of counts differ in few bytes, so they shrink most.
+    """
+    rows = []
+    for stripe, start in enumerate(range(0, len(total), STRIPE_CELLS), first_stripe):
+        cells = total[start : start + STRIPE_CELLS]
+        if (filled := cells != 0).any():
+            flags = np.packbits(filled).tobytes().ljust(STRIPE_CELLS // 8, b"\0")
+            content = flags + cells[filled].view(np.uint8).reshape(-1, 8).T.tobytes()
+            sums = pa.compress(content, "zstd", asbytes=True)
+            rows.append({"stripe": stripe, "length": len(content), "sums": sums})
+    return pa.RecordBatch.from_pylist(rows, _STRIPE_SCHEMA)
 
 
 def merge_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the rows of each stripe, holding only the stripes that arrive."""
     totals = defaultdict(lambda: np.zeros(STRIPE_CELLS))
-    for batch in batches:
-        for stripe, cells, sums in zip(*batch.columns):
-            totals[stripe.as_py()][cells.values.to_numpy() % STRIPE_CELLS] += sums.values.to_numpy()
-    return (to_stripes(total, stripe * STRIPE_CELLS) for stripe, total in totals.items())
+    for stripe, cells, sums in _read_stripes(batches):
+        totals[stripe][cells] += sums
+    return (to_stripes(total, stripe) for stripe, total in totals.items())
 
 
 def add_stripes(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     """The flat array that is the sum of rows made by :func:`to_stripes`."""
     total = np.zeros(size)
-    for batch in batches:
-        np.add.at(total, batch["cells"].flatten().to_numpy(), batch["sums"].flatten().to_numpy())
+    for stripe, cells, sums in _read_stripes(batches):
+        total[stripe * STRIPE_CELLS + cells] += sums
     return total
+
+
+def _read_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each row's stripe, the positions of its non-zero cells, and their values."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            content = np.frombuffer(pa.decompress(row["sums"], row["length"], "zstd"), np.uint8)
+            flags, values = np.split(content, [STRIPE_CELLS // 8])
+            sums = np.frombuffer(values.reshape(8, -1).T.tobytes())
+            yield row["stripe"], np.flatnonzero(np.unpackbits(flags).view(bool)), sums

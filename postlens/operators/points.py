@@ -20,7 +20,7 @@ from postlens.workspace import materialize
 # cells. What a pass collects is thus bounded by the model, whatever the number of points and tasks.
 MAX_COLLECTED_CELLS = 4_194_304
 
-_STRIPES = "stripe int, cells array<int>, sums array<double>"
+_STRIPES = "stripe int, length int, sums binary"
 
 
 def as_points(vectorized: DataFrame, *columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.sparse import add_stripes, merge_stripes, to_stripes
 from postlens.operators import joins, partitioning, profiles, topics, vocabulary
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
@@ -157,3 +158,13 @@ def test_a_topic_fit_collects_each_weight_once_per_pass(spark, as_if_large, coll
     posts = captions_of(spark, [f"sky {letter}" for letter in ascii_lowercase])
     topics.TopicMixtures.fit(posts, passes=1)
     assert set(Counter(collected[-1]["stripe"].to_pylist()).values()) == {1}
+
+
+def test_stripes_keep_every_value_and_make_counts_small():
+    random = np.random.default_rng(1)
+    counts = random.poisson(0.3, 100_003).astype(float)
+    assert to_stripes(counts).nbytes < 2 * np.count_nonzero(counts)
+    extremes = np.append(np.zeros(40_000), [5e-324, -1e300, np.inf])
+    for total in (counts, counts * random.normal(size=len(counts)), extremes, np.zeros(5)):
+        merged = merge_stripes([to_stripes(total), to_stripes(total)])
+        assert np.array_equal(add_stripes(merged, len(total)), 2 * total)
