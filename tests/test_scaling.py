@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from postlens.functions.sparse import add_stripes, merge_stripes, to_stripes
 from postlens.operators import joins, partitioning, profiles, topics, vocabulary
+from postlens.operators.centers import Centers
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.points import add_up
 from postlens.operators.sample import active_sample
+from postlens.operators.scores import score
 from postlens.operators.words import count_words
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
@@ -168,3 +170,15 @@ def test_stripes_keep_every_value_and_make_counts_small():
     for total in (counts, counts * random.normal(size=len(counts)), extremes, np.zeros(5)):
         merged = merge_stripes([to_stripes(total), to_stripes(total)])
         assert np.array_equal(add_stripes(merged, len(total)), 2 * total)
+
+
+@pytest.fixture
+def wide_points(spark) -> DataFrame:
+    """2,000 points that together fill 20,000 dimensions."""
+    indices = "sequence(int(id) * 10, int(id) * 10 + 9) AS indices"
+    return spark.range(2_000).selectExpr(indices, "array_repeat(1D, 10) AS values", "1L AS copies")
+
+
+def test_scoring_collects_under_a_byte_per_weight(wide_points, collected):
+    (result,) = score(wide_points, [Centers.numbered([np.zeros(20_000)])])
+    assert result.wssse == 20_000 and collected[0].nbytes < 20_000
