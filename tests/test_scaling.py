@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlens.functions.sparse import add_stripes, merge_stripes, to_stripes
 from postlens.operators import joins, partitioning, profiles, topics, vocabulary
 from postlens.operators.centers import Centers
+from postlens.operators.lloyd import refine
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.points import add_up
@@ -182,3 +183,9 @@ def wide_points(spark) -> DataFrame:
 def test_scoring_collects_under_a_byte_per_weight(wide_points, collected):
     (result,) = score(wide_points, [Centers.numbered([np.zeros(20_000)])])
     assert result.wssse == 20_000 and collected[0].nbytes < 20_000
+
+
+def test_iterations_collect_under_a_byte_per_weight(wide_points, collected):
+    (fit,) = refine(wide_points, [Centers.numbered([np.zeros(20_000)])])
+    assert np.array_equal(fit.centers.weights, np.full((1, 20_000), 1 / 2_000))
+    assert max(table.nbytes for table in collected) < 20_000
