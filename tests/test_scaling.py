@@ -16,6 +16,7 @@ from postlens.operators.lloyd import refine
 from postlens.operators.ordering import ordered_slices, top_per_group, value_positions
 from postlens.operators.pairs import frequent_word_pairs
 from postlens.operators.points import add_up
+from postlens.operators.projection import principal_axes
 from postlens.operators.sample import active_sample
 from postlens.operators.scores import score
 from postlens.operators.words import count_words
@@ -189,3 +190,11 @@ def test_iterations_collect_under_a_byte_per_weight(wide_points, collected):
     (fit,) = refine(wide_points, [Centers.numbered([np.zeros(20_000)])])
     assert np.array_equal(fit.centers.weights, np.full((1, 20_000), 1 / 2_000))
     assert max(table.nbytes for table in collected) < 20_000
+
+
+def test_the_map_collects_each_direction_once_per_pass(spark, collected):
+    columns = ["array(0) AS indices", "array(double(id)) AS values", "1L AS copies"]
+    points = spark.range(8, numPartitions=4).selectExpr(*columns)
+    mean, axes = principal_axes(points, 262_144, 1)
+    assert (mean[0], abs(axes[0, 0])) == pytest.approx((3.5, 1))
+    assert collected[1].num_rows == 8
