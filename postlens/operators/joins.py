@@ -38,7 +38,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    key_counts: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Inner-join each fact to the one lookup row of its key; the facts' columns come first.
 
@@ -47,6 +51,7 @@ def join_lookup(
 
     ``key_counts`` has a row of ``(key, number of facts)`` per key. Pass it if it is at hand, to
     save a pass over the facts. The lookup is read several times and should be materialized.
+    ``tasks`` sets the number of tasks of a salted join, which is otherwise left to Spark.
     """
     lookup = lookup.withColumnRenamed(key, "_key")
     same_key = F.col(key) == F.col("_key")
@@ -54,7 +59,7 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), same_key).drop("_key")
     if key_counts is None:
         key_counts = facts.groupBy(key).count()
-    hot = F.broadcast(_hot_keys(key_counts.toDF("_key", "_facts")))
+    hot = F.broadcast(_hot_keys(key_counts.toDF("_key", "_facts"), tasks))
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must give a row the same salt again, which rules out random numbers.
     scatter = F.hash(F.spark_partition_id(), *{"id"}.intersection(facts.columns))
@@ -62,13 +67,16 @@ def join_lookup(
     salted = salted.withColumn("_salt", F.pmod(scatter, salts)).drop("_hot", "_salts")
     copied = lookup.join(hot, _hash("_key") == F.col("_hot"), "left")
     copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks:
+        salted = salted.repartition(tasks, key, "_salt")
+        copied = copied.repartition(tasks, "_key", "_copy")
     joined = salted.join(copied, same_key & (F.col("_salt") == F.col("_copy")))
     return joined.drop("_salt", "_key", "_hot", "_salts", "_copy")
 
 
-def _hot_keys(key_counts: DataFrame) -> DataFrame:
+def _hot_keys(key_counts: DataFrame, tasks: int | None) -> DataFrame:
     """The hash of each hot key, and over how many salts its facts are spread."""
-    tasks = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bar = key_counts.agg(F.sum("_facts")).scalar() / MAX_HOT_KEYS
     salts = F.least(F.ceil(F.col("_facts") / bar), F.lit(SALTS_PER_TASK * tasks)).cast("int")
     hot = key_counts.where(F.col("_facts") > bar).withColumn("_salts", salts)

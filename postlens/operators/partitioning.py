@@ -13,6 +13,9 @@ MIN_TASK_ROWS = 5_000
 # A task of an iterative job caches at most about this many rows.
 MAX_TASK_ROWS = 2_000_000
 
+# A task sorts or groups at most about this many short rows, such as the words of captions.
+MAX_GROUPED_ROWS = 1_000_000
+
 
 def spread(rows: DataFrame, count: int) -> DataFrame:
     """Share about ``count`` rows among the cores before text is processed, if the table is small.
@@ -31,5 +34,13 @@ def for_iterating(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
 
 
+def grouping_tasks(rows: DataFrame, count: int) -> int:
+    """How many tasks should sort or group about ``count`` short rows that are made from ``rows``.
+
+    Spark sizes tasks by compressed bytes, and such rows take many times that in a task's memory.
+    """
+    return max(ceil(count / MAX_GROUPED_ROWS), _busy_cores(rows, count), 1)
+
+
 def _busy_cores(rows: DataFrame, count: int) -> int:
     return min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)

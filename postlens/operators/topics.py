@@ -14,12 +14,12 @@ from postlens.functions import text, vectors
 from postlens.functions.sparse import SparseRows
 from postlens.functions.vectors import FEATURES
 from postlens.operators.centers import check_model_size
-from postlens.operators.joins import join_lookup
+from postlens.operators.joins import fits_broadcast, join_lookup
 from postlens.operators.kmeans import Run, fit_kmeans
 from postlens.operators.ordering import top_per_group
 from postlens.operators.points import add_up, as_points, cached
 from postlens.operators.sample import captioned
-from postlens.operators.words import count_words, word_occurrences
+from postlens.operators.words import count_words, word_occurrences, word_tasks
 from postlens.workspace import materialize
 
 # The classifier has a column per topic, so more topics than this are refused.
@@ -71,9 +71,8 @@ def classify_topics(posts: DataFrame, labels: DataFrame) -> DataFrame:
     )
     model = materialize(counted.select("word", likelihoods.alias("logs")).union(priors))
 
-    evidence = posts.select("id", F.explode(F.array_append(words, "")).alias("word"))
     sums = F.array(*(F.sum(F.col("logs")[number]) for number in range(len(topics))))
-    scored = join_lookup(evidence, model, "word").groupBy("id").agg(sums.alias("sums"))
+    scored = _evidence(posts, model).groupBy("id").agg(sums.alias("sums"))
     return scored.select("id", F.get(F.lit(topics), _first_largest("sums")).alias("topic"))
 
 
@@ -173,6 +172,16 @@ class TopicMixtures:
         return top.select("topic", "rank", "word", "probability")
 
 
+def _evidence(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's row for each word of each post, partitioned by ``id`` into bounded tasks."""
+    tasks = word_tasks(posts)
+    word = F.explode(F.array_append(text.words("desc_image"), "")).alias("word")
+    if fits_broadcast(model):
+        return posts.repartition(tasks, "id").select("id", word).join(F.broadcast(model), "word")
+    matched = join_lookup(posts.select("id", word), model, "word", tasks=tasks)
+    return matched.repartition(tasks, "id")
+
+
 def _scaled_log(value: Column) -> Column:
     return F.rint(F.log(value) * _LOG_SCALE).cast("long")
 

@@ -8,6 +8,7 @@ from postlens.functions.dates import utc_month
 from postlens.functions.shares import share_difference
 from postlens.operators.joins import broadcast_if_small, join_lookup
 from postlens.operators.ordering import top_per_group
+from postlens.operators.partitioning import grouping_tasks
 from postlens.workspace import materialize
 
 
@@ -22,6 +23,12 @@ def words_held(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return posts.select(*columns, F.explode(distinct).alias("word"))
 
 
+def word_tasks(posts: DataFrame) -> int:
+    """How many tasks should sort or group the captions' words, judged by their spaces."""
+    pieces = F.size(F.split("desc_image", " "))
+    return grouping_tasks(posts, posts.agg(F.sum(pieces)).first()[0] or 0)
+
+
 def count_words(posts: DataFrame) -> DataFrame:
     """Each word (``value``) with its ``count`` of occurrences."""
     return word_occurrences(posts).groupBy(F.col("word").alias("value")).count()

@@ -22,6 +22,7 @@ from postlens.operators.scores import score
 from postlens.operators.words import count_words
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
+from postlens.session import configured
 from postlens.workspace import ship_package
 from tests.tables import captions_of
 
@@ -198,3 +199,24 @@ def test_the_map_collects_each_direction_once_per_pass(spark, collected):
     mean, axes = principal_axes(points, 262_144, 1)
     assert (mean[0], abs(axes[0, 0])) == pytest.approx((3.5, 1))
     assert collected[1].num_rows == 8
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def small_tasks(spark, request, monkeypatch):
+    """Let a task group only 200 rows, with and without broadcast joins."""
+    monkeypatch.setattr(partitioning, "MAX_GROUPED_ROWS", 200)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def two_topics(spark) -> tuple[DataFrame, DataFrame]:
+    """600 posts of two words, and labels for the first 40, of which 20 are held out."""
+    labels = ["id AS post_id", "IF(id % 2 = 0, 'coast', 'pets') AS topic", "id >= 20 AS holdout"]
+    return captions_of(spark, ["sky sea", "cat dog"] * 300), spark.range(40).selectExpr(*labels)
+
+
+def test_no_task_of_the_classifier_scores_many_posts(spark, small_tasks):
+    predicted = topics.classify_topics(*two_topics(spark))
+    rows = predicted.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.topic for row in sorted(rows)] == ["coast", "pets"] * 300
+    assert max(Counter(row.task for row in rows).values()) < 150
