@@ -220,3 +220,9 @@ def test_no_task_of_the_classifier_scores_many_posts(spark, small_tasks):
     rows = predicted.withColumn("task", F.spark_partition_id()).collect()
     assert [row.topic for row in sorted(rows)] == ["coast", "pets"] * 300
     assert max(Counter(row.task for row in rows).values()) < 150
+
+
+def test_the_report_counts_the_predictions_of_all_tasks(spark, small_tasks):
+    posts, labels = two_topics(spark)
+    report = topics.held_out_report(topics.classify_topics(posts, labels), labels)
+    assert sorted(report.collect()) == [(topic, 10, 10, 10, 1, 1) for topic in ("coast", "pets")]
