@@ -21,6 +21,13 @@ from postlens.streaming.feed import TableJob
 # Captions that need not wait for their user's state pass by it under this many keys.
 LANES = 256
 
+# Users' activity is kept in this many groups, so a batch calls Python at most this often.
+USER_GROUPS = 2_048
+
+_ACTIVITY = pa.schema(
+    {"username": pa.string(), "image_count": pa.int64(), "earliest": pa.list_(pa.int64())}
+)
+
 
 class UpsertAccounts(TableJob):
     """Keep each account's latest known attributes.
@@ -50,24 +57,37 @@ class ActiveUsers(TableJob):
     That time is the ``created_at`` of the caption that, in time order, reaches the threshold. Only
     that many earliest times are kept per user, and a late post can move it back. On a feed that
     repeats posts, wrap the job in ``OncePerPost``.
+
+    Users are hashed into ``groups`` that share a state, and a batch rewrites only the groups of its
+    own users. Raise their number for small batches among very many users, and never change it for
+    a folder that has been started.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_captions: int = MIN_CAPTIONS,
+        groups: int = USER_GROUPS,
+    ):
         schema = "username string, image_count long, active_since timestamp"
         super().__init__(folder, KeyedTable(spark, f"{folder}/users", schema, ["username"]))
         self._min_captions = min_captions
+        self._groups = groups
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        activity = "image_count long, earliest array<long>"
+        activity = "username string, image_count long, earliest array<long>"
+        earliest = F.array_compact(F.array(F.unix_micros("created_at"))).alias("earliest")
         return (
             feed.dropna(subset=["username", "desc_image"])
-            .select("username", F.unix_micros("created_at").alias("time"))
-            .mapInArrow(partial(_activity, self._min_captions), f"username string, {activity}")
-            .groupBy("username")
+            .select("username", F.lit(1).cast("long").alias("image_count"), earliest)
+            .mapInArrow(partial(_activity, self._min_captions), activity)
+            .withColumn("group", F.pmod(F.xxhash64("username"), F.lit(self._groups)))
+            .groupBy("group")
             .applyInPandasWithState(
                 partial(_add_activity, self._min_captions),
                 "username string, image_count long, active_since long",
-                activity,
+                "users binary",
                 "update",
                 GroupStateTimeout.NoTimeout,
             )
@@ -105,32 +125,47 @@ class WordCounts(TableJob):
         return count_words(released)
 
 
+def _by_user(threshold: int, activity: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per user, in order of appearance, with the summed count and the earliest times."""
+    names = activity["username"].dictionary_encode()
+    users, counts = names.indices.to_numpy(), np.zeros(len(names.dictionary), np.int64)
+    np.add.at(counts, users, activity["image_count"].to_numpy())
+    owners = np.repeat(users, activity["earliest"].value_lengths().to_numpy())
+    times = activity["earliest"].flatten().to_numpy()
+    order = np.lexsort((times, owners))
+    offsets = owners[order].searchsorted(np.arange(len(counts) + 1))
+    earliest = pc.list_slice(pa.ListArray.from_arrays(offsets, times[order]), 0, threshold)
+    return pa.record_batch([names.dictionary, counts, earliest], _ACTIVITY.names)
+
+
 def _activity(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce captions to a count and the earliest times per user, before they are shuffled."""
-    for batch in batches:
-        by_user = pa.table(batch).group_by("username", use_threads=False)
-        users = by_user.aggregate([("time", "list")])
-        times = [np.sort(row.values.drop_null())[:threshold] for row in users["time_list"]]
-        columns = {
-            "username": users["username"],
-            "image_count": pc.list_value_length(users["time_list"]).cast(pa.int64()),
-            "earliest": pa.array(times, pa.list_(pa.int64())),
-        }
-        yield from pa.table(columns).to_batches()
+    return (_by_user(threshold, batch) for batch in batches)
 
 
 def _add_activity(
     threshold: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    count, earliest = state.getOption or (0, [])
+    """Merge a batch into the state of a group, and yield the active users that it touches."""
+    parts = []
     for frame in frames:
-        count += int(frame["image_count"].sum())
-        earliest = sorted([*earliest, *np.concatenate(frame["earliest"].tolist()).tolist()])
-        del earliest[threshold:]
-    state.update((count, earliest))
-    if count >= threshold:
-        since = earliest[-1] if len(earliest) == threshold else None
-        yield pd.DataFrame({"username": [key[0]], "image_count": [count], "active_since": [since]})
+        columns = [pa.array(frame[field.name].to_numpy(), field.type) for field in _ACTIVITY]
+        parts.append(pa.record_batch(columns, _ACTIVITY.names))
+        parts = [_by_user(threshold, pa.concat_batches(parts))]
+    users = arrived = parts[0]
+    if state.exists:
+        known = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), _ACTIVITY)
+        users = _by_user(threshold, pa.concat_batches([arrived, known]))
+    state.update((users.serialize().to_pybytes(),))
+
+    touched = users[: len(arrived)]
+    names, counts, times = touched.filter(touched["image_count"].to_numpy() >= threshold).columns
+    if len(names):
+        last = pc.list_slice(times, threshold - 1, threshold, return_fixed_size_list=True)
+        since = np.array(last.flatten().to_pylist(), object)
+        yield pd.DataFrame(
+            {"username": names.to_pylist(), "image_count": counts.to_numpy(), "active_since": since}
+        )
 
 
 def _wave_through(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ from postlens.operators.words import count_words
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
 from postlens.session import configured
+from postlens.streaming.feed import read_feed
+from postlens.streaming.users import ActiveUsers
 from postlens.workspace import ship_package
 from tests.tables import captions_of
 
@@ -226,3 +228,20 @@ def test_the_report_counts_the_predictions_of_all_tasks(spark, small_tasks):
     posts, labels = two_topics(spark)
     report = topics.held_out_report(topics.classify_topics(posts, labels), labels)
     assert sorted(report.collect()) == [(topic, 10, 10, 10, 1, 1) for topic in ("coast", "pets")]
+
+
+def test_users_share_a_state_and_a_batch_writes_only_its_own(spark, tmp_path):
+    job, inbox = ActiveUsers(spark, str(tmp_path), 2, groups=4), f"{tmp_path}/inbox"
+    # An instant that a double cannot hold, beside users without any.
+    late = 2**53 + 1
+    created = f"IF(id % 2 = 0, timestamp_micros({late}), NULL) AS created_at"
+    posts = spark.range(402).selectExpr("id", "string(id % 200) username", "'' desc_image", created)
+    for delivery in ("id < 400", "id >= 400"):
+        posts.where(delivery).write.mode("append").parquet(inbox)
+        query = job.start(read_feed(spark, inbox, posts.schema), availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert spark.read.parquet(f"{tmp_path}/users/updates/batch=1").count() == 2
+    users = job.result().selectExpr("int(username)", "image_count", "unix_micros(active_since)")
+    expected = [(n, 3 if n < 2 else 2, None if n % 2 else late) for n in range(200)]
+    assert sorted(users.collect()) == expected
