@@ -4,11 +4,13 @@ A change has a ``change_id`` (greater is later), an ``op`` and the post's column
 ``delete`` removes the post; any other op sets the whole row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import MIN_CAPTIONS
-from postlens.operators.joins import broadcast_if_small, join_lookup
+from postlens.operators.joins import broadcast_if_small, join_lookup, split_by_keys
 from postlens.operators.ordering import top_per_group
 from postlens.operators.sample import caption_counts, captioned
 from postlens.operators.words import word_occurrences
@@ -26,21 +28,27 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def sample_delta(
-    posts: DataFrame, changes: DataFrame, min_captions: int = MIN_CAPTIONS
+    posts: DataFrame,
+    changes: DataFrame,
+    min_captions: int = MIN_CAPTIONS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Rows ``(id, username, desc_image)`` to take from the sample (``sign`` -1) or add to it (+1).
 
     These are the old and new rows of changed posts, and the untouched posts of users who cross the
-    threshold. The work beyond scanning ``posts`` is in proportion to the changes.
+    threshold. The work beyond scanning ``posts`` is in proportion to the changes. ``keep`` names
+    further columns that the rows should have.
     """
-    columns = ["id", "username", "desc_image"]
+    needed = ["id", "username", "desc_image"]
+    columns = list(dict.fromkeys([*needed, *keep]))
     latest = materialize(latest_changes(changes.select("change_id", "op", *columns)))
-    changed_ids = broadcast_if_small(latest.select("id"))
-    counted = posts.select(*columns).dropna()
+    changed_ids = latest.select("id")
+    counted = posts.select(*columns).dropna(subset=needed)
 
-    old_rows = counted.join(changed_ids, "id", "left_semi").withColumn("sign", F.lit(-1))
-    new_rows = latest.where(~is_delete()).select(*columns).dropna().withColumn("sign", F.lit(1))
-    edits = materialize(old_rows.union(new_rows))
+    old_rows, _ = split_by_keys(counted, changed_ids)
+    new_rows = latest.where(~is_delete()).select(*columns).dropna(subset=needed)
+    edits = old_rows.withColumn("sign", F.lit(-1)).union(new_rows.withColumn("sign", F.lit(1)))
+    edits = materialize(edits)
 
     counts = materialize(caption_counts(counted))
     users = _activity_before_and_after(counts, edits, min_captions)
@@ -50,8 +58,9 @@ def sample_delta(
     crossing = users.where(F.col("was_active") != F.col("is_active")).select(
         "username", F.when(F.col("is_active"), 1).otherwise(-1).alias("sign")
     )
-    carried = join_lookup(counted, crossing, "username", key_counts=counts)
-    carried = carried.join(changed_ids, "id", "left_anti")
+    # Materialized so that Spark cannot move the next join first, where it would shuffle all posts.
+    carried = materialize(join_lookup(counted, crossing, "username", key_counts=counts))
+    carried = carried.join(broadcast_if_small(changed_ids), "id", "left_anti")
     return captioned(edited.unionByName(carried))
 
 

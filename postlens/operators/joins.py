@@ -18,6 +18,9 @@ SALTS_PER_TASK = 8
 # What Spark stores per field, and per row for its null flags, besides the bytes of texts.
 FIELD_BYTES = 8
 
+# Keys that share one 64-bit slot of a Bloom filter, unless it would then not fit a broadcast.
+KEYS_PER_SLOT = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if disabled."""
@@ -37,6 +40,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that equal a row of ``keys`` in all its columns, and the other rows.
+
+    Keys that fit are broadcast. Otherwise a Bloom filter of them is, and only the rows that pass it
+    are shuffled to be compared exactly. Pass keys that are cheap to read several times.
+    """
+    names, suspects, cleared = keys.columns, rows, rows.limit(0)
+    room = broadcast_limit(rows.sparkSession) // (3 * FIELD_BYTES)
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    elif room > 0 and rows.select(*names).dtypes == keys.dtypes:
+        digest = F.xxhash64(*names)
+        slot = F.pmod(digest, F.lit(min(room, keys.count() // KEYS_PER_SLOT + 1)))
+        bits = _bit(digest, 46).bitwiseOR(_bit(digest, 52)).bitwiseOR(_bit(digest, 58))
+        bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+        probed = rows.join(F.broadcast(materialize(bloom)), slot == F.col("_slot"), "left")
+        passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+        suspects, cleared = (probed.where(c).drop("_slot", "_bits") for c in (passes, ~passes))
+    others = suspects.join(keys, names, "left_anti").unionByName(cleared)
+    return suspects.join(keys, names, "left_semi"), others
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -89,6 +114,12 @@ def _hash(key: str) -> Column:
     return F.xxhash64(F.col(key).cast("string"))
 
 
+def _bit(digest: Column, start: int) -> Column:
+    """A long with one bit set, chosen by six bits of a hash."""
+    position = F.shiftrightunsigned(digest, start).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The stored size of a value; infinite for a type that cannot be measured."""
     match kind:

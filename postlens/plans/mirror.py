@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 from postlens.defaults import MIN_CAPTIONS
 from postlens.operators.accounts import distinct_accounts
 from postlens.operators.changes import is_delete, latest_changes, sample_delta, word_count_delta
+from postlens.operators.ordering import top_per_group
+from postlens.operators.partitioning import spread
 from postlens.operators.profiles import cluster_pieces, cluster_word_counts, word_lists
-from postlens.operators.sample import active_sample, active_users, sample_accounts
+from postlens.operators.sample import active_sample, active_users, sample_accounts, sample_posts
 from postlens.operators.words import count_words, with_word_ids
 from postlens.plans.model import CaptionModel
-from postlens.schema import POST_SCHEMA
+from postlens.schema import ACCOUNT_ATTRIBUTES, POST_COLUMNS, POST_SCHEMA
 from postlens.sources.batches import KeyedTable
 from postlens.sources.stores import Store
 from postlens.workspace import materialize
@@ -62,6 +64,8 @@ class PostsMirror:
 class WordCountMirror(PostsMirror):
     """A mirror that also keeps the sample's word counts, by adding only what each log changes."""
 
+    _kept_columns: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str, min_captions: int = MIN_CAPTIONS):
         super().__init__(spark, folder)
         self._min_captions = min_captions
@@ -81,7 +85,7 @@ class WordCountMirror(PostsMirror):
         self._load_sample(active_sample(posts, self._min_captions))
 
     def _update_derived(self, version: int, changes: DataFrame) -> None:
-        delta = sample_delta(self.posts(), changes, self._min_captions)
+        delta = sample_delta(self.posts(), changes, self._min_captions, self._kept_columns)
         self._update_sample(version, materialize(delta))
 
     def _load_sample(self, sample: DataFrame) -> None:
@@ -94,9 +98,12 @@ class WordCountMirror(PostsMirror):
 class ResultsMirror(WordCountMirror):
     """A mirror that keeps all of the main job's tables under a fixed model.
 
-    Only the posts that enter, leave or change in the sample are labeled and counted.
+    Only the posts that enter, leave or change in the sample are labeled and counted. The sampled
+    posts are stored whole with their clusters, so publishing them shuffles only the changed ones.
     """
 
+    _kept_columns = POST_COLUMNS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -106,8 +113,9 @@ class ResultsMirror(WordCountMirror):
     ):
         super().__init__(spark, folder, min_captions)
         self._model = model
-        self._labels = KeyedTable(
-            spark, f"{folder}/labels", "id long, cluster int", ["id"], alive="cluster IS NOT NULL"
+        labeled = StructType(list(POST_SCHEMA)).add("cluster", "integer")
+        self._sample = KeyedTable(
+            spark, f"{folder}/sample", labeled, ["id"], alive="cluster IS NOT NULL"
         )
         profile = "cluster int, word string, count long"
         self._profiles = KeyedTable(
@@ -115,27 +123,33 @@ class ResultsMirror(WordCountMirror):
         )
 
     def publish(self, store: Store) -> None:
-        if FIRST_VERSION not in self._labels.batches():
+        if FIRST_VERSION not in self._sample.batches():
             raise ValueError("this mirror was not started with a model; use a new folder")
         super().publish(store)
-        posts, version = materialize(self.posts()), self._next_version()
+        posts = materialize(self.posts().select("username", "desc_image", *ACCOUNT_ATTRIBUTES))
+        version = self._next_version()
         users = active_users(posts, self._min_captions)
         store.overwrite("accounts", distinct_accounts(posts))
         store.overwrite("sample_accounts", sample_accounts(posts, users))
-        store.overwrite("sample_posts", posts.join(self._labels.read(before=version), "id"))
+        store.overwrite("sample_posts", self._sample.read(before=version))
         store.overwrite("cluster_words", word_lists(self._profiles.read(before=version)))
 
+    def _load_derived(self, posts: DataFrame) -> None:
+        posts = posts.to(POST_SCHEMA)
+        self._load_sample(sample_posts(posts, active_users(posts, self._min_captions)))
+
     def _load_sample(self, sample: DataFrame) -> None:
-        labeled = materialize(self._model.label(sample).select("id", "desc_image", "cluster"))
+        self._sample.replace(FIRST_VERSION, self._model.label(sample))
+        stored = self._sample.read(before=FIRST_VERSION + 1).select("desc_image", "cluster")
+        labeled = materialize(spread(stored, stored.count()))
         super()._load_sample(labeled)
-        self._labels.replace(FIRST_VERSION, labeled)
         self._profiles.replace(FIRST_VERSION, cluster_word_counts(labeled))
 
     def _update_sample(self, version: int, delta: DataFrame) -> None:
         super()._update_sample(version, delta)
         labeled = materialize(self._model.label(delta).select(*delta.columns, "cluster"))
-        current = F.max(F.when(F.col("sign") > 0, F.col("cluster"))).alias("cluster")
-        self._labels.write(version, labeled.groupBy("id").agg(current))
+        current = labeled.withColumn("cluster", F.when(F.col("sign") > 0, F.col("cluster")))
+        self._sample.write(version, top_per_group(current, ["id"], [F.desc("sign")], 1))
         pieces = cluster_pieces(labeled, "sign").groupBy("cluster", "word")
         self._profiles.add(version, pieces.agg(F.sum("sign").alias("count")))
 

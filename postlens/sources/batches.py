@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.operators.joins import broadcast_if_small
+from postlens.operators.joins import split_by_keys
 from postlens.operators.ordering import top_per_group
 from postlens.sources import files
 from postlens.workspace import materialize
@@ -131,14 +131,12 @@ class KeyedTable(GrowingTable):
         """The rows together with those stored under their keys before a batch, ready to merge."""
         snapshot, updates = self._parts(batch)
         rows = materialize(rows)
-        wanted = broadcast_if_small(rows.select(*self._keys))
-        history = snapshot.union(updates).join(wanted, self._keys, "left_semi")
+        history, _ = split_by_keys(snapshot.union(updates), rows.select(*self._keys))
         return rows.unionByName(self._latest(history))
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, updates = self._parts(before)
-        replaced = broadcast_if_small(updates.select(*self._keys))
-        kept = snapshot.drop("batch").join(replaced, self._keys, "left_anti")
+        _, kept = split_by_keys(snapshot.drop("batch"), updates.select(*self._keys))
         return kept.unionByName(self._latest(updates)).select(*self.schema.names)
 
     def _latest(self, history: DataFrame) -> DataFrame:

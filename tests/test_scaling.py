@@ -20,13 +20,15 @@ from postlens.operators.projection import principal_axes
 from postlens.operators.sample import active_sample
 from postlens.operators.scores import score
 from postlens.operators.words import count_words
+from postlens.plans.mirror import run_refresh
+from postlens.plans.model import CaptionModel
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
 from postlens.session import configured
 from postlens.streaming.feed import read_feed
 from postlens.streaming.users import ActiveUsers
 from postlens.workspace import ship_package
-from tests.tables import captions_of
+from tests.tables import captions_of, changes_of, posts_of
 
 
 @pytest.fixture
@@ -245,3 +247,27 @@ def test_users_share_a_state_and_a_batch_writes_only_its_own(spark, tmp_path):
     users = job.result().selectExpr("int(username)", "image_count", "unix_micros(active_since)")
     expected = [(n, 3 if n < 2 else 2, None if n % 2 else late) for n in range(200)]
     assert sorted(users.collect()) == expected
+
+
+@pytest.mark.parametrize("limit", ["10m", "1k", "-1"])
+def test_rows_are_split_exactly_whether_or_not_their_keys_fit_a_broadcast(spark, limit):
+    rows = spark.range(4_000).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    keys = spark.range(0, 3_000, 10).selectExpr("nullif(id, 0) AS key")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        parts = [sorted(row.id for row in p.collect()) for p in joins.split_by_keys(rows, keys)]
+    named = {n for n in range(2, 4_000) if n % 20 < 2}
+    assert parts == [sorted(named), sorted(set(range(4_000)) - named)]
+
+
+def test_a_mirror_stores_sampled_posts_whole_and_follows_every_column(spark, store, tmp_path):
+    owners = ["ann", "ann", "bob", "cyd", "cyd"]
+    rows = [(n, owner, "sky", "en") for n, owner in enumerate(owners)]
+    posts = posts_of(spark, rows, "id username desc_image lang")
+    model = CaptionModel(vocabulary.Vocabulary.of_sample(posts), Centers.numbered([[0], [1]]))
+    edits = [(1, "delete", 0), (2, "insert", 9, "bob", "new"), (3, "update", 3, "cyd", "sky")]
+    log = changes_of(spark, edits).withColumn("lang", F.lit("de"))
+    run_refresh(store, f"{tmp_path}/mirror", posts, log, 2, model)
+    published = store.read("sample_posts").select("id", "lang", "cluster")
+    assert sorted(published.collect()) == [(2, "en", 1), (3, "de", 1), (4, "en", 1), (9, "de", 0)]
+    stored = spark.read.parquet(f"{tmp_path}/mirror/sample/snapshots/batch=0")
+    assert stored.columns == store.read("sample_posts").columns == [*posts.columns, "cluster"]
