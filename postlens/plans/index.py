@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from postlens.functions import text
 from postlens.operators.joins import join_lookup
 from postlens.operators.ordering import top_per_group
+from postlens.operators.partitioning import grouping_tasks
+from postlens.operators.words import word_tasks
 from postlens.sources.stores import Store
 from postlens.workspace import materialize
 
@@ -21,16 +23,19 @@ def build_index(store: Store, posts: DataFrame) -> None:
     """Replace ``postings``, a row per post and word, and ``index_totals``.
 
     Postings are sorted by word and id. A search thus reads only the stretches of its words, and a
-    word that most posts hold is still written by many tasks.
+    word that most posts hold is still written by many tasks. Tasks grow in number with the words,
+    and each counts the words of its own posts without a further shuffle.
     """
-    worded = posts.select("id", text.words("desc_image").alias("words"))
+    tasks = word_tasks(posts)
+    worded = posts.repartition(tasks, "id").select("id", text.words("desc_image").alias("words"))
     postings = materialize(
         worded.select("id", F.size("words").alias("length"), F.posexplode("words"))
         .groupBy(F.col("col").alias("word"), "id", "length")
         .agg(F.count("*").alias("occurrences"), (F.min("pos") == 0).alias("opens"))
     )
     totals = postings.where("opens").agg(F.count("*").alias("posts"), F.avg("length").alias("mean"))
-    store.overwrite("postings", postings.drop("opens").orderBy("word", "id"))
+    ranges = postings.drop("opens").repartitionByRange(tasks, "word", "id")
+    store.overwrite("postings", ranges.sortWithinPartitions("word", "id"))
     store.overwrite("index_totals", totals)
 
 
@@ -46,16 +51,20 @@ def search_index(store: Store, searches: DataFrame, limit: int = 100) -> DataFra
     if len(listed) <= MAX_PUSHED_WORDS:
         postings = postings.where(F.col("word").isin(listed))
     known = materialize(asked.join(postings.groupBy("word").count(), "word"))
+    matches = known.agg(F.sum(F.col("count") * F.size("by"))).first()[0] or 0
+    tasks = grouping_tasks(postings, matches)
 
     holders, repeats = F.col("count"), F.col("occurrences")
     rarity = F.log1p((posts - holders + 0.5) / (holders + 0.5))
     length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
     gain = F.col("weight") * rarity * (SATURATION + 1) * repeats / (repeats + SATURATION * length)
     scored = (
-        join_lookup(postings, known, "word", key_counts=known.select("word", "count"))
+        join_lookup(postings, known, "word", key_counts=known.select("word", "count"), tasks=tasks)
         .select("*", F.inline("by"))
+        .select("search_no", "id", gain.alias("gain"))
+        .repartition(tasks, "search_no", "id")
         .groupBy("search_no", "id")
-        .agg(F.sum(gain).alias("score"))
+        .agg(F.sum("gain").alias("score"))
     )
     best = top_per_group(scored, ["search_no"], [F.round("score", 6).desc(), "id"], limit)
     return best.select("search_no", "rank", "id", "score")

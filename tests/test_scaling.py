@@ -1,5 +1,6 @@
 """The plans and building blocks that keep large, skewed tables from overloading a task."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
@@ -20,6 +21,7 @@ from postlens.operators.projection import principal_axes
 from postlens.operators.sample import active_sample
 from postlens.operators.scores import score
 from postlens.operators.words import count_words
+from postlens.plans.index import build_index, search_index
 from postlens.plans.mirror import run_refresh
 from postlens.plans.model import CaptionModel
 from postlens.queries import clusters, features
@@ -271,3 +273,13 @@ def test_a_mirror_stores_sampled_posts_whole_and_follows_every_column(spark, sto
     assert sorted(published.collect()) == [(2, "en", 1), (3, "de", 1), (4, "en", 1), (9, "de", 0)]
     stored = spark.read.parquet(f"{tmp_path}/mirror/sample/snapshots/batch=0")
     assert stored.columns == store.read("sample_posts").columns == [*posts.columns, "cluster"]
+
+
+def test_a_word_of_all_posts_is_indexed_and_scored_in_small_tasks(spark, store, small_tasks, plan):
+    build_index(store, captions_of(spark, ["sky"] * 1_200))
+    sizes = store.read("postings").groupBy("_metadata.file_name").count()
+    assert max(row["count"] for row in sizes.collect()) < 400
+    searches = spark.sql("SELECT 1 AS search_no, 'sky' AS term, 1D AS weight")
+    found = search_index(store, searches, limit=3)
+    assert re.search(r"hashpartitioning\(search_no#\d+, id#\d+L, 6\)", plan(found))
+    assert sorted(row[:3] for row in found.collect()) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
