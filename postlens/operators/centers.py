@@ -24,12 +24,14 @@ MAX_INLINE_WEIGHTS = 128
 class Centers:
     """Ascending cluster numbers, and one row of ``weights`` for each, over the dimensions.
 
-    Centers with a ``group`` are fitted only to the points of that group.
+    Centers with a ``group`` are fitted only to the points of that group. Centers that are means of
+    whole numbers may keep the ``counts`` by which their sums were divided.
     """
 
     clusters: tuple[int, ...]
     weights: np.ndarray
     group: int | None = None
+    counts: np.ndarray | None = None
 
     @classmethod
     def numbered(cls, weights, group: int | None = None) -> "Centers":

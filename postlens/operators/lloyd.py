@@ -2,7 +2,7 @@
 
 A search over 19 values of k would read all vectors some 400 times as separate fits. Here one pass
 advances every unfinished fit by an iteration. Tasks add up their own vectors per center, and only
-the sums are collected.
+the sums are collected. Of term counts, only what changed since the last iteration is.
 """
 
 import logging
@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from postlens.defaults import MAX_ITERATIONS, MIN_GAIN, TOLERANCE
@@ -36,7 +37,8 @@ class Totals:
         """The centers moved to the mean of their vectors. A center without any stays."""
         means = self.sums / np.maximum(self.counts, 1)[:, None]
         means[self.counts == 0] = self.centers.weights[self.counts == 0]
-        return replace(self.centers, weights=means)
+        whole = np.array_equal(self.sums, np.rint(self.sums))
+        return replace(self.centers, weights=means, counts=self.counts if whole else None)
 
     def variances(self) -> np.ndarray:
         """Per center, the mean squared distance of its vectors to their own mean."""
@@ -113,10 +115,22 @@ def passes(items: Sequence, weights: Sequence[int]) -> Iterator[list]:
 
 
 def _one_pass(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]:
-    """Each center has a row of cells: its count, its cost, then its sum per dimension."""
+    """Each center has a row of cells: its count, its cost, then its sum per dimension.
+
+    The first task takes away the sums that the centers were made from, and notes so in a last cell.
+    Only the terms of points that changed cluster are left to collect, and the rest is added back.
+    """
     width = 2 + center_sets[0].weights.shape[1]
     borders = np.cumsum([len(centers.clusters) * width for centers in center_sets])
     groups = [centers.group for centers in center_sets]
+    counts = [centers.counts for centers in center_sets]
+
+    def add_earlier_sums(total, packed, times):
+        for (_, filled, means, _), sizes, cells in zip(packed, counts, np.split(total, borders)):
+            if sizes is not None:
+                positions, dimensions = np.divmod(filled, width - 2)
+                sums = np.rint(means * sizes[positions])
+                cells[positions * width + 2 + dimensions] += times * sums
 
     def add_points(total, packed, batches):
         matrices = [unpack(matrix) for matrix in packed]
@@ -129,10 +143,14 @@ def _one_pass(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]
                 np.add.at(cells, first_cell + 1, copies * distances)
                 entries = first_cell[rows.rows] + 2 + rows.dimensions
                 np.add.at(cells, entries, copies[rows.rows] * rows.values)
+        if TaskContext.get().partitionId() == 0:
+            add_earlier_sums(total, packed, -1)
+            total[-1] = 1
 
     packed = [pack(centers.weights) for centers in center_sets]
-    total = add_up(points, int(borders[-1]), add_points, packed)
-    tables = [cells.reshape(-1, width) for cells in np.split(total, borders[:-1])]
+    total = add_up(points, int(borders[-1]) + 1, add_points, packed)
+    add_earlier_sums(total, packed, total[-1])
+    tables = [cells.reshape(-1, width) for cells in np.split(total, borders)[:-1]]
     return [
         Totals(centers, table[:, 0].astype(np.int64), table[:, 1], table[:, 2:])
         for centers, table in zip(center_sets, tables)

@@ -199,6 +199,21 @@ def test_iterations_collect_under_a_byte_per_weight(wide_points, collected):
     assert max(table.nbytes for table in collected) < 20_000
 
 
+@pytest.fixture
+def uneven_points(wide_points) -> DataFrame:
+    """The wide points in one task, with counts that are too varied to compress well."""
+    counts = "transform(indices, n -> double(1 + pmod(hash(n), 1000)))"
+    return wide_points.withColumn("values", F.expr(counts)).coalesce(1)
+
+
+def test_scoring_a_settled_fit_collects_none_of_its_sums_again(uneven_points, collected):
+    (fit,) = refine(uneven_points, [Centers.numbered([np.zeros(20_000)])])
+    collected.clear()
+    result = score(uneven_points, [fit.centers])
+    assert result == score(uneven_points, [Centers.numbered(fit.centers.weights)])
+    assert collected[0].nbytes < 200 and collected[1].nbytes > 20_000
+
+
 def test_the_map_collects_each_direction_once_per_pass(spark, collected):
     columns = ["array(0) AS indices", "array(double(id)) AS values", "1L AS copies"]
     points = spark.range(8, numPartitions=4).selectExpr(*columns)
