@@ -214,6 +214,20 @@ def test_scoring_a_settled_fit_collects_none_of_its_sums_again(uneven_points, co
     assert collected[0].nbytes < 200 and collected[1].nbytes > 20_000
 
 
+def test_iterations_collect_only_what_changed_and_reach_the_same_fit(
+    uneven_points, collected, monkeypatch
+):
+    monkeypatch.setattr("postlens.operators.points.MAX_COLLECTED_CELLS", 0)
+    points = uneven_points.repartition(3)
+    start = Centers.numbered([np.zeros(20_000), np.arange(20_000) < 10_000])
+    (fit,) = refine(points, [start], max_iterations=2)
+    first, second = (table.nbytes for table in collected)
+    assert second < first / 10
+    for _ in range(2):
+        start = Centers.numbered(refine(points, [start], max_iterations=1)[0].centers.weights)
+    assert np.array_equal(fit.centers.weights, start.weights)
+
+
 def test_the_map_collects_each_direction_once_per_pass(spark, collected):
     columns = ["array(0) AS indices", "array(double(id)) AS values", "1L AS copies"]
     points = spark.range(8, numPartitions=4).selectExpr(*columns)
