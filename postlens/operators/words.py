@@ -30,8 +30,17 @@ def word_tasks(posts: DataFrame) -> int:
 
 
 def count_words(posts: DataFrame) -> DataFrame:
-    """Each word (``value``) with its ``count`` of occurrences."""
-    return word_occurrences(posts).groupBy(F.col("word").alias("value")).count()
+    """Each word (``value``) with its ``count`` of occurrences.
+
+    What stands between two spaces is counted first, so that each spelling is cleaned only once.
+    A stream keeps one state per word instead.
+    """
+    if posts.isStreaming:
+        return word_occurrences(posts).groupBy(F.col("word").alias("value")).count()
+    spellings = posts.select(F.explode(F.split("desc_image", " ")).alias("spelling"))
+    counted = spellings.groupBy("spelling").count()
+    words = counted.select(F.explode(text.words("spelling")).alias("value"), "count")
+    return words.groupBy("value").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
 
 
 def with_word_ids(counts: DataFrame) -> DataFrame:

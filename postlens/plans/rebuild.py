@@ -41,12 +41,13 @@ def run_rebuild(
     ``old_labels`` has ``id`` and ``cluster``; it may be the ``sample_posts`` that is replaced.
     Returns each old or new sampled post's ``old_cluster``, ``cluster`` and ``status``.
     """
-    old = materialize(old_labels.select("id", F.col("cluster").alias("old_cluster")))
+    old = old_labels.select("id", F.col("cluster").alias("old_cluster"))
     corpus = Corpus(open_posts(store, posts), min_captions)
     fitted = materialize(corpus.cluster(k, seed).labeled())
-    numbers = carried_numbers(fitted.select("id", "cluster").join(old, "id"), k)
-    labeled = fitted.withColumn("cluster", F.get(F.lit(numbers), "cluster"))
-    overwrite_all(store, corpus.summaries() | label_tables(labeled))
+    paired = materialize(old.join(fitted.select("id", "cluster"), "id", "full"))
+    numbers = carried_numbers(paired.dropna(subset=["cluster"]), k)
+    carried = F.get(F.lit(numbers), "cluster")
+    overwrite_all(store, corpus.summaries() | label_tables(fitted.withColumn("cluster", carried)))
 
     status = (
         F.when(F.isnull("old_cluster"), "entered")
@@ -54,4 +55,4 @@ def run_rebuild(
         .when(F.col("cluster") == F.col("old_cluster"), "kept")
         .otherwise("moved")
     )
-    return old.join(labeled.select("id", "cluster"), "id", "full").withColumn("status", status)
+    return paired.withColumn("cluster", carried).withColumn("status", status)

@@ -20,10 +20,11 @@ from postlens.operators.points import add_up
 from postlens.operators.projection import principal_axes
 from postlens.operators.sample import active_sample
 from postlens.operators.scores import score
-from postlens.operators.words import count_words
+from postlens.operators.words import count_words, word_occurrences
 from postlens.plans.index import build_index, search_index
 from postlens.plans.mirror import run_refresh
 from postlens.plans.model import CaptionModel
+from postlens.plans.rebuild import run_rebuild
 from postlens.queries import clusters, features
 from postlens.queries.inputs import read
 from postlens.session import configured
@@ -312,3 +313,25 @@ def test_a_word_of_all_posts_is_indexed_and_scored_in_small_tasks(spark, store,
     found = search_index(store, searches, limit=3)
     assert re.search(r"hashpartitioning\(search_no#\d+, id#\d+L, 6\)", plan(found))
     assert sorted(row[:3] for row in found.collect()) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
+
+
+def test_a_rebuild_pairs_old_and_new_labels_only_once(spark, store, plan):
+    posts = captions_of(spark, ["sky", "cat"] * 2)
+    old = spark.createDataFrame([(0, 1), (1, 0), (2, 5), (9, 0)], "id long, cluster int")
+    moves = run_rebuild(store, posts, old, k=2, min_captions=1)
+    assert sorted(moves.collect()) == [
+        (0, 1, 1, "kept"),
+        (1, 0, 0, "kept"),
+        (2, 5, 1, "moved"),
+        (3, None, 0, "entered"),
+        (9, 0, None, "left"),
+    ]
+    assert "Join" not in plan(moves)
+
+
+def test_words_are_cleaned_after_their_spellings_are_counted(spark, plan):
+    captions = ["Sky, sky  #SKY 42", " \tsea\nside\t \n s-k-y", "é\u00a0a \x0b1b2\r", "", None]
+    posts = captions_of(spark, captions * 2).repartition(2)
+    counts = count_words(posts)
+    assert dict(counts.collect()) == Counter(row.word for row in word_occurrences(posts).collect())
+    assert "regexp_replace(desc_image" not in plan(counts)
