@@ -8,12 +8,16 @@ from postlens.schema import ACCOUNT_ATTRIBUTES, PER_POST_COLUMNS
 from postlens.workspace import materialize
 
 
-def distinct_accounts(posts: DataFrame) -> DataFrame:
+def distinct_accounts(posts: DataFrame, *aggregates: Column) -> DataFrame:
     """The distinct combinations of all columns that don't describe a single post.
 
-    A user whose attributes vary has several rows.
+    A user whose attributes vary has several rows. Any aggregates are taken over each row's posts.
     """
-    return posts.drop(*PER_POST_COLUMNS).distinct()
+    accounts = posts.drop(*PER_POST_COLUMNS)
+    if not aggregates:
+        return accounts.distinct()
+    quoted = [f"`{name.replace('`', '``')}`" for name in accounts.columns]
+    return posts.groupBy(*quoted).agg(*aggregates)
 
 
 def account_sightings(posts: DataFrame, source: int = 0) -> DataFrame:

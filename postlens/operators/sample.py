@@ -10,10 +10,23 @@ from postlens.operators.joins import join_lookup
 from postlens.operators.partitioning import spread
 from postlens.workspace import materialize
 
+# The column with an account's number of captions. The underscore keeps it apart from its own.
+CAPTIONS = "_captions"
 
-def caption_counts(posts: DataFrame) -> DataFrame:
+
+def account_tallies(posts: DataFrame, *aggregates: Column) -> DataFrame:
+    """The distinct accounts, each with its number of non-null captions and any further aggregates.
+
+    A job that needs the accounts anyway can find the active users in these rows, without another
+    pass over the posts. Functions take them in place of the posts if ``tallied`` is set.
+    """
+    return distinct_accounts(posts, F.count("desc_image").alias(CAPTIONS), *aggregates)
+
+
+def caption_counts(posts: DataFrame, *, tallied: bool = False) -> DataFrame:
     """Each username's ``image_count``: its non-null captions, blank ones included."""
-    return posts.groupBy("username").agg(F.count("desc_image").alias("image_count"))
+    captions = F.zeroifnull(F.sum(CAPTIONS)) if tallied else F.count("desc_image")
+    return posts.groupBy("username").agg(captions.alias("image_count"))
 
 
 def is_active(min_captions: int = MIN_CAPTIONS) -> Column:
@@ -26,9 +39,11 @@ def captioned(posts: DataFrame) -> DataFrame:
     return posts.where(text.has_text("desc_image"))
 
 
-def active_users(posts: DataFrame, min_captions: int = MIN_CAPTIONS) -> DataFrame:
+def active_users(
+    posts: DataFrame, min_captions: int = MIN_CAPTIONS, *, tallied: bool = False
+) -> DataFrame:
     """The rows of :func:`caption_counts` that pass the threshold, materialized."""
-    return materialize(caption_counts(posts).where(is_active(min_captions)))
+    return materialize(caption_counts(posts, tallied=tallied).where(is_active(min_captions)))
 
 
 def sample_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -50,9 +65,15 @@ def spread_sample(posts: DataFrame, users: DataFrame) -> DataFrame:
     return spread(sample_posts(posts, users), users.agg(F.sum("image_count")).first()[0] or 0)
 
 
-def active_sample(posts: DataFrame, min_captions: int = MIN_CAPTIONS) -> DataFrame:
-    """The sample at a threshold, for steps that read it once."""
-    return spread_sample(posts, active_users(posts, min_captions))
+def active_sample(
+    posts: DataFrame, min_captions: int = MIN_CAPTIONS, tallies: DataFrame | None = None
+) -> DataFrame:
+    """The sample at a threshold, for steps that read it once.
+
+    Pass the posts' :func:`account_tallies` if they are at hand, to save a pass over the posts.
+    """
+    counted = posts if tallies is None else tallies
+    return spread_sample(posts, active_users(counted, min_captions, tallied=tallies is not None))
 
 
 def sampled_captions(

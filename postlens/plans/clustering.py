@@ -15,7 +15,7 @@ from postlens.operators.centers import Centers, nearest_center
 from postlens.operators.kmeans import Run, check_k, fit_kmeans
 from postlens.operators.points import as_points
 from postlens.operators.profiles import cluster_word_counts, cluster_words
-from postlens.operators.sample import active_sample
+from postlens.operators.sample import CAPTIONS, account_tallies, active_sample
 from postlens.operators.scores import Score, score
 from postlens.operators.vocabulary import Vocabulary, rank_terms
 from postlens.operators.words import count_words, with_word_ids
@@ -32,13 +32,19 @@ class Corpus:
 
     Posts that do not come from files, such as a live database, are read once into a snapshot. So
     all tables of a run describe the same rows.
+
+    A job that will store the :meth:`summaries` should set ``with_accounts``. The pass that counts
+    the users' captions then gathers the accounts too.
     """
 
-    def __init__(self, posts: DataFrame, min_captions: int = MIN_CAPTIONS):
+    def __init__(
+        self, posts: DataFrame, min_captions: int = MIN_CAPTIONS, *, with_accounts: bool = False
+    ):
         reserved = ["image_count", "cluster", "sq_distance"]
         check_columns(posts, ["username", "desc_image"], reserved)
         self.posts = posts if posts.inputFiles() else materialize(posts)
-        sample = materialize(active_sample(self.posts, min_captions))
+        self._tallies = materialize(account_tallies(self.posts)) if with_accounts else None
+        sample = materialize(active_sample(self.posts, min_captions, self._tallies))
         self.word_counts = materialize(count_words(sample))
         self.vocabulary = Vocabulary(rank_terms(self.word_counts)).required()
         self.vectorized = materialize(self.vocabulary.vectorize(sample))
@@ -47,8 +53,9 @@ class Corpus:
 
     def summaries(self) -> dict[str, DataFrame]:
         """The result tables that depend on no fit, by name."""
+        tallied = self._tallies is not None
         return {
-            "accounts": distinct_accounts(self.posts),
+            "accounts": self._tallies.drop(CAPTIONS) if tallied else distinct_accounts(self.posts),
             "sample_accounts": distinct_accounts(self.sample),
             "word_counts": with_word_ids(self.word_counts),
         }
@@ -113,7 +120,7 @@ def run_clustering(
     scores. For ``word_rows``, see :func:`label_tables`.
     """
     check_k(k)
-    corpus = Corpus(open_posts(store, posts), min_captions)
+    corpus = Corpus(open_posts(store, posts), min_captions, with_accounts=True)
     clustering = corpus.cluster(k, seed)
     overwrite_all(store, corpus.summaries() | label_tables(clustering.labeled(), word_rows))
     if verbose:
