stream_word_counts: spend less Python time on each user

Symptom: The stream took 190 CPU seconds for 1 million posts, 150 of them in Python.
Evidence: The step that holds back captions took 158 of 195 task seconds. It runs once per user and batch, and each time converted three columns to pandas and used pandas methods on a few captions.
Fix: Key users and lanes by one column, handle a user's captions as a plain list, and stop rewriting the state of users who are already active. The state key changes, so existing word-count folders must be started anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2620 -> 2061 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11890 -> 8166 s, shuffle 3.42 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 5.91 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2379 -> 1795 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -21,6 +21,10 @@ from postlens.streaming.feed import TableJob
 # Captions that need not wait for their user's state pass by it under this many keys.
 LANES = 256
 
+# Lanes and users share one key column, since Python pays for every column once per key. A lane's
+# key is this mark and its number. A username that starts with the mark gets a second one.
+LANE_MARK = "#"
+
 # Users' activity is kept in this many groups, so a batch calls Python at most this often.
 USER_GROUPS = 2_048
 
@@ -109,11 +113,10 @@ class WordCounts(TableJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         captions = feed.select("username", "desc_image").dropna()
-        lane = F.when(F.isnull("username"), F.pmod(F.xxhash64("desc_image"), F.lit(LANES)))
         released = (
             captions.mapInArrow(partial(_wave_through, self._min_captions), captions.schema)
-            .withColumn("lane", F.zeroifnull(lane))
-            .groupBy("username", "lane")
+            .withColumn("username", _user_or_lane())
+            .groupBy("username")
             .applyInPandasWithState(
                 partial(_release, self._min_captions),
                 "desc_image string",
@@ -182,16 +185,34 @@ def _wave_through(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(columns, ["username", "desc_image"])
 
 
+def _user_or_lane() -> Column:
+    """The key of a caption's state: its user's, or a lane's if its name has been taken off."""
+    name, mark = F.col("username"), F.lit(LANE_MARK)
+    lane = F.pmod(F.xxhash64("desc_image"), F.lit(LANES)).cast("string")
+    return (
+        F.when(name.isNull(), F.concat(mark, lane))
+        .when(name.startswith(mark), F.concat(mark, name))
+        .otherwise(name)
+    )
+
+
 def _release(
     threshold: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    unnamed = pd.isna(key[0])
-    active, waiting = state.getOption or (unnamed, [])
+    """Yield the captions that count from now on, and keep the others waiting.
+
+    This runs once per user, mostly on a few captions, for which lists are cheaper than pandas.
+    """
+    is_lane = key[0].startswith(LANE_MARK) and not key[0].startswith(2 * LANE_MARK)
+    was_active, waiting = state.getOption or (is_lane, [])
+    active = was_active
     for frame in frames:
-        waiting = [*waiting, *frame["desc_image"].dropna()]
-        active = active or frame["desc_image"].hasnans or len(waiting) >= threshold
+        arrived = frame["desc_image"].tolist()
+        captions = [caption for caption in arrived if isinstance(caption, str)]
+        waiting = [*waiting, *captions]
+        active = active or len(captions) < len(arrived) or len(waiting) >= threshold
         if active:
             yield pd.DataFrame({"desc_image": waiting}, dtype=object)
             waiting = []
-    if not unnamed:
+    if not was_active:
         state.update((active, waiting))

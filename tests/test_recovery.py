@@ -15,7 +15,7 @@ from postlens.sources.batches import BatchTable, KeyedTable
 from postlens.streaming.clusters import ClusterActivity, UpdateCenters
 from postlens.streaming.feed import OncePerPost, read_feed
 from postlens.streaming.posts import AppendPosts, LabelPosts
-from postlens.streaming.users import ActiveUsers, UpsertAccounts, WordCounts
+from postlens.streaming.users import LANES, ActiveUsers, UpsertAccounts, WordCounts
 from tests.comparison import assert_matches_sql
 from tests.tables import changes_of, posts_of, time
 
@@ -178,3 +178,23 @@ def test_a_log_counts_once_even_after_a_crash_and_a_repeat(spark, tmp_path, cras
     for _ in range(2):
         mirror.merge(log)
         assert dict(mirror.word_counts().collect()) == {"sky": 1, "cat": 1, "dog": 1}
+
+
+def test_odd_names_and_captions_count_only_once_their_user_is_active(spark, tmp_path):
+    job = WordCounts(spark, str(tmp_path), min_captions=3)
+    # Made-up users, among them one named like each lane.
+    quiet = [(1, f"#{lane}", "never") for lane in range(LANES)] + [(2, None, "never")] * 3
+    slow = [(None, name, caption) for name in ("", "#", "##0") for caption in ("sea", None)]
+    for rows in (quiet + slow + [(3, "ann", "sky")] * 3, quiet + slow, [(4, "##0", "")]):
+        deliver(job, posts_of(spark, rows).coalesce(1), tmp_path)
+    assert dict(job.result().collect()) == {"sky": 3, "sea": 2}
+
+
+def test_waiting_captions_have_one_key_and_active_users_are_not_rewritten(spark, tmp_path):
+    job = WordCounts(spark, str(tmp_path), min_captions=2)
+    deliver(job, posts_of(spark, [(1, "ann", "sky"), (2, "ann", "sky")]), tmp_path)
+    progress = deliver(job, posts_of(spark, [(3, "ann", "sky"), (4, "bob", "cat")]), tmp_path)
+    assert job.result().collect() == [("sky", 3)]
+    assert progress.stateOperators[1].numRowsUpdated == 1
+    users = spark.read.format("statestore").load(f"{tmp_path}/checkpoint", operatorId=1)
+    assert users.select("key.*").columns == ["username"]
