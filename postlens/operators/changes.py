refresh_result_tables: stop rescanning posts for what is already known

Symptom: Loading, merging and publishing read 21,096,638 rows for 1 million posts and 120,000 changes.
Evidence: Captions per user were counted from all posts at the load, in the merge and at each publish. The changed posts were looked up twice, and the stored sample was scanned only for its size.
Fix: Store the accounts with tallies of their posts and adjust them by the rows that a log replaces, which are now looked up once. Active users, both account tables and the task count come from the tallies. Existing mirror folders get them on first use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1210 s, shuffle 2.72 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.93 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 5148 -> 4093 s, shuffle 25.34 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 51.42 -> 38.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 319 MB; with hot keys, at 1 GB of input CPU 1454 -> 1294 s, shuffle 2.70 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 6.78 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -32,25 +32,35 @@ def sample_delta(
     changes: DataFrame,
     min_captions: int = MIN_CAPTIONS,
     keep: Sequence[str] = (),
+    *,
+    replaced: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Rows ``(id, username, desc_image)`` to take from the sample (``sign`` -1) or add to it (+1).
 
     These are the old and new rows of changed posts, and the untouched posts of users who cross the
     threshold. The work beyond scanning ``posts`` is in proportion to the changes. ``keep`` names
     further columns that the rows should have.
+
+    Two results each save a scan if they are at hand: the posts ``replaced`` by the changes,
+    which must then be materialized :func:`latest_changes`, and the caption ``counts`` per user of
+    the posts that have an id.
     """
     needed = ["id", "username", "desc_image"]
     columns = list(dict.fromkeys([*needed, *keep]))
-    latest = materialize(latest_changes(changes.select("change_id", "op", *columns)))
-    changed_ids = latest.select("id")
+    latest = changes.select("change_id", "op", *columns)
     counted = posts.select(*columns).dropna(subset=needed)
+    if replaced is None:
+        latest = materialize(latest_changes(latest))
+        replaced, _ = split_by_keys(counted, latest.select("id"))
+    changed_ids = latest.select("id")
 
-    old_rows, _ = split_by_keys(counted, changed_ids)
+    old_rows = replaced.select(*columns).dropna(subset=needed)
     new_rows = latest.where(~is_delete()).select(*columns).dropna(subset=needed)
     edits = old_rows.withColumn("sign", F.lit(-1)).union(new_rows.withColumn("sign", F.lit(1)))
     edits = materialize(edits)
 
-    counts = materialize(caption_counts(counted))
+    counts = materialize(caption_counts(counted) if counts is None else counts)
     users = _activity_before_and_after(counts, edits, min_captions)
     in_its_sample = F.when(F.col("sign") < 0, F.col("was_active")).otherwise(F.col("is_active"))
     edited = join_lookup(edits, users, "username").where(in_its_sample).select(*columns, "sign")

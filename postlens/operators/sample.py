@@ -10,8 +10,10 @@ from postlens.operators.joins import join_lookup
 from postlens.operators.partitioning import spread
 from postlens.workspace import materialize
 
-# The column with an account's number of captions. The underscore keeps it apart from its own.
+# The columns with an account's number of captions, and of those that are not blank. The underscore
+# keeps them apart from its own.
 CAPTIONS = "_captions"
+TEXTS = "_texts"
 
 
 def account_tallies(posts: DataFrame, *aggregates: Column) -> DataFrame:
@@ -55,8 +57,13 @@ def sample_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
     return _with_image_count(captioned(posts), users)
 
 
-def sample_accounts(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct accounts on the sampled posts. They are made distinct before they are joined."""
+def sample_accounts(posts: DataFrame, users: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """The distinct accounts on the sampled posts. They are made distinct before they are joined.
+
+    Tallies must have the column ``TEXTS``.
+    """
+    if tallied:
+        return _with_image_count(posts.where(F.col(TEXTS) > 0).drop(CAPTIONS, TEXTS), users)
     return _with_image_count(distinct_accounts(captioned(posts)), users)
 
 

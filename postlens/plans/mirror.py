@@ -5,21 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.defaults import MIN_CAPTIONS
-from postlens.operators.accounts import distinct_accounts
+from postlens.functions import text
 from postlens.operators.changes import is_delete, latest_changes, sample_delta, word_count_delta
 from postlens.operators.ordering import top_per_group
 from postlens.operators.partitioning import spread
 from postlens.operators.profiles import cluster_pieces, cluster_word_counts, word_lists
-from postlens.operators.sample import active_sample, active_users, sample_accounts, sample_posts
+from postlens.operators.sample import (
+    CAPTIONS,
+    TEXTS,
+    account_tallies,
+    active_sample,
+    active_users,
+    caption_counts,
+    sample_accounts,
+    sample_posts,
+)
 from postlens.operators.words import count_words, with_word_ids
 from postlens.plans.model import CaptionModel
 from postlens.schema import ACCOUNT_ATTRIBUTES, POST_COLUMNS, POST_SCHEMA
-from postlens.sources.batches import KeyedTable
+from postlens.sources.batches import BatchTable, KeyedTable
 from postlens.sources.stores import Store
 from postlens.workspace import materialize
 
 FIRST_VERSION = 0
 
+_ACCOUNT = ("username", *ACCOUNT_ATTRIBUTES)
+
+# Besides its captions, a mirror tallies an account's posts, and its captions on posts with an id.
+_POSTS = "_posts"
+_KEYED_CAPTIONS = "_keyed_captions"
+_TALLIES = (CAPTIONS, TEXTS, _POSTS, _KEYED_CAPTIONS)
+
 
 class PostsMirror:
     """A stored copy of the posts, into which change logs are merged.
@@ -43,9 +59,7 @@ class PostsMirror:
         """Apply a change log. It takes effect with the last write, or not at all."""
         version = self._next_version()
         incoming = latest_changes(changes.to(self._schema))
-        deciding = materialize(latest_changes(self._rows.with_stored(version, incoming)))
-        self._update_derived(version, deciding)
-        self._rows.write(version, deciding)
+        self._rows.write(version, self._decide(version, self._rows.with_stored(version, incoming)))
 
     def posts(self) -> DataFrame:
         """The posts as stored."""
@@ -57,8 +71,9 @@ class PostsMirror:
     def _load_derived(self, posts: DataFrame) -> None:
         """Store the first version of tables that are derived from the posts."""
 
-    def _update_derived(self, version: int, changes: DataFrame) -> None:
-        """Store a version of the derived tables, while :meth:`posts` is still unchanged."""
+    def _decide(self, version: int, candidates: DataFrame) -> DataFrame:
+        """Of each post's incoming and stored rows, the one that holds from this version on."""
+        return materialize(latest_changes(candidates.drop("stored")))
 
 
 class WordCountMirror(PostsMirror):
@@ -84,10 +99,28 @@ class WordCountMirror(PostsMirror):
     def _load_derived(self, posts: DataFrame) -> None:
         self._load_sample(active_sample(posts, self._min_captions))
 
-    def _update_derived(self, version: int, changes: DataFrame) -> None:
-        delta = sample_delta(self.posts(), changes, self._min_captions, self._kept_columns)
+    def _decide(self, version: int, candidates: DataFrame) -> DataFrame:
+        candidates = materialize(candidates)
+        changes = super()._decide(version, candidates)
+        replaced = candidates.where(F.col("stored") & ~is_delete()).select(*POST_COLUMNS)
+        self._update_derived(version, changes, replaced)
+        return changes
+
+    def _update_derived(self, version: int, changes: DataFrame, replaced: DataFrame) -> None:
+        """Store a version of the derived tables, while :meth:`posts` is still unchanged."""
+        delta = sample_delta(
+            self.posts(),
+            changes,
+            self._min_captions,
+            self._kept_columns,
+            replaced=replaced,
+            counts=self._caption_counts(),
+        )
         self._update_sample(version, materialize(delta))
 
+    def _caption_counts(self) -> DataFrame | None:
+        """The users' numbers of captions, if they are known without a pass over the posts."""
+
     def _load_sample(self, sample: DataFrame) -> None:
         self._counts.replace(FIRST_VERSION, count_words(sample))
 
@@ -100,6 +133,8 @@ class ResultsMirror(WordCountMirror):
 
     Only the posts that enter, leave or change in the sample are labeled and counted. The sampled
     posts are stored whole with their clusters, so publishing them shuffles only the changed ones.
+    The accounts are stored with tallies of their posts, which give both account tables and the
+    active users without reading a post.
     """
 
     _kept_columns = POST_COLUMNS
@@ -121,30 +156,55 @@ class ResultsMirror(WordCountMirror):
         self._profiles = KeyedTable(
             spark, f"{folder}/profiles", profile, ["cluster", "word"], alive="count > 0"
         )
+        tallied = StructType([POST_SCHEMA[name] for name in _ACCOUNT])
+        for name in _TALLIES:
+            tallied.add(name, "long")
+        self._accounts = BatchTable(spark, f"{folder}/accounts", tallied)
 
     def publish(self, store: Store) -> None:
         if FIRST_VERSION not in self._sample.batches():
             raise ValueError("this mirror was not started with a model; use a new folder")
         super().publish(store)
-        posts = materialize(self.posts().select("username", "desc_image", *ACCOUNT_ATTRIBUTES))
+        tallies = self._tallies().drop(_POSTS, _KEYED_CAPTIONS)
         version = self._next_version()
-        users = active_users(posts, self._min_captions)
-        store.overwrite("accounts", distinct_accounts(posts))
-        store.overwrite("sample_accounts", sample_accounts(posts, users))
+        users = active_users(tallies, self._min_captions, tallied=True)
+        store.overwrite("accounts", tallies.select(*_ACCOUNT))
+        store.overwrite("sample_accounts", sample_accounts(tallies, users, tallied=True))
         store.overwrite("sample_posts", self._sample.read(before=version))
         store.overwrite("cluster_words", word_lists(self._profiles.read(before=version)))
 
+    def _tallies(self) -> DataFrame:
+        """The tallied accounts of :meth:`posts`. A folder that lacks them gets them first."""
+        version = self._next_version() - 1
+        if version not in self._accounts.batches():
+            self._accounts.write(version, _tally(self.posts()))
+        return self._accounts.read_batches([version]).drop("batch")
+
+    def _caption_counts(self) -> DataFrame:
+        keyed = self._tallies().withColumn(CAPTIONS, F.col(_KEYED_CAPTIONS))
+        return caption_counts(keyed.dropna(subset=["username"]), tallied=True)
+
     def _load_derived(self, posts: DataFrame) -> None:
         posts = posts.to(POST_SCHEMA)
-        self._load_sample(sample_posts(posts, active_users(posts, self._min_captions)))
-
-    def _load_sample(self, sample: DataFrame) -> None:
-        self._sample.replace(FIRST_VERSION, self._model.label(sample))
+        self._accounts.write(FIRST_VERSION, _tally(posts))
+        users = active_users(self._tallies(), self._min_captions, tallied=True)
+        self._sample.replace(FIRST_VERSION, self._model.label(sample_posts(posts, users)))
         stored = self._sample.read(before=FIRST_VERSION + 1).select("desc_image", "cluster")
-        labeled = materialize(spread(stored, stored.count()))
-        super()._load_sample(labeled)
+        labeled = materialize(spread(stored, users.agg(F.sum("image_count")).first()[0] or 0))
+        self._load_sample(labeled)
         self._profiles.replace(FIRST_VERSION, cluster_word_counts(labeled))
 
+    def _update_derived(self, version: int, changes: DataFrame, replaced: DataFrame) -> None:
+        super()._update_derived(version, changes, replaced)
+        # A change without an id matches no post, but takes the place of an earlier such change.
+        if not changes.where(F.isnull("id")).isEmpty():
+            earlier = self._rows.updated(before=version).where(F.isnull("id") & ~is_delete())
+            replaced = replaced.unionByName(earlier.select(*POST_COLUMNS))
+        lost = _tally(replaced).withColumns({name: -F.col(name) for name in _TALLIES})
+        parts = self._tallies().unionByName(lost).unionByName(_tally(changes.where(~is_delete())))
+        totals = parts.groupBy(*_ACCOUNT).agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        self._accounts.write(version, totals.where(F.col(_POSTS) > 0))
+
     def _update_sample(self, version: int, delta: DataFrame) -> None:
         super()._update_sample(version, delta)
         labeled = materialize(self._model.label(delta).select(*delta.columns, "cluster"))
@@ -174,3 +234,12 @@ def run_refresh(
     mirror.load(posts)
     mirror.merge(changes)
     mirror.publish(store)
+
+
+def _tally(posts: DataFrame) -> DataFrame:
+    return account_tallies(
+        posts.select(*POST_COLUMNS),
+        F.count_if(text.has_text("desc_image")).alias(TEXTS),
+        F.count("*").alias(_POSTS),
+        F.count_if(F.isnotnull("id") & F.isnotnull("desc_image")).alias(_KEYED_CAPTIONS),
+    )

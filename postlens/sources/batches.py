@@ -7,7 +7,7 @@ so nothing is lost or doubled. A batch writes only its own rows, however large t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,11 +128,21 @@ class KeyedTable(GrowingTable):
         self.write(batch, self.with_stored(batch, amounts).groupBy(*self._keys).agg(*sums))
 
     def with_stored(self, batch: int, rows: DataFrame) -> DataFrame:
-        """The rows together with those stored under their keys before a batch, ready to merge."""
+        """The rows together with those stored under their keys before a batch, ready to merge.
+
+        The flag ``stored`` tells them apart. A key that a snapshot holds twice gives both rows.
+        """
         snapshot, updates = self._parts(batch)
         rows = materialize(rows)
         history, _ = split_by_keys(snapshot.union(updates), rows.select(*self._keys))
-        return rows.unionByName(self._latest(history))
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
+        current = history.withColumn("rank", age).where("rank = 1").where(self._alive)
+        stored = current.drop("batch", "rank").withColumn("stored", F.lit(True))
+        return rows.withColumn("stored", F.lit(False)).unionByName(stored)
+
+    def updated(self, before: int) -> DataFrame:
+        """The current rows that were written since the last snapshot, which is not read."""
+        return self._latest(self._parts(before)[1])
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, updates = self._parts(before)

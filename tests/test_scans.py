@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.accounts import distinct_accounts
+from postlens.operators.centers import Centers
 from postlens.operators.sample import active_sample
+from postlens.operators.vocabulary import Vocabulary
 from postlens.plans.clustering import run_clustering
-from tests.tables import posts_of
+from postlens.plans.mirror import ResultsMirror
+from postlens.plans.model import CaptionModel
+from postlens.sources.batches import BatchTable
+from tests.tables import changes_of, posts_of
 
 # Made up for these tests: null and repeated ids, null names, and null, empty and blank captions.
 ODD_POSTS = [
@@ -47,6 +52,13 @@ def many_posts(spark, store) -> DataFrame:
     return store.read("posts")
 
 
+@pytest.fixture
+def mirror(spark, tmp_path) -> ResultsMirror:
+    vocabulary = Vocabulary(spark.sql("SELECT 'sky' AS term"))
+    model = CaptionModel(vocabulary, Centers.numbered([[0], [1]]))
+    return ResultsMirror(spark, f"{tmp_path}/mirror", model, min_captions=2)
+
+
 def assert_accounts_describe(store, posts: DataFrame, min_captions: int) -> None:
     sources = {"accounts": posts, "sample_accounts": active_sample(posts, min_captions)}
     for table, source in sources.items():
@@ -66,3 +78,36 @@ def test_the_main_job_keeps_the_accounts_of_odd_posts(spark, store):
     posts = posts.withColumn("home.town", F.nullif(F.col("id") % 2, F.lit(0)))
     run_clustering(store, posts, k=2, min_captions=2)
     assert_accounts_describe(store, posts, 2)
+
+
+def test_a_merge_scans_the_stored_posts_twice_and_publishing_not_at_all(
+    spark, store, mirror, many_posts, monkeypatch
+):
+    meter, read_batches = spark.sparkContext.accumulator(0), BatchTable.read_batches
+
+    def read_metered(table, batches):
+        rows = read_batches(table, batches)
+        return metered(rows, meter) if "change_id" in rows.columns else rows
+
+    monkeypatch.setattr(BatchTable, "read_batches", read_metered)
+    mirror.load(many_posts)
+    mirror.merge(changes_of(spark, [(n, "update", n, "ann", "sky") for n in (1, 2)]))
+    merged = meter.value
+    mirror.publish(store)
+    assert meter.value == merged == 2 * 2_000
+
+
+def test_a_mirror_keeps_the_accounts_of_odd_posts_through_repeated_logs(
+    spark, store, mirror, tmp_path
+):
+    mirror.load(posts_of(spark, ODD_POSTS, "id username desc_image lang"))
+    # Without this marker, the mirror has no tallies to start from.
+    (tmp_path / "mirror/accounts/batch=0/_SUCCESS").unlink()
+    edits = [(1, "update", 1, "cyd", "sky"), (2, "delete", 4), (3, "insert", None, "eve", "sea")]
+    edits += [(4, "insert", 10, "cyd", "cat"), (5, "update", 6, None, None), (6, "delete", 99)]
+    for _ in range(2):
+        mirror.merge(changes_of(spark, edits * 2))
+    mirror.publish(store)
+    assert_accounts_describe(store, mirror.posts(), 2)
+    assert sorted(row.id for row in store.read("sample_posts").collect()) == [1, 10]
+    assert dict(mirror.word_counts().collect()) == {"sky": 1, "cat": 1}
